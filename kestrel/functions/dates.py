@@ -22,7 +22,7 @@ def parse_day_month(c, year: int = 2000) -> Column:
     The default year is a leap year, so "29-Feb" is valid; text that is not a
     real day ("31-Feb") or not in the pattern gives null instead of failing.
     """
-    return F.try_to_date(F.concat(as_col(c), F.lit(f"-{year:04d}")), F.lit("dd-MMM-yyyy"))
+    return F.try_to_date(F.concat(as_col(c), F.lit(f"-{year:04d}")), "dd-MMM-yyyy")
 
 
 def day_month_text(c) -> Column:

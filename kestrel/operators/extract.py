@@ -10,13 +10,15 @@ parsed with built-in expressions.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from html.parser import HTMLParser
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.records import format_address, is_json_object, json_has_field, utf8_text
+from kestrel.operators import html_tables
+from kestrel.operators.html_tables import parse_first_table
 
 # -- user API responses ------------------------------------------------------
 
@@ -156,77 +158,6 @@ def decode_change_events(records: DataFrame, enveloped: bool = True) -> DataFram
 # -- HTML tables -------------------------------------------------------------
 
 
-class _TableParser(HTMLParser):
-    """Collects the header and row cells of the first table whose class
-    attribute equals ``css_class`` as a whole string."""
-
-    def __init__(self, css_class: str):
-        super().__init__(convert_charrefs=True)
-        self.css_class = css_class
-        self.depth = 0          # table nesting inside the matched table (1 = the table itself)
-        self.done = False
-        self.headers: list[str] = []
-        self.rows: list[list[str]] = []
-        self._row: list[str] | None = None
-        self._cell: list[str] | None = None
-        self._cell_tag: str | None = None
-
-    def handle_starttag(self, tag, attrs):
-        if self.done:
-            return
-        if tag == "table":
-            if self.depth:
-                self.depth += 1
-            elif dict(attrs).get("class") == self.css_class:
-                self.depth = 1
-            return
-        if self.depth != 1:
-            return
-        if tag == "tr":
-            self._close_cell()
-            self._row = []
-            self.rows.append(self._row)
-        elif tag in ("td", "th"):
-            self._close_cell()
-            self._cell, self._cell_tag = [], tag
-
-    def handle_endtag(self, tag):
-        if self.done or not self.depth:
-            return
-        if tag == "table":
-            self.depth -= 1
-            if not self.depth:
-                self._close_cell()
-                self.done = True
-        elif self.depth == 1 and tag in ("td", "th"):
-            self._close_cell()
-
-    def handle_data(self, data):
-        if self._cell is not None:
-            self._cell.append(data)
-
-    def _close_cell(self):
-        if self._cell is None:
-            return
-        text = "".join(self._cell).strip()
-        if self._cell_tag == "th":
-            self.headers.append(text)
-        elif self._row is not None:
-            self._row.append(text)
-        self._cell, self._cell_tag = None, None
-
-
-def parse_first_table(html: str, css_class: str) -> tuple[list[str], list[list[str]]] | None:
-    """Headers and body rows (every row after the first) of the first
-    matching table, or None when the page has none."""
-    parser = _TableParser(css_class)
-    parser.feed(html)
-    parser.close()
-    if not parser.depth and not parser.done:
-        return None
-    return parser.headers, parser.rows[1:]
-
-
 HTML_ROW_SCHEMA = "page_id bigint, row_no int, headers array<string>, cells array<string>"
 
 
@@ -238,8 +169,10 @@ def extract_html_table(pages: DataFrame, css_class: str = "wikitable sortable",
     space stripped; footnote marks stay.
 
     Pages are parsed where they are stored, in Arrow batches, and only the
-    two needed columns are read.
+    two needed columns are read. The parser module is shipped with the task
+    (pickled by value), so executors need only the standard library.
     """
+    cloudpickle.register_pickle_by_value(html_tables)
     arrow_schema = pa.schema([("page_id", pa.int64()), ("row_no", pa.int32()),
                               ("headers", pa.list_(pa.string())), ("cells", pa.list_(pa.string()))])
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import relational as R
 from kestrel.operators import similarity as S
+from kestrel.session import fresh_dir
+from kestrel.sources.sinks import read_csv_back, write_csv
 from kestrel.tables import read_table
 
 
@@ -172,3 +174,19 @@ def item_similarity_capped(spark: SparkSession, data_dir: str, cap: int = 100) -
     recent), which bounds the pairs a heavy rater contributes."""
     ratings = _ratings(spark, data_dir).select("user_id", "item_id", "rating", "rated_at")
     return S.item_similarity(S.cap_per_user(ratings, cap))
+
+
+TITLE_CSV_SCHEMA = "item_id bigint, title string, release_date string"
+
+
+def write_titles_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the titles as CSV (header line, no index column, quoting where
+    needed) and return what reads back from the written folder."""
+    path = path or fresh_dir(spark, "titles-csv")
+    write_csv(_titles(spark, data_dir).select("item_id", "title", "release_date"), path)
+    return read_csv_back(spark, path, TITLE_CSV_SCHEMA)
+
+
+WRITE_TITLES_CSV_SQL = """
+SELECT item_id, title, release_date FROM titles
+"""

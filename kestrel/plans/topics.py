@@ -143,3 +143,15 @@ FROM topic_records
 WHERE topic = 'users_created'
   AND coalesce(CASE WHEN json_valid(decode(value)) THEN json_type(decode(value)) = 'OBJECT' END, false)
 """
+
+EVOLVE_SCHEMA_VERSIONS_SQL = """
+WITH r AS (SELECT "partition", "offset", decode(value) AS text FROM topic_records WHERE topic = 'schema_versions'),
+o AS (SELECT *, CASE WHEN json_valid(text) AND json_type(text) = 'OBJECT' THEN text END AS jt FROM r),
+t AS (SELECT *, json_type(jt, '$.f1') AS k1, json_type(jt, '$.f2') AS k2 FROM o WHERE jt IS NOT NULL)
+SELECT "partition", "offset", json_extract_string(jt, '$.f1') AS f1,
+       CASE WHEN k2 IS NULL THEN 0 ELSE CAST(json_extract(jt, '$.f2') AS INTEGER) END AS f2
+FROM t
+WHERE k1 = 'VARCHAR'
+  AND (k2 IS NULL OR (k2 IN ('BIGINT', 'UBIGINT')
+       AND TRY_CAST(json_extract(jt, '$.f2') AS BIGINT) BETWEEN -2147483648 AND 2147483647))
+"""
