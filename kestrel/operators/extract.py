@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.records import format_address, is_json_object, json_has_field, utf8_text
+from kestrel.functions.records import format_address, is_json_object, utf8_text
 from kestrel.operators import html_tables
 from kestrel.operators.html_tables import parse_first_table
 
@@ -77,9 +77,9 @@ def flatten_profile(p: Column) -> list[Column]:
     ]
 
 
-def profile_complete(text: Column) -> Column:
-    """Every path a user message reads is present in the first profile."""
-    v = F.try_parse_json(text)
+def profile_complete(v: Column) -> Column:
+    """Every path a user message reads is present in the first profile of a
+    parsed response (``v`` = ``try_parse_json`` of the text, computed once)."""
     checks = [F.try_variant_get(v, f"$.results[0].{path}", "variant").isNotNull() for path in PROFILE_PATHS]
     ok = checks[0]
     for c in checks[1:]:
@@ -87,14 +87,15 @@ def profile_complete(text: Column) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def user_message_problem(text: Column) -> Column:
+def user_message_problem(text: Column, keys: Column) -> Column:
     """Why a flat user message cannot be stored, or null: ``malformed`` (not a
-    JSON object), ``missing_field`` (a stored field is absent) or ``null_id``."""
+    JSON object), ``missing_field`` (a stored field is absent) or ``null_id``.
+    ``keys`` is ``json_object_keys`` of the text, computed once per row."""
     missing = F.lit(False)
     for name in STORED_USER_FIELDS:
-        missing = missing | ~json_has_field(text, name)
+        missing = missing | ~F.array_contains(keys, F.lit(name))
     id_value = F.get_json_object(text, "$.id")
-    return (F.when(~is_json_object(text), F.lit("malformed"))
+    return (F.when(keys.isNull(), F.lit("malformed"))
             .when(missing, F.lit("missing_field"))
             .when(id_value.isNull(), F.lit("null_id")))
 

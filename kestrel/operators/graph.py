@@ -96,12 +96,14 @@ def breadth_first(edges: DataFrame, source: int, max_depth: int = 10, target: in
         return SearchResult(visited, 0, 0)
     frontier = level
     for depth in range(1, max_depth + 1):
+        # One checkpoint per level; the visited set is a union of checkpointed
+        # levels, so its plan stays shallow.
         found = _checkpoint(expand_frontier(frontier, weighted, visited.select("id")))
         stats = found.agg(F.count(F.lit(1)).alias("n"),
                           F.sum(F.when(F.col("id") == F.lit(target), F.col("hits"))).alias("hits")).first()
         if stats["n"] == 0:
             break
-        visited = _checkpoint(visited.unionByName(found.select("id", F.lit(depth).alias("distance"))))
+        visited = visited.unionByName(found.select("id", F.lit(depth).alias("distance")))
         if target is not None and stats["hits"]:
             return SearchResult(visited, depth, int(stats["hits"]))
         frontier = found.select("id")

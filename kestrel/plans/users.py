@@ -38,7 +38,8 @@ def flatten_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_messages_of(responses: DataFrame) -> DataFrame:
     """Accepted responses as flat twelve-field user messages; the id is
     derived from the source record, so a rerun gives the same ids."""
-    flat = flatten_user_profiles_of(responses).filter(X.profile_complete(F.col("text")))
+    flat = (flatten_user_profiles_of(responses).withColumn("_v", F.try_parse_json("text"))
+            .filter(X.profile_complete(F.col("_v"))))
     return flat.select(F.col("offset").alias("source_offset"),
                        record_id("topic", "partition", "offset").alias("id"),
                        *X.USER_MESSAGE_FIELDS)
@@ -46,11 +47,12 @@ def user_messages_of(responses: DataFrame) -> DataFrame:
 
 def api_dead_letters_of(responses: DataFrame) -> DataFrame:
     """Responses that cannot become user messages, with the reason."""
-    text = utf8_text("value")
-    usable = X.has_usable_results(text)
-    error = F.when(~usable, F.lit("malformed")).when(~X.profile_complete(text), F.lit("missing_field"))
-    return (responses.select("offset", text.alias("value"), error.alias("error"))
-            .filter(F.col("error").isNotNull()))
+    rows = responses.select("offset", utf8_text("value").alias("value"))
+    rows = rows.select("offset", "value", X.has_usable_results(F.col("value")).alias("_usable"),
+                       F.try_parse_json("value").alias("_v"))
+    error = (F.when(~F.col("_usable"), F.lit("malformed"))
+             .when(~X.profile_complete(F.col("_v")), F.lit("missing_field")))
+    return rows.select("offset", "value", error.alias("error")).filter(F.col("error").isNotNull())
 
 
 def user_records_from_api(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -81,9 +83,10 @@ def api_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_dead_letters_of(messages: DataFrame) -> DataFrame:
     """User messages that cannot be stored, with the reason."""
-    text = utf8_text("value")
-    return (messages.select("partition", "offset", text.alias("value"),
-                            X.user_message_problem(text).alias("error"))
+    rows = messages.select("partition", "offset", utf8_text("value").alias("value"))
+    rows = rows.withColumn("_keys", F.json_object_keys("value"))
+    return (rows.select("partition", "offset", "value",
+                        X.user_message_problem(F.col("value"), F.col("_keys")).alias("error"))
             .filter(F.col("error").isNotNull()))
 
 

@@ -131,9 +131,10 @@ USER_ORDER = ("timestamp", "partition", "offset")
 
 
 def _user_rows(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    text = utf8_text("value")
-    judged = batch.select("partition", "offset", "timestamp", text.alias("value"),
-                          X.user_message_problem(text).alias("error"))
+    rows = batch.select("partition", "offset", "timestamp", utf8_text("value").alias("value"))
+    rows = rows.withColumn("_keys", F.json_object_keys("value"))
+    judged = rows.select("partition", "offset", "timestamp", "value",
+                         X.user_message_problem(F.col("value"), F.col("_keys")).alias("error"))
     dead = judged.filter(F.col("error").isNotNull()).select("partition", "offset", "value", "error")
     decoded = F.from_json("value", X.user_message_schema())
     good = (judged.filter(F.col("error").isNull())
