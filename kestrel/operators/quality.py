@@ -42,8 +42,8 @@ def clean_number(c, sentinel: str = "..", default: str | None = "0", to: str = "
     text = F.when(cell == sentinel, F.lit(default)).when(cell == "", F.lit(None)).otherwise(cell)
     value = text.try_cast(to)
     checked = cell.isNull() | (cell == "") | (cell == sentinel)
-    bad = ~checked & (~is_decimal_text(cell) | value.isNull())
-    return value, F.coalesce(bad, F.lit(False))
+    bad = F.coalesce(~checked & (~is_decimal_text(cell) | value.isNull()), F.lit(False))
+    return F.when(~bad, value), bad
 
 
 def all_null(cols: Sequence[str]) -> Column:
