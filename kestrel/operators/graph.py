@@ -2,16 +2,18 @@
 breadth-first search.
 
 Breadth-first search is a loop of distributed joins, one level per
-iteration: the frontier joins the edge table on ``src``, vertices already
-visited are removed with an anti-join, and the new level is written as a
-reliable checkpoint to the shared folder, so the plan never grows with the
-depth and a lost executor does not send the job back to level one. The
+iteration: the frontier joins the edge table (written once, bucketed by
+``src``, so it is never shuffled again) on ``src``, vertices already visited
+are removed, and the new level is written as a reliable checkpoint to the
+shared folder, so the plan never grows with the depth and a lost executor
+does not send the job back to level one. The
 only values brought to the driver are two numbers per level (the size of
 the new level and, for a target search, its hits).
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -57,10 +59,17 @@ def edge_multiset(edges: DataFrame) -> DataFrame:
 
 def expand_frontier(frontier: DataFrame, edges: DataFrame, visited: DataFrame) -> DataFrame:
     """``id, hits``: unvisited vertices one edge away from the frontier, with
-    the number of edge rows from the frontier into each."""
+    the number of edge rows from the frontier into each.
+
+    "Not yet visited" is a left join on the reached vertices followed by a
+    null test, applied after the per-vertex aggregate, so the optimizer
+    cannot move it below the frontier join onto the (large) edge table.
+    """
     reached = frontier.join(edges, frontier["id"] == edges["src"]).select(F.col("dst").alias("id"), "m")
     found = reached.groupBy("id").agg(F.sum("m").alias("hits"))
-    return found.join(visited, "id", "left_anti")
+    seen = visited.select(F.col("id").alias("_seen"))
+    return (found.join(seen, found["id"] == seen["_seen"], "left")
+            .filter(F.col("_seen").isNull()).select("id", "hits"))
 
 
 def merge_distances(known: DataFrame, found: DataFrame) -> DataFrame:
@@ -80,6 +89,22 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def bucketed_by_source(edges: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Write the edge table once, bucketed by ``src``, as a table in the
+    shared folder and read it back.
+
+    Every search level joins the frontier to the edges on ``src``; with the
+    edges bucketed, only the frontier moves and the edge table is never
+    shuffled again, and the written table survives lost executors.
+    """
+    spark = edges.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"kestrel_edges_{uuid.uuid4().hex[:12]}"
+    (edges.write.bucketBy(buckets, "src").sortBy("src")
+     .option("path", f"{shared_dir(spark)}/{name}").saveAsTable(name))
+    return spark.table(name)
+
+
 def breadth_first(edges: DataFrame, source: int, max_depth: int = 10, target: int | None = None) -> SearchResult:
     """Level-synchronous directed search from ``source``.
 
@@ -89,7 +114,7 @@ def breadth_first(edges: DataFrame, source: int, max_depth: int = 10, target: in
     rows from the previous level into the target, repeats counted.
     """
     spark = edges.sparkSession
-    weighted = _checkpoint(edge_multiset(edges).repartition("src"))
+    weighted = bucketed_by_source(edge_multiset(edges))
     level = spark.range(1).select(F.lit(source).cast("bigint").alias("id"))
     visited = _checkpoint(level.select("id", F.lit(0).alias("distance")))
     if target is not None and target == source:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import extract as X
-from kestrel.sources.sinks import write_csv
+from kestrel.session import fresh_dir
+from kestrel.sources.sinks import read_csv_back, write_csv
 from kestrel.tables import read_table
 
 DATA_TABLE_CLASS = "wikitable sortable"
@@ -23,8 +24,25 @@ def html_ragged_rows(spark: SparkSession, data_dir: str, css_class: str = DATA_T
 
 
 def html_table_to_csv(table_rows: DataFrame, headers: list[str], path: str) -> None:
-    """Write the well-formed extracted rows as CSV, one text column per
-    header name; rows whose width differs from the header are left out (they
-    are reported by ``ragged_rows``)."""
-    rows = table_rows.filter(F.size("cells") == F.size("headers"))
-    write_csv(X.cells_by_header(rows, headers).drop("page_id", "row_no"), path)
+    """Write the well-formed extracted rows as CSV: page id, row number, then
+    one text column per header name. Rows whose width differs from the
+    header are left out (``ragged_rows`` reports them)."""
+    rows = table_rows.filter((F.size("cells") == F.size("headers")) & (F.size("headers") == len(headers)))
+    write_csv(X.cells_by_header(rows, headers), path)
+
+
+def html_table_csv(spark: SparkSession, data_dir: str, css_class: str = DATA_TABLE_CLASS,
+                   path: str | None = None) -> DataFrame:
+    """Extract the first matching table of every page, write its well-formed
+    rows as CSV under the header names and return what reads back. The header
+    names (one small row) are the only values taken to the driver; pages
+    whose header differs from the most common header are left out."""
+    path = path or fresh_dir(spark, "html-csv")
+    rows = extract_html_tables(spark, data_dir, css_class)
+    common = (rows.groupBy("headers").agg(F.count(F.lit(1)).alias("n"))
+              .orderBy(F.col("n").desc(), F.col("headers").asc()).first())
+    headers = list(common["headers"]) if common else []
+    rows = rows.filter(F.col("headers") == F.array(*[F.lit(h) for h in headers])) if headers else rows.limit(0)
+    html_table_to_csv(rows, headers, path)
+    schema = ", ".join(["page_id bigint", "row_no int"] + [f"`{h}` string" for h in headers])
+    return read_csv_back(spark, path, schema)

@@ -86,6 +86,18 @@ def load_wealth_countries(spark: SparkSession, data_dir: str, target: Target | N
     return spark.table(target.table("countries"))
 
 
+def wealth_country_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country rows the load refuses (null or repeated code), with the
+    reason, as loaded into an empty table."""
+    return clean_countries(read_table(spark, data_dir, "wealth_countries"))[1]
+
+
+WEALTH_COUNTRY_REJECTS_SQL = """
+SELECT code AS country_code, short_name, table_name, long_name, currency_unit, 'null_key' AS reject_reason
+FROM wealth_countries WHERE code IS NULL
+"""
+
+
 LOAD_WEALTH_COUNTRIES_SQL = """
 SELECT code AS country_code, short_name, table_name, long_name, currency_unit FROM wealth_countries
 WHERE code IS NOT NULL
