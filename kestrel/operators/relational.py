@@ -182,6 +182,20 @@ def broadcast_lookup(df: DataFrame, dim: DataFrame, key: str, value_cols: Sequen
     return df.join(side, on=key, how="left")
 
 
+def attach_to_few(few: DataFrame, dim: DataFrame, key: str, value_cols: Sequence[str] | str) -> DataFrame:
+    """Left-attach dimension columns to a result of a few rows (a top-k, one
+    extreme row).
+
+    The few rows are the broadcast side of a semi-join that picks their
+    dimension rows while the dimension streams past (never shuffled or
+    collected, whatever its size); the picked rows, at most one per key of
+    a dimension unique on ``key``, are broadcast back to the few rows.
+    """
+    side = dim.select(key, *_names(value_cols))
+    picked = side.join(F.broadcast(few.select(key).distinct()), key, "left_semi")
+    return few.join(F.broadcast(picked), key, "left")
+
+
 def join_names(df: DataFrame, names: DataFrame, on: str, names_key: str | None = None) -> DataFrame:
     """Inner equi-join to a name table; rows without a name drop out. Both
     keys are cast to bigint first, so text and integer ids agree."""

@@ -40,10 +40,9 @@ def named_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_connected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertex of greatest degree (ties to the smaller id), chosen before
-    its name is looked up; the one-row side is the broadcast one."""
+    its name is looked up."""
     top = R.extreme_row(vertex_degrees(spark, data_dir), "degree", "id", largest=True)
-    return (_names(spark, data_dir).join(F.broadcast(top), "id", "right")
-            .select("id", "name", "degree"))
+    return R.attach_to_few(top, _names(spark, data_dir), "id", "name").select("id", "name", "degree")
 
 
 def least_connected(spark: SparkSession, data_dir: str) -> DataFrame:

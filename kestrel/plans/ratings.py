@@ -39,14 +39,9 @@ SELECT rating, count(*) AS n FROM ratings GROUP BY rating
 
 
 def attach_titles_to_top(top: DataFrame, titles: DataFrame) -> DataFrame:
-    """Left-attach titles to an already chosen, k-row result.
-
-    The k-row side is the one broadcast (its size is bounded by k by
-    construction), and titles stream past it, so the title table is never
-    shuffled or collected whatever its size.
-    """
-    return (titles.select("item_id", "title")
-            .join(F.broadcast(top), on="item_id", how="right"))
+    """Left-attach titles to an already chosen, k-row result; the titles
+    never change which rows were chosen (see ``relational.attach_to_few``)."""
+    return R.attach_to_few(top, titles, "item_id", "title")
 
 
 def popular_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
