@@ -8,7 +8,8 @@ are removed, and the new level is written as a reliable checkpoint to the
 shared folder, so the plan never grows with the depth and a lost executor
 does not send the job back to level one. The
 only values brought to the driver are two numbers per level (the size of
-the new level and, for a target search, its hits).
+the new level and, for a target search, its hits), observed while the level
+is written.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import split_literal, split_whitespace
@@ -123,9 +124,14 @@ def breadth_first(edges: DataFrame, source: int, max_depth: int = 10, target: in
     for depth in range(1, max_depth + 1):
         # One checkpoint per level; the visited set is a union of checkpointed
         # levels, so its plan stays shallow.
-        found = _checkpoint(expand_frontier(frontier, weighted, visited.select("id")))
-        stats = found.agg(F.count(F.lit(1)).alias("n"),
-                          F.sum(F.when(F.col("id") == F.lit(target), F.col("hits"))).alias("hits")).first()
+        # The level's size and hits are observed while the checkpoint job
+        # writes the level, so no second pass is needed.
+        seen = Observation(f"level-{depth}")
+        found = expand_frontier(frontier, weighted, visited.select("id")).observe(
+            seen, F.count(F.lit(1)).alias("n"),
+            F.sum(F.when(F.col("id") == F.lit(target), F.col("hits"))).alias("hits"))
+        found = _checkpoint(found)
+        stats = seen.get
         if stats["n"] == 0:
             break
         visited = visited.unionByName(found.select("id", F.lit(depth).alias("distance")))

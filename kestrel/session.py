@@ -25,6 +25,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # HTML pages run to tens of kilobytes each; smaller Arrow batches keep a
+    # parsing task's Python memory bounded.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -37,8 +40,9 @@ def build_session(master: str | None = None, app_name: str = "kestrel",
     """Create (or join) a session with the recommended settings.
 
     On a cluster leave ``master`` unset so the launcher decides; size
-    ``shuffle_partitions`` to the data (roughly input bytes / 128 MB) or leave it
-    to adaptive coalescing.
+    ``shuffle_partitions`` to the data (roughly shuffled bytes / 128 MB, e.g.
+    tens of thousands for tens of terabytes) and let adaptive execution
+    coalesce the small ones.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:

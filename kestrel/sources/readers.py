@@ -74,18 +74,23 @@ def parse_lines(df: DataFrame, sep: str, fields: Mapping[str, str] | Sequence[tu
 
 def read_records(spark: SparkSession, source: str | None = None, *, fmt: str = "parquet",
                  options: Mapping[str, str] | None = None, streaming: bool = False,
-                 starting: str = "earliest", max_files_per_trigger: int | None = None) -> DataFrame:
+                 starting: str = "earliest", max_files_per_trigger: int | None = None,
+                 max_offsets_per_trigger: int | None = None) -> DataFrame:
     """A record frame from a broker topic or from landed record files.
 
     ``fmt='kafka'`` subscribes through the broker source (``options`` carry
     ``kafka.bootstrap.servers`` and ``subscribe``; ``starting`` becomes
-    ``startingOffsets``). Otherwise ``source`` is a folder or glob of record
-    files with the record-frame columns; a single file is read as a one-file
-    glob, which the streaming file source accepts.
+    ``startingOffsets``; ``max_offsets_per_trigger`` bounds a micro-batch).
+    Otherwise ``source`` is a folder or glob of record files with the
+    record-frame columns (``max_files_per_trigger`` bounds a micro-batch); a
+    single file is read as a one-file glob, which the streaming file source
+    accepts.
     """
     opts = dict(options or {})
     if fmt == "kafka":
         opts.setdefault("startingOffsets", starting)
+        if streaming and max_offsets_per_trigger:
+            opts.setdefault("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         reader = spark.readStream if streaming else spark.read
         return reader.format("kafka").options(**opts).load()
     path = one_file_glob(source) if source.endswith(".parquet") else source
