@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.records import encode_json, record_id, utf8_text
+from kestrel.functions.records import encode_json, is_json_object, record_id, utf8_text
 from kestrel.operators import extract as X
 from kestrel.session import fresh_dir
 from kestrel.sources import sinks
@@ -24,9 +24,11 @@ def flatten_user_profiles_of(responses: DataFrame) -> DataFrame:
     """``offset`` and the flat profile fields of every response with a
     non-empty ``results`` array."""
     rows = responses.select("topic", "partition", "offset", utf8_text("value").alias("text"))
-    rows = rows.filter(X.has_usable_results(F.col("text")))
-    p = X.unwrap_api_response(F.col("text"))
-    return rows.select("topic", "partition", "offset", "text", *X.flatten_profile(p))
+    # Parse once into a column; the profile fields are then read from it.
+    rows = rows.select("*", F.from_json("text", X.API_RESPONSE_SCHEMA).alias("_r"))
+    rows = rows.filter(is_json_object(F.col("text")) & (F.size("_r.results") > 0))
+    rows = rows.select("topic", "partition", "offset", "text", F.get("_r.results", 0).alias("_p"))
+    return rows.select("topic", "partition", "offset", "text", *X.flatten_profile(F.col("_p")))
 
 
 def flatten_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,14 @@ def sf_mid() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf_odd() -> str:
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-row copy of the tables next to the data sets")
+    return path
+
+
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="kestrel-case-")
