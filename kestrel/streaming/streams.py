@@ -8,7 +8,10 @@ a batch is replayed after a failure, so a replay leaves the result unchanged
 (at-least-once delivery, exactly-once effect). Reading such a sink resolves
 each key to its latest row, like an upsert table; the resolution is a
 ``max_by`` aggregate, so it needs no per-key state in the stream and scales
-with the data rather than with the number of keys held in memory.
+with the data rather than with the number of keys held in memory. A
+maintenance step (``fold_batches``) folds the batches written so far into a
+resolved snapshot, so reads stay proportional to the live keys plus the
+batches since the last fold.
 """
 
 from __future__ import annotations
@@ -71,14 +74,59 @@ def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{folder}/{BATCH_COLUMN}={batch_id}")
 
 
+SNAPSHOT_COLUMN = "upto"
+
+
+def snapshot_folder(folder: str) -> str:
+    return f"{folder}-snapshots"
+
+
+def fold_marks(folder: str) -> str:
+    """One row per completed fold, appended after its snapshot is written."""
+    return f"{folder}-folds"
+
+
 def init_batch_folder(spark: SparkSession, folder: str, schema: str) -> None:
-    """Give a batch folder an empty first batch, so it reads (empty) before
-    any data has arrived."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{folder}/{BATCH_COLUMN}=-1")
+    """Give a batch folder an empty first batch and an empty first snapshot,
+    so it reads (empty) before any data has arrived."""
+    empty = spark.createDataFrame([], schema)
+    empty.write.mode("overwrite").parquet(f"{folder}/{BATCH_COLUMN}=-1")
+    empty.write.mode("overwrite").parquet(f"{snapshot_folder(folder)}/{SNAPSHOT_COLUMN}=-1")
+    spark.createDataFrame([(-1,)], f"{SNAPSHOT_COLUMN} bigint").write.mode("append").parquet(fold_marks(folder))
+
+
+def _latest_snapshot(spark: SparkSession, folder: str) -> int:
+    return spark.read.parquet(fold_marks(folder)).agg(F.max(SNAPSHOT_COLUMN)).first()[0]
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(folder)
+    """The rows of a batch folder: the newest snapshot plus the batches
+    written after it (the batch filter prunes older batch folders unread)."""
+    upto = _latest_snapshot(spark, folder)
+    base = (spark.read.parquet(snapshot_folder(folder)).filter(F.col(SNAPSHOT_COLUMN) == upto)
+            .drop(SNAPSHOT_COLUMN))
+    recent = spark.read.parquet(folder).filter(F.col(BATCH_COLUMN) > upto).drop(BATCH_COLUMN)
+    return base.unionByName(recent)
+
+
+def fold_batches(spark: SparkSession, folder: str, resolve: Callable[[DataFrame], DataFrame]) -> int:
+    """Fold every batch written so far into a new snapshot, resolved with
+    ``resolve`` (for example the latest row per key, deletes kept), so that
+    later reads no longer grow with the stream's history. Safe to run while
+    the stream is writing: batches after the fold point stay in the batch
+    folders. Returns the last batch id folded."""
+    upto = _latest_snapshot(spark, folder)
+    last = spark.read.parquet(folder).agg(F.max(BATCH_COLUMN)).first()[0]
+    if last is None or last <= upto:
+        return upto
+    base = (spark.read.parquet(snapshot_folder(folder)).filter(F.col(SNAPSHOT_COLUMN) == upto)
+            .drop(SNAPSHOT_COLUMN))
+    batches = (spark.read.parquet(folder).filter((F.col(BATCH_COLUMN) > upto) & (F.col(BATCH_COLUMN) <= last))
+               .drop(BATCH_COLUMN))
+    resolve(base.unionByName(batches)).write.mode("overwrite").parquet(
+        f"{snapshot_folder(folder)}/{SNAPSHOT_COLUMN}={last}")
+    spark.createDataFrame([(last,)], f"{SNAPSHOT_COLUMN} bigint").write.mode("append").parquet(fold_marks(folder))
+    return last
 
 
 # -- mirroring -----------------------------------------------------------------
@@ -120,11 +168,15 @@ def compact_stream(stream: DataFrame, table: str, checkpoint: str, topic: str =
 
 
 def read_compacted(spark: SparkSession, table: str, keep_tombstones: bool = False) -> DataFrame:
-    rows = read_batches(spark, table).drop(BATCH_COLUMN)
-    latest = latest_per_key(rows)
+    latest = latest_per_key(read_batches(spark, table))
     return latest if keep_tombstones else latest.filter(F.col("value").isNotNull())
 
 
+def fold_compacted(spark: SparkSession, table: str) -> int:
+    """Fold the compaction sink's batches into a snapshot (deletes kept)."""
+    return fold_batches(spark, table, latest_per_key)
+
+
 # -- user ingestion ----------------------------------------------------------------
 
 USER_ORDER = ("timestamp", "partition", "offset")
@@ -186,11 +238,20 @@ def ingest_users(stream: DataFrame, namespace: str, location: str, dead_letters:
     return run_stream(writer, checkpoint, trigger, wait=wait)
 
 
+def user_log_folder(spark: SparkSession, namespace: str) -> str:
+    """Where the user table's batch log lives, as the catalog records it."""
+    info = spark.sql(f"DESCRIBE TABLE EXTENDED `{namespace}`.`users_log`")
+    return info.filter(F.col("col_name") == "Location").first()["data_type"]
+
+
 def read_users(spark: SparkSession, namespace: str) -> DataFrame:
     """The live user table: the latest row per id across all batches."""
-    spark.catalog.recoverPartitions(f"`{namespace}`.`users_log`")
-    rows = spark.table(f"`{namespace}`.`users_log`")
-    return latest_users(rows.drop(BATCH_COLUMN)).select(*X.STORED_USER_FIELDS)
+    rows = read_batches(spark, user_log_folder(spark, namespace))
+    return latest_users(rows).select(*X.STORED_USER_FIELDS)
+
+
+def fold_users(spark: SparkSession, namespace: str) -> int:
+    return fold_batches(spark, user_log_folder(spark, namespace), latest_users)
 
 
 # -- change-event index ------------------------------------------------------------
@@ -222,14 +283,21 @@ def index_change_events(stream: DataFrame, index: str, dead_letters: str, checkp
     return run_stream(writer, checkpoint, trigger, wait=wait)
 
 
+def _documents_by_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("doc_id").agg(F.max("body").alias("body"))
+
+
 def read_index(spark: SparkSession, index: str) -> DataFrame:
     """Documents by id (a document written twice is held once)."""
-    rows = read_batches(spark, index).drop(BATCH_COLUMN)
-    return rows.groupBy("doc_id").agg(F.max("body").alias("body"))
+    return _documents_by_id(read_batches(spark, index))
+
+
+def fold_index(spark: SparkSession, index: str) -> int:
+    return fold_batches(spark, index, _documents_by_id)
 
 
 __all__ = [
-    "run_stream", "stop_stream", "write_batch", "init_batch_folder", "read_batches", "mirror_records",
-    "compact_stream", "read_compacted", "ingest_users", "read_users", "latest_users", "ensure_user_table",
-    "index_change_events", "read_index",
+    "run_stream", "stop_stream", "write_batch", "init_batch_folder", "read_batches", "fold_batches",
+    "mirror_records", "compact_stream", "read_compacted", "fold_compacted", "ingest_users", "read_users",
+    "fold_users", "latest_users", "ensure_user_table", "index_change_events", "read_index", "fold_index",
 ]

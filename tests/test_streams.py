@@ -45,6 +45,12 @@ def test_compaction_stream_survives_restart_and_replay(spark, scratch_dir):
     replay = compact_records(batch_of(spark, landing), "t", drop_tombstones=False).filter("offset <= 1")
     ST.write_batch(replay, table, 0)
     assert {(r.key, r.value) for r in ST.read_compacted(spark, table).collect()} == batch
+    # folding the batches into a snapshot leaves the view unchanged, also after more input
+    assert ST.fold_compacted(spark, table) >= 0
+    assert {(r.key, r.value) for r in ST.read_compacted(spark, table).collect()} == batch
+    land(spark, landing, [(5, "c", None), (6, "a", "5")])
+    ST.compact_stream(stream_of(spark, landing), table, ckpt, topic="t")
+    assert {(r.key, r.value) for r in ST.read_compacted(spark, table).collect()} == {("a", "5")}
 
 
 def test_mirror_has_each_record_once_for_each_reader(spark, scratch_dir):
@@ -76,6 +82,11 @@ def test_user_upsert_keeps_latest_and_sets_bad_records_aside(spark, scratch_dir)
     ST.ingest_users(stream_of(spark, landing), ns, f"{base}/ks", f"{base}/dead", f"{base}/ckpt")
     table = {r.id: (r.email, r.post_code) for r in ST.read_users(spark, ns).collect()}
     assert table == {"u1": ("new@x", "123"), "u2": ("b@x", "123")}
+    ST.fold_users(spark, ns)
+    land(spark, landing, [(6, None, user("u2", "c@x"))])
+    ST.ingest_users(stream_of(spark, landing), ns, f"{base}/ks", f"{base}/dead", f"{base}/ckpt")
+    table = {r.id: r.email for r in ST.read_users(spark, ns).collect()}
+    assert table == {"u1": "new@x", "u2": "c@x"}
     dead = sorted((r.offset, r.error) for r in spark.read.parquet(f"{base}/dead").collect())
     assert dead == [(2, "malformed"), (5, "null_id")]
     spark.sql(f"DROP NAMESPACE {ns} CASCADE")
@@ -89,6 +100,7 @@ def test_change_index_holds_each_document_once(spark, scratch_dir):
     base = os.path.join(scratch_dir, "ix")
     for _ in range(2):
         ST.index_change_events(stream_of(spark, landing), f"{base}/index", f"{base}/dead", f"{base}/ckpt")
+        ST.fold_index(spark, f"{base}/index")
     docs = [(r.doc_id, r.body) for r in ST.read_index(spark, f"{base}/index").collect()]
     assert docs == [("changes+0+0", event)]
     dead = sorted((r.offset, r.error) for r in spark.read.parquet(f"{base}/dead").collect())
