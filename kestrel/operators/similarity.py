@@ -11,9 +11,11 @@ Plan shape, chosen for very large rating tables:
   rows then stands for ``w1 * w2`` co-ratings. Exact, and the self-join reads
   fewer rows.
 * The self-join on the user is an equi-join with the residual
-  ``item1 < item2``, so each unordered pair is produced once per user. Heavy
-  raters make skewed join partitions; adaptive execution splits those
-  partitions on both sides at run time (``spark.sql.adaptive.skewJoin``).
+  ``item1 < item2``, so each unordered pair is produced once per user. A
+  heavy rater (one user may hold a third of all rows) is cut into a grid of
+  slices, so the pairs of one user are spread over many tasks with bounded
+  work each; adaptive execution still splits any remaining skewed
+  partitions at run time (``spark.sql.adaptive.skewJoin``).
 * The pair aggregate sums exact integers with a partial step in the join's
   stage, so each task ships at most one row per item pair it saw.
 * One item's partners are found by joining only that item's ratings to the
@@ -26,7 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.numbers import cosine_score
-from kestrel.operators.relational import top_k_per_group
+from kestrel.operators.relational import fits_broadcast, top_k_per_group
+from kestrel.session import shared_dir
 
 
 def rating_multiset(ratings: DataFrame, user: str = "user_id", item: str = "item_id",
@@ -35,16 +38,57 @@ def rating_multiset(ratings: DataFrame, user: str = "user_id", item: str = "item
     return ratings.groupBy(user, item, rating).agg(F.count(F.lit(1)).alias("w"))
 
 
+#: A user with more rating rows than this is split into a grid of slices.
+SLICE_ROWS = 20_000
+#: Upper bound on the slices per side for one user.
+MAX_SLICES = 4_096
+#: Upper bound on the heavy-user table that may be broadcast.
+MAX_HEAVY_USERS = 1_000_000
+
+
+def heavy_users(ratings: DataFrame, user: str = "user_id", slice_rows: int = SLICE_ROWS,
+                max_slices: int = MAX_SLICES) -> DataFrame:
+    """``user, slices`` for users with more than ``slice_rows`` rating rows:
+    the number of slices their rows are cut into (``ceil(rows / slice_rows)``,
+    at most ``max_slices``). A map-side combined count, written as a
+    checkpoint so the plan that uses it does not count again."""
+    deg = ratings.groupBy(user).agg(F.count(F.lit(1)).alias("_n"))
+    heavy = deg.filter(F.col("_n") > slice_rows).select(
+        user, F.least(F.ceil(F.col("_n") / F.lit(slice_rows)), F.lit(max_slices)).cast("int").alias("slices"))
+    shared_dir(ratings.sparkSession)
+    return heavy.checkpoint(eager=True)
+
+
 def co_occurrence_pairs(ratings: DataFrame, user: str = "user_id", item: str = "item_id",
-                        rating: str = "rating") -> DataFrame:
+                        rating: str = "rating", slice_rows: int | None = SLICE_ROWS,
+                        max_slices: int = MAX_SLICES) -> DataFrame:
     """Each unordered item pair once per user: ``item1 < item2`` with both
-    ratings and the multiplicity ``w`` of the pair of rows."""
+    ratings and the multiplicity ``w`` of the pair of rows.
+
+    A heavy user's rows are cut into ``s`` slices by item hash, and the
+    self-join runs on ``(user, slice of the first row, slice of the second
+    row)``: every row is repeated once per slice on each side, so every pair
+    of the user's rows meets in exactly one of the ``s * s`` cells and no
+    cell holds more than about ``slice_rows`` rows per side. Ordinary users
+    have one slice and are not repeated. ``slice_rows=None`` leaves skewed
+    users to adaptive execution alone.
+    """
     m = rating_multiset(ratings, user, item, rating)
-    a = m.select(F.col(user).alias("u"), F.col(item).alias("item1"),
-                 F.col(rating).alias("rating1"), F.col("w").alias("w1"))
-    b = m.select(F.col(user).alias("v"), F.col(item).alias("item2"),
-                 F.col(rating).alias("rating2"), F.col("w").alias("w2"))
-    joined = a.join(b, (F.col("u") == F.col("v")) & (F.col("item1") < F.col("item2")), "inner")
+    if slice_rows is None:
+        m = m.withColumn("_s", F.lit(1))
+    else:
+        heavy = heavy_users(ratings, user, slice_rows, max_slices)
+        side = F.broadcast(heavy) if fits_broadcast(heavy, MAX_HEAVY_USERS) else heavy
+        m = (m.join(side, user, "left")
+             .withColumn("_s", F.coalesce(F.col("slices"), F.lit(1))).drop("slices"))
+    own = F.pmod(F.xxhash64(F.col(item)), F.col("_s").cast("bigint")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("_s") - 1))
+    a = m.select(F.col(user).alias("u"), F.col(item).alias("item1"), F.col(rating).alias("rating1"),
+                 F.col("w").alias("w1"), own.alias("ai"), every.alias("aj"))
+    b = m.select(F.col(user).alias("v"), F.col(item).alias("item2"), F.col(rating).alias("rating2"),
+                 F.col("w").alias("w2"), every.alias("bi"), own.alias("bj"))
+    cell = (F.col("u") == F.col("v")) & (F.col("ai") == F.col("bi")) & (F.col("aj") == F.col("bj"))
+    joined = a.join(b, cell & (F.col("item1") < F.col("item2")), "inner")
     return joined.select("item1", "item2", "rating1", "rating2",
                          (F.col("w1") * F.col("w2")).alias("w"))
 
@@ -62,9 +106,9 @@ def pair_moments(pairs: DataFrame, keys=("item1", "item2")) -> DataFrame:
 
 
 def item_similarity(ratings: DataFrame, user: str = "user_id", item: str = "item_id",
-                    rating: str = "rating") -> DataFrame:
+                    rating: str = "rating", slice_rows: int | None = SLICE_ROWS) -> DataFrame:
     """``item1, item2, score, num_pairs`` for every co-rated item pair."""
-    moments = pair_moments(co_occurrence_pairs(ratings, user, item, rating))
+    moments = pair_moments(co_occurrence_pairs(ratings, user, item, rating, slice_rows))
     return moments.select("item1", "item2",
                           cosine_score("xy", "xx", "yy").alias("score"),
                           F.col("num_pairs").cast("bigint").alias("num_pairs"))

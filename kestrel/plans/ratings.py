@@ -168,7 +168,8 @@ def item_similarity_capped(spark: SparkSession, data_dir: str, cap: int = 100) -
     """Item similarity over at most ``cap`` ratings per user (each user's most
     recent), which bounds the pairs a heavy rater contributes."""
     ratings = _ratings(spark, data_dir).select("user_id", "item_id", "rating", "rated_at")
-    return S.item_similarity(S.cap_per_user(ratings, cap))
+    # No user keeps more than ``cap`` rows, so no user needs slicing.
+    return S.item_similarity(S.cap_per_user(ratings, cap), slice_rows=None if cap <= S.SLICE_ROWS else S.SLICE_ROWS)
 
 
 TITLE_CSV_SCHEMA = "item_id bigint, title string, release_date string"
