@@ -7,6 +7,7 @@ discarded), so a rerun after a lost executor leaves no partial files.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,13 +83,20 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 def ensure_tables(spark: SparkSession, namespace: str, tables: Mapping[str, str], location: str,
                   reset: bool = False) -> None:
     """Create a namespace at ``location`` and its tables (``{name: column
-    DDL}``) as Parquet tables if absent; drop the namespace first only when
-    ``reset`` is asked for."""
-    if reset:
-        spark.sql(f"DROP NAMESPACE IF EXISTS `{namespace}` CASCADE")
+    DDL}``) as Parquet tables if absent.
+
+    Tables are external (each has its own folder), so dropping one never
+    deletes data. With ``reset`` the existing tables are dropped from the
+    catalog and created again, empty, in new folders; the old files stay
+    where they are.
+    """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
     for name, ddl in tables.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` ({ddl}) USING parquet")
+        folder = f"{location}/{name}"
+        if reset:
+            spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
+            folder = f"{location}/{name}-{uuid.uuid4().hex[:12]}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` ({ddl}) USING parquet LOCATION '{folder}'")
 
 
 def load_table(df: DataFrame, table: str, columns: Sequence[str] | None = None) -> None:

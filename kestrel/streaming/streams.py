@@ -3,9 +3,10 @@
 Every pipeline keeps its progress in a checkpoint folder on shared storage,
 so it can be stopped and resumed (or restarted after a lost driver) without
 losing or repeating input. Sinks that hold keyed rows are written by
-``foreachBatch`` into one folder per micro-batch id, replaced as a whole when
-a batch is replayed after a failure, so a replay leaves the result unchanged
-(at-least-once delivery, exactly-once effect). Reading such a sink resolves
+``foreachBatch`` into a new folder per micro-batch attempt and recorded in a
+commit table once written; readers take one committed attempt per batch, so
+a batch replayed after a failure leaves the result unchanged (at-least-once
+delivery, exactly-once effect) and nothing is ever overwritten. Reading such a sink resolves
 each key to its latest row, like an upsert table; the resolution is a
 ``max_by`` aggregate, so it needs no per-key state in the stream and scales
 with the data rather than with the number of keys held in memory. A
@@ -16,6 +17,7 @@ batches since the last fold.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kestrel.functions.records import utf8_text
 from kestrel.operators import extract as X
 from kestrel.operators.records import compact_records, latest_per_key
+from kestrel.operators.relational import fits_broadcast
 
 BATCH_COLUMN = "batch_id"
 
@@ -69,12 +72,18 @@ def _batch_writer(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame,
     return handle
 
 
-def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Replace the folder of one micro-batch (idempotent on replay)."""
-    rows.write.mode("overwrite").parquet(f"{folder}/{BATCH_COLUMN}={batch_id}")
+ATTEMPT_COLUMN = "attempt"
+SNAPSHOT_COLUMN = "upto"
 
 
-SNAPSHOT_COLUMN = "upto"
+def _new_attempt() -> str:
+    # A letter first, so the folder value is always read back as text.
+    return f"a{uuid.uuid4().hex[:16]}"
+
+
+def commits_table(folder: str) -> str:
+    """One row (batch id, attempt) per successfully written batch attempt."""
+    return f"{folder}-commits"
 
 
 def snapshot_folder(folder: str) -> str:
@@ -82,50 +91,85 @@ def snapshot_folder(folder: str) -> str:
 
 
 def fold_marks(folder: str) -> str:
-    """One row per completed fold, appended after its snapshot is written."""
+    """One row (last folded batch, attempt) per completed fold."""
     return f"{folder}-folds"
 
 
+def _append_mark(spark: SparkSession, table: str, number_col: str, number: int, attempt: str) -> None:
+    spark.createDataFrame([(number, attempt)], f"{number_col} bigint, {ATTEMPT_COLUMN} string") \
+        .write.mode("append").parquet(table)
+
+
+def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one attempt of a micro-batch to a new folder, then record the
+    attempt as committed.
+
+    A replayed batch writes another attempt with the same rows, and readers
+    take one committed attempt per batch, so a replay changes nothing; an
+    attempt that failed half-way was never recorded and is never read.
+    Nothing is overwritten or deleted.
+    """
+    attempt = _new_attempt()
+    rows.write.parquet(f"{folder}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
+    _append_mark(rows.sparkSession, commits_table(folder), BATCH_COLUMN, batch_id, attempt)
+
+
 def init_batch_folder(spark: SparkSession, folder: str, schema: str) -> None:
     """Give a batch folder an empty first batch and an empty first snapshot,
     so it reads (empty) before any data has arrived."""
     empty = spark.createDataFrame([], schema)
-    empty.write.mode("overwrite").parquet(f"{folder}/{BATCH_COLUMN}=-1")
-    empty.write.mode("overwrite").parquet(f"{snapshot_folder(folder)}/{SNAPSHOT_COLUMN}=-1")
-    spark.createDataFrame([(-1,)], f"{SNAPSHOT_COLUMN} bigint").write.mode("append").parquet(fold_marks(folder))
+    write_batch(empty, folder, -1)
+    attempt = _new_attempt()
+    empty.write.parquet(f"{snapshot_folder(folder)}/{SNAPSHOT_COLUMN}=-1/{ATTEMPT_COLUMN}={attempt}")
+    _append_mark(spark, fold_marks(folder), SNAPSHOT_COLUMN, -1, attempt)
+
+
+def _latest_snapshot(spark: SparkSession, folder: str) -> tuple[int, str]:
+    row = (spark.read.parquet(fold_marks(folder))
+           .orderBy(F.col(SNAPSHOT_COLUMN).desc(), F.col(ATTEMPT_COLUMN).desc()).first())
+    return row[SNAPSHOT_COLUMN], row[ATTEMPT_COLUMN]
+
+
+def _snapshot(spark: SparkSession, folder: str, upto: int, attempt: str) -> DataFrame:
+    return (spark.read.parquet(snapshot_folder(folder))
+            .filter((F.col(SNAPSHOT_COLUMN) == upto) & (F.col(ATTEMPT_COLUMN) == attempt))
+            .drop(SNAPSHOT_COLUMN, ATTEMPT_COLUMN))
 
 
-def _latest_snapshot(spark: SparkSession, folder: str) -> int:
-    return spark.read.parquet(fold_marks(folder)).agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+def _committed_batches(spark: SparkSession, folder: str, after: int, upto: int | None = None) -> DataFrame:
+    """Rows of the batches after ``after`` (up to ``upto``), one committed
+    attempt per batch. Partition filters prune older batch folders unread."""
+    in_range = F.col(BATCH_COLUMN) > after
+    if upto is not None:
+        in_range = in_range & (F.col(BATCH_COLUMN) <= upto)
+    chosen = (spark.read.parquet(commits_table(folder)).filter(in_range)
+              .groupBy(BATCH_COLUMN).agg(F.max(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN)))
+    side = F.broadcast(chosen) if fits_broadcast(chosen) else chosen
+    rows = spark.read.parquet(folder).filter(in_range)
+    return rows.join(side, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(BATCH_COLUMN, ATTEMPT_COLUMN)
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of a batch folder: the newest snapshot plus the batches
-    written after it (the batch filter prunes older batch folders unread)."""
-    upto = _latest_snapshot(spark, folder)
-    base = (spark.read.parquet(snapshot_folder(folder)).filter(F.col(SNAPSHOT_COLUMN) == upto)
-            .drop(SNAPSHOT_COLUMN))
-    recent = spark.read.parquet(folder).filter(F.col(BATCH_COLUMN) > upto).drop(BATCH_COLUMN)
-    return base.unionByName(recent)
+    """The rows of a batch folder: the newest snapshot plus the committed
+    batches written after it."""
+    upto, attempt = _latest_snapshot(spark, folder)
+    return _snapshot(spark, folder, upto, attempt).unionByName(_committed_batches(spark, folder, upto))
 
 
 def fold_batches(spark: SparkSession, folder: str, resolve: Callable[[DataFrame], DataFrame]) -> int:
-    """Fold every batch written so far into a new snapshot, resolved with
+    """Fold every committed batch so far into a new snapshot, resolved with
     ``resolve`` (for example the latest row per key, deletes kept), so that
     later reads no longer grow with the stream's history. Safe to run while
-    the stream is writing: batches after the fold point stay in the batch
-    folders. Returns the last batch id folded."""
-    upto = _latest_snapshot(spark, folder)
-    last = spark.read.parquet(folder).agg(F.max(BATCH_COLUMN)).first()[0]
+    the stream is writing: batches after the fold point stay unfolded.
+    Returns the last batch id folded."""
+    upto, attempt = _latest_snapshot(spark, folder)
+    last = spark.read.parquet(commits_table(folder)).agg(F.max(BATCH_COLUMN)).first()[0]
     if last is None or last <= upto:
         return upto
-    base = (spark.read.parquet(snapshot_folder(folder)).filter(F.col(SNAPSHOT_COLUMN) == upto)
-            .drop(SNAPSHOT_COLUMN))
-    batches = (spark.read.parquet(folder).filter((F.col(BATCH_COLUMN) > upto) & (F.col(BATCH_COLUMN) <= last))
-               .drop(BATCH_COLUMN))
-    resolve(base.unionByName(batches)).write.mode("overwrite").parquet(
-        f"{snapshot_folder(folder)}/{SNAPSHOT_COLUMN}={last}")
-    spark.createDataFrame([(last,)], f"{SNAPSHOT_COLUMN} bigint").write.mode("append").parquet(fold_marks(folder))
+    rows = _snapshot(spark, folder, upto, attempt).unionByName(_committed_batches(spark, folder, upto, last))
+    new = _new_attempt()
+    resolve(rows).write.parquet(f"{snapshot_folder(folder)}/{SNAPSHOT_COLUMN}={last}/{ATTEMPT_COLUMN}={new}")
+    _append_mark(spark, fold_marks(folder), SNAPSHOT_COLUMN, last, new)
     return last
 
 

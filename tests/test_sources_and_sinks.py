@@ -65,4 +65,7 @@ def test_catalog_tables_are_created_once_and_loaded_by_name(spark, scratch_dir):
     sinks.ensure_tables(spark, "kestrel_case", {"t": "a STRING, b INT"}, os.path.join(scratch_dir, "ns"))
     sinks.load_table(spark.createDataFrame([(2, "x")], "b int, a string"), "kestrel_case.t")
     assert [tuple(r) for r in spark.table("kestrel_case.t").collect()] == [("x", 2)]
-    spark.sql("DROP NAMESPACE kestrel_case CASCADE")
+    # a reset starts an empty table in a new folder and leaves the old files in place
+    sinks.ensure_tables(spark, "kestrel_case", {"t": "a STRING, b INT"}, os.path.join(scratch_dir, "ns"), reset=True)
+    assert spark.table("kestrel_case.t").count() == 0
+    assert spark.read.parquet(os.path.join(scratch_dir, "ns", "t")).count() == 1

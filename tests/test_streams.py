@@ -15,9 +15,13 @@ T0 = dt.datetime(2024, 3, 1)
 
 def land(spark, folder, rows, topic="t", partition=0):
     """Append one file of records to a landing folder."""
+    land_rows(spark, rows, topic, partition).coalesce(1).write.mode("append").parquet(folder)
+
+
+def land_rows(spark, rows, topic="t", partition=0):
     out = [(None if k is None else bytearray(k.encode()), None if v is None else bytearray(v.encode()),
             topic, partition, o, T0 + dt.timedelta(seconds=o), 0) for o, k, v in rows]
-    spark.createDataFrame(out, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    return spark.createDataFrame(out, RECORD_SCHEMA)
 
 
 def stream_of(spark, folder):
@@ -41,10 +45,14 @@ def test_compaction_stream_survives_restart_and_replay(spark, scratch_dir):
     live = {(r.key, r.value) for r in ST.read_compacted(spark, table).collect()}
     batch = {(r.key, r.value) for r in compact_records(batch_of(spark, landing), "t").collect()}
     assert live == batch == {("a", "3"), ("c", "4")}
-    # a replayed micro-batch rewrites its own folder and changes nothing
+    # a replayed micro-batch adds another committed attempt and changes nothing
     replay = compact_records(batch_of(spark, landing), "t", drop_tombstones=False).filter("offset <= 1")
     ST.write_batch(replay, table, 0)
     assert {(r.key, r.value) for r in ST.read_compacted(spark, table).collect()} == batch
+    # an attempt that failed before it was recorded is never read
+    stray = compact_records(land_rows(spark, [(9, "z", "stray")]), "t", drop_tombstones=False)
+    stray.write.parquet(os.path.join(table, "batch_id=99", "attempt=afailed"))
+    assert {(r.key, r.value) for r in ST.read_compacted(spark, table).collect()} == batch
     # folding the batches into a snapshot leaves the view unchanged, also after more input
     assert ST.fold_compacted(spark, table) >= 0
     assert {(r.key, r.value) for r in ST.read_compacted(spark, table).collect()} == batch
