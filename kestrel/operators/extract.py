@@ -141,12 +141,44 @@ def change_problem(text: Column, enveloped: bool = True) -> Column:
             .when(~is_json_object(text), F.lit("bad_payload")))
 
 
+def unwrap_envelope(df: DataFrame, payload_schema: str, enveloped: bool = True, col: str = "value",
+                    keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
+    """Decode ``{schema, payload}`` envelopes whose payload is itself JSON
+    text (or bare JSON values with ``enveloped=False``) into a struct column
+    ``event``; records that do not decode give no row."""
+    text = event_text(utf8_text(col), enveloped)
+    rows = df.select(*keep, text.alias("_event")).filter(is_json_object(F.col("_event")))
+    return rows.select(*keep, F.from_json("_event", payload_schema).alias("event"), F.col("_event").alias("event_text"))
+
+
+def route_malformed(df: DataFrame, schema: str, required: Sequence[str] = (), col: str = "value",
+                    keep: Sequence[str] = ("partition", "offset")) -> tuple[DataFrame, DataFrame]:
+    """Split JSON records into decoded rows and dead letters.
+
+    A record is a dead letter with ``error`` = ``malformed`` when its value is
+    not a JSON object, or ``missing_field`` when a ``required`` top-level
+    field is absent; the others are decoded with ``schema`` into ``data``.
+    Writing both sides (for example in ``foreachBatch``) lets a stream carry
+    on past bad records without losing them.
+    """
+    rows = df.select(*keep, utf8_text(col).alias("_text"))
+    rows = rows.withColumn("_keys", F.json_object_keys("_text"))
+    missing = F.lit(False)
+    for name in required:
+        missing = missing | ~F.array_contains("_keys", F.lit(name))
+    error = F.when(F.col("_keys").isNull(), F.lit("malformed")).when(missing, F.lit("missing_field"))
+    judged = rows.withColumn("error", error)
+    good = (judged.filter(F.col("error").isNull())
+            .select(*keep, F.from_json("_text", schema).alias("data")))
+    bad = judged.filter(F.col("error").isNotNull()).select(*keep, F.col("_text").alias(col), "error")
+    return good, bad
+
+
 def decode_change_events(records: DataFrame, enveloped: bool = True) -> DataFrame:
     """Typed change-event columns for every record that decodes."""
-    rows = records.select("partition", "offset", event_text(utf8_text("value"), enveloped).alias("event"))
-    rows = rows.filter(is_json_object(F.col("event")))
-    e = F.from_json("event", CHANGE_EVENT_SCHEMA)
-    return rows.select("partition", "offset", "event", e.alias("e")).select(
+    rows = unwrap_envelope(records, CHANGE_EVENT_SCHEMA, enveloped).select(
+        "partition", "offset", F.col("event_text").alias("event"), F.col("event").alias("e"))
+    return rows.select(
         "partition", "offset", "event",
         F.col("e.id").alias("event_id"), F.col("e.type").alias("type"), F.col("e.namespace").alias("namespace"),
         F.col("e.title").alias("title"), F.col("e.user").alias("user"), F.col("e.bot").alias("bot"),

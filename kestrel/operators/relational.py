@@ -44,6 +44,13 @@ _OPS: dict[str, Callable[[Column, object], Column]] = {
 }
 
 
+def flatten_struct(df: DataFrame, paths: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+    """Lift nested fields to top-level columns: ``{output name: dotted path}``
+    (for example ``{"city": "data.location.city"}``); a missing part gives
+    null."""
+    return df.select(*keep, *[F.col(path).alias(name) for name, path in paths.items()])
+
+
 def filter_compare(df: DataFrame, col: str, op: str, value) -> DataFrame:
     """Rows where ``col op value``; a null never matches."""
     return df.filter(_OPS[op](F.col(col), F.lit(value)))

@@ -8,13 +8,15 @@ source that can produce those columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.dates import parse_day_month
 from kestrel.functions.text import normalize_delimiters
 from kestrel.operators.relational import window_sum
-from kestrel.sources.readers import parse_lines
+from kestrel.sources.readers import parse_lines, split_fields
 
 #: Upper bound on distinct calendar days of one year-less calendar, plus the
 #: null day: the per-day totals of ``running_revenue`` never exceed it.
@@ -60,10 +62,16 @@ def running_revenue(revenue: DataFrame) -> DataFrame:
                     F.col("revenue").cast("decimal(18,2)"), "running_total"))
 
 
-def clean_mixed_delimiters(lines: DataFrame, key: str = "id", col: str = "value") -> DataFrame:
+def clean_mixed_delimiters(lines: DataFrame, key: str = "id", col: str = "value",
+                           fields: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     """Every run of characters other than ASCII letters, digits and commas
-    becomes one comma; null stays null."""
-    return lines.select(key, normalize_delimiters(col).alias(col))
+    becomes one comma; null stays null. With ``fields`` (``(name, type)`` by
+    position) the cleaned line is also split at commas into typed columns, a
+    field that does not fit its type becoming null."""
+    cleaned = lines.select(key, normalize_delimiters(col).alias(col))
+    if not fields:
+        return cleaned
+    return cleaned.select(key, col, *split_fields(col, ",", fields))
 
 
 #: Fields of a raw people line, by position, with their types.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,10 +58,9 @@ def scan_delimited(spark: SparkSession, path: str, schema: StructType | str, sep
             .csv(path))
 
 
-def parse_lines(df: DataFrame, sep: str, fields: Mapping[str, str] | Sequence[tuple[str, str]],
-                col: str = "value") -> DataFrame:
-    """Split each line at ``sep`` (a regular expression) and pick fields by
-    position, cast to the given types; a field that does not fit its type,
+def split_fields(col: str, sep: str, fields: Mapping[str, str] | Sequence[tuple[str, str]]) -> list[Column]:
+    """Columns picked by position from a split at ``sep`` (a regular
+    expression), cast to the given types; a field that does not fit its type,
     or is missing, becomes null instead of failing."""
     pairs = fields.items() if isinstance(fields, Mapping) else fields
     parts = F.split(F.col(col), sep, -1)
@@ -69,7 +68,13 @@ def parse_lines(df: DataFrame, sep: str, fields: Mapping[str, str] | Sequence[tu
     for i, (name, typ) in enumerate(pairs):
         raw = F.get(parts, i)
         out.append((raw if typ == "string" else raw.try_cast(typ)).alias(name))
-    return df.select(*out)
+    return out
+
+
+def parse_lines(df: DataFrame, sep: str, fields: Mapping[str, str] | Sequence[tuple[str, str]],
+                col: str = "value") -> DataFrame:
+    """Split each line at ``sep`` and pick typed fields by position."""
+    return df.select(*split_fields(col, sep, fields))
 
 
 def read_records(spark: SparkSession, source: str | None = None, *, fmt: str = "parquet",

@@ -23,6 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from kestrel.functions.records import utf8_text
 from kestrel.operators import extract as X
@@ -114,7 +115,7 @@ def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     _append_mark(rows.sparkSession, commits_table(folder), BATCH_COLUMN, batch_id, attempt)
 
 
-def init_batch_folder(spark: SparkSession, folder: str, schema: str) -> None:
+def init_batch_folder(spark: SparkSession, folder: str, schema: str | StructType) -> None:
     """Give a batch folder an empty first batch and an empty first snapshot,
     so it reads (empty) before any data has arrived."""
     empty = spark.createDataFrame([], schema)
@@ -221,6 +222,38 @@ def fold_compacted(spark: SparkSession, table: str) -> int:
     return fold_batches(spark, table, latest_per_key)
 
 
+# -- keyed upserts -------------------------------------------------------------------
+
+
+def latest_by_key(rows: DataFrame, keys, order) -> DataFrame:
+    """One row per key: the one with the greatest ``order`` (a map-side
+    combined ``max_by``, so a hot key is reduced inside each task)."""
+    keys, order = list(keys), list(order)
+    rest = [c for c in rows.columns if c not in keys]
+    latest = F.max_by(F.struct(*rest), F.struct(*order)).alias("_latest")
+    return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in rest])
+
+
+def upsert_stream(stream: DataFrame, folder: str, keys, order, checkpoint: str,
+                  trigger: str = "availableNow", wait: bool = True) -> StreamingQuery:
+    """Stream rows into a table keyed by ``keys``, where a repeated key
+    replaces the row it had (the row with the greatest ``order`` wins, so
+    late or replayed input cannot bring an old row back). Read the table with
+    ``read_upserted``."""
+    spark = stream.sparkSession
+    init_batch_folder(spark, folder, stream.schema)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(latest_by_key(batch, keys, order), folder, batch_id)
+
+    writer = stream.writeStream.foreachBatch(_batch_writer(handle))
+    return run_stream(writer, checkpoint, trigger, wait=wait)
+
+
+def read_upserted(spark: SparkSession, folder: str, keys, order) -> DataFrame:
+    return latest_by_key(read_batches(spark, folder), keys, order)
+
+
 # -- user ingestion ----------------------------------------------------------------
 
 USER_ORDER = ("timestamp", "partition", "offset")
@@ -241,9 +274,7 @@ def _user_rows(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def latest_users(rows: DataFrame) -> DataFrame:
     """One row per id: the one with the greatest (timestamp, partition, offset)."""
-    fields = list(X.STORED_USER_FIELDS)
-    latest = F.max_by(F.struct(*fields, *USER_ORDER), F.struct(*USER_ORDER)).alias("u")
-    return rows.groupBy("id").agg(latest).select("u.*")
+    return latest_by_key(rows.select(*X.STORED_USER_FIELDS, *USER_ORDER), ["id"], USER_ORDER)
 
 
 USER_LOG_DDL = (", ".join(f"{f} STRING" for f in X.STORED_USER_FIELDS)
@@ -344,4 +375,5 @@ __all__ = [
     "run_stream", "stop_stream", "write_batch", "init_batch_folder", "read_batches", "fold_batches",
     "mirror_records", "compact_stream", "read_compacted", "fold_compacted", "ingest_users", "read_users",
     "fold_users", "latest_users", "ensure_user_table", "index_change_events", "read_index", "fold_index",
+    "latest_by_key", "upsert_stream", "read_upserted",
 ]

@@ -102,3 +102,15 @@ def test_change_envelopes(spark):
     assert got == [None, "no_envelope", "not_json", "bad_payload"]
     bare = [r.e for r in df.select(X.change_problem(F.col("t"), enveloped=False).alias("e")).collect()]
     assert bare[1] is None and bare[2] == "not_json"
+
+
+def test_route_malformed_and_unwrap_envelope(spark):
+    df = spark.createDataFrame([(0, 1, bytearray(b'{"a": 1, "b": "x"}')), (0, 2, bytearray(b'{"b": "y"}')),
+                                (0, 3, bytearray(b"{oops"))], "partition int, offset bigint, value binary")
+    good, bad = X.route_malformed(df, "a int, b string", required=["a"])
+    assert [(r.offset, r.data.a, r.data.b) for r in good.collect()] == [(1, 1, "x")]
+    assert sorted((r.offset, r.error) for r in bad.collect()) == [(2, "missing_field"), (3, "malformed")]
+    env = spark.createDataFrame([(0, 1, bytearray(b'{"schema": {}, "payload": "{\\"id\\": 7}"}'))],
+                                "partition int, offset bigint, value binary")
+    assert [r.event.id for r in X.unwrap_envelope(env, "id bigint").collect()] == [7]
+    assert X.unwrap_envelope(env, "id bigint", enveloped=False).count() == 1

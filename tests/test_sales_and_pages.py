@@ -44,3 +44,10 @@ def test_table_csv_round_trip(spark, scratch_dir):
     pages.html_table_to_csv(rows, ["Rank", "Name, Inc."], path)
     back = read_csv_back(spark, path, "page_id bigint, row_no int, `Rank` string, `Name, Inc.` string").collect()
     assert [tuple(r) for r in back] == [(7, 1, "1", '"Quoted", & Co')]
+
+
+def test_typed_split_of_cleaned_lines(spark):
+    lines = spark.createDataFrame([(0, "Ana Ruiz|41"), (1, "Bo::x")], "id bigint, value string")
+    fields = [("first", "string"), ("last", "string"), ("age", "int")]
+    got = [tuple(r) for r in sales.clean_mixed_delimiters(lines, fields=fields).orderBy("id").collect()]
+    assert got == [(0, "Ana,Ruiz,41", "Ana", "Ruiz", 41), (1, "Bo,x", "Bo", "x", None)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from kestrel.operators.relational import flatten_struct, select_rename
 from kestrel.sources import readers, sinks
 
 
@@ -69,3 +70,16 @@ def test_catalog_tables_are_created_once_and_loaded_by_name(spark, scratch_dir):
     sinks.ensure_tables(spark, "kestrel_case", {"t": "a STRING, b INT"}, os.path.join(scratch_dir, "ns"), reset=True)
     assert spark.table("kestrel_case.t").count() == 0
     assert spark.read.parquet(os.path.join(scratch_dir, "ns", "t")).count() == 1
+
+
+def test_header_csv_with_quoted_prose(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "series.csv")
+    with open(path, "w") as fh:
+        fh.write('Code,Long definition\nA1,"Says ""hi"", then\nmore"\nB2,plain\n')
+    df = readers.scan_csv_header(spark, path)
+    assert df.columns == ["Code", "Long definition"]
+    assert sorted(tuple(r) for r in df.collect()) == [("A1", 'Says "hi", then\nmore'), ("B2", "plain")]
+    renamed = select_rename(df, {"Long definition": "long_definition", "Code": "series_code"})
+    assert renamed.columns == ["long_definition", "series_code"]
+    nested = spark.createDataFrame([((1, (2,)),)], "d struct<a int, b struct<c int>>")
+    assert [tuple(r) for r in flatten_struct(nested, {"a": "d.a", "c": "d.b.c"}).collect()] == [(1, 2)]

@@ -113,3 +113,15 @@ def test_change_index_holds_each_document_once(spark, scratch_dir):
     assert docs == [("changes+0+0", event)]
     dead = sorted((r.offset, r.error) for r in spark.read.parquet(f"{base}/dead").collect())
     assert dead == [(1, "not_json"), (2, "no_envelope")]
+
+
+def test_generic_upsert_keeps_greatest_order(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    schema = "k string, v string, ts bigint"
+    spark.createDataFrame([("a", "1", 1), ("b", "2", 1)], schema).coalesce(1).write.parquet(landing, mode="append")
+    spark.createDataFrame([("a", "old", 0), ("a", "3", 5)], schema).coalesce(1).write.parquet(landing, mode="append")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(landing)
+    folder, ckpt = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c")
+    ST.upsert_stream(stream, folder, ["k"], ["ts"], ckpt)
+    got = {r.k: r.v for r in ST.read_upserted(spark, folder, ["k"], ["ts"]).collect()}
+    assert got == {"a": "3", "b": "2"}
