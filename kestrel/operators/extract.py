@@ -167,10 +167,10 @@ def route_malformed(df: DataFrame, schema: str, required: Sequence[str] = (), co
     for name in required:
         missing = missing | ~F.array_contains("_keys", F.lit(name))
     error = F.when(F.col("_keys").isNull(), F.lit("malformed")).when(missing, F.lit("missing_field"))
-    judged = rows.withColumn("error", error)
-    good = (judged.filter(F.col("error").isNull())
+    checked = rows.withColumn("error", error)
+    good = (checked.filter(F.col("error").isNull())
             .select(*keep, F.from_json("_text", schema).alias("data")))
-    bad = judged.filter(F.col("error").isNotNull()).select(*keep, F.col("_text").alias(col), "error")
+    bad = checked.filter(F.col("error").isNotNull()).select(*keep, F.col("_text").alias(col), "error")
     return good, bad
 
 

@@ -2,7 +2,7 @@
 constraints and routing of rejected rows.
 
 Validation never throws on bad input: every check is a column expression
-(``try_cast``, regular expressions), each row is judged alone, and rejected
+(``try_cast``, regular expressions), each row is checked alone, and rejected
 rows come out beside the accepted ones with a reason, so no row is lost
 unreported and one bad cell cannot fail a whole load.
 """
@@ -97,9 +97,9 @@ def enforce_constraints(df: DataFrame, numeric: Sequence[str], key: str | None =
     missing = F.lit(False)
     for c in not_null:
         missing = missing | F.col(c).isNull()
-    judged = df.withColumn(reason_col, F.when(bad_number, F.lit("bad_number")).when(missing, F.lit("null_value")))
-    rejected = judged.filter(F.col(reason_col).isNotNull())
-    valid = judged.filter(F.col(reason_col).isNull()).drop(reason_col)
+    checked = df.withColumn(reason_col, F.when(bad_number, F.lit("bad_number")).when(missing, F.lit("null_value")))
+    rejected = checked.filter(F.col(reason_col).isNotNull())
+    valid = checked.filter(F.col(reason_col).isNull()).drop(reason_col)
     if key is None:
         return valid.withColumns(converted), rejected
     accepted, key_rejects = enforce_key(valid, key, order or [key], reason_col=reason_col)

@@ -107,7 +107,7 @@ WHERE code IS NOT NULL
 # -- figures -----------------------------------------------------------------
 
 
-def judge_figures(figures: DataFrame) -> tuple[DataFrame, DataFrame]:
+def validate_figures(figures: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted rows (typed, missing marker as 0) and refused rows (as given,
     with ``reject_reason``); rows whose nine columns are all null are
     dropped as blank."""
@@ -118,17 +118,17 @@ def judge_figures(figures: DataFrame) -> tuple[DataFrame, DataFrame]:
         value, cell_bad = Q.clean_number(src, sentinel="..", default="0", to="decimal(38,6)")
         values.append(value.alias(dst))
         bad = bad | cell_bad
-    judged = rows.withColumn("_bad", bad)
-    accepted = judged.filter(~F.col("_bad")).select(
+    checked = rows.withColumn("_bad", bad)
+    accepted = checked.filter(~F.col("_bad")).select(
         "country_name", "country_code", F.col("series_name").alias("indicator_name"), *values)
-    rejected = judged.filter(F.col("_bad")).select(*FIGURE_SOURCE_COLUMNS, F.lit("bad_number").alias("reject_reason"))
+    rejected = checked.filter(F.col("_bad")).select(*FIGURE_SOURCE_COLUMNS, F.lit("bad_number").alias("reject_reason"))
     return accepted, rejected
 
 
 def load_figures(spark: SparkSession, figures: DataFrame, target: Target) -> tuple[int, int]:
     table = target.table("figures")
     before = _count(spark, table)
-    accepted, rejected = judge_figures(figures)
+    accepted, rejected = validate_figures(figures)
     rejected.write.mode("append").parquet(f"{target.rejects}/figures")
     load_table(accepted, table)
     return _count(spark, table) - before, spark.read.parquet(f"{target.rejects}/figures").count()
@@ -143,7 +143,7 @@ def load_wealth_figures(spark: SparkSession, data_dir: str, target: Target | Non
 
 def wealth_figure_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures rows the load refuses, as given, with the reason."""
-    return judge_figures(read_table(spark, data_dir, "wealth_figures"))[1]
+    return validate_figures(read_table(spark, data_dir, "wealth_figures"))[1]
 
 
 _FIGURE_CELLS = """

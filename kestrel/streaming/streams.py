@@ -262,11 +262,11 @@ USER_ORDER = ("timestamp", "partition", "offset")
 def _user_rows(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = batch.select("partition", "offset", "timestamp", utf8_text("value").alias("value"))
     rows = rows.withColumn("_keys", F.json_object_keys("value"))
-    judged = rows.select("partition", "offset", "timestamp", "value",
+    checked = rows.select("partition", "offset", "timestamp", "value",
                          X.user_message_problem(F.col("value"), F.col("_keys")).alias("error"))
-    dead = judged.filter(F.col("error").isNotNull()).select("partition", "offset", "value", "error")
+    dead = checked.filter(F.col("error").isNotNull()).select("partition", "offset", "value", "error")
     decoded = F.from_json("value", X.user_message_schema())
-    good = (judged.filter(F.col("error").isNull())
+    good = (checked.filter(F.col("error").isNull())
             .select(*USER_ORDER, decoded.alias("m"))
             .select(*USER_ORDER, *[F.col(f"m.{f}").alias(f) for f in X.STORED_USER_FIELDS]))
     return good, dead
@@ -343,15 +343,15 @@ def index_change_events(stream: DataFrame, index: str, dead_letters: str, checkp
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         text = utf8_text("value")
-        judged = batch.select("topic", "partition", "offset", text.alias("text"),
+        checked = batch.select("topic", "partition", "offset", text.alias("text"),
                               X.change_problem(text, enveloped).alias("error"),
                               X.event_text(text, enveloped).alias("event"))
-        docs = (judged.filter(F.col("error").isNull())
+        docs = (checked.filter(F.col("error").isNull())
                 .select(F.concat_ws("+", "topic", F.col("partition").cast("string"),
                                     F.col("offset").cast("string")).alias("doc_id"),
                         F.col("event").alias("body")))
         write_batch(docs, index, batch_id)
-        write_batch(judged.filter(F.col("error").isNotNull())
+        write_batch(checked.filter(F.col("error").isNotNull())
                     .select("partition", "offset", F.col("text").alias("value"), "error"), dead_letters, batch_id)
 
     writer = stream.writeStream.foreachBatch(_batch_writer(handle))

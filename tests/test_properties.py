@@ -46,7 +46,7 @@ cells = st.one_of(st.none(), st.sampled_from(["..", "", "1", "-2.5", "1e3", "1,2
 @given(st.lists(st.tuples(*([st.sampled_from(["A", None])] * 4), *([cells] * 5)), min_size=1, max_size=20))
 def test_accepted_plus_rejected_is_every_non_blank_row(spark, rows):
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in wealth.FIGURE_SOURCE_COLUMNS))
-    accepted, rejected = wealth.judge_figures(df)
+    accepted, rejected = wealth.validate_figures(df)
     non_blank = sum(1 for r in rows if any(v is not None for v in r))
     assert accepted.count() + rejected.count() == non_blank
 
