@@ -4,7 +4,7 @@ Every pipeline keeps its progress in a checkpoint folder on shared storage,
 so it can be stopped and resumed (or restarted after a lost driver) without
 losing or repeating input. Sinks that hold keyed rows are written by
 ``foreachBatch`` into a new folder per micro-batch attempt and recorded in a
-commit table once written; readers take one committed attempt per batch, so
+journal once written; readers take one recorded attempt per batch, so
 a batch replayed after a failure leaves the result unchanged (at-least-once
 delivery, exactly-once effect) and nothing is ever overwritten. Reading such a sink resolves
 each key to its latest row, like an upsert table; the resolution is a
@@ -75,6 +75,7 @@ def _batch_writer(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame,
 
 ATTEMPT_COLUMN = "attempt"
 SNAPSHOT_COLUMN = "upto"
+JOURNAL_SCHEMA = "kind string, number bigint, attempt string"
 
 
 def _new_attempt() -> str:
@@ -82,68 +83,64 @@ def _new_attempt() -> str:
     return f"a{uuid.uuid4().hex[:16]}"
 
 
-def commits_table(folder: str) -> str:
-    """One row (batch id, attempt) per successfully written batch attempt."""
-    return f"{folder}-commits"
+def journal_table(folder: str) -> str:
+    """One row per completed write of a batch folder: ``('batch', batch id,
+    attempt)`` after a micro-batch attempt is written, ``('fold', last batch
+    folded, attempt)`` after a snapshot is written."""
+    return f"{folder}-journal"
 
 
 def snapshot_folder(folder: str) -> str:
     return f"{folder}-snapshots"
 
 
-def fold_marks(folder: str) -> str:
-    """One row (last folded batch, attempt) per completed fold."""
-    return f"{folder}-folds"
-
-
-def _append_mark(spark: SparkSession, table: str, number_col: str, number: int, attempt: str) -> None:
-    spark.createDataFrame([(number, attempt)], f"{number_col} bigint, {ATTEMPT_COLUMN} string") \
-        .write.mode("append").parquet(table)
+def _record(spark: SparkSession, folder: str, kind: str, number: int, attempt: str) -> None:
+    spark.createDataFrame([(kind, number, attempt)], JOURNAL_SCHEMA).write.mode("append").parquet(
+        journal_table(folder))
 
 
 def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one attempt of a micro-batch to a new folder, then record the
-    attempt as committed.
+    """Write one attempt of a micro-batch to a new folder, then record it in
+    the journal.
 
     A replayed batch writes another attempt with the same rows, and readers
-    take one committed attempt per batch, so a replay changes nothing; an
+    take one recorded attempt per batch, so a replay changes nothing; an
     attempt that failed half-way was never recorded and is never read.
     Nothing is overwritten or deleted.
     """
     attempt = _new_attempt()
     rows.write.parquet(f"{folder}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
-    _append_mark(rows.sparkSession, commits_table(folder), BATCH_COLUMN, batch_id, attempt)
+    _record(rows.sparkSession, folder, "batch", batch_id, attempt)
 
 
 def init_batch_folder(spark: SparkSession, folder: str, schema: str | StructType) -> None:
-    """Give a batch folder an empty first batch and an empty first snapshot,
-    so it reads (empty) before any data has arrived."""
-    empty = spark.createDataFrame([], schema)
-    write_batch(empty, folder, -1)
-    attempt = _new_attempt()
-    empty.write.parquet(f"{snapshot_folder(folder)}/{SNAPSHOT_COLUMN}=-1/{ATTEMPT_COLUMN}={attempt}")
-    _append_mark(spark, fold_marks(folder), SNAPSHOT_COLUMN, -1, attempt)
+    """Give a batch folder an empty first batch, so it reads (empty) before
+    any data has arrived."""
+    write_batch(spark.createDataFrame([], schema), folder, -1)
 
 
-def _latest_snapshot(spark: SparkSession, folder: str) -> tuple[int, str]:
-    row = (spark.read.parquet(fold_marks(folder))
-           .orderBy(F.col(SNAPSHOT_COLUMN).desc(), F.col(ATTEMPT_COLUMN).desc()).first())
-    return row[SNAPSHOT_COLUMN], row[ATTEMPT_COLUMN]
+def _latest_snapshot(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+    row = (spark.read.parquet(journal_table(folder)).filter(F.col("kind") == "fold")
+           .orderBy(F.col("number").desc(), F.col(ATTEMPT_COLUMN).desc()).first())
+    return (row["number"], row[ATTEMPT_COLUMN]) if row else (-2, None)
 
 
-def _snapshot(spark: SparkSession, folder: str, upto: int, attempt: str) -> DataFrame:
+def _snapshot(spark: SparkSession, folder: str, upto: int, attempt: str | None, schema) -> DataFrame:
+    if attempt is None:
+        return spark.createDataFrame([], schema)
     return (spark.read.parquet(snapshot_folder(folder))
             .filter((F.col(SNAPSHOT_COLUMN) == upto) & (F.col(ATTEMPT_COLUMN) == attempt))
             .drop(SNAPSHOT_COLUMN, ATTEMPT_COLUMN))
 
 
-def _committed_batches(spark: SparkSession, folder: str, after: int, upto: int | None = None) -> DataFrame:
-    """Rows of the batches after ``after`` (up to ``upto``), one committed
+def _recorded_batches(spark: SparkSession, folder: str, after: int, upto: int | None = None) -> DataFrame:
+    """Rows of the batches after ``after`` (up to ``upto``), one recorded
     attempt per batch. Partition filters prune older batch folders unread."""
     in_range = F.col(BATCH_COLUMN) > after
     if upto is not None:
         in_range = in_range & (F.col(BATCH_COLUMN) <= upto)
-    chosen = (spark.read.parquet(commits_table(folder)).filter(in_range)
+    chosen = (spark.read.parquet(journal_table(folder)).filter(F.col("kind") == "batch")
+              .select(F.col("number").alias(BATCH_COLUMN), ATTEMPT_COLUMN).filter(in_range)
               .groupBy(BATCH_COLUMN).agg(F.max(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN)))
     side = F.broadcast(chosen) if fits_broadcast(chosen) else chosen
     rows = spark.read.parquet(folder).filter(in_range)
@@ -151,26 +148,29 @@ def _committed_batches(spark: SparkSession, folder: str, after: int, upto: int |
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of a batch folder: the newest snapshot plus the committed
+    """The rows of a batch folder: the newest snapshot plus the recorded
     batches written after it."""
     upto, attempt = _latest_snapshot(spark, folder)
-    return _snapshot(spark, folder, upto, attempt).unionByName(_committed_batches(spark, folder, upto))
+    recent = _recorded_batches(spark, folder, upto)
+    return _snapshot(spark, folder, upto, attempt, recent.schema).unionByName(recent)
 
 
 def fold_batches(spark: SparkSession, folder: str, resolve: Callable[[DataFrame], DataFrame]) -> int:
-    """Fold every committed batch so far into a new snapshot, resolved with
+    """Fold every recorded batch so far into a new snapshot, resolved with
     ``resolve`` (for example the latest row per key, deletes kept), so that
     later reads no longer grow with the stream's history. Safe to run while
     the stream is writing: batches after the fold point stay unfolded.
     Returns the last batch id folded."""
     upto, attempt = _latest_snapshot(spark, folder)
-    last = spark.read.parquet(commits_table(folder)).agg(F.max(BATCH_COLUMN)).first()[0]
+    journal = spark.read.parquet(journal_table(folder))
+    last = journal.filter(F.col("kind") == "batch").agg(F.max("number")).first()[0]
     if last is None or last <= upto:
         return upto
-    rows = _snapshot(spark, folder, upto, attempt).unionByName(_committed_batches(spark, folder, upto, last))
+    recent = _recorded_batches(spark, folder, upto, last)
+    rows = _snapshot(spark, folder, upto, attempt, recent.schema).unionByName(recent)
     new = _new_attempt()
     resolve(rows).write.parquet(f"{snapshot_folder(folder)}/{SNAPSHOT_COLUMN}={last}/{ATTEMPT_COLUMN}={new}")
-    _append_mark(spark, fold_marks(folder), SNAPSHOT_COLUMN, last, new)
+    _record(spark, folder, "fold", last, new)
     return last
 
 
