@@ -28,7 +28,6 @@ from pyspark.sql.types import StructType
 from kestrel.functions.records import utf8_text
 from kestrel.operators import extract as X
 from kestrel.operators.records import compact_records, latest_per_key
-from kestrel.operators.relational import fits_broadcast
 
 BATCH_COLUMN = "batch_id"
 
@@ -142,9 +141,10 @@ def _recorded_batches(spark: SparkSession, folder: str, after: int, upto: int |
     chosen = (spark.read.parquet(journal_table(folder)).filter(F.col("kind") == "batch")
               .select(F.col("number").alias(BATCH_COLUMN), ATTEMPT_COLUMN).filter(in_range)
               .groupBy(BATCH_COLUMN).agg(F.max(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN)))
-    side = F.broadcast(chosen) if fits_broadcast(chosen) else chosen
+    # One row per batch since the last fold: adaptive execution broadcasts it
+    # when it is measured small, and shuffles it otherwise.
     rows = spark.read.parquet(folder).filter(in_range)
-    return rows.join(side, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(BATCH_COLUMN, ATTEMPT_COLUMN)
+    return rows.join(chosen, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(BATCH_COLUMN, ATTEMPT_COLUMN)
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:
