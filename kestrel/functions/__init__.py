@@ -1,0 +1 @@
+"""Column expressions: text, numbers, dates, JSON and record bytes."""

@@ -1,0 +1 @@
+"""DataFrame operators: relational, similarity, graph, records, quality and extraction."""

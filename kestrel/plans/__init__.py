@@ -1,0 +1 @@
+"""Table-level jobs: each takes a session and a data folder and returns a DataFrame."""

@@ -1,0 +1 @@
+"""Checkpointed Structured Streaming pipelines and their keyed sinks."""
