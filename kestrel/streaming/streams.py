@@ -20,6 +20,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -113,8 +114,14 @@ def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def init_batch_folder(spark: SparkSession, folder: str, schema: str | StructType) -> None:
-    """Give a batch folder an empty first batch, so it reads (empty) before
-    any data has arrived."""
+    """Give a new batch folder an empty first batch, so it reads (empty)
+    before any data has arrived; a folder that already has a journal (a
+    resumed stream) is left as it is."""
+    try:
+        spark.read.parquet(journal_table(folder))
+        return
+    except AnalysisException:
+        pass
     write_batch(spark.createDataFrame([], schema), folder, -1)
 
 
