@@ -2,17 +2,19 @@
 
 Every pipeline keeps its progress in a checkpoint folder on shared storage,
 so it can be stopped and resumed (or restarted after a lost driver) without
-losing or repeating input. Sinks that hold keyed rows are written by
-``foreachBatch`` into a new folder per micro-batch attempt and recorded in a
-journal once written; readers take one recorded attempt per batch, so
-a batch replayed after a failure leaves the result unchanged (at-least-once
-delivery, exactly-once effect) and nothing is ever overwritten. Reading such a sink resolves
-each key to its latest row, like an upsert table; the resolution is a
-``max_by`` aggregate, so it needs no per-key state in the stream and scales
-with the data rather than with the number of keys held in memory. A
-maintenance step (``fold_batches``) folds the batches written so far into a
-resolved snapshot, so reads stay proportional to the live keys plus the
-batches since the last fold.
+losing or repeating input.
+
+Sinks that hold keyed rows are written by ``foreachBatch`` into a new folder
+per micro-batch attempt and recorded in a journal once written; readers take
+one recorded attempt per batch, so a batch replayed after a failure leaves
+the result unchanged (at-least-once delivery, exactly-once effect) and
+nothing is ever overwritten. Reading such a sink resolves each key to its
+latest row, like an upsert table; the resolution is a ``max_by`` aggregate,
+so it needs no per-key state in the stream and scales with the data rather
+than with the number of keys held in memory. A maintenance step
+(``fold_batches``) folds the batches written so far into a resolved
+snapshot, so reads stay proportional to the live keys plus the batches since
+the last fold.
 """
 
 from __future__ import annotations
@@ -41,9 +43,9 @@ def run_stream(writer, checkpoint: str, trigger: str = "availableNow", query_nam
     """Start a configured ``DataStreamWriter`` with its own checkpoint.
 
     ``trigger='availableNow'`` processes everything present and stops (a
-    resumable batch run); ``'continuous'``-style running uses a processing
-    interval such as ``'10 seconds'``. Independent readers of one source use
-    separate checkpoints and each see every record.
+    resumable batch run); any other value is a processing interval such as
+    ``'10 seconds'`` for a query that keeps running. Independent readers of
+    one source use separate checkpoints and each see every record.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     if query_name:
