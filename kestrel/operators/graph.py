@@ -117,7 +117,7 @@ def breadth_first(edges: DataFrame, source: int, max_depth: int = 10, target: in
     spark = edges.sparkSession
     weighted = bucketed_by_source(edge_multiset(edges))
     level = spark.range(1).select(F.lit(source).cast("bigint").alias("id"))
-    visited = _checkpoint(level.select("id", F.lit(0).alias("distance")))
+    visited = level.select("id", F.lit(0).alias("distance"))
     if target is not None and target == source:
         return SearchResult(visited, 0, 0)
     frontier = level
