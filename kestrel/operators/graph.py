@@ -90,7 +90,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bucketed_by_source(edges: DataFrame, buckets: int | None = None) -> DataFrame:
+def bucketed_by_source(edges: DataFrame, name: str, buckets: int | None = None) -> DataFrame:
     """Write the edge table once, bucketed by ``src``, as a table in the
     shared folder and read it back.
 
@@ -100,7 +100,6 @@ def bucketed_by_source(edges: DataFrame, buckets: int | None = None) -> DataFram
     """
     spark = edges.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = f"kestrel_edges_{uuid.uuid4().hex[:12]}"
     (edges.write.bucketBy(buckets, "src").sortBy("src")
      .option("path", f"{shared_dir(spark)}/{name}").saveAsTable(name))
     return spark.table(name)
@@ -115,17 +114,27 @@ def breadth_first(edges: DataFrame, source: int, max_depth: int = 10, target: in
     rows from the previous level into the target, repeats counted.
     """
     spark = edges.sparkSession
-    weighted = bucketed_by_source(edge_multiset(edges))
+    name = f"kestrel_edges_{uuid.uuid4().hex[:12]}"
+    weighted = bucketed_by_source(edge_multiset(edges), name)
+    try:
+        return _search(weighted, source, max_depth, target)
+    finally:
+        # The result is built from checkpointed levels only; the edge table's
+        # catalog entry goes (it is external, so its files stay).
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _search(weighted: DataFrame, source: int, max_depth: int, target: int | None) -> SearchResult:
+    spark = weighted.sparkSession
     level = spark.range(1).select(F.lit(source).cast("bigint").alias("id"))
     visited = level.select("id", F.lit(0).alias("distance"))
     if target is not None and target == source:
         return SearchResult(visited, 0, 0)
     frontier = level
     for depth in range(1, max_depth + 1):
-        # One checkpoint per level; the visited set is a union of checkpointed
-        # levels, so its plan stays shallow.
-        # The level's size and hits are observed while the checkpoint job
-        # writes the level, so no second pass is needed.
+        # One checkpoint per level, its size and hits observed while it is
+        # written; the visited set is a union of checkpointed levels, so its
+        # plan stays shallow.
         seen = Observation(f"level-{depth}")
         found = expand_frontier(frontier, weighted, visited.select("id")).observe(
             seen, F.count(F.lit(1)).alias("n"),
