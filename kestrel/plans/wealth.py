@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import quality as Q
@@ -72,11 +72,10 @@ def clean_countries(countries: DataFrame, existing: DataFrame | None = None) ->
 
 def load_countries(spark: SparkSession, countries: DataFrame, target: Target) -> tuple[int, int]:
     table = target.table("countries")
-    before = _count(spark, table)
     accepted, rejected = clean_countries(countries, existing=spark.table(table))
-    rejected.write.mode("append").parquet(f"{target.rejects}/countries")
-    load_table(accepted, table)
-    return _count(spark, table) - before, spark.read.parquet(f"{target.rejects}/countries").count()
+    refused = _counted(rejected, lambda df: df.write.mode("append").parquet(f"{target.rejects}/countries"))
+    loaded = _counted(accepted, lambda df: load_table(df, table))
+    return loaded, refused
 
 
 def load_wealth_countries(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
@@ -127,11 +126,10 @@ def validate_figures(figures: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def load_figures(spark: SparkSession, figures: DataFrame, target: Target) -> tuple[int, int]:
     table = target.table("figures")
-    before = _count(spark, table)
     accepted, rejected = validate_figures(figures)
-    rejected.write.mode("append").parquet(f"{target.rejects}/figures")
-    load_table(accepted, table)
-    return _count(spark, table) - before, spark.read.parquet(f"{target.rejects}/figures").count()
+    refused = _counted(rejected, lambda df: df.write.mode("append").parquet(f"{target.rejects}/figures"))
+    loaded = _counted(accepted, lambda df: load_table(df, table))
+    return loaded, refused
 
 
 def load_wealth_figures(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
@@ -177,9 +175,7 @@ def clean_series(series: DataFrame) -> DataFrame:
 
 def load_series(spark: SparkSession, series: DataFrame, target: Target) -> tuple[int, int]:
     table = target.table("series")
-    before = _count(spark, table)
-    load_table(clean_series(series), table)
-    return _count(spark, table) - before, 0
+    return _counted(clean_series(series), lambda df: load_table(df, table)), 0
 
 
 def load_wealth_series(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
@@ -212,5 +208,9 @@ def load_wealth_model(spark: SparkSession, data_dir: str, target: Target | None
                                  "target_table string, rows_loaded bigint, rows_rejected bigint")
 
 
-def _count(spark: SparkSession, table: str) -> int:
-    return spark.table(table).count()
+def _counted(df: DataFrame, write) -> int:
+    """Run ``write`` on ``df`` and return the number of rows written, counted
+    while the rows are written (no second pass over the data or the table)."""
+    seen = Observation(f"written-{uuid.uuid4().hex[:8]}")
+    write(df.observe(seen, F.count(F.lit(1)).alias("n")))
+    return seen.get["n"]
