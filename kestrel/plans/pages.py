@@ -37,8 +37,12 @@ def html_table_csv(spark: SparkSession, data_dir: str, css_class: str = DATA_TAB
     rows as CSV under the header names and return what reads back. The header
     names (one small row) are the only values taken to the driver; pages
     whose header differs from the most common header are left out."""
-    path = path or fresh_dir(spark, "html-csv")
-    rows = extract_html_tables(spark, data_dir, css_class)
+    base = fresh_dir(spark, "html-csv")
+    path = path or f"{base}/csv"
+    # Pages are parsed once: the extracted rows are staged, then both the
+    # header choice and the export read the staged table.
+    extract_html_tables(spark, data_dir, css_class).write.parquet(f"{base}/rows")
+    rows = spark.read.parquet(f"{base}/rows")
     common = (rows.groupBy("headers").agg(F.count(F.lit(1)).alias("n"))
               .orderBy(F.col("n").desc(), F.col("headers").asc()).first())
     headers = list(common["headers"]) if common else []
