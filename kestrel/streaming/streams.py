@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -65,14 +66,15 @@ def stop_stream(query: StreamingQuery) -> None:
     query.stop()
 
 
-def _batch_writer(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            fn(batch, batch_id)
-        finally:
-            batch.unpersist()
-    return handle
+@contextmanager
+def _cached(df: DataFrame):
+    """Keep a micro-batch's classified rows while several sinks read them,
+    so each record is decoded once per batch."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
 
 
 ATTEMPT_COLUMN = "attempt"
@@ -217,7 +219,7 @@ def compact_stream(stream: DataFrame, table: str, checkpoint: str, topic: str =
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(compact_records(batch, topic, drop_tombstones=False), table, batch_id)
 
-    writer = stream.writeStream.foreachBatch(_batch_writer(handle))
+    writer = stream.writeStream.foreachBatch(handle)
     return run_stream(writer, checkpoint, trigger, wait=wait)
 
 
@@ -255,7 +257,7 @@ def upsert_stream(stream: DataFrame, folder: str, keys, order, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(latest_by_key(batch, keys, order), folder, batch_id)
 
-    writer = stream.writeStream.foreachBatch(_batch_writer(handle))
+    writer = stream.writeStream.foreachBatch(handle)
     return run_stream(writer, checkpoint, trigger, wait=wait)
 
 
@@ -268,15 +270,19 @@ def read_upserted(spark: SparkSession, folder: str, keys, order) -> DataFrame:
 USER_ORDER = ("timestamp", "partition", "offset")
 
 
-def _user_rows(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _classify_users(batch: DataFrame) -> DataFrame:
+    """Each message once: its text, why it cannot be stored (or null) and
+    its decoded fields."""
     rows = batch.select("partition", "offset", "timestamp", utf8_text("value").alias("value"))
     rows = rows.withColumn("_keys", F.json_object_keys("value"))
-    checked = rows.select("partition", "offset", "timestamp", "value",
-                         X.user_message_problem(F.col("value"), F.col("_keys")).alias("error"))
+    return rows.select("partition", "offset", "timestamp", "value",
+                       X.user_message_problem(F.col("value"), F.col("_keys")).alias("error"),
+                       F.from_json("value", X.user_message_schema()).alias("m"))
+
+
+def _split_users(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     dead = checked.filter(F.col("error").isNotNull()).select("partition", "offset", "value", "error")
-    decoded = F.from_json("value", X.user_message_schema())
     good = (checked.filter(F.col("error").isNull())
-            .select(*USER_ORDER, decoded.alias("m"))
             .select(*USER_ORDER, *[F.col(f"m.{f}").alias(f) for f in X.STORED_USER_FIELDS]))
     return good, dead
 
@@ -314,11 +320,12 @@ def ingest_users(stream: DataFrame, namespace: str, location: str, dead_letters:
     init_batch_folder(spark, dead_letters, "partition int, offset bigint, value string, error string")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good, dead = _user_rows(batch)
-        write_batch(latest_users(good), log, batch_id)
-        write_batch(dead, dead_letters, batch_id)
+        with _cached(_classify_users(batch)) as checked:
+            good, dead = _split_users(checked)
+            write_batch(latest_users(good), log, batch_id)
+            write_batch(dead, dead_letters, batch_id)
 
-    writer = stream.writeStream.foreachBatch(_batch_writer(handle))
+    writer = stream.writeStream.foreachBatch(handle)
     return run_stream(writer, checkpoint, trigger, wait=wait)
 
 
@@ -352,18 +359,20 @@ def index_change_events(stream: DataFrame, index: str, dead_letters: str, checkp
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         text = utf8_text("value")
-        checked = batch.select("topic", "partition", "offset", text.alias("text"),
-                              X.change_problem(text, enveloped).alias("error"),
-                              X.event_text(text, enveloped).alias("event"))
-        docs = (checked.filter(F.col("error").isNull())
-                .select(F.concat_ws("+", "topic", F.col("partition").cast("string"),
-                                    F.col("offset").cast("string")).alias("doc_id"),
-                        F.col("event").alias("body")))
-        write_batch(docs, index, batch_id)
-        write_batch(checked.filter(F.col("error").isNotNull())
-                    .select("partition", "offset", F.col("text").alias("value"), "error"), dead_letters, batch_id)
-
-    writer = stream.writeStream.foreachBatch(_batch_writer(handle))
+        classified = batch.select("topic", "partition", "offset", text.alias("text"),
+                                  X.change_problem(text, enveloped).alias("error"),
+                                  X.event_text(text, enveloped).alias("event"))
+        with _cached(classified) as checked:
+            docs = (checked.filter(F.col("error").isNull())
+                    .select(F.concat_ws("+", "topic", F.col("partition").cast("string"),
+                                        F.col("offset").cast("string")).alias("doc_id"),
+                            F.col("event").alias("body")))
+            write_batch(docs, index, batch_id)
+            write_batch(checked.filter(F.col("error").isNotNull())
+                        .select("partition", "offset", F.col("text").alias("value"), "error"),
+                        dead_letters, batch_id)
+
+    writer = stream.writeStream.foreachBatch(handle)
     return run_stream(writer, checkpoint, trigger, wait=wait)
 
 
