@@ -33,7 +33,7 @@ def read_csv_back(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return (spark.read.schema(schema).option("header", "true").option("multiLine", "true")
             .option("quote", '"').option("escape", '"')
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .option("emptyValue", "").option("nullValue", None)
+            .option("emptyValue", "")
             .csv(path))
 
 
