@@ -29,11 +29,15 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_csv_back(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a folder written by ``write_csv`` with the same column types."""
+    """Read a folder written by ``write_csv`` with the same column types.
+
+    An empty unquoted field is null already; with no null marker set, a
+    quoted empty field stays the empty string instead of also becoming null.
+    """
     return (spark.read.schema(schema).option("header", "true").option("multiLine", "true")
             .option("quote", '"').option("escape", '"')
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .option("emptyValue", "")
+            .option("emptyValue", "").option("nullValue", None)
             .csv(path))
 
 
