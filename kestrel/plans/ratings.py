@@ -186,3 +186,23 @@ def write_titles_csv(spark: SparkSession, data_dir: str, path: str | None = None
 WRITE_TITLES_CSV_SQL = """
 SELECT item_id, title, release_date FROM titles
 """
+
+
+def similar_items_reachable(spark: SparkSession, data_dir: str, item: int = 17) -> DataFrame:
+    """``similar_items`` with thresholds that rating data of this density
+    reaches (score above 0.9, more than 5 co-ratings)."""
+    return similar_items(spark, data_dir, item=item, min_score=0.9, min_pairs=5)
+
+
+SIMILAR_ITEMS_REACHABLE_SQL = SIMILAR_ITEMS_SQL.replace("score > 0.97 AND num_pairs > 50",
+                                                        "score > 0.9 AND num_pairs > 5")
+
+
+def item_neighbours_reachable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``item_neighbours`` with thresholds that rating data of this density
+    reaches (score above 0.9, more than 5 co-ratings)."""
+    return item_neighbours(spark, data_dir, min_score=0.9, min_pairs=5)
+
+
+ITEM_NEIGHBOURS_REACHABLE_SQL = ITEM_NEIGHBOURS_SQL.replace("score > 0.97 AND num_pairs > 50",
+                                                            "score > 0.9 AND num_pairs > 5")
