@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from kestrel.functions.util import as_col
 
 #: Upper bound on the rows of a dimension that may be broadcast to every
-#: executor. Above it the join falls back to a shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
+#: executor (dimensions here are narrow: an id and a name or a few short
+#: fields, so this stays within tens of megabytes). Above it the join falls
+#: back to a shuffle join.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def _names(cols) -> list[str]:
