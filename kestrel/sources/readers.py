@@ -93,9 +93,7 @@ def read_records(spark: SparkSession, source: str | None = None, *, fmt: str = "
     """
     opts = dict(options or {})
     if fmt == "kafka":
-        opts.setdefault("startingOffsets", starting)
-        if streaming and max_offsets_per_trigger:
-            opts.setdefault("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+        opts = kafka_source_options(opts, starting, streaming, max_offsets_per_trigger)
         reader = spark.readStream if streaming else spark.read
         return reader.format("kafka").options(**opts).load()
     path = one_file_glob(source) if source.endswith(".parquet") else source
@@ -107,6 +105,23 @@ def read_records(spark: SparkSession, source: str | None = None, *, fmt: str = "
     return spark.read.schema(RECORD_SCHEMA).options(**opts).format(fmt).load(path)
 
 
+def kafka_source_options(options: Mapping[str, str], starting: str = "earliest", streaming: bool = True,
+                         max_offsets_per_trigger: int | None = None) -> dict[str, str]:
+    """Options of the broker source: the caller's (``kafka.bootstrap.servers``,
+    ``subscribe`` and any ``kafka.*`` consumer settings) plus where to start
+    and how many offsets one micro-batch may take. A subscription is
+    required; the caller's own settings win."""
+    opts = {k: str(v) for k, v in options.items()}
+    if not any(k in opts for k in ("subscribe", "subscribePattern", "assign")):
+        raise ValueError("the broker source needs 'subscribe', 'subscribePattern' or 'assign'")
+    opts.setdefault("startingOffsets", starting)
+    if streaming and max_offsets_per_trigger:
+        opts.setdefault("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if not streaming:
+        opts.setdefault("endingOffsets", "latest")
+    return opts
+
+
 def one_file_glob(path: str) -> str:
     """``.../name.parquet`` as the glob ``.../name.parque[t]``: matches the
     same file or folder, and lets the streaming file source list it."""

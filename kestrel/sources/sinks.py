@@ -53,13 +53,25 @@ def write_records(records: DataFrame, target: str, *, fmt: str = "parquet",
     """
     cols = [c for c in ("key", "value", "topic", "partition") if c in records.columns]
     if fmt == "kafka":
-        records.select(*cols).write.format("kafka").options(**dict(options or {})).save()
+        records.select(*cols).write.format("kafka").options(**kafka_sink_options(options or {}, cols)).save()
         return
     if "key" not in records.columns:
         records = records.withColumn("key", F.lit(None).cast("binary"))
     records.select("key", "value").write.mode(mode).format(fmt).options(**dict(options or {})).save(target)
 
 
+def kafka_sink_options(options: Mapping[str, str], columns: Sequence[str]) -> dict[str, str]:
+    """Options of the broker sink: the caller's (``kafka.bootstrap.servers``,
+    producer settings such as ``kafka.acks`` and ``kafka.batch.size``, which
+    pass through) and a ``topic`` unless the records carry their own."""
+    opts = {k: str(v) for k, v in options.items()}
+    if "topic" not in opts and "topic" not in columns:
+        raise ValueError("give a 'topic' option or a topic column")
+    if "kafka.bootstrap.servers" not in opts:
+        raise ValueError("the broker sink needs 'kafka.bootstrap.servers'")
+    return opts
+
+
 def read_record_folder(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
 
@@ -120,6 +132,6 @@ def load_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str]
 
 
 __all__ = [
-    "RECORD_SCHEMA", "write_csv", "read_csv_back", "write_records", "read_record_folder",
+    "RECORD_SCHEMA", "kafka_sink_options", "write_csv", "read_csv_back", "write_records", "read_record_folder",
     "document_rows", "export_documents", "read_documents", "ensure_tables", "load_table", "load_jdbc",
 ]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from kestrel.operators.relational import flatten_struct, select_rename
 from kestrel.sources import readers, sinks
 
@@ -83,3 +85,18 @@ def test_header_csv_with_quoted_prose(spark, scratch_dir):
     assert renamed.columns == ["long_definition", "series_code"]
     nested = spark.createDataFrame([((1, (2,)),)], "d struct<a int, b struct<c int>>")
     assert [tuple(r) for r in flatten_struct(nested, {"a": "d.a", "c": "d.b.c"}).collect()] == [(1, 2)]
+
+
+def test_broker_options():
+    opts = readers.kafka_source_options({"kafka.bootstrap.servers": "b:9092", "subscribe": "users_created"},
+                                        max_offsets_per_trigger=1000)
+    assert opts["startingOffsets"] == "earliest" and opts["maxOffsetsPerTrigger"] == "1000"
+    batch = readers.kafka_source_options({"subscribe": "t", "startingOffsets": "latest"}, streaming=False)
+    assert batch["startingOffsets"] == "latest" and batch["endingOffsets"] == "latest"
+    with pytest.raises(ValueError):
+        readers.kafka_source_options({"kafka.bootstrap.servers": "b:9092"})
+    sink = sinks.kafka_sink_options({"kafka.bootstrap.servers": "b:9092", "kafka.acks": "all", "topic": "t"},
+                                    ["value"])
+    assert sink["kafka.acks"] == "all"
+    with pytest.raises(ValueError):
+        sinks.kafka_sink_options({"kafka.bootstrap.servers": "b:9092"}, ["key", "value"])
