@@ -4,6 +4,11 @@ only where HTML must be parsed."""
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.sql import functions as F
+
+from kestrel.operators import graph as G
 from kestrel.plans import books, heroes, pages, ratings, topics, weather
 
 
@@ -43,3 +48,21 @@ def test_no_python_outside_html_parsing(spark, sf_mid):
 def test_word_count_combines_before_the_shuffle(spark, sf_mid):
     p = plan(books.word_count_whitespace(spark, sf_mid))
     assert "partial_count" in p
+
+
+def test_search_levels_never_shuffle_the_edge_table(spark, sf_mid):
+    edges = G.parse_adjacency(spark.read.parquet(f"{sf_mid}/hero_lines.parquet").select("value"))
+    name = f"kestrel_edges_case_{uuid.uuid4().hex[:8]}"
+    weighted = G.bucketed_by_source(G.edge_multiset(edges), name)
+    frontier = spark.range(50).select(F.col("id").cast("bigint").alias("id"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(G.expand_frontier(frontier, weighted, frontier))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    scan = [line for line in p.splitlines() if name in line][0]
+    assert "Bucketed: true" in scan
+    exchanged = [line for line in p.splitlines() if "Exchange hashpartitioning" in line]
+    assert not any("src" in line for line in exchanged)
