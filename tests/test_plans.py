@@ -5,11 +5,12 @@ only where HTML must be parsed."""
 from __future__ import annotations
 
 import uuid
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph as G
-from kestrel.plans import books, heroes, pages, ratings, topics, weather
+from kestrel.plans import books, heroes, pages, ratings, sales, topics, weather
 
 
 def plan(df) -> str:
@@ -66,3 +67,17 @@ def test_search_levels_never_shuffle_the_edge_table(spark, sf_mid):
     assert "Bucketed: true" in scan
     exchanged = [line for line in p.splitlines() if "Exchange hashpartitioning" in line]
     assert not any("src" in line for line in exchanged)
+
+
+def test_compaction_combines_before_the_shuffle(spark, sf_mid):
+    p = plan(topics.compact_latest(spark, sf_mid))
+    assert "partial_max_by" in p
+
+
+def test_running_total_broadcasts_day_totals_only(spark):
+    rows = [(i, Decimal("1.00"), f"{1 + i % 28:02d}-Mar") for i in range(200)]
+    revenue = spark.createDataFrame(rows, "order_key bigint, revenue decimal(18,2), day_month string")
+    p = plan(sales.running_revenue(revenue))
+    assert "BroadcastHashJoin" in p and "BroadcastExchange" in p
+    window_lines = [line for line in p.splitlines() if "Window [" in line]
+    assert window_lines and all("day_total" in line for line in window_lines)
