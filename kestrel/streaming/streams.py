@@ -185,6 +185,11 @@ def fold_batches(spark: SparkSession, folder: str, resolve: Callable[[DataFrame]
     return last
 
 
+def read_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """The records a stream set aside, one recorded attempt per batch."""
+    return read_batches(spark, folder)
+
+
 # -- mirroring -----------------------------------------------------------------
 
 
@@ -393,5 +398,5 @@ __all__ = [
     "run_stream", "stop_stream", "write_batch", "init_batch_folder", "read_batches", "fold_batches",
     "mirror_records", "compact_stream", "read_compacted", "fold_compacted", "ingest_users", "read_users",
     "fold_users", "latest_users", "ensure_user_table", "index_change_events", "read_index", "fold_index",
-    "latest_by_key", "upsert_stream", "read_upserted",
+    "latest_by_key", "upsert_stream", "read_upserted", "read_dead_letters",
 ]

@@ -95,7 +95,7 @@ def test_user_upsert_keeps_latest_and_sets_bad_records_aside(spark, scratch_dir)
     ST.ingest_users(stream_of(spark, landing), ns, f"{base}/ks", f"{base}/dead", f"{base}/ckpt")
     table = {r.id: r.email for r in ST.read_users(spark, ns).collect()}
     assert table == {"u1": "new@x", "u2": "c@x"}
-    dead = sorted((r.offset, r.error) for r in spark.read.parquet(f"{base}/dead").collect())
+    dead = sorted((r.offset, r.error) for r in ST.read_dead_letters(spark, f"{base}/dead").collect())
     assert dead == [(2, "malformed"), (5, "null_id")]
     spark.sql(f"DROP NAMESPACE {ns} CASCADE")
 
@@ -111,7 +111,7 @@ def test_change_index_holds_each_document_once(spark, scratch_dir):
         ST.fold_index(spark, f"{base}/index")
     docs = [(r.doc_id, r.body) for r in ST.read_index(spark, f"{base}/index").collect()]
     assert docs == [("changes+0+0", event)]
-    dead = sorted((r.offset, r.error) for r in spark.read.parquet(f"{base}/dead").collect())
+    dead = sorted((r.offset, r.error) for r in ST.read_dead_letters(spark, f"{base}/dead").collect())
     assert dead == [(1, "not_json"), (2, "no_envelope")]
 
 
