@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from kestrel.functions import text as T
 from kestrel.operators import graph as G
 from kestrel.operators import records as REC
 from kestrel.operators import similarity as S
@@ -70,3 +72,26 @@ def test_similarity_does_not_depend_on_partitioning(spark):
         df = S.item_similarity(base.repartition(parts), slice_rows=5)
         results.append(sorted((r.item1, r.item2, round(r.score, 9), r.num_pairs) for r in df.collect()))
     assert results[0] == results[1]
+
+
+ALPHABET = "aZé ÉßΣσςПжγΩ1²_-’'.,—\t x9ë"
+
+
+def _python_tokens(s):
+    unicode_words = [t for t in re.split(r"\W+", s.lower()) if t]
+    ascii_words = [t.lower() for t in re.split(r"[^A-Za-z0-9_]+", s) if t]
+    spaces = s.split()
+    return unicode_words, ascii_words, spaces
+
+
+@FEW
+@given(st.lists(st.text(alphabet=ALPHABET, max_size=30), min_size=1, max_size=8))
+def test_tokenizers_agree_with_python_definitions(spark, lines):
+    df = spark.createDataFrame([(v,) for v in lines], "v string")
+    got = df.select(T.split_words("v").alias("u"), T.split_words_ascii("v").alias("a"),
+                    T.split_whitespace("v").alias("w")).collect()
+    for line, row in zip(lines, got):
+        unicode_words, ascii_words, spaces = _python_tokens(line)
+        assert row.u == unicode_words
+        assert row.a == ascii_words
+        assert row.w == spaces
