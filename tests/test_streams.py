@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 from kestrel.operators.records import compact_records
 from kestrel.sources.readers import RECORD_SCHEMA, read_records
@@ -125,3 +126,20 @@ def test_generic_upsert_keeps_greatest_order(spark, scratch_dir):
     ST.upsert_stream(stream, folder, ["k"], ["ts"], ckpt)
     got = {r.k: r.v for r in ST.read_upserted(spark, folder, ["k"], ["ts"]).collect()}
     assert got == {"a": "3", "b": "2"}
+
+
+def test_compaction_stream_equals_batch_for_any_split(spark, scratch_dir):
+    rng = random.Random(21)
+    for trial in range(3):
+        rows = [(i, rng.choice(["a", "b", "c", "hot", "hot"]), rng.choice([None, "1", "2", "3"]))
+                for i in range(rng.randrange(5, 25))]
+        cuts = sorted(rng.sample(range(1, len(rows)), k=min(2, len(rows) - 1)))
+        pieces = [rows[i:j] for i, j in zip([0, *cuts], [*cuts, len(rows)])]
+        base = os.path.join(scratch_dir, f"trial{trial}")
+        landing, table, ckpt = (os.path.join(base, n) for n in ("landing", "table", "ckpt"))
+        for piece in pieces:
+            land(spark, landing, piece)
+            ST.compact_stream(stream_of(spark, landing), table, ckpt, topic="t")
+        live = {(r.key, r.value) for r in ST.read_compacted(spark, table).collect()}
+        batch = {(r.key, r.value) for r in compact_records(batch_of(spark, landing), "t").collect()}
+        assert live == batch
