@@ -23,7 +23,6 @@ import uuid
 from collections.abc import Callable
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -118,14 +117,9 @@ def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def init_batch_folder(spark: SparkSession, folder: str, schema: str | StructType) -> None:
-    """Give a new batch folder an empty first batch, so it reads (empty)
-    before any data has arrived; a folder that already has a journal (a
-    resumed stream) is left as it is."""
-    try:
-        spark.read.parquet(journal_table(folder))
-        return
-    except AnalysisException:
-        pass
+    """Record an empty batch -1, so the folder reads (empty) before any data
+    has arrived. A resumed stream records another empty attempt of batch -1,
+    which readers treat like any replayed attempt."""
     write_batch(spark.createDataFrame([], schema), folder, -1)
 
 
