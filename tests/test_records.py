@@ -88,3 +88,18 @@ def test_split_values(spark):
     records = log(spark, [(0, "k", "name=12=3"), (1, "k", "plain")])
     got = [(r.name, r.amount) for r in REC.split_values(records).orderBy("offset").collect()]
     assert got == [("name", "12=3"), ("plain", None)]
+
+
+def test_lag_is_null_for_a_partition_without_records(spark):
+    data = log(spark, [(i, None, "v") for i in range(4)], topic="events")
+    c = commits(spark, [("g", "events", 0, 2), ("g", "events", 5, 1)])
+    # made-up broken commits for the test: a value that is not JSON and an offset that is text
+    broken = spark.createDataFrame([
+        (bytearray(b'{"group": "g", "topic": "events", "partition": 0}'), bytearray(b"oops"),
+         "__consumer_offsets", 0, 50, T0, 0),
+        (bytearray(b'{"group": "g", "topic": "events", "partition": 0}'), bytearray(b'{"offset": "x"}'),
+         "__consumer_offsets", 0, 51, T0, 0)], RECORD_SCHEMA)
+    lag = {r.partition: (r.committed, r.end_offset, r.lag)
+           for r in REC.consumer_lag(data.unionByName(c).unionByName(broken),
+                                     REC.winning_commits(data.unionByName(c).unionByName(broken))).collect()}
+    assert lag == {0: (2, 4, 2), 5: (1, None, None)}
