@@ -226,12 +226,19 @@ def rows_at_minimum(df: DataFrame, col: str) -> DataFrame:
 # -- user functions and explode ------------------------------------------
 
 def map_with_udf(df: DataFrame, col: str, fn: Callable, return_type: str = "string",
-                 name: str | None = None) -> DataFrame:
+                 name: str | None = None, lookup: Mapping | None = None) -> DataFrame:
     """Apply a Python function to one column with an Arrow-batched UDF.
 
-    This is the slow path; a join (``broadcast_lookup``) serves lookups better.
+    With ``lookup`` (a small dictionary) the function is called as
+    ``fn(value, lookup)``; the dictionary is shipped once per executor as a
+    broadcast variable rather than with every task. This is the slow path: a
+    join (``broadcast_lookup``) serves lookups better.
     """
-    f = F.udf(fn, return_type, useArrow=True)
+    if lookup is None:
+        f = F.udf(fn, return_type, useArrow=True)
+    else:
+        shared = df.sparkSession.sparkContext.broadcast(dict(lookup))
+        f = F.udf(lambda value: fn(value, shared.value), return_type, useArrow=True)
     return df.withColumn(name or col, f(F.col(col)))
 
 

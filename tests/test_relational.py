@@ -85,3 +85,9 @@ def test_age_band_excludes_null_ages(spark):
     df = people(spark)
     assert {r.age: r.n for r in age_profile_of(df, 13, 20).collect()} == {20: 2}
     assert {r.age: r.n for r in age_profile_of(df).collect()} == {20: 2, None: 2, 35: 1}
+
+
+def test_udf_with_a_broadcast_lookup(spark):
+    df = spark.createDataFrame([(1,), (2,), (3,)], "id bigint")
+    named = R.map_with_udf(df, "id", lambda v, names: names.get(v), name="title", lookup={1: "one", 2: "two"})
+    assert sorted((r.id, r.title) for r in named.collect()) == [(1, "one"), (2, "two"), (3, None)]
