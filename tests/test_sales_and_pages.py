@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from kestrel.operators.extract import extract_html_table
 from kestrel.plans import pages, sales
+from kestrel.plans.books import count_words
 from kestrel.sources.sinks import read_csv_back
 
 
@@ -51,3 +52,13 @@ def test_typed_split_of_cleaned_lines(spark):
     fields = [("first", "string"), ("last", "string"), ("age", "int")]
     got = [tuple(r) for r in sales.clean_mixed_delimiters(lines, fields=fields).orderBy("id").collect()]
     assert got == [(0, "Ana,Ruiz,41", "Ana", "Ruiz", 41), (1, "Bo,x", "Bo", "x", None)]
+
+
+def test_count_words_by_tokenizer_name(spark):
+    lines = spark.createDataFrame([("Café, café x",), ("",)], "value string")
+    assert {(r.word, r.n) for r in count_words(lines, "unicode").collect()} == {("café", 2), ("x", 1)}
+    assert {(r.word, r.n) for r in count_words(lines, "ascii", keep_empty=True).collect()} == {
+        ("caf", 2), ("x", 1), ("", 1)}
+    assert {(r.word, r.n) for r in count_words(lines, "whitespace").collect()} == {
+        ("Café,", 1), ("café", 1), ("x", 1)}
+    assert {(r.word, r.n) for r in count_words(lines, ascii_labels=True).collect()} == {("caf", 2), ("x", 1)}
