@@ -43,14 +43,16 @@ def ratio_half_up(num, den, scale: int = 2) -> Column:
     return F.when(d > 0, q.cast("double") / F.lit(float(factor)))
 
 
-def ratio_half_even(num, den) -> Column:
-    """``num / den`` rounded to a whole number with halves going to the even
-    neighbour, exactly, for a non-negative ``num`` and positive ``den``."""
-    n, d = as_col(num).cast("decimal(38,0)"), as_col(den).cast("decimal(38,0)")
+def ratio_half_even(num, den, scale: int = 0) -> Column:
+    """``num / den`` rounded to ``scale`` decimals with halves going to the
+    even neighbour, exactly, for a non-negative ``num`` and positive ``den``."""
+    factor = 10 ** scale
+    n = as_col(num).cast("decimal(38,0)") * F.lit(factor)
+    d = as_col(den).cast("decimal(38,0)")
     q = _floor_div(n, d)
     r = F.pmod(n, d)
     up = (r * 2 > d) | ((r * 2 == d) & (F.pmod(q, F.lit(2)) == 1))
-    return F.when(d > 0, (q + F.when(up, 1).otherwise(0)).cast("double"))
+    return F.when(d > 0, (q + F.when(up, 1).otherwise(0)).cast("double") / F.lit(float(factor)))
 
 
 def cosine_score(xy, xx, yy) -> Column:

@@ -21,11 +21,11 @@ def _people(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "people").select(*PEOPLE_COLUMNS)
 
 
-def friends_by_age_of(people: DataFrame, half_even: bool = False) -> DataFrame:
+def friends_by_age_of(people: DataFrame, scale: int = 2, half_even: bool = False) -> DataFrame:
     """Mean friends per age from integer sum and count partials, rounded
-    exactly: half-up to 2 decimals, or to a whole number halves-to-even."""
+    exactly to ``scale`` decimals: half-up, or halves to the even neighbour."""
     agg = people.groupBy("age").agg(F.sum("friends").alias("s"), F.count("friends").alias("c"))
-    avg = ratio_half_even("s", "c") if half_even else ratio_half_up("s", "c", 2)
+    avg = ratio_half_even("s", "c", scale) if half_even else ratio_half_up("s", "c", scale)
     return agg.select(F.col("age").cast("int"), avg.alias("friends_avg"))
 
 
@@ -43,7 +43,7 @@ FROM people GROUP BY age
 
 def friends_by_age_whole(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average friends per age as a whole number, halves to even."""
-    return friends_by_age_of(_people(spark, data_dir), half_even=True)
+    return friends_by_age_of(_people(spark, data_dir), scale=0, half_even=True)
 
 
 FRIENDS_BY_AGE_WHOLE_SQL = """

@@ -123,3 +123,9 @@ def test_money_conversion_rounds_half_up(spark):
     rows = spark.createDataFrame([(2.675,), (1.005,)], "x double")
     got = [str(r.m) for r in rows.select(numbers.to_money("x").alias("m")).collect()]
     assert got == ["2.68", "1.01"]
+
+
+def test_half_even_at_a_scale(spark):
+    rows = spark.createDataFrame([(2675, 1000), (2665, 1000), (1, 3)], "s long, c long")
+    got = [r.v for r in rows.select(numbers.ratio_half_even("s", "c", 2).alias("v")).collect()]
+    assert got == [2.68, 2.66, 0.33]
