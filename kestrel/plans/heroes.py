@@ -38,18 +38,26 @@ def named_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.join_names(degrees, _names(spark, data_dir), "id").select("id", "name", "degree")
 
 
+def most_connected_of(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """``id, name, degree`` of the vertex of greatest degree (ties to the
+    smaller id), chosen before its name is looked up."""
+    top = R.extreme_row(G.vertex_degrees(edges), "degree", "id", largest=True)
+    return R.attach_to_few(top, names, "id", "name").select("id", "name", "degree")
+
+
+def least_connected_of(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """``id, name, degree`` of the named vertices tied at the lowest degree;
+    the minimum is taken over all vertices before names are joined."""
+    lowest = R.rows_at_minimum(G.vertex_degrees(edges), "degree")
+    return R.join_names(lowest, names, "id").select("id", "name", "degree")
+
+
 def most_connected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vertex of greatest degree (ties to the smaller id), chosen before
-    its name is looked up."""
-    top = R.extreme_row(vertex_degrees(spark, data_dir), "degree", "id", largest=True)
-    return R.attach_to_few(top, _names(spark, data_dir), "id", "name").select("id", "name", "degree")
+    return most_connected_of(G.parse_adjacency(_lines(spark, data_dir)), _names(spark, data_dir))
 
 
 def least_connected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Named vertices tied at the lowest degree; the minimum is taken over all
-    vertices before names are joined."""
-    lowest = R.rows_at_minimum(vertex_degrees(spark, data_dir), "degree")
-    return R.join_names(lowest, _names(spark, data_dir), "id").select("id", "name", "degree")
+    return least_connected_of(G.parse_adjacency(_lines(spark, data_dir)), _names(spark, data_dir))
 
 
 def bfs_distances(spark: SparkSession, data_dir: str, source: int = 1, max_depth: int = 10) -> DataFrame:

@@ -44,12 +44,20 @@ def attach_titles_to_top(top: DataFrame, titles: DataFrame) -> DataFrame:
     return R.attach_to_few(top, titles, "item_id", "title")
 
 
+def popular_items_of(ratings: DataFrame, titles: DataFrame | None = None, k: int = 10) -> DataFrame:
+    """``item_id, n[, title]``: the ``k`` most-rated items (ties to the smaller
+    id); titles, when given, are attached after the items are chosen."""
+    counts = R.count_by(ratings.select("item_id"), "item_id")
+    top = R.top_k(counts, [F.col("n").desc(), F.col("item_id").asc()], k)
+    top = top.select("item_id", F.col("n").cast("bigint").alias("n"))
+    if titles is None:
+        return top
+    return attach_titles_to_top(top, titles).select("item_id", "n", "title")
+
+
 def popular_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most-rated items (ties to the smaller id), then their titles."""
-    counts = R.count_by(_ratings(spark, data_dir).select("item_id"), "item_id")
-    top = R.top_k(counts, [F.col("n").desc(), F.col("item_id").asc()], k)
-    return attach_titles_to_top(top, _titles(spark, data_dir)).select(
-        "item_id", F.col("n").cast("bigint").alias("n"), "title")
+    return popular_items_of(_ratings(spark, data_dir), _titles(spark, data_dir), k)
 
 
 POPULAR_ITEMS_SQL = """
@@ -122,13 +130,19 @@ FROM m
 """
 
 
+def similar_items_of(ratings: DataFrame, titles: DataFrame, item: int, min_score: float = 0.97,
+                     min_pairs: int = 50, k: int = 10) -> DataFrame:
+    """``item_id, title, score, num_pairs``: the best ``k`` partners of one
+    item above both thresholds, with titles."""
+    partners = S.partners_of_item(ratings.select("user_id", "item_id", "rating"), item)
+    top = S.best_partners(partners, min_score, min_pairs, k)
+    return attach_titles_to_top(top, titles).select("item_id", "title", "score", "num_pairs")
+
+
 def similar_items(spark: SparkSession, data_dir: str, item: int = 17, min_score: float = 0.97,
                   min_pairs: int = 50, k: int = 10) -> DataFrame:
     """The best ``k`` partners of one item above both thresholds, with titles."""
-    partners = S.partners_of_item(_ratings(spark, data_dir).select("user_id", "item_id", "rating"), item)
-    top = S.best_partners(partners, min_score, min_pairs, k)
-    return attach_titles_to_top(top, _titles(spark, data_dir)).select(
-        "item_id", "title", "score", "num_pairs")
+    return similar_items_of(_ratings(spark, data_dir), _titles(spark, data_dir), item, min_score, min_pairs, k)
 
 
 SIMILAR_ITEMS_SQL = f"""
@@ -141,16 +155,22 @@ SELECT c.item_id, t.title, c.score, c.num_pairs FROM c LEFT JOIN titles t ON t.i
 """
 
 
+def item_neighbours_of(ratings: DataFrame, titles: DataFrame, min_score: float = 0.97, min_pairs: int = 50,
+                       k: int = 10) -> DataFrame:
+    """``item_id, partner_id, partner_title, score, num_pairs``: every item's
+    best ``k`` partners above the thresholds."""
+    sim = S.item_similarity(ratings.select("user_id", "item_id", "rating"))
+    lists = S.neighbour_lists(sim, min_score, min_pairs, k)
+    names = titles.select(F.col("item_id").alias("partner_id"), F.col("title").alias("partner_title"))
+    return R.broadcast_lookup(lists, names, "partner_id", "partner_title").select(
+        "item_id", "partner_id", "partner_title", "score", "num_pairs")
+
+
 def item_neighbours(spark: SparkSession, data_dir: str, min_score: float = 0.97, min_pairs: int = 50,
                     k: int = 10) -> DataFrame:
     """Every item's best ``k`` partners above the thresholds, with the
     partner's title: the precomputed table a recommendation service reads."""
-    sim = S.item_similarity(_ratings(spark, data_dir).select("user_id", "item_id", "rating"))
-    lists = S.neighbour_lists(sim, min_score, min_pairs, k)
-    titles = _titles(spark, data_dir).select(F.col("item_id").alias("partner_id"),
-                                             F.col("title").alias("partner_title"))
-    return R.broadcast_lookup(lists, titles, "partner_id", "partner_title").select(
-        "item_id", "partner_id", "partner_title", "score", "num_pairs")
+    return item_neighbours_of(_ratings(spark, data_dir), _titles(spark, data_dir), min_score, min_pairs, k)
 
 
 ITEM_NEIGHBOURS_SQL = f"""

@@ -8,6 +8,7 @@ from collections import deque
 
 
 from kestrel.operators import graph as G
+from kestrel.plans.heroes import least_connected_of, most_connected_of
 
 
 def lines(spark, values):
@@ -79,3 +80,12 @@ def test_search_plan_has_no_cartesian_product(spark):
     frontier = spark.createDataFrame([(1,)], "id bigint")
     plan = G.expand_frontier(frontier, G.edge_multiset(e), frontier)._jdf.queryExecution().toString()
     assert "CartesianProduct" not in plan
+
+
+def test_most_and_least_connected_with_names(spark):
+    e = edges_of(spark, [(1, 2), (1, 3), (2, 3), (4, None), (5, 1)])
+    names = spark.createDataFrame([(1, "ONE"), (5, "FIVE")], "id bigint, name string")
+    assert [tuple(r) for r in most_connected_of(e, names).collect()] == [(1, "ONE", 2)]
+    assert [tuple(r) for r in least_connected_of(e, names).collect()] == []
+    names = names.union(spark.createDataFrame([(4, "FOUR")], "id bigint, name string"))
+    assert [tuple(r) for r in least_connected_of(e, names).collect()] == [(4, "FOUR", 0)]
