@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions import text as T
 from kestrel.operators import graph as G
+from kestrel.operators import quality as Q
 from kestrel.operators import records as REC
 from kestrel.operators import similarity as S
 from kestrel.plans import wealth
@@ -95,3 +96,18 @@ def test_tokenizers_agree_with_python_definitions(spark, lines):
         assert row.u == unicode_words
         assert row.a == ascii_words
         assert row.w == spaces
+
+
+@FEW
+@given(st.lists(st.tuples(st.sampled_from(["A", "B", "hot", None]), st.integers(0, 5)), min_size=1, max_size=25))
+def test_primary_key_check_accounts_for_every_row(spark, rows):
+    df = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(rows)], "seq int, k string, v int")
+    accepted, rejected = Q.enforce_key(df, "k", ["seq"])
+    got = [(r.seq, r.k) for r in accepted.collect()]
+    assert accepted.count() + rejected.count() == len(rows)
+    assert len({k for _, k in got}) == len(got) and all(k is not None for _, k in got)
+    first = {}
+    for i, (k, _) in enumerate(rows):
+        if k is not None and k not in first:
+            first[k] = i
+    assert sorted(got) == sorted((i, k) for k, i in first.items())
