@@ -96,7 +96,10 @@ def bucketed_by_source(edges: DataFrame, name: str, buckets: int | None = None)
 
     Every search level joins the frontier to the edges on ``src``; with the
     edges bucketed, only the frontier moves and the edge table is never
-    shuffled again, and the written table survives lost executors.
+    shuffled again, and the written table survives lost executors. The
+    bucket count defaults to ``spark.sql.shuffle.partitions``, the number the
+    frontier is shuffled into, so both sides line up; size that setting to
+    the edge table (a few hundred megabytes per bucket).
     """
     spark = edges.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
