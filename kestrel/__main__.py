@@ -19,6 +19,7 @@ from kestrel.session import build_session
 
 
 def resolve(name: str):
+    """The job function named ``<module>.<function>`` in ``kestrel.plans``."""
     module, _, function = name.rpartition(".")
     if not module:
         raise SystemExit(f"give the job as <module>.<function>, e.g. ratings.popular_items, not {name!r}")
@@ -29,6 +30,7 @@ def resolve(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and show or write its result."""
     parser = argparse.ArgumentParser(prog="python -m kestrel", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="<module>.<function> of kestrel.plans, e.g. ratings.popular_items")
     parser.add_argument("data_dir", help="folder holding one <table>.parquet per input table")

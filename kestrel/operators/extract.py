@@ -61,6 +61,7 @@ def unwrap_api_response(text: Column) -> Column:
 
 
 def has_usable_results(text: Column) -> Column:
+    """True when the text is a JSON object with a non-empty ``results`` array."""
     parsed = F.from_json(text, API_RESPONSE_SCHEMA)
     return F.coalesce(is_json_object(text) & (F.size(parsed["results"]) > 0), F.lit(False))
 
@@ -101,6 +102,7 @@ def user_message_problem(text: Column, keys: Column) -> Column:
 
 
 def user_message_schema() -> str:
+    """DDL of a stored user message: every field as text."""
     return ", ".join(f"{f} string" for f in STORED_USER_FIELDS)
 
 

@@ -28,6 +28,7 @@ def replace_sentinel(df: DataFrame, cols: Sequence[str], sentinel: str = "..", v
 
 
 def is_decimal_text(c) -> Column:
+    """True when the text is a plain decimal number (see ``DECIMAL_TEXT``)."""
     return as_col(c).rlike(DECIMAL_TEXT)
 
 
@@ -47,6 +48,7 @@ def clean_number(c, sentinel: str = "..", default: str | None = "0", to: str = "
 
 
 def all_null(cols: Sequence[str]) -> Column:
+    """True when every one of ``cols`` is null (a blank row)."""
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).isNull()

@@ -102,14 +102,17 @@ def avg_by(df: DataFrame, keys, col: str, name: str = "avg") -> DataFrame:
 
 
 def min_by_key(df: DataFrame, keys, col: str, name: str | None = None) -> DataFrame:
+    """Minimum of ``col`` per key (a map-side combined aggregate)."""
     return df.groupBy(*_names(keys)).agg(F.min(col).alias(name or col))
 
 
 def max_by_key(df: DataFrame, keys, col: str, name: str | None = None) -> DataFrame:
+    """Maximum of ``col`` per key (a map-side combined aggregate)."""
     return df.groupBy(*_names(keys)).agg(F.max(col).alias(name or col))
 
 
 def sum_by(df: DataFrame, keys, col: str, name: str | None = None) -> DataFrame:
+    """Sum of ``col`` per key (a map-side combined aggregate)."""
     return df.groupBy(*_names(keys)).agg(F.sum(col).alias(name or col))
 
 

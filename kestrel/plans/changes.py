@@ -21,10 +21,12 @@ def _changes(spark, data_dir) -> DataFrame:
 
 
 def unwrap_change_envelopes(spark: SparkSession, data_dir: str, enveloped: bool = True) -> DataFrame:
+    """Typed change events of every record whose envelope and payload decode."""
     return X.decode_change_events(_changes(spark, data_dir), enveloped).select(*EVENT_COLUMNS)
 
 
 def change_dead_letters_of(records: DataFrame, enveloped: bool = True) -> DataFrame:
+    """Change records that cannot be decoded, with the reason."""
     text = utf8_text("value")
     return (records.select("partition", "offset", text.alias("value"),
                            X.change_problem(text, enveloped).alias("error"))
@@ -32,6 +34,7 @@ def change_dead_letters_of(records: DataFrame, enveloped: bool = True) -> DataFr
 
 
 def change_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change-feed records that cannot be decoded, with the reason."""
     return change_dead_letters_of(_changes(spark, data_dir)).select("offset", "value", "error")
 
 

@@ -21,14 +21,17 @@ def _names(spark, data_dir) -> DataFrame:
 
 
 def adjacency_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One directed edge per listed neighbour; isolated vertices keep a null neighbour."""
     return G.parse_adjacency(_lines(spark, data_dir))
 
 
 def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed neighbours per vertex over all its lines."""
     return G.vertex_degrees(G.parse_adjacency(_lines(spark, data_dir)))
 
 
 def literal_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbour counts as a split at every single space gives them."""
     return G.literal_degree(_lines(spark, data_dir))
 
 
@@ -53,10 +56,12 @@ def least_connected_of(edges: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def most_connected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vertex of greatest degree and its name."""
     return most_connected_of(G.parse_adjacency(_lines(spark, data_dir)), _names(spark, data_dir))
 
 
 def least_connected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named vertices tied at the lowest degree."""
     return least_connected_of(G.parse_adjacency(_lines(spark, data_dir)), _names(spark, data_dir))
 
 

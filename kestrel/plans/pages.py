@@ -16,10 +16,12 @@ DATA_TABLE_CLASS = "wikitable sortable"
 
 
 def extract_html_tables(spark: SparkSession, data_dir: str, css_class: str = DATA_TABLE_CLASS) -> DataFrame:
+    """Header and row cells of the first matching table of every page."""
     return X.extract_html_table(read_table(spark, data_dir, "html_pages"), css_class)
 
 
 def html_ragged_rows(spark: SparkSession, data_dir: str, css_class: str = DATA_TABLE_CLASS) -> DataFrame:
+    """Extracted rows whose cell count differs from the header count."""
     return X.ragged_rows(extract_html_tables(spark, data_dir, css_class))
 
 

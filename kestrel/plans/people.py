@@ -61,6 +61,7 @@ def age_profile_of(people: DataFrame, lo: int | None = None, hi: int | None = No
 
 
 def age_profile(spark: SparkSession, data_dir: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    """Head count per age, optionally within an age band."""
     return age_profile_of(_people(spark, data_dir), lo, hi)
 
 

@@ -18,14 +18,17 @@ def _records(spark, data_dir) -> DataFrame:
 
 
 def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record with key and value as text."""
     return REC.decode_records(_records(spark, data_dir))
 
 
 def compact_latest(spark: SparkSession, data_dir: str, topic: str = "compacted_log") -> DataFrame:
+    """The latest live value per key of a keyed topic, deletes applied."""
     return REC.compact_records(_records(spark, data_dir), topic)
 
 
 def compact_keep_tombstones(spark: SparkSession, data_dir: str, topic: str = "compacted_log") -> DataFrame:
+    """The latest record per key of a keyed topic, deletes kept as rows."""
     return REC.compact_records(_records(spark, data_dir), topic, drop_tombstones=False)
 
 
@@ -39,19 +42,23 @@ def replay_from_commits(spark: SparkSession, data_dir: str, group: str = "ingest
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Committed offset, end offset and lag per group and partition."""
     records = _records(spark, data_dir)
     return REC.consumer_lag(records, REC.winning_commits(records))
 
 
 def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record count, offset range and time range per topic partition."""
     return REC.partition_profile(_records(spark, data_dir))
 
 
 def key_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record count and offset range per key and partition."""
     return REC.partition_profile(_records(spark, data_dir), by_key=True)
 
 
 def split_log_values(spark: SparkSession, data_dir: str, topic: str = "compacted_log") -> DataFrame:
+    """Keyed log values split at the first ``=`` into a name and an amount."""
     rows = _records(spark, data_dir).filter((F.col("topic") == topic) & F.col("value").isNotNull())
     return REC.split_values(rows, "=")
 

@@ -32,6 +32,7 @@ def flatten_user_profiles_of(responses: DataFrame) -> DataFrame:
 
 
 def flatten_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat profile fields of every usable API response."""
     flat = flatten_user_profiles_of(_topic(spark, data_dir, API_TOPIC))
     return flat.select("offset", "gender", "first_name", "last_name", "address", "post_code", "email",
                        "username", "dob", "registered_date", "phone", "picture")
@@ -95,6 +96,7 @@ def user_records_from_api(spark: SparkSession, data_dir: str, target: str | None
 
 
 def api_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """API responses that cannot become user messages, with the reason."""
     return api_dead_letters_of(_topic(spark, data_dir, API_TOPIC))
 
 
@@ -108,6 +110,7 @@ def user_dead_letters_of(messages: DataFrame) -> DataFrame:
 
 
 def user_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User messages that cannot be stored, with the reason."""
     return user_dead_letters_of(_topic(spark, data_dir, USERS_TOPIC))
 
 
@@ -122,6 +125,7 @@ def decode_user_messages_of(messages: DataFrame) -> DataFrame:
 
 
 def decode_user_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User messages decoded with the stored-user schema, repeats kept."""
     return decode_user_messages_of(_topic(spark, data_dir, USERS_TOPIC))
 
 

@@ -56,6 +56,7 @@ def new_target(spark: SparkSession, namespace: str | None = None) -> Target:
 
 
 def prepare(spark: SparkSession, target: Target, reset: bool = False) -> None:
+    """Create the namespace and the three tables of a target if absent."""
     ensure_tables(spark, target.namespace, WEALTH_TABLES, target.location, reset=reset)
 
 
@@ -71,6 +72,7 @@ def clean_countries(countries: DataFrame, existing: DataFrame | None = None) ->
 
 
 def load_countries(spark: SparkSession, countries: DataFrame, target: Target) -> tuple[int, int]:
+    """Validate and append countries; returns (rows loaded, rows refused)."""
     table = target.table("countries")
     accepted, rejected = clean_countries(countries, existing=spark.table(table))
     refused = _counted(rejected, lambda df: df.write.mode("append").parquet(f"{target.rejects}/countries"))
@@ -79,6 +81,7 @@ def load_countries(spark: SparkSession, countries: DataFrame, target: Target) ->
 
 
 def load_wealth_countries(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+    """Load the country export into a (new) target and return the table."""
     target = target or new_target(spark)
     prepare(spark, target)
     load_countries(spark, read_table(spark, data_dir, "wealth_countries"), target)
@@ -125,6 +128,7 @@ def validate_figures(figures: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_figures(spark: SparkSession, figures: DataFrame, target: Target) -> tuple[int, int]:
+    """Validate and append figures; returns (rows loaded, rows refused)."""
     table = target.table("figures")
     accepted, rejected = validate_figures(figures)
     refused = _counted(rejected, lambda df: df.write.mode("append").parquet(f"{target.rejects}/figures"))
@@ -133,6 +137,7 @@ def load_figures(spark: SparkSession, figures: DataFrame, target: Target) -> tup
 
 
 def load_wealth_figures(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+    """Load the figures export into a (new) target and return the table."""
     target = target or new_target(spark)
     prepare(spark, target)
     load_figures(spark, read_table(spark, data_dir, "wealth_figures"), target)
@@ -174,11 +179,13 @@ def clean_series(series: DataFrame) -> DataFrame:
 
 
 def load_series(spark: SparkSession, series: DataFrame, target: Target) -> tuple[int, int]:
+    """Append series rows; returns (rows loaded, 0)."""
     table = target.table("series")
     return _counted(clean_series(series), lambda df: load_table(df, table)), 0
 
 
 def load_wealth_series(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+    """Load the series export into a (new) target and return the table."""
     target = target or new_target(spark)
     prepare(spark, target)
     load_series(spark, read_table(spark, data_dir, "wealth_series"), target)

@@ -31,10 +31,12 @@ def station_extreme_temperature(weather: DataFrame, measure: str, largest: bool)
 
 
 def station_min_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest minimum temperature per station in degrees Fahrenheit."""
     return station_extreme_temperature(_weather(spark, data_dir), "TMIN", largest=False)
 
 
 def station_max_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest maximum temperature per station in degrees Fahrenheit."""
     return station_extreme_temperature(_weather(spark, data_dir), "TMAX", largest=True)
 
 

@@ -73,6 +73,7 @@ def kafka_sink_options(options: Mapping[str, str], columns: Sequence[str]) -> di
 
 
 def read_record_folder(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The records a folder sink holds."""
     return spark.read.format(fmt).load(path)
 
 
@@ -93,6 +94,7 @@ def export_documents(records: DataFrame, target: str, mode: str = "append") -> N
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The documents an export folder holds."""
     return spark.read.schema("doc_id string, body string").json(path)
 
 

@@ -94,6 +94,7 @@ def journal_table(folder: str) -> str:
 
 
 def snapshot_folder(folder: str) -> str:
+    """Where the folded snapshots of a batch folder live."""
     return f"{folder}-snapshots"
 
 
@@ -223,6 +224,7 @@ def compact_stream(stream: DataFrame, table: str, checkpoint: str, topic: str =
 
 
 def read_compacted(spark: SparkSession, table: str, keep_tombstones: bool = False) -> DataFrame:
+    """The live compacted view: latest row per key, deletes applied unless kept."""
     latest = latest_per_key(read_batches(spark, table))
     return latest if keep_tombstones else latest.filter(F.col("value").isNotNull())
 
@@ -261,6 +263,7 @@ def upsert_stream(stream: DataFrame, folder: str, keys, order, checkpoint: str,
 
 
 def read_upserted(spark: SparkSession, folder: str, keys, order) -> DataFrame:
+    """The upsert table: the row with the greatest order per key."""
     return latest_by_key(read_batches(spark, folder), keys, order)
 
 
@@ -341,6 +344,7 @@ def read_users(spark: SparkSession, namespace: str) -> DataFrame:
 
 
 def fold_users(spark: SparkSession, namespace: str) -> int:
+    """Fold the user table's batches into a snapshot."""
     return fold_batches(spark, user_log_folder(spark, namespace), latest_users)
 
 
@@ -385,6 +389,7 @@ def read_index(spark: SparkSession, index: str) -> DataFrame:
 
 
 def fold_index(spark: SparkSession, index: str) -> int:
+    """Fold the document index's batches into a snapshot."""
     return fold_batches(spark, index, _documents_by_id)
 
 

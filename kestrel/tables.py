@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` of a data set folder lives."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
