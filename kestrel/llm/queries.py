@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import decontaminate, mixing, simhash, surrogates, toxicity
+from kestrel.llm import decontaminate, mixing, simhash, substring_dedup, surrogates, toxicity, vector_search
 from kestrel.tables import read_table
 
 #: Documents scoring this much or more count as toxic.
@@ -58,3 +58,17 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = mixing.plan_mix(read_table(spark, data_dir, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
                        "source", "copies")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that earlier ones have."""
+    kept = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches of every twentieth embedding among all others."""
+    vectors = read_table(spark, data_dir, "embeddings").filter(
+        ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
+    whole = F.transform("embedding", lambda x: F.floor(F.lit(64) * x.cast("double")))
+    return vector_search.top_inner_products(vectors.select("vec_id", whole.alias("vector")), F.col("vec_id") % 20 == 0)
