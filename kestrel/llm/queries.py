@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import decontaminate, mixing, simhash, substring_dedup, surrogates, toxicity, vector_search
+from kestrel.llm import (decontaminate, language_id, licenses, main_text, mixing, simhash, substring_dedup, surrogates,
+                         toxicity, vector_search)
 from kestrel.tables import read_table
 
 #: Documents scoring this much or more count as toxic.
@@ -72,3 +73,23 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
     whole = F.transform("embedding", lambda x: F.floor(F.lit(64) * x.cast("double")))
     return vector_search.top_inner_products(vectors.select("vec_id", whole.alias("vector")), F.col("vec_id") % 20 == 0)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices of every document."""
+    return licenses.license_notices(read_table(spark, data_dir, "documents"))
+
+
+def main_text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    text = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    return text.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document."""
+    docs = read_table(spark, data_dir, "documents")
+    models = language_id.fit(docs.filter(~held_out()))
+    found = language_id.identify_language("text", models)
+    return docs.select("doc_id", held_out().alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
