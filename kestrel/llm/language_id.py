@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +25,8 @@ ORDER = 4
 MAX_DOCUMENTS = 400
 _CHUNK = 1 << 18
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-@cache
-def _letter_table() -> np.ndarray:
-    """Whether each code point is a letter."""
-    return np.fromiter((chr(point).isalpha() for point in range(0x110000)), dtype=bool, count=0x110000)
+#: Whether each code point is a letter.
+_IS_LETTER = np.fromiter((chr(point).isalpha() for point in range(0x110000)), dtype=bool, count=0x110000)
 
 
 def letters(text: str | None) -> np.ndarray:
@@ -39,7 +34,7 @@ def letters(text: str | None) -> np.ndarray:
     points = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), dtype=np.uint32)
     if not len(points):
         return points
-    points = np.where(_letter_table()[points], points, np.uint32(32))
+    points = np.where(_IS_LETTER[points], points, np.uint32(32))
     points = np.concatenate(([np.uint32(32)], points, [np.uint32(32)]))
     return points[np.concatenate(([True], (points[1:] != 32) | (points[:-1] != 32)))]
 
