@@ -160,9 +160,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        F.xxhash64(F.col(id_col), F.col(text_col)).alias("row_key"))
-    runs = staged(rows.filter("id is not null").select("id", "row_key", F.explode(_runs_of(window)("text")).alias("run"))
-                  .select("id", "row_key", "run.*"), "window-runs")
-    shared = runs.groupBy("minimiser").agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count("*").alias("n"))
+    runs = staged(rows.filter("id is not null").select("row_key", F.explode(_runs_of(window)("text")).alias("run"))
+                  .select("row_key", "run.*"), "window-runs")
+    shared = runs.groupBy("minimiser").agg(F.min("row_key").alias("lo"), F.max("row_key").alias("hi"),
+                                           F.count("*").alias("n"))
     shared = shared.filter("lo < hi").select("minimiser", (F.col("n") >= COMMON_RUNS).alias("common"))
     wanted = staged(runs.join(shared, "minimiser").groupBy("row_key", "common").agg(
         F.collect_set(F.struct("minimiser", "start", "windows")).alias("runs")), "window-runs-shared")
@@ -178,7 +179,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                .select("id", "row_key", "run.*"))
     first = digests.groupBy("digest").agg(F.min("id").alias("first"))
     common = digests.join(first, "digest").filter("id > first").select("row_key", "start")
-    removed = staged(repeated.unionByName(common).groupBy("row_key").agg(F.collect_set("start").alias("starts")),
-                     "windows-removed")
+    removed = repeated.unionByName(common).groupBy("row_key").agg(F.collect_set("start").alias("starts"))
+    # One plan to the end, so the texts are shuffled by row_key once for all three joins.
     return (rows.join(removed, "row_key", "left").select("id", _cut(window)("text", "starts").alias("cut"))
             .select(F.col("id").alias(id_col), "cut.*"))
