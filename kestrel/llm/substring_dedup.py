@@ -12,6 +12,8 @@ that only one document has are left out before any text moves.
 Very common passages put many documents under one minimiser. Their windows
 are compared by 128-bit digests instead, whose smallest ids are combined in
 every task before the shuffle, so no bucket grows with the number of copies.
+The most frequent digests, at most ``FREQUENT`` by construction, are looked up
+where the windows are; the others are joined.
 """
 
 from __future__ import annotations
@@ -31,6 +33,10 @@ WINDOW = 50
 MINIMISER_WORDS = 8
 #: Runs of windows under one minimiser from which on digests are compared.
 COMMON_RUNS = 2000
+#: Most minimisers that count as common: with more runs in all, it takes more of them.
+MOST_COMMON = 1_000_000
+#: Most digests that are sent to every executor.
+FREQUENT = 100_000
 #: Runs of windows that are sorted together.
 BUCKET_RUNS = 4000
 _CHUNK_WORDS = 1 << 20
@@ -87,22 +93,53 @@ def _packed(window: int):
     return of
 
 
-def _digests(window: int):
-    """A digest of every window of the given runs."""
-    kind = pa.list_(pa.struct([("start", pa.int32()), ("digest", pa.binary())]))
+def _digests(window: int, common: np.ndarray):
+    """The runs under common minimisers, with a digest of every window."""
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("digests", pa.list_(pa.binary()))]))
 
-    @F.arrow_udf("array<struct<start: int, digest: binary>>")
-    def of(texts: pa.Array, runs: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<struct<start: int, digests: array<binary>>>")
+    def of(texts: pa.Array) -> pa.Array:
         rows = []
-        for data, own in zip(binary_values(texts), runs.to_pylist()):
-            words = data.split()
-            rows.append([{"start": at, "digest": hashlib.blake2b(b" ".join(words[at:at + window]), digest_size=16).digest()}
-                         for run in own for at in range(run["start"], run["start"] + run["windows"])])
+        for data in binary_values(texts):
+            minimisers, starts, counts = window_runs(data, window)
+            place = np.searchsorted(common, minimisers)
+            place[place == len(common)] = 0
+            mine = np.flatnonzero(common[place] == minimisers)
+            words = data.split() if len(mine) else []
+            rows.append([{"start": start, "digests": [
+                hashlib.blake2b(b" ".join(words[at:at + window]), digest_size=16).digest()
+                for at in range(start, start + count)]} for start, count in zip(starts[mine].tolist(), counts[mine].tolist())])
         return pa.array(rows, kind)
 
     return of
 
 
+def _known_earlier(first: dict[bytes, int]):
+    """Windows of a run whose digest a smaller id has."""
+    @F.arrow_udf("array<int>")
+    def of(ids: pa.Array, starts: pa.Array, digests: pa.Array) -> pa.Array:
+        return pa.array([[start + i for i, digest in enumerate(own) if first.get(digest, key) < key]
+                         for key, start, own in zip(ids.to_pylist(), starts.to_pylist(), digests.to_pylist())],
+                        pa.list_(pa.int32()))
+
+    return of
+
+
+def _repeats_of_common(rows: DataFrame, common: np.ndarray, window: int) -> DataFrame:
+    """(row_key, starts) of repeated windows under common minimisers."""
+    runs = staged(rows.select("id", "row_key", F.explode(_digests(window, common)("text")).alias("run"))
+                  .select("id", "row_key", "run.*"), "windows-common")
+    windows = runs.select("id", "row_key", "start", F.posexplode("digests").alias("place", "digest"))
+    first = staged(windows.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1"),
+                   "windows-first")
+    often = (first.agg(F.sum("n")).first()[0] or 0) // FREQUENT
+    frequent = {bytes(row["digest"]): row["first"] for row in first.filter(F.col("n") > often).collect()}
+    looked_up = runs.select("row_key", _known_earlier(frequent)("id", "start", "digests").alias("starts"))
+    joined = windows.join(first.filter(F.col("n") <= often), "digest").filter("id > first").groupBy("row_key").agg(
+        F.collect_set(F.col("start") + F.col("place")).alias("starts"))
+    return looked_up.filter(F.size("starts") > 0).unionByName(joined)
+
+
 def repeated_windows(ids: list[int], packed: list[bytes], window: int) -> list[tuple[int, int]]:
     """(row, window) of all windows that a row with a smaller id has too."""
     entries = []
@@ -162,24 +199,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                        F.xxhash64(F.col(id_col), F.col(text_col)).alias("row_key"))
     runs = staged(rows.filter("id is not null").select("row_key", F.explode(_runs_of(window)("text")).alias("run"))
                   .select("row_key", "run.*"), "window-runs")
-    shared = runs.groupBy("minimiser").agg(F.min("row_key").alias("lo"), F.max("row_key").alias("hi"),
-                                           F.count("*").alias("n"))
-    shared = shared.filter("lo < hi").select("minimiser", (F.col("n") >= COMMON_RUNS).alias("common"))
-    wanted = staged(runs.join(shared, "minimiser").groupBy("row_key", "common").agg(
-        F.collect_set(F.struct("minimiser", "start", "windows")).alias("runs")), "window-runs-shared")
-    buckets = (wanted.filter("not common").agg(F.sum(F.size("runs"))).first()[0] or 0) // BUCKET_RUNS + 1
-
-    def with_text(common: bool) -> DataFrame:
-        return rows.join(wanted.filter(F.col("common") == common), "row_key")
-
-    packed = (with_text(False).select("id", "row_key", F.explode(_packed(window)("text", "runs")).alias("run"))
+    shared = staged(runs.groupBy("minimiser").agg(F.min("row_key").alias("lo"), F.max("row_key").alias("hi"),
+                                                  F.count("*").alias("n")).filter("lo < hi").select("minimiser", "n"),
+                    "window-runs-shared")
+    bound = max(COMMON_RUNS, (shared.agg(F.sum("n")).first()[0] or 0) // MOST_COMMON)
+    common = np.array(sorted(row[0] for row in shared.filter(F.col("n") > bound).select("minimiser").collect()), np.int64)
+    wanted = staged(runs.join(shared.filter(F.col("n") <= bound), "minimiser").groupBy("row_key").agg(
+        F.collect_set(F.struct("minimiser", "start", "windows")).alias("runs"), F.count("*").alias("n")), "window-runs-wanted")
+    buckets = (wanted.agg(F.sum("n")).first()[0] or 0) // BUCKET_RUNS + 1
+    packed = (rows.join(wanted, "row_key").select("id", "row_key", F.explode(_packed(window)("text", "runs")).alias("run"))
               .select("id", "row_key", "run.start", "run.packed", F.pmod("run.minimiser", F.lit(buckets)).alias("bucket")))
-    repeated = packed.groupBy("bucket").applyInArrow(_compare(window), "row_key long, start int")
-    digests = (with_text(True).select("id", "row_key", F.explode(_digests(window)("text", "runs")).alias("run"))
-               .select("id", "row_key", "run.*"))
-    first = digests.groupBy("digest").agg(F.min("id").alias("first"))
-    common = digests.join(first, "digest").filter("id > first").select("row_key", "start")
-    removed = repeated.unionByName(common).groupBy("row_key").agg(F.collect_set("start").alias("starts"))
-    # One plan to the end, so the texts are shuffled by row_key once for all three joins.
+    removed = packed.groupBy("bucket").applyInArrow(_compare(window), "row_key long, start int").groupBy("row_key").agg(
+        F.collect_set("start").alias("starts"))
+    if len(common):
+        removed = removed.unionByName(_repeats_of_common(rows.filter("id is not null"), common, window)).groupBy(
+            "row_key").agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts"))
+    # One plan to the end, so the texts are shuffled by row_key once for both joins.
     return (rows.join(removed, "row_key", "left").select("id", _cut(window)("text", "starts").alias("cut"))
             .select(F.col("id").alias(id_col), "cut.*"))
