@@ -38,7 +38,7 @@ MOST_COMMON = 1_000_000
 #: Most digests that are sent to every executor.
 FREQUENT = 100_000
 #: Runs of windows that are sorted together.
-BUCKET_RUNS = 4000
+BUCKET_RUNS = 2000
 _CHUNK_WORDS = 1 << 20
 
 _RUNS = "array<struct<minimiser: long, start: int, windows: int>>"
@@ -129,7 +129,9 @@ def _repeats_of_common(rows: DataFrame, common: np.ndarray, window: int) -> Data
     """(row_key, starts) of repeated windows under common minimisers."""
     runs = staged(rows.select("id", "row_key", F.explode(_digests(window, common)("text")).alias("run"))
                   .select("id", "row_key", "run.*"), "windows-common")
-    windows = runs.select("id", "row_key", "start", F.posexplode("digests").alias("place", "digest"))
+    # Copies often lie together; dealt out evenly, no task unfolds more than its share.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    windows = runs.repartition(tasks).select("id", "row_key", "start", F.posexplode("digests").alias("place", "digest"))
     first = staged(windows.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1"),
                    "windows-first")
     often = (first.agg(F.sum("n")).first()[0] or 0) // FREQUENT
