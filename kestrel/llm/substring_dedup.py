@@ -115,11 +115,11 @@ def _digests(window: int, common: np.ndarray):
 
 
 def _known_earlier(first: dict[bytes, int]):
-    """Windows of a run whose digest a smaller id has."""
+    """Windows of a document whose digest a smaller id has."""
     @F.arrow_udf("array<int>")
-    def of(ids: pa.Array, starts: pa.Array, digests: pa.Array) -> pa.Array:
-        return pa.array([[start + i for i, digest in enumerate(own) if first.get(digest, key) < key]
-                         for key, start, own in zip(ids.to_pylist(), starts.to_pylist(), digests.to_pylist())],
+    def of(ids: pa.Array, runs: pa.Array) -> pa.Array:
+        return pa.array([[run["start"] + i for run in own for i, digest in enumerate(run["digests"])
+                          if first.get(digest, key) < key] for key, own in zip(ids.to_pylist(), runs.to_pylist())],
                         pa.list_(pa.int32()))
 
     return of
@@ -127,19 +127,20 @@ def _known_earlier(first: dict[bytes, int]):
 
 def _repeats_of_common(rows: DataFrame, common: np.ndarray, window: int) -> DataFrame:
     """(row_key, starts) of repeated windows under common minimisers."""
-    runs = staged(rows.select("id", "row_key", F.explode(_digests(window, common)("text")).alias("run"))
-                  .select("id", "row_key", "run.*"), "windows-common")
+    docs = staged(rows.select("id", "row_key", _digests(window, common)("text").alias("runs")), "windows-common")
+    docs = docs.filter(F.size("runs") > 0)
     # Copies often lie together; dealt out evenly, no task unfolds more than its share.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    windows = runs.repartition(tasks).select("id", "row_key", "start", F.posexplode("digests").alias("place", "digest"))
+    windows = (docs.repartition(tasks).select("id", "row_key", F.explode("runs").alias("run"))
+               .select("id", "row_key", "run.start", F.posexplode("run.digests").alias("place", "digest")))
     first = staged(windows.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1"),
                    "windows-first")
     often = (first.agg(F.sum("n")).first()[0] or 0) // FREQUENT
     frequent = {bytes(row["digest"]): row["first"] for row in first.filter(F.col("n") > often).collect()}
-    looked_up = runs.select("row_key", _known_earlier(frequent)("id", "start", "digests").alias("starts"))
+    looked_up = docs.select("row_key", _known_earlier(frequent)("id", "runs").alias("starts"))
     joined = windows.join(first.filter(F.col("n") <= often), "digest").filter("id > first").groupBy("row_key").agg(
         F.collect_set(F.col("start") + F.col("place")).alias("starts"))
-    return looked_up.filter(F.size("starts") > 0).unionByName(joined)
+    return looked_up.unionByName(joined)
 
 
 def repeated_windows(ids: list[int], packed: list[bytes], window: int) -> list[tuple[int, int]]:

@@ -149,7 +149,7 @@ def _entities_of(text: Column) -> Column:
         return pa.array([[{"kind": k, "value": v} for k, v in dict.fromkeys(x[2:] for x in find_entities(value))]
                          for value in column.to_pylist()], kind)
 
-    return of(text)
+    return of.asNondeterministic()(text)  # so that a filter on the result does not run it twice
 
 
 def _settle_draws(entities: DataFrame, key: bytes) -> DataFrame:
