@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.frames import staged
 
-#: Vectors per block of the approximation file, and queries per block.
+#: Vectors per block of the approximation file, queries per block, and grid cells per component (one byte).
 BLOCK = 4096
 QUERY_BLOCK = 1024
-CELLS = 64
+CELLS = 256
 
 
 def _bounds(k: int, low: int, width: int):
