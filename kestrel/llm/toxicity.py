@@ -32,8 +32,8 @@ PATTERNS = (((0, 1, 2, 3, 4), 1.0), ((0, 1, 3, 4, 5), 0.5), ((0, 1, 2, 4, 5), 0.
             ((0, 1, 3, 5, 7), 0.4))
 TABLE_BITS = 18
 #: Bounds of what is trained on: documents of each label, landmark words.
-MAX_DOCUMENTS = 1200
-LANDMARKS = 320
+MAX_DOCUMENTS = 700
+LANDMARKS = 300
 
 #: Margins at which a word counts as toxic to a degree.
 TOXIC_WORD = (0.0, 0.4, 0.8, 1.2)
@@ -140,18 +140,25 @@ def _landmarks(sentences: list[str], toxic: np.ndarray, count: int) -> list[str]
 
 
 def _svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1e-3, steps: int = 60) -> np.ndarray:
-    """Linear machine with squared hinge loss, by Newton steps over the rows inside the margin."""
-    x = np.column_stack((x, np.ones(len(x), dtype=x.dtype)))
-    w = np.zeros(x.shape[1])
-    ridge = np.eye(x.shape[1]) * penalty
-    inside = None
+    """Linear machine with squared hinge loss, by Newton steps over the rows inside the margin.
+
+    Rows of weight 0 don't count. The last coefficient is the constant. Rows
+    are read a few at a time, so memory stays with the data."""
+    width = x.shape[1]
+    w, inside = np.zeros(width + 1), None
     for _ in range(steps):
-        now = y * (x @ w) < 1
+        now = (y * (x @ w[:-1].astype(np.float32) + w[-1]) < 1) & (weight > 0)
         if inside is not None and (now == inside).all():
             break
-        inside, rows = now, x[now]
-        weighted = rows * weight[now, None]
-        w = np.linalg.solve(weighted.T @ rows + ridge, weighted.T @ y[now])
+        inside, rows = now, np.flatnonzero(now)
+        gram, target = np.eye(width + 1) * penalty, np.zeros(width + 1)
+        for begin in range(0, len(rows), 4096):
+            some = rows[begin:begin + 4096]
+            part = np.column_stack((x[some], np.ones(len(some), dtype=np.float32)))
+            weighted = part * weight[some, None]
+            gram += weighted.T @ part
+            target += weighted.T @ y[some]
+        w = np.linalg.solve(gram, target)
     return w
 
 
@@ -200,10 +207,10 @@ def train(texts: list[str], labels: np.ndarray, toxic_share: float | None = None
             row += (scale[hit] * np.float32(weight)) @ dense[found[hit]]
     positive = of_toxic.copy()
     for share in (*RARELY_HARMLESS, None):
-        weight = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~of_toxic).sum())).astype(np.float32)
-        use = positive | ~of_toxic
-        w = _svm(x[use], np.where(positive, 1, -1)[use].astype(np.float32), weight[use])
-        margin = x @ w[:-1] + w[-1]
+        weight = np.where(positive, 0.5 / max(1, positive.sum()),
+                          np.where(of_toxic, 0, 0.5 / max(1, (~of_toxic).sum()))).astype(np.float32)
+        w = _svm(x, np.where(positive, 1, -1).astype(np.float32), weight)
+        margin = x @ w[:-1].astype(np.float32) + w[-1]
         if share is None:
             break
         chosen = of_toxic & (margin > np.quantile(margin[~of_toxic], share))
