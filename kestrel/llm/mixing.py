@@ -62,32 +62,35 @@ def source_targets(sizes: DataFrame, max_repeat: float = 3.0, cycle: int = 3) ->
                     F.least("most", F.coalesce("level", F.lit(0.0)) * F.col("weight")).alias("target")))
 
 
-def _take_in_rank_order(open_docs: DataFrame, room: DataFrame) -> DataFrame:
-    """Documents taken in rank order while they fit into their source's room.
+def _reached(open_docs: DataFrame) -> DataFrame:
+    """How far each source gets when documents are taken in rank order while they fit.
 
-    ``open_docs``: (row_key, source, size, rank in [0, 1)); ``room``: (source,
-    room). Returns (row_key, source, size) of the taken ones.
+    ``open_docs``: (source, size, rank in [0, 1), room), one row per document
+    that is no longer than the room. Returns (source, upto, used): the last
+    rank taken and the words used. Documents of equal rank stay together.
     """
-    same = F.col("d.source").eqNullSafe(F.col("r.source"))
-    fitting = (open_docs.alias("d").join(room.filter("room > 0").alias("r"), same)
-               .filter("d.size <= r.room")
-               .select("d.*", "r.room", F.floor(F.col("d.rank") * SLICES).cast("int").alias("slice")))
+    sliced = open_docs.withColumn("slice", F.floor(F.col("rank") * SLICES).cast("int"))
     by_source = Window.partitionBy("source").orderBy("slice")
-    ends = (fitting.groupBy("source", "slice").agg(F.sum("size").alias("slice_words"))
-            .withColumn("end", F.sum("slice_words").over(by_source))
-            .select("source", "slice", "end", (F.col("end") - F.col("slice_words")).alias("begin")))
-    placed = (fitting.alias("f").join(
-        ends.alias("e"), F.col("f.source").eqNullSafe(F.col("e.source")) & (F.col("f.slice") == F.col("e.slice")))
-        .select("f.*", "e.begin", "e.end").filter("begin < room"))
-    whole = placed.filter("end <= room").select("row_key", "source", "size")
-    in_slice = Window.partitionBy("source", "slice").orderBy("rank", "row_key")
-    last = (placed.filter("end > room").withColumn("upto", F.col("begin") + F.sum("size").over(in_slice))
-            .filter("upto <= room").select("row_key", "source", "size"))
-    return whole.unionByName(last)
-
-
-def _row_key(id_col: str, text_col: str, source_col: str, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col), F.col(source_col))
+    ends = (sliced.groupBy("source", "slice").agg(F.sum("size").alias("words"), F.max("rank").alias("last"),
+                                                  F.first("room").alias("room"))
+            .withColumn("end", F.sum("words").over(by_source)))
+    whole = ends.filter("end <= room").select("source", F.col("last").alias("upto"), F.col("end").alias("used"))
+    # The one slice per source in which it runs full.
+    full = ends.filter("end > room and end - words < room").select(
+        F.col("source").alias("at"), F.col("slice").alias("in"), (F.col("end") - F.col("words")).alias("before"))
+    in_order = Window.partitionBy("source").orderBy("rank")
+    part = (sliced.join(full, F.col("source").eqNullSafe(F.col("at")) & (F.col("slice") == F.col("in")))
+            .withColumn("used", F.col("before") + F.sum("size").over(in_order)).filter("used <= room")
+            .select("source", F.col("rank").alias("upto"), "used"))
+    return whole.unionByName(part).groupBy("source").agg(F.max("upto").alias("upto"), F.max("used").alias("used"))
+
+
+def _rank(row_key: Column, mean_copies: Column, prefer: Column) -> Column:
+    """Random odds over inclusion odds, mapped to [0, 1)."""
+    fraction = F.least(F.greatest(mean_copies - F.floor(mean_copies), F.lit(1e-9)), F.lit(1 - 1e-9))
+    uniform = (F.shiftrightunsigned(F.xxhash64(row_key), 11) + 0.5) / float(2**53)
+    ratio = uniform / (1 - uniform) / (fraction / (1 - fraction) * prefer)
+    return ratio / (1 + ratio)
 
 
 def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -95,56 +98,55 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
              preference_col: str | None = None) -> DataFrame:
     """How often the mix takes each document.
 
-    Returns one row per input row: the id, ``row_key`` (tells rows with equal
-    ids apart), ``size`` (words), ``source``, ``source_size``, ``target`` (words
-    wanted from its source) and ``copies``. ``taken`` is ``copies * size``.
-    ``preference_col``, if given, holds positive factors on a document's
-    inclusion odds; null or non-positive ones count as 1.
+    Returns one row per input row: ``row`` (the input columns), ``size``
+    (words), ``source_size``, ``target`` (words wanted from its source) and
+    ``copies``; it contributes ``copies * size`` words. ``preference_col``, if
+    given, holds positive factors on a document's inclusion odds; null or
+    non-positive ones count as 1.
 
     Null or empty texts have size 0 and no copies. A null source is a source
     of its own; a null id is an id like any other. Rows equal in id, text and
-    source share one fate. Other columns are ignored.
+    source share one fate.
+
+    What is decided about a source fits into one row: up to which rank, and up
+    to which size, documents are taken. Each document then reads its copies
+    off that row, so texts are never shuffled.
     """
     prefer = F.lit(1.0) if preference_col is None else F.when(
         F.col(preference_col) > 0, F.col(preference_col).cast("double")).otherwise(1.0)
-    slim = staged(docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), word_count(text_col).alias("size"),
-        _row_key(id_col, text_col, source_col, seed).alias("row_key"),
-        prefer.alias("prefer")), "mix-sizes")
-    targets = staged(source_targets(slim.groupBy("source").agg(F.sum("size").alias("source_size")),
-                                    max_repeat, weight_cycle), "mix-targets")
-    same = F.col("d.source").eqNullSafe(F.col("t.source"))
-    wanted = (slim.alias("d").join(targets.alias("t"), same)
-              .select("d.*", "t.source_size", "t.target",
-                      (F.col("t.target") / F.greatest("t.source_size", F.lit(1))).alias("mean_copies")))
-    wanted = wanted.withColumn("certain", F.floor("mean_copies").cast("int"))
-    fraction = F.least(F.greatest(F.col("mean_copies") - F.col("certain"), F.lit(1e-9)), F.lit(1 - 1e-9))
-    uniform = (F.shiftrightunsigned(F.xxhash64("row_key"), 11) + 0.5) / float(2**53)
-    ratio = uniform / (1 - uniform) / (fraction / (1 - fraction) * F.col("prefer"))
-    open_docs = (wanted.filter(f"size > 0 and certain < {float(max_repeat)}")
-                 .select("row_key", "source", "size", (ratio / (1 + ratio)).alias("rank")))
-    room = targets.select("source", (F.col("target") - F.floor(
-        F.col("target") / F.greatest("source_size", F.lit(1))) * F.col("source_size")).alias("room"))
-    taken = None
+    marked = docs.select(
+        F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"),
+        F.col(source_col).cast("string").alias("source"), word_count(text_col).alias("size"),
+        F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col), F.col(source_col)).alias("row_key"),
+        prefer.alias("prefer"))
+    slim = staged(marked.drop("row"), "mix-sizes")
+    rules = staged(source_targets(slim.groupBy("source").agg(F.sum("size").alias("source_size")),
+                                  max_repeat, weight_cycle)
+                   .withColumn("mean_copies", F.col("target") / F.greatest("source_size", F.lit(1)))
+                   .withColumn("room", F.col("target") - F.floor("mean_copies") * F.col("source_size"))
+                   .withColumn("limits", F.array().cast("array<struct<room: double, upto: double>>")), "mix-rules")
+
+    def placed(rows: DataFrame) -> DataFrame:
+        of_source = rules.withColumnRenamed("source", "of")
+        joined = rows.join(of_source, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+        ranked = joined.withColumn("rank", _rank(F.col("row_key"), F.col("mean_copies"), F.col("prefer")))
+        return ranked.withColumn("taken", F.exists("limits", lambda x: (F.col("size") <= x["room"]) & (
+            F.col("rank") <= x["upto"])))
+
     for _ in range(FILL_ROUNDS):
-        now = staged(_take_in_rank_order(open_docs, room), "mix-taken")
-        taken = now if taken is None else taken.unionByName(now)
-        used = now.groupBy("source").agg(F.sum("size").alias("used"))
-        room = staged(room.alias("r").join(used.alias("u"), F.col("r.source").eqNullSafe(F.col("u.source")), "left")
-                      .select("r.source", (F.col("r.room") - F.coalesce("u.used", F.lit(0))).alias("room")), "mix-room")
-        open_docs = open_docs.join(now.select("row_key"), "row_key", "left_anti")
-    extra = taken.groupBy("row_key").agg(F.lit(1).alias("extra"))
-    return (wanted.join(extra, "row_key", "left")
-            .select(F.col("id").alias(id_col), "row_key", "size", "source", "source_size", "target",
-                    F.when(F.col("size") > 0, F.col("certain") + F.coalesce("extra", F.lit(0)))
-                    .otherwise(0).alias("copies")))
-
-
-def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 7,
-        **options) -> DataFrame:
+        fitting = placed(slim).filter(f"size > 0 and size <= room and not taken and mean_copies < {float(max_repeat)}")
+        now = _reached(fitting.select("source", "size", "rank", "room")).withColumnRenamed("source", "of")
+        rules = staged(rules.join(now, F.col("source").eqNullSafe(F.col("of")), "left").select(
+            "source", "source_size", "target", "mean_copies",
+            (F.col("room") - F.coalesce("used", F.lit(0))).alias("room"),
+            F.when(F.col("upto").isNotNull(), F.array_append("limits", F.struct("room", "upto"))).otherwise(
+                F.col("limits")).alias("limits")), "mix-rules")
+    copies = F.floor("mean_copies").cast("int") + F.col("taken").cast("int")
+    return placed(marked).select("row", "size", "source_size", "target",
+                                 F.when(F.col("size") > 0, copies).otherwise(0).alias("copies"))
+
+
+def mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed documents: each row of ``docs`` as often as ``plan_mix`` says, with all its columns."""
-    plan = plan_mix(docs, id_col, text_col, source_col, seed=seed, **options)
-    copies = staged(plan.filter("copies > 0").groupBy("row_key").agg(F.max("copies").alias("copies")), "mix-copies")
-    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
-    return (docs.select(row, _row_key(id_col, text_col, source_col, seed).alias("row_key")).join(copies, "row_key")
-            .select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*"))
+    repeated = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
+    return plan_mix(docs, **options).select("row", repeated).select("row.*")

@@ -57,8 +57,8 @@ def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document a mix of all sources takes."""
     plan = mixing.plan_mix(read_table(spark, data_dir, "documents"))
-    return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
-                       "source", "copies")
+    return plan.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
+                       "row.source", "copies")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
