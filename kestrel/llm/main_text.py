@@ -149,14 +149,17 @@ def unimportant_branches(pages: DataFrame, least_importance: float = LEAST_IMPOR
         F.collect_set("branch").alias("branches"))
 
 
-@F.arrow_udf("string")
-def _main_text(pages: pa.Array, branches: pa.Array) -> pa.Array:
-    rows = []
-    for page, cut in zip(pages.to_pylist(), branches.to_pylist()):
-        cut = set(cut or ())
-        rows.append("\n".join(text for branch, verdict, text in page_blocks(page)
-                              if verdict > 0 or verdict == 0 and branch not in cut))
-    return pa.array(rows, pa.string())
+def _main_text(column: str, cut_branches: str) -> Column:
+    @F.arrow_udf("string")
+    def of(pages: pa.Array, branches: pa.Array) -> pa.Array:
+        rows = []
+        for page, cut in zip(pages.to_pylist(), branches.to_pylist()):
+            cut = set(cut or ())
+            rows.append("\n".join(text for branch, verdict, text in page_blocks(page)
+                                  if verdict > 0 or verdict == 0 and branch not in cut))
+        return pa.array(rows, pa.string())
+
+    return of(column, cut_branches)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
