@@ -100,7 +100,7 @@ def surrogate(key: bytes, kind: str, value: str, draw: int = 0) -> str:
         script = "cyrillic" if "Ѐ" <= value[0] <= "ӿ" else "latin"
         syllables, endings = _SYLLABLES[script]
         syllables, ends = syllables.split(), endings[kind[-1]].split()
-        made = "".join(syllables[next(stream) % len(syllables)] for _ in range(3)) + ends[next(stream) % len(ends)]
+        made = "".join(syllables[next(stream) % len(syllables)] for _ in range(3 + draw // 4)) + ends[next(stream) % len(ends)]
     elif kind == "address":
         made = ".".join(str(1 + next(stream) % 254) for _ in range(4))
     elif kind == "email":
