@@ -20,14 +20,25 @@ def utf8_text(c) -> Column:
 
 
 def is_json_object(text) -> Column:
-    """True when the text parses as a JSON object (not an array, scalar or
-    broken JSON); null text gives false."""
-    return F.coalesce(F.json_object_keys(as_col(text)).isNotNull(), F.lit(False))
+    """True when the text parses as one JSON object and nothing else (not an
+    array, scalar, broken JSON or an object with text after it); null text
+    gives false."""
+    return json_keys(text).isNotNull()
+
+
+def json_keys(text) -> Column:
+    """The top-level field names of a text that is one JSON object, else null.
+
+    Key listing alone stops at the closing brace; as the only element of an
+    array, the text has to be read to its end."""
+    c = as_col(text)
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    return F.when(alone, F.json_object_keys(c))
 
 
 def json_has_field(text, field: str) -> Column:
     """True when the top level of a JSON object holds ``field`` (even as null)."""
-    return F.coalesce(F.array_contains(F.json_object_keys(as_col(text)), F.lit(field)), F.lit(False))
+    return F.coalesce(F.array_contains(json_keys(text), F.lit(field)), F.lit(False))
 
 
 def decode_json(c, schema: StructType | str) -> Column:
@@ -52,7 +63,8 @@ def record_id(*stable_from) -> Column:
     """
     if not stable_from:
         return F.expr("uuid()")
-    h = F.md5(F.concat_ws("\u0001", *[as_col(c).cast("string") for c in stable_from]))
+    # A null leaves a mark of its own, so it does not shift the values after it.
+    h = F.md5(F.concat_ws("\u0001", *[F.coalesce(as_col(c).cast("string"), F.lit("\u0002")) for c in stable_from]))
     return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 

@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.records import format_address, is_json_object, utf8_text
+from kestrel.functions.records import format_address, is_json_object, json_keys, utf8_text
 from kestrel.operators import html_tables
 from kestrel.operators.html_tables import parse_first_table
 
@@ -164,7 +164,7 @@ def route_malformed(df: DataFrame, schema: str, required: Sequence[str] = (), co
     on past bad records without losing them.
     """
     rows = df.select(*keep, utf8_text(col).alias("_text"))
-    rows = rows.withColumn("_keys", F.json_object_keys("_text"))
+    rows = rows.withColumn("_keys", json_keys("_text"))
     missing = F.lit(False)
     for name in required:
         missing = missing | ~F.array_contains("_keys", F.lit(name))

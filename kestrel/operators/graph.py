@@ -103,7 +103,8 @@ def bucketed_by_source(edges: DataFrame, name: str, buckets: int | None = None)
     """
     spark = edges.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (edges.write.bucketBy(buckets, "src").sortBy("src")
+    # Dealt out the way the buckets are, each task writes one file.
+    (edges.repartition(buckets, "src").write.bucketBy(buckets, "src").sortBy("src")
      .option("path", f"{shared_dir(spark)}/{name}").saveAsTable(name))
     return spark.table(name)
 

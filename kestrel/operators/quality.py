@@ -18,7 +18,7 @@ from kestrel.functions.util import as_col
 
 #: A plain decimal number: optional sign, digits, optional fraction, optional
 #: exponent, nothing else (no thousands separators, no surrounding spaces).
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def replace_sentinel(df: DataFrame, cols: Sequence[str], sentinel: str = "..", value: str | None = "0") -> DataFrame:

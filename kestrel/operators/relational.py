@@ -175,9 +175,9 @@ def top_k_per_group(df: DataFrame, group, order: Sequence[Column], k: int, rank:
 # -- joins ------------------------------------------------------------------
 
 def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``dim`` has at most ``max_rows`` rows (counts at most
-    ``max_rows + 1`` rows, so the check stays cheap on a large table)."""
-    return dim.limit(max_rows + 1).count() <= max_rows
+    """Whether ``dim`` has at most ``max_rows`` rows. Each task counts its own
+    rows, so only counts move."""
+    return dim.count() <= max_rows
 
 
 def broadcast_lookup(df: DataFrame, dim: DataFrame, key: str, value_cols: Sequence[str] | str,

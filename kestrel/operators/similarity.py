@@ -77,7 +77,7 @@ def co_occurrence_pairs(ratings: DataFrame, user: str = "user_id", item: str = "
     if slice_rows is None:
         m = m.withColumn("_s", F.lit(1))
     else:
-        heavy = heavy_users(ratings, user, slice_rows, max_slices)
+        heavy = heavy_users(m, user, slice_rows, max_slices)
         side = F.broadcast(heavy) if fits_broadcast(heavy, MAX_HEAVY_USERS) else heavy
         m = (m.join(side, user, "left")
              .withColumn("_s", F.coalesce(F.col("slices"), F.lit(1))).drop("slices"))

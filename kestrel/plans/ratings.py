@@ -185,11 +185,10 @@ FROM r LEFT JOIN titles t ON t.item_id = r.partner_id WHERE rk <= 10
 
 
 def item_similarity_capped(spark: SparkSession, data_dir: str, cap: int = 100) -> DataFrame:
-    """Item similarity over at most ``cap`` ratings per user (each user's most
-    recent), which bounds the pairs a heavy rater contributes."""
-    ratings = _ratings(spark, data_dir).select("user_id", "item_id", "rating", "rated_at")
-    # No user keeps more than ``cap`` rows, so no user needs slicing.
-    return S.item_similarity(S.cap_per_user(ratings, cap), slice_rows=None if cap <= S.SLICE_ROWS else S.SLICE_ROWS)
+    """Item similarity where one task meets at most about ``cap`` ratings of a
+    user per side. Heavy raters are cut into slices; all ratings count, so the
+    result equals ``item_similarity``."""
+    return S.item_similarity(_ratings(spark, data_dir), slice_rows=cap)
 
 
 TITLE_CSV_SCHEMA = "item_id bigint, title string, release_date string"

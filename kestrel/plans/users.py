@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.records import encode_json, is_json_object, record_id, utf8_text
+from kestrel.functions.records import encode_json, is_json_object, json_keys, record_id, utf8_text
 from kestrel.operators import extract as X
 from kestrel.session import fresh_dir
 from kestrel.sources import sinks
@@ -103,7 +103,7 @@ def api_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_dead_letters_of(messages: DataFrame) -> DataFrame:
     """User messages that cannot be stored, with the reason."""
     rows = messages.select("partition", "offset", utf8_text("value").alias("value"))
-    rows = rows.withColumn("_keys", F.json_object_keys("value"))
+    rows = rows.withColumn("_keys", json_keys("value"))
     return (rows.select("partition", "offset", "value",
                         X.user_message_problem(F.col("value"), F.col("_keys")).alias("error"))
             .filter(F.col("error").isNotNull()))
@@ -118,7 +118,7 @@ def decode_user_messages_of(messages: DataFrame) -> DataFrame:
     """Message bytes decoded with the stored-user schema, all text; a value
     that is not a JSON object gives a row of nulls."""
     text = utf8_text("value")
-    decoded = F.from_json(F.when(F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False)), text),
+    decoded = F.from_json(F.when(is_json_object(text), text),
                           X.user_message_schema())
     return messages.select("partition", "offset", decoded.alias("m")).select(
         "partition", "offset", *[F.col(f"m.{f}").alias(f) for f in X.STORED_USER_FIELDS])

@@ -115,6 +115,8 @@ def kafka_source_options(options: Mapping[str, str], starting: str = "earliest",
     if not any(k in opts for k in ("subscribe", "subscribePattern", "assign")):
         raise ValueError("the broker source needs 'subscribe', 'subscribePattern' or 'assign'")
     opts.setdefault("startingOffsets", starting)
+    if not streaming and opts["startingOffsets"] == "latest":
+        raise ValueError("a batch read can't start at the latest offsets; they are where it ends")
     if streaming and max_offsets_per_trigger:
         opts.setdefault("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     if not streaming:

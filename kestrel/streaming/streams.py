@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from kestrel.functions.records import utf8_text
+from kestrel.functions.records import json_keys, utf8_text
 from kestrel.operators import extract as X
 from kestrel.operators.records import compact_records, latest_per_key
 
@@ -78,7 +78,7 @@ def _cached(df: DataFrame):
 
 ATTEMPT_COLUMN = "attempt"
 SNAPSHOT_COLUMN = "upto"
-JOURNAL_SCHEMA = "kind string, number bigint, attempt string"
+JOURNAL_SCHEMA = "kind string, number bigint, attempt string, origin string"
 
 
 def _new_attempt() -> str:
@@ -98,12 +98,20 @@ def snapshot_folder(folder: str) -> str:
     return f"{folder}-snapshots"
 
 
-def _record(spark: SparkSession, folder: str, kind: str, number: int, attempt: str) -> None:
-    spark.createDataFrame([(kind, number, attempt)], JOURNAL_SCHEMA).write.mode("append").parquet(
+def _record(spark: SparkSession, folder: str, kind: str, number: int, attempt: str, origin: str = "") -> None:
+    spark.createDataFrame([(kind, number, attempt, origin)], JOURNAL_SCHEMA).write.mode("append").parquet(
         journal_table(folder))
 
 
-def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
+def _number_of(spark: SparkSession, folder: str, origin: str) -> int:
+    """The number a batch has in this folder: the one it had before, if it is
+    replayed, else the next one after all batches and folds."""
+    journal = spark.read.schema(JOURNAL_SCHEMA).parquet(journal_table(folder))
+    known, last = journal.agg(F.min(F.when(F.col("origin") == origin, F.col("number"))), F.max("number")).first()
+    return known if known is not None else (-1 if last is None else last) + 1
+
+
+def write_batch(rows: DataFrame, folder: str, batch_id: int, stream: str = "") -> None:
     """Write one attempt of a micro-batch to a new folder, then record it in
     the journal.
 
@@ -111,10 +119,20 @@ def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     take one recorded attempt per batch, so a replay changes nothing; an
     attempt that failed half-way was never recorded and is never read.
     Nothing is overwritten or deleted.
+
+    Streaming queries number their batches from 0, so a query with a new
+    checkpoint repeats numbers. ``stream`` tells queries apart, and the folder
+    numbers the batches of all of them in the order in which they arrive.
     """
-    attempt = _new_attempt()
-    rows.write.parquet(f"{folder}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
-    _record(rows.sparkSession, folder, "batch", batch_id, attempt)
+    attempt, origin = _new_attempt(), f"{stream}:{batch_id}"
+    number = batch_id if batch_id < 0 else _number_of(rows.sparkSession, folder, origin)
+    rows.write.parquet(f"{folder}/{BATCH_COLUMN}={number}/{ATTEMPT_COLUMN}={attempt}")
+    _record(rows.sparkSession, folder, "batch", number, attempt, origin)
+
+
+def _query_id(batch: DataFrame, checkpoint: str) -> str:
+    """The id of the streaming query, which its checkpoint keeps over restarts."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or checkpoint
 
 
 def init_batch_folder(spark: SparkSession, folder: str, schema: str | StructType) -> None:
@@ -145,8 +163,8 @@ def _recorded_batches(spark: SparkSession, folder: str, after: int, upto: int |
     if upto is not None:
         in_range = in_range & (F.col(BATCH_COLUMN) <= upto)
     chosen = (spark.read.parquet(journal_table(folder)).filter(F.col("kind") == "batch")
-              .select(F.col("number").alias(BATCH_COLUMN), ATTEMPT_COLUMN).filter(in_range)
-              .groupBy(BATCH_COLUMN).agg(F.max(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN)))
+              .select(F.col("number").alias(BATCH_COLUMN), ATTEMPT_COLUMN, "origin").filter(in_range)
+              .groupBy(BATCH_COLUMN, "origin").agg(F.max(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN)))
     # One row per batch since the last fold: adaptive execution broadcasts it
     # when it is measured small, and shuffles it otherwise.
     rows = spark.read.parquet(folder).filter(in_range)
@@ -217,7 +235,7 @@ def compact_stream(stream: DataFrame, table: str, checkpoint: str, topic: str =
     init_batch_folder(spark, table, COMPACTED_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(compact_records(batch, topic, drop_tombstones=False), table, batch_id)
+        write_batch(compact_records(batch, topic, drop_tombstones=False), table, batch_id, _query_id(batch, checkpoint))
 
     writer = stream.writeStream.foreachBatch(handle)
     return run_stream(writer, checkpoint, trigger, wait=wait)
@@ -256,7 +274,7 @@ def upsert_stream(stream: DataFrame, folder: str, keys, order, checkpoint: str,
     init_batch_folder(spark, folder, stream.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_by_key(batch, keys, order), folder, batch_id)
+        write_batch(latest_by_key(batch, keys, order), folder, batch_id, _query_id(batch, checkpoint))
 
     writer = stream.writeStream.foreachBatch(handle)
     return run_stream(writer, checkpoint, trigger, wait=wait)
@@ -276,7 +294,7 @@ def _classify_users(batch: DataFrame) -> DataFrame:
     """Each message once: its text, why it cannot be stored (or null) and
     its decoded fields."""
     rows = batch.select("partition", "offset", "timestamp", utf8_text("value").alias("value"))
-    rows = rows.withColumn("_keys", F.json_object_keys("value"))
+    rows = rows.withColumn("_keys", json_keys("value"))
     return rows.select("partition", "offset", "timestamp", "value",
                        X.user_message_problem(F.col("value"), F.col("_keys")).alias("error"),
                        F.from_json("value", X.user_message_schema()).alias("m"))
@@ -324,8 +342,8 @@ def ingest_users(stream: DataFrame, namespace: str, location: str, dead_letters:
     def handle(batch: DataFrame, batch_id: int) -> None:
         with _cached(_classify_users(batch)) as checked:
             good, dead = _split_users(checked)
-            write_batch(latest_users(good), log, batch_id)
-            write_batch(dead, dead_letters, batch_id)
+            write_batch(latest_users(good), log, batch_id, _query_id(batch, checkpoint))
+            write_batch(dead, dead_letters, batch_id, _query_id(batch, checkpoint))
 
     writer = stream.writeStream.foreachBatch(handle)
     return run_stream(writer, checkpoint, trigger, wait=wait)
@@ -370,10 +388,10 @@ def index_change_events(stream: DataFrame, index: str, dead_letters: str, checkp
                     .select(F.concat_ws("+", "topic", F.col("partition").cast("string"),
                                         F.col("offset").cast("string")).alias("doc_id"),
                             F.col("event").alias("body")))
-            write_batch(docs, index, batch_id)
+            write_batch(docs, index, batch_id, _query_id(batch, checkpoint))
             write_batch(checked.filter(F.col("error").isNotNull())
                         .select("partition", "offset", F.col("text").alias("value"), "error"),
-                        dead_letters, batch_id)
+                        dead_letters, batch_id, _query_id(batch, checkpoint))
 
     writer = stream.writeStream.foreachBatch(handle)
     return run_stream(writer, checkpoint, trigger, wait=wait)

@@ -129,3 +129,15 @@ def test_half_even_at_a_scale(spark):
     rows = spark.createDataFrame([(2675, 1000), (2665, 1000), (1, 3)], "s long, c long")
     got = [r.v for r in rows.select(numbers.ratio_half_even("s", "c", 2).alias("v")).collect()]
     assert got == [2.68, 2.66, 0.33]
+
+
+def test_only_whole_json_objects_count(spark):
+    texts = ['{"a":1}', ' {"a":1} ', '{"a":1} junk', '{"a":1}}', '{"a":1},{"b":2}', '[1]', '', None, '{}']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = [r[0] for r in df.select(records.is_json_object("t")).collect()]
+    assert found == [True, True, False, False, False, False, False, False, True]
+
+
+def test_record_ids_tell_nulls_apart(spark):
+    df = spark.createDataFrame([("x", None, "y"), ("x", "y", None)], "a string, b string, c string")
+    assert len({r[0] for r in df.select(records.record_id("a", "b", "c")).collect()}) == 2

@@ -91,8 +91,10 @@ def test_broker_options():
     opts = readers.kafka_source_options({"kafka.bootstrap.servers": "b:9092", "subscribe": "users_created"},
                                         max_offsets_per_trigger=1000)
     assert opts["startingOffsets"] == "earliest" and opts["maxOffsetsPerTrigger"] == "1000"
-    batch = readers.kafka_source_options({"subscribe": "t", "startingOffsets": "latest"}, streaming=False)
-    assert batch["startingOffsets"] == "latest" and batch["endingOffsets"] == "latest"
+    batch = readers.kafka_source_options({"subscribe": "t"}, streaming=False)
+    assert batch["startingOffsets"] == "earliest" and batch["endingOffsets"] == "latest"
+    with pytest.raises(ValueError):
+        readers.kafka_source_options({"subscribe": "t", "startingOffsets": "latest"}, streaming=False)
     with pytest.raises(ValueError):
         readers.kafka_source_options({"kafka.bootstrap.servers": "b:9092"})
     sink = sinks.kafka_sink_options({"kafka.bootstrap.servers": "b:9092", "kafka.acks": "all", "topic": "t"},

@@ -143,3 +143,16 @@ def test_compaction_stream_equals_batch_for_any_split(spark, scratch_dir):
         live = {(r.key, r.value) for r in ST.read_compacted(spark, table).collect()}
         batch = {(r.key, r.value) for r in compact_records(batch_of(spark, landing), "t").collect()}
         assert live == batch
+
+
+def test_new_checkpoints_on_one_sink_lose_nothing(spark, scratch_dir):
+    schema = "k string, v int, n int"
+    table = f"{scratch_dir}/table"
+    for run, keys in enumerate(["ab", "cd", "e"]):
+        source = f"{scratch_dir}/in-{run}"
+        spark.createDataFrame([(k, run, run) for k in keys], schema).write.parquet(source)
+        ST.upsert_stream(spark.readStream.schema(schema).parquet(source), table, ["k"], ["n"],
+                              f"{scratch_dir}/checkpoint-{run}")
+        if run == 1:
+            ST.fold_batches(spark, table, lambda rows: ST.latest_by_key(rows, ["k"], ["n"]))
+    assert sorted(r["k"] for r in ST.read_upserted(spark, table, ["k"], ["n"]).collect()) == list("abcde")
