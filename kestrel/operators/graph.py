@@ -152,3 +152,45 @@ def _search(weighted: DataFrame, source: int, max_depth: int, target: int | None
             return SearchResult(visited, depth, int(stats["hits"]))
         frontier = found.select("id")
     return SearchResult(visited, None, 0)
+
+
+def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+    """``id, influence`` of every vertex: the share of time a reader spends there
+    who follows a random listed neighbour with probability ``damping`` and
+    otherwise, or where there is none, goes to any vertex.
+
+    ``edges`` has (src, dst); repeats count, and a null ``dst`` only names a
+    vertex. Values sum to 1, and all of them together are off by at most
+    ``tolerance``. The edge table is written once, bucketed by ``src``; each
+    round moves only one partial sum per vertex and is checkpointed.
+    """
+    spark = edges.sparkSession
+    degrees = edges.filter("dst is not null").groupBy("src").agg(F.count("dst").alias("degree"))
+    shares = bucketed_by_source(
+        edge_multiset(edges).join(degrees, "src").select("src", "dst", (F.col("m") / F.col("degree")).alias("share")),
+        f"influence_edges_{uuid.uuid4().hex[:12]}")
+    ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).filter("id is not null").distinct()
+    vertices = _checkpoint(ids.join(degrees.select(F.col("src").alias("id"), F.lit(False).alias("ends")), "id", "left")
+                           .select("id", F.coalesce("ends", F.lit(True)).alias("ends")))
+    count = vertices.count()
+    if not count:
+        return spark.createDataFrame([], "id bigint, influence double")
+    now = vertices.select("id", "ends", F.lit(1.0 / count).alias("influence"))
+    stuck = vertices.filter("ends").count() / count
+    while True:
+        given = now.join(shares, now["id"] == shares["src"]).select(
+            F.col("dst").alias("id"), F.lit(None).cast("boolean").alias("ends"),
+            (F.col("influence") * F.col("share")).alias("given"), F.lit(0.0).alias("before"))
+        before = now.select("id", "ends", F.lit(0.0).alias("given"), F.col("influence").alias("before"))
+        summed = given.unionByName(before).groupBy("id").agg(
+            F.max("ends").alias("ends"), F.sum("given").alias("given"), F.sum("before").alias("before"))
+        value = (1 - damping) / count + damping * (F.col("given") + stuck / count)
+        seen = Observation()
+        now = _checkpoint(summed.withColumn("influence", value).observe(
+            seen, F.sum(F.abs(F.col("influence") - F.col("before"))).alias("moved"),
+            F.sum(F.when(F.col("ends"), F.col("influence")).otherwise(0.0)).alias("stuck"))
+            .select("id", "ends", "influence"))
+        stuck = seen.get["stuck"]
+        # What later rounds can still move is a geometric series.
+        if seen.get["moved"] * damping / (1 - damping) <= tolerance:
+            return now.select("id", "influence")

@@ -106,3 +106,13 @@ def enforce_constraints(df: DataFrame, numeric: Sequence[str], key: str | None =
         return valid.withColumns(converted), rejected
     accepted, key_rejects = enforce_key(valid, key, order or [key], reason_col=reason_col)
     return accepted.withColumns(converted), rejected.unionByName(key_rejects)
+
+
+def plain_number(text: Column, to: str) -> Column:
+    """A number as tables print it: thousands commas and one final "%" are
+    dropped. Whole types take no fraction; other text, and values beyond the
+    type, give null."""
+    digits = F.regexp_replace(F.regexp_replace(text, ",", ""), r"%\z", "")
+    fraction = r"(\.[0-9]+)?" if to in ("float", "double") else ""
+    value = F.when(digits.rlike(r"^[+-]?[0-9]+" + fraction + r"\z"), digits).try_cast(to)
+    return F.when(F.abs(value.cast("double")) < float("inf"), value)

@@ -181,7 +181,30 @@ def neighbour_lists(similarity: DataFrame, min_score: float, min_pairs: int, k:
     return top.drop("_rank")
 
 
+def recommendations(ratings: DataFrame, similarity: DataFrame, min_pairs: int, k: int) -> DataFrame:
+    """``user_id, position, item_id, strength``: the ``k`` items that a user
+    has no row for and that are most similar to what the user rated.
+
+    ``strength`` sums score times rating over the user's ratings of the item's
+    partners, which are the items with more than ``min_pairs`` co-ratings.
+    Weak pairs go before anything is joined, repeated ratings are added up
+    first, and the per-user top-k is limited in each task before the shuffle.
+    Ratings without a user are ignored.
+    """
+    close = similarity.filter(F.col("num_pairs") > min_pairs)
+    partners = close.select("item1", "item2", "score").unionByName(
+        close.select(F.col("item2").alias("item1"), F.col("item1").alias("item2"), "score"))
+    known = ratings.filter("user_id is not null")
+    given = known.filter("rating is not null").groupBy("user_id", "item_id").agg(F.sum("rating").alias("given"))
+    strength = (given.join(partners, given["item_id"] == partners["item1"])
+                .groupBy("user_id", F.col("item2").alias("item_id"))
+                .agg(F.sum(F.col("score") * F.col("given")).alias("strength")))
+    new = strength.join(known.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "left_anti")
+    order = [F.round("strength", 9).desc(), F.col("item_id").asc()]
+    return top_k_per_group(new, "user_id", order, k, rank="position").select("user_id", "position", "item_id", "strength")
+
+
 __all__ = [
     "rating_multiset", "co_occurrence_pairs", "pair_moments", "item_similarity", "cap_per_user",
-    "filter_pairs", "partners_of_item", "best_partners", "neighbour_lists",
+    "filter_pairs", "partners_of_item", "best_partners", "neighbour_lists", "recommendations",
 ]

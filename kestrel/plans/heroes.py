@@ -81,6 +81,13 @@ def degrees_of_separation(spark: SparkSession, data_dir: str, source: int = 1, t
     return spark.createDataFrame([(result.distance, result.hits)], "distance int, hits bigint")
 
 
+def vertex_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influence of every vertex with its name: being listed by influential
+    vertices counts more than being listed often."""
+    found = G.influence(G.parse_adjacency(_lines(spark, data_dir)))
+    return R.broadcast_lookup(found, _names(spark, data_dir), "id", "name").select("id", "name", "influence")
+
+
 _EDGES_SQL = """
 WITH t AS (SELECT string_split_regex(trim(value, ' \t'), '\\s+') AS t FROM hero_lines WHERE trim(value, ' \t') <> ''),
 e AS (SELECT CAST(t[1] AS BIGINT) AS src, CAST(d AS BIGINT) AS dst

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import extract as X
+from kestrel.operators import quality as Q
 from kestrel.session import fresh_dir
 from kestrel.sources.sinks import read_csv_back, write_csv
 from kestrel.tables import read_table
@@ -52,3 +53,27 @@ def html_table_csv(spark: SparkSession, data_dir: str, css_class: str = DATA_TAB
     html_table_to_csv(rows, headers, path)
     schema = ", ".join(["page_id bigint", "row_no int"] + [f"`{h}` string" for h in headers])
     return read_csv_back(spark, path, schema)
+
+
+#: Output column, header text and type of the company tables.
+COMPANY_COLUMNS = (("rank", "Rank", "int"), ("name", "Name", "string"), ("industry", "Industry", "string"),
+                   ("revenue_musd", "Revenue (USD millions)", "double"), ("growth_pct", "Revenue growth", "double"),
+                   ("employees", "Employees", "bigint"), ("headquarters", "Headquarters", "string"))
+
+
+def company_figures_of(table_rows: DataFrame) -> DataFrame:
+    """Typed company figures of the extracted rows that are as wide as their
+    header. Cells are found by header text (the first of a repeated one), in
+    any column order; a missing header and text that is no number give null."""
+    columns = []
+    for name, header, kind in COMPANY_COLUMNS:
+        place = F.array_position("headers", header).cast("int")
+        cell = F.when(place > 0, F.get("cells", place - 1))
+        cell = F.regexp_replace(F.regexp_replace(cell, r"\[[0-9]+\]", ""), r"(?U)^\s+|\s+\z", "")
+        columns.append((cell if kind == "string" else Q.plain_number(cell, kind)).alias(name))
+    return table_rows.filter(F.size("cells") == F.size("headers")).select("page_id", "row_no", *columns)
+
+
+def company_figures(spark: SparkSession, data_dir: str, css_class: str = DATA_TABLE_CLASS) -> DataFrame:
+    """The scraped company tables as typed rows, ready to compute with."""
+    return company_figures_of(extract_html_tables(spark, data_dir, css_class))

@@ -225,3 +225,24 @@ def item_neighbours_reachable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ITEM_NEIGHBOURS_REACHABLE_SQL = ITEM_NEIGHBOURS_SQL.replace("score > 0.97 AND num_pairs > 50",
                                                             "score > 0.9 AND num_pairs > 5")
+
+
+def recommend_items(spark: SparkSession, data_dir: str, min_pairs: int = 50, k: int = 10) -> DataFrame:
+    """For every user the ``k`` unrated items most similar to what they rated, with titles."""
+    ratings = _ratings(spark, data_dir).select("user_id", "item_id", "rating")
+    best = S.recommendations(ratings, S.item_similarity(ratings), min_pairs, k)
+    return R.broadcast_lookup(best, _titles(spark, data_dir), "item_id", "title").select(
+        "user_id", "position", "item_id", "title", "strength")
+
+
+RECOMMEND_ITEMS_SQL = f"""
+WITH s AS ({ITEM_SIMILARITY_SQL}),
+p AS (SELECT item1 AS a, item2 AS b, score FROM s WHERE num_pairs > 50
+      UNION ALL SELECT item2, item1, score FROM s WHERE num_pairs > 50),
+c AS (SELECT r.user_id, p.b AS item_id, sum(p.score * r.rating) AS strength
+      FROM ratings r JOIN p ON p.a = r.item_id WHERE r.rating IS NOT NULL AND r.user_id IS NOT NULL GROUP BY 1, 2),
+n AS (SELECT c.* FROM c WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = c.user_id AND r.item_id = c.item_id)),
+o AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(strength, 9) DESC, item_id) AS position FROM n)
+SELECT o.user_id, CAST(o.position AS INTEGER) AS position, o.item_id, t.title, o.strength
+FROM o LEFT JOIN titles t ON t.item_id = o.item_id WHERE position <= 10
+"""

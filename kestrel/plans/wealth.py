@@ -221,3 +221,32 @@ def _counted(df: DataFrame, write) -> int:
     seen = Observation(f"written-{uuid.uuid4().hex[:8]}")
     write(df.observe(seen, F.count(F.lit(1)).alias("n")))
     return seen.get["n"]
+
+
+# -- one long table ------------------------------------------------------------
+
+#: Header names of the export files and the names used here.
+FIGURE_HEADERS = {"Country Name": "country_name", "Country Code": "country_code", "Series Name": "series_name",
+                  "Series Code": "series_code", **{f"{src[2:]} [{src.upper()}]": src for src, _ in YEAR_COLUMNS}}
+
+
+def wealth_by_year(figures: DataFrame, countries: DataFrame, rejects: str | None = None) -> DataFrame:
+    """Each country's indicator values, one row per accepted figures row and year.
+
+    Both frames carry the header names of the export files. Figures are
+    accepted, refused and made numeric as for the catalog load; refused rows
+    go to the ``rejects`` folder with their reason. A country brings its short
+    name and currency; of several with one code, the first by those values.
+    """
+    renamed = figures.select(*[F.col(f"`{header}`").alias(name) for header, name in FIGURE_HEADERS.items()])
+    accepted, rejected = validate_figures(renamed)
+    if rejects:
+        rejected.write.mode("append").parquet(rejects)
+    of_country = (countries.filter(F.col("Code").isNotNull()).groupBy(F.col("Code").alias("country_code"))
+                  .agg(F.min(F.struct(F.col("Short Name").alias("short_name"),
+                                      F.col("Currency Unit").alias("currency_unit"))).alias("c")))
+    years = F.explode(F.array(*[F.struct(F.lit(int(src[2:])).alias("year"), F.col(dst).alias("value"))
+                                for src, dst in YEAR_COLUMNS])).alias("y")
+    return (accepted.join(of_country, "country_code", "left")
+            .select("country_code", "country_name", "c.short_name", "c.currency_unit", "indicator_name", years)
+            .select("country_code", "country_name", "short_name", "currency_unit", "indicator_name", "y.year", "y.value"))

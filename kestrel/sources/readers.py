@@ -35,12 +35,15 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | str, sep: str
 
 
 def scan_csv_header(spark: SparkSession, path: str, schema: StructType | str | None = None,
-                    infer: bool = False) -> DataFrame:
+                    infer: bool = False, keep_empty: bool = False) -> DataFrame:
     """CSV whose first line names the columns. Quoted fields may hold commas,
     doubled quotes and line breaks. Give a schema where it is known; inference
-    costs one more pass over the file."""
+    costs one more pass over the file. With ``keep_empty`` a quoted empty
+    field stays empty text, and only an unquoted one is null."""
     reader = (spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
+    if keep_empty:
+        reader = reader.option("emptyValue", "").option("nullValue", None)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:
