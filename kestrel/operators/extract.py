@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.records import format_address, is_json_object, json_keys, utf8_text
+from kestrel.functions.records import format_address, is_json_object, json_keys, record_id, utf8_text
 from kestrel.operators import html_tables
 from kestrel.operators.html_tables import parse_first_table
 
@@ -106,6 +106,21 @@ def user_message_schema() -> str:
     return ", ".join(f"{f} string" for f in STORED_USER_FIELDS)
 
 
+def classify_responses(responses: DataFrame) -> DataFrame:
+    """Every response once: its text, the reason it cannot become a user
+    message (or null) and, for usable ones, the flat message fields and id."""
+    rows = responses.select("topic", "partition", "offset", utf8_text("value").alias("text"))
+    rows = rows.select("*", F.from_json("text", API_RESPONSE_SCHEMA).alias("_r"),
+                       F.try_parse_json("text").alias("_v"))
+    usable = F.coalesce(is_json_object(F.col("text")) & (F.size("_r.results") > 0), F.lit(False))
+    error = (F.when(~usable, F.lit("malformed"))
+             .when(~profile_complete(F.col("_v")), F.lit("missing_field")))
+    rows = rows.select("topic", "partition", "offset", "text", error.alias("error"),
+                       F.when(usable, F.get("_r.results", 0)).alias("_p"))
+    return rows.select("offset", "text", "error", record_id("topic", "partition", "offset").alias("id"),
+                       *flatten_profile(F.col("_p")))
+
+
 # -- connector envelopes -------------------------------------------------------
 
 #: A change event as carried in an envelope's payload (fields the jobs read).

@@ -66,6 +66,32 @@ def index_change_events(spark: SparkSession, data_dir: str, topic: str = "page_c
     return ST.read_index(spark, f"{base}/index")
 
 
+def change_activity(spark: SparkSession, data_dir: str, topic: str = "page_changes",
+                    base: str | None = None) -> DataFrame:
+    """Hourly activity per wiki after the change feed has been streamed."""
+    base = base or fresh_dir(spark, "activity")
+    ST.count_activity(record_stream(spark, data_dir, topic), f"{base}/table", f"{base}/checkpoint")
+    return ST.read_activity(spark, f"{base}/table")
+
+
+def users_from_responses(responses: DataFrame, base: str, namespace: str) -> DataFrame:
+    """Publish a stream of API responses as user messages, stream those into
+    the user table, and return the table as SQL clients see it. Everything
+    lives below ``base``; running again with the same one resumes."""
+    spark = responses.sparkSession
+    ST.publish_user_messages(responses, f"{base}/messages", f"{base}/refused", f"{base}/checkpoint-messages")
+    ST.ingest_users(ST.published_messages(spark, f"{base}/messages"), namespace, f"{base}/keyspace",
+                    f"{base}/dead-letters", f"{base}/checkpoint-users")
+    return spark.sql(f"SELECT * FROM `{namespace}`.`users`")
+
+
+def load_users_from_api(spark: SparkSession, data_dir: str, topic: str = "user_api_landing",
+                        base: str | None = None, namespace: str | None = None) -> DataFrame:
+    """The user table after all landed API responses have been published and stored."""
+    return users_from_responses(record_stream(spark, data_dir, topic), base or fresh_dir(spark, "api-users"),
+                                namespace or f"api_users_{uuid.uuid4().hex[:10]}")
+
+
 MIRROR_TOPIC_TO_FILES_SQL = """
 SELECT key, value, topic, "partition", "offset", "timestamp", timestamp_type FROM topic_records
 """
@@ -99,3 +125,17 @@ c AS (SELECT *, CASE WHEN json_valid(text) AND json_type(text, '$.payload') = 'V
 SELECT concat(topic, '+', "partition", '+', "offset") AS doc_id, payload AS body FROM c
 WHERE coalesce(json_valid(payload) AND json_type(payload) = 'OBJECT', false)
 """
+
+CHANGE_ACTIVITY_SQL = """
+WITH r AS (SELECT decode(value) AS text FROM topic_records WHERE topic = 'page_changes'),
+c AS (SELECT CASE WHEN json_valid(text) AND json_type(text, '$.payload') = 'VARCHAR'
+                  THEN json_extract_string(text, '$.payload') END AS p FROM r),
+e AS (SELECT json_extract_string(p, '$.wiki') AS wiki, TRY_CAST(json_extract(p, '$.timestamp') AS BIGINT) AS ts,
+             TRY_CAST(json_extract(p, '$.bot') AS BOOLEAN) AS bot, TRY_CAST(json_extract(p, '$.length.new') AS BIGINT) AS new,
+             TRY_CAST(json_extract(p, '$.length.old') AS BIGINT) AS old
+      FROM c WHERE coalesce(json_valid(p) AND json_type(p) = 'OBJECT', false))
+SELECT wiki, make_timestamp((ts - ts % 3600) * 1000000) AS hour_start, count(*) AS changes,
+       CAST(count(*) FILTER (WHERE bot) AS BIGINT) AS bot_changes,
+       CAST(coalesce(sum(new - coalesce(old, 0)), 0) AS BIGINT) AS bytes_added
+FROM e GROUP BY ALL
+"""

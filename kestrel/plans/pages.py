@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from kestrel.operators import extract as X
 from kestrel.operators import quality as Q
@@ -36,23 +37,42 @@ def html_table_to_csv(table_rows: DataFrame, headers: list[str], path: str) -> N
 
 def html_table_csv(spark: SparkSession, data_dir: str, css_class: str = DATA_TABLE_CLASS,
                    path: str | None = None) -> DataFrame:
-    """Extract the first matching table of every page, write its well-formed
-    rows as CSV under the header names and return what reads back. The header
-    names (one small row) are the only values taken to the driver; pages
-    whose header differs from the most common header are left out."""
-    base = fresh_dir(spark, "html-csv")
-    path = path or f"{base}/csv"
-    # Pages are parsed once: the extracted rows are staged, then both the
-    # header choice and the export read the staged table.
-    extract_html_tables(spark, data_dir, css_class).write.parquet(f"{base}/rows")
-    rows = spark.read.parquet(f"{base}/rows")
-    common = (rows.groupBy("headers").agg(F.count(F.lit(1)).alias("n"))
-              .orderBy(F.col("n").desc(), F.col("headers").asc()).first())
-    headers = list(common["headers"]) if common else []
-    rows = rows.filter(F.col("headers") == F.array(*[F.lit(h) for h in headers])) if headers else rows.limit(0)
-    html_table_to_csv(rows, headers, path)
-    schema = ", ".join(["page_id bigint", "row_no int"] + [f"`{h}` string" for h in headers])
-    return read_csv_back(spark, path, schema)
+    """Extract the first matching table of every page, write the rows as CSV
+    under the header names and return what reads back."""
+    return tables_to_csv(extract_html_tables(spark, data_dir, css_class), path or fresh_dir(spark, "html-csv"))
+
+
+def tables_to_csv(table_rows: DataFrame, path: str) -> DataFrame:
+    """Write extracted rows to ``<path>/csv`` and return what reads back.
+
+    The CSV has one column per header name that occurs on any page, upper and
+    lower case taken as one; a page without it leaves the field null, and a
+    name that a page repeats gets a number. Rows whose width differs from
+    their header go to ``<path>/ragged`` as they are, so no row is lost. Only
+    the column names are taken to the driver.
+    """
+    spark = table_rows.sparkSession
+    # Pages are parsed once; everything below reads the staged rows.
+    table_rows.write.parquet(f"{path}/rows")
+    rows = spark.read.parquet(f"{path}/rows")
+    whole = F.size("cells") == F.size("headers")
+    rows.filter(~whole).write.parquet(f"{path}/ragged")
+    names = F.transform("headers", lambda h: F.when(F.trim(h) == "", F.lit("column")).otherwise(h))
+
+    def numbered(name, place):
+        same = F.size(F.filter(F.slice(names, F.lit(1), place + 1), lambda x: F.lower(x) == F.lower(name)))
+        return F.when(same > 1, F.concat(name, F.lit(" ("), same.cast("string"), F.lit(")"))).otherwise(name)
+
+    named = rows.filter(whole).select("page_id", "row_no", "cells", F.transform(names, numbered).alias("names"))
+    columns = (named.select("names").distinct().select(F.posexplode("names").alias("place", "name"))
+               .groupBy(F.lower("name").alias("key")).agg(F.min("place").alias("place"), F.min("name").alias("name"))
+               .orderBy("place", "key").collect())
+    keys = F.transform("names", F.lower)
+    cells = [F.get("cells", F.array_position(keys, F.lit(c["key"])).cast("int") - 1).alias(c["name"]) for c in columns]
+    write_csv(named.select("page_id", "row_no", *cells), f"{path}/csv")
+    schema = StructType([StructField("page_id", LongType()), StructField("row_no", IntegerType()),
+                         *[StructField(c["name"], StringType()) for c in columns]])
+    return read_csv_back(spark, f"{path}/csv", schema)
 
 
 #: Output column, header text and type of the company tables.

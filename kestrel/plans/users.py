@@ -58,21 +58,6 @@ def api_dead_letters_of(responses: DataFrame) -> DataFrame:
     return rows.select("offset", "value", error.alias("error")).filter(F.col("error").isNotNull())
 
 
-def classify_responses(responses: DataFrame) -> DataFrame:
-    """Every response once: its text, the reason it cannot become a user
-    message (or null) and, for usable ones, the flat message fields and id."""
-    rows = responses.select("topic", "partition", "offset", utf8_text("value").alias("text"))
-    rows = rows.select("*", F.from_json("text", X.API_RESPONSE_SCHEMA).alias("_r"),
-                       F.try_parse_json("text").alias("_v"))
-    usable = F.coalesce(is_json_object(F.col("text")) & (F.size("_r.results") > 0), F.lit(False))
-    error = (F.when(~usable, F.lit("malformed"))
-             .when(~X.profile_complete(F.col("_v")), F.lit("missing_field")))
-    rows = rows.select("topic", "partition", "offset", "text", error.alias("error"),
-                       F.when(usable, F.get("_r.results", 0)).alias("_p"))
-    return rows.select("offset", "text", "error", record_id("topic", "partition", "offset").alias("id"),
-                       *X.flatten_profile(F.col("_p")))
-
-
 def user_records_from_api(spark: SparkSession, data_dir: str, target: str | None = None,
                           dead_letters: str | None = None) -> DataFrame:
     """Publish each accepted response as an unkeyed UTF-8 JSON user message
@@ -85,7 +70,7 @@ def user_records_from_api(spark: SparkSession, data_dir: str, target: str | None
     base = fresh_dir(spark, "user-messages")
     target = target or f"{base}/messages"
     dead_letters = dead_letters or f"{base}/dead-letters"
-    classify_responses(_topic(spark, data_dir, API_TOPIC)).write.parquet(f"{base}/classified")
+    X.classify_responses(_topic(spark, data_dir, API_TOPIC)).write.parquet(f"{base}/classified")
     classified = spark.read.parquet(f"{base}/classified")
     fields = ["id", *X.USER_MESSAGE_FIELDS]
     accepted = classified.filter(F.col("error").isNull())

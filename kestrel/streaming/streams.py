@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from kestrel.functions.records import json_keys, utf8_text
+from kestrel.functions.records import encode_json, json_keys, utf8_text
 from kestrel.operators import extract as X
 from kestrel.operators.records import compact_records, latest_per_key
+from kestrel.sources.sinks import write_records
 
 BATCH_COLUMN = "batch_id"
 
@@ -312,17 +313,30 @@ def latest_users(rows: DataFrame) -> DataFrame:
     return latest_by_key(rows.select(*X.STORED_USER_FIELDS, *USER_ORDER), ["id"], USER_ORDER)
 
 
-USER_LOG_DDL = (", ".join(f"{f} STRING" for f in X.STORED_USER_FIELDS)
-                + ", timestamp TIMESTAMP, partition INT, offset BIGINT, batch_id BIGINT")
-
-
 def ensure_user_table(spark: SparkSession, namespace: str, location: str) -> str:
-    """Create the namespace and the user table's batch log if absent;
-    ``read_users`` resolves each id to its latest row."""
+    """Create the namespace of the user table if absent; returns the folder of
+    the table's batch log."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`users_log` ({USER_LOG_DDL}) USING parquet "
-              f"PARTITIONED BY ({BATCH_COLUMN}) LOCATION '{location}/users_log'")
-    return f"{location}/users_log"
+    return user_log_folder(spark, namespace)
+
+
+def _publish_users(spark: SparkSession, namespace: str) -> None:
+    """Let SQL clients read the user table as ``<namespace>.users``.
+
+    The view takes the latest row per id from the newest snapshot and the
+    batches after it. A batch written twice, or not yet recorded, changes
+    nothing there, since its rows are the same or about to be recorded.
+    """
+    log = user_log_folder(spark, namespace)
+    upto, attempt = _latest_snapshot(spark, log)
+    columns = ", ".join([*X.STORED_USER_FIELDS, *USER_ORDER])
+    rows = f"SELECT {columns} FROM parquet.`{log}` WHERE {BATCH_COLUMN} > {upto}"
+    if attempt is not None:
+        folded = f"{snapshot_folder(log)}/{SNAPSHOT_COLUMN}={upto}/{ATTEMPT_COLUMN}={attempt}"
+        rows += f" UNION ALL SELECT {columns} FROM parquet.`{folded}`"
+    fields = ", ".join(X.STORED_USER_FIELDS)
+    spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`users` AS SELECT latest.* FROM (SELECT max_by(struct({fields}), "
+              f"struct({', '.join(USER_ORDER)})) AS latest FROM ({rows}) GROUP BY id)")
 
 
 def ingest_users(stream: DataFrame, namespace: str, location: str, dead_letters: str, checkpoint: str,
@@ -331,12 +345,14 @@ def ingest_users(stream: DataFrame, namespace: str, location: str, dead_letters:
 
     Malformed messages go to the dead-letter folder; valid ones are reduced
     to the latest row per id within the micro-batch and written to the batch
-    log; ``read_users`` resolves ids across batches.
+    log; ``read_users``, and the view ``<namespace>.users`` for SQL clients,
+    resolve ids across batches.
     """
     spark = stream.sparkSession
     log = ensure_user_table(spark, namespace, location)
     fields = ", ".join(f"{f} string" for f in X.STORED_USER_FIELDS)
     init_batch_folder(spark, log, f"{fields}, timestamp timestamp, partition int, offset bigint")
+    _publish_users(spark, namespace)
     init_batch_folder(spark, dead_letters, "partition int, offset bigint, value string, error string")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -350,9 +366,8 @@ def ingest_users(stream: DataFrame, namespace: str, location: str, dead_letters:
 
 
 def user_log_folder(spark: SparkSession, namespace: str) -> str:
-    """Where the user table's batch log lives, as the catalog records it."""
-    info = spark.sql(f"DESCRIBE TABLE EXTENDED `{namespace}`.`users_log`")
-    return info.filter(F.col("col_name") == "Location").first()["data_type"]
+    """Where the user table's batch log lives: below the location that the catalog has for the namespace."""
+    return f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/users_log"
 
 
 def read_users(spark: SparkSession, namespace: str) -> DataFrame:
@@ -363,7 +378,86 @@ def read_users(spark: SparkSession, namespace: str) -> DataFrame:
 
 def fold_users(spark: SparkSession, namespace: str) -> int:
     """Fold the user table's batches into a snapshot."""
-    return fold_batches(spark, user_log_folder(spark, namespace), latest_users)
+    last = fold_batches(spark, user_log_folder(spark, namespace), latest_users)
+    _publish_users(spark, namespace)
+    return last
+
+
+def publish_user_messages(responses: DataFrame, messages: str, dead_letters: str, checkpoint: str,
+                          trigger: str = "availableNow", wait: bool = True) -> StreamingQuery:
+    """Stream API responses into the ``messages`` folder as user messages, and
+    refused ones with their reason into the dead-letter folder.
+
+    A batch repeated after a failure publishes its messages again under the
+    same ids, which a table keyed by id takes as no change.
+    """
+    spark = responses.sparkSession
+    init_batch_folder(spark, dead_letters, "offset bigint, value string, error string")
+    write_records(spark.createDataFrame([], "value binary"), messages)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with _cached(X.classify_responses(batch)) as checked:
+            write_records(checked.filter("error is null").select(
+                encode_json("id", *X.USER_MESSAGE_FIELDS).alias("value")), messages)
+            write_batch(checked.filter("error is not null").select("offset", F.col("text").alias("value"), "error"),
+                        dead_letters, batch_id, _query_id(batch, checkpoint))
+
+    return run_stream(responses.writeStream.foreachBatch(handle), checkpoint, trigger, wait=wait)
+
+
+def published_messages(spark: SparkSession, messages: str) -> DataFrame:
+    """A folder of published messages as a stream of records, ordered by when their file was written."""
+    return (spark.readStream.schema("key binary, value binary").parquet(messages)
+            .select("value", F.lit(0).alias("partition"), F.lit(0).cast("bigint").alias("offset"),
+                    F.col("_metadata.file_modification_time").alias("timestamp")))
+
+
+# -- activity counts ---------------------------------------------------------------
+
+ACTIVITY_EVENT = "wiki string, timestamp bigint, bot boolean, length struct<new bigint, old bigint>"
+HOUR = 3600
+LAST_SECOND = 9_000_000_000_000
+
+
+def _sum_activity(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("wiki", "hour_start").agg(*[F.sum(c).alias(c) for c in ("changes", "bot_changes", "bytes_added")])
+
+
+def hourly_activity(records: DataFrame, enveloped: bool = True) -> DataFrame:
+    """Changes, bot changes and bytes added per wiki and UTC hour of the event's own time."""
+    event = F.col("event")
+    added = F.try_subtract(event["length"]["new"], F.coalesce(event["length"]["old"], F.lit(0)))
+    # Seconds beyond what a timestamp holds would stop the stream.
+    second = F.when(F.abs(event["timestamp"]) < LAST_SECOND, event["timestamp"])
+    return _sum_activity(X.unwrap_envelope(records, ACTIVITY_EVENT, enveloped).select(
+        event["wiki"].alias("wiki"),
+        F.timestamp_seconds(second - F.pmod(second, F.lit(HOUR))).alias("hour_start"),
+        F.lit(1).cast("bigint").alias("changes"), F.coalesce(event["bot"], F.lit(False)).cast("bigint").alias("bot_changes"),
+        F.coalesce(added, F.lit(0)).cast("bigint").alias("bytes_added")))
+
+
+def count_activity(stream: DataFrame, table: str, checkpoint: str, enveloped: bool = True,
+                   trigger: str = "availableNow", wait: bool = True) -> StreamingQuery:
+    """Keep hourly activity current from the change feed. Each micro-batch
+    adds its own sums, so late events count whenever they arrive and no state
+    is held; ``read_activity`` adds the batches up."""
+    init_batch_folder(stream.sparkSession, table,
+                      "wiki string, hour_start timestamp, changes bigint, bot_changes bigint, bytes_added bigint")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(hourly_activity(batch, enveloped), table, batch_id, _query_id(batch, checkpoint))
+
+    return run_stream(stream.writeStream.foreachBatch(handle), checkpoint, trigger, wait=wait)
+
+
+def read_activity(spark: SparkSession, table: str) -> DataFrame:
+    """One row per wiki and hour."""
+    return _sum_activity(read_batches(spark, table))
+
+
+def fold_activity(spark: SparkSession, table: str) -> int:
+    """Fold the activity table's batches into a snapshot."""
+    return fold_batches(spark, table, _sum_activity)
 
 
 # -- change-event index ------------------------------------------------------------
@@ -415,5 +509,6 @@ __all__ = [
     "run_stream", "stop_stream", "write_batch", "init_batch_folder", "read_batches", "fold_batches",
     "mirror_records", "compact_stream", "read_compacted", "fold_compacted", "ingest_users", "read_users",
     "fold_users", "latest_users", "ensure_user_table", "index_change_events", "read_index", "fold_index",
-    "latest_by_key", "upsert_stream", "read_upserted", "read_dead_letters",
+    "latest_by_key", "upsert_stream", "read_upserted", "read_dead_letters", "publish_user_messages",
+    "published_messages", "hourly_activity", "count_activity", "read_activity", "fold_activity",
 ]

@@ -54,3 +54,14 @@ def test_wealth_by_year_keeps_every_accepted_row(spark, tmp_path):
                          (2015, 2.0, "A-land")]
     assert {r.short_name for r in rows if r.country_code == "BBB"} == {None}
     assert spark.read.parquet(f"{tmp_path}/rejects").count() == 1
+
+
+def test_csv_export_keeps_pages_with_any_header(spark, tmp_path):
+    rows = [(1, 1, ["Rank", "Name"], ["1", "a, b"]), (1, 2, ["Rank", "Name"], ["2"]),
+            (2, 1, ["name", "Name", ""], ["x", "y", "z"]), (3, 1, ["Name", "Rank"], ["", "3"])]
+    df = spark.createDataFrame(rows, "page_id bigint, row_no int, headers array<string>, cells array<string>")
+    back = pages.tables_to_csv(df, f"{tmp_path}/out")
+    assert back.columns == ["page_id", "row_no", "Name", "Rank", "Name (2)", "column"]
+    assert {tuple(r) for r in back.collect()} == {(1, 1, "a, b", "1", None, None), (2, 1, "x", None, "y", "z"),
+                                                  (3, 1, "", "3", None, None)}
+    assert [r.cells for r in spark.read.parquet(f"{tmp_path}/out/ragged").collect()] == [["2"]]

@@ -4,9 +4,12 @@ micro-batches, independent readers, and equality with the batch answer."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import random
+import uuid
 
+from kestrel.operators.extract import STORED_USER_FIELDS
 from kestrel.operators.records import compact_records
 from kestrel.sources.readers import RECORD_SCHEMA, read_records
 from kestrel.streaming import streams as ST
@@ -156,3 +159,41 @@ def test_new_checkpoints_on_one_sink_lose_nothing(spark, scratch_dir):
         if run == 1:
             ST.fold_batches(spark, table, lambda rows: ST.latest_by_key(rows, ["k"], ["n"]))
     assert sorted(r["k"] for r in ST.read_upserted(spark, table, ["k"], ["n"]).collect()) == list("abcde")
+
+
+def _message(number, name):
+    """A user message made up for the test."""
+    fields = {field: None for field in STORED_USER_FIELDS} | {"id": str(number), "first_name": name}
+    return json.dumps(fields)
+
+
+def test_sql_clients_see_the_user_table(spark, scratch_dir):
+    namespace = f"users_{uuid.uuid4().hex[:8]}"
+    landing = f"{scratch_dir}/landing"
+    for run, rows in enumerate([[(0, None, _message(1, "a")), (1, None, _message(2, "b"))],
+                                [(2, None, _message(1, "c"))], [(3, None, _message(3, "d")), (4, None, "{")]]):
+        land(spark, landing, rows)
+        ST.ingest_users(stream_of(spark, landing), namespace, f"{scratch_dir}/keyspace", f"{scratch_dir}/dead",
+                        f"{scratch_dir}/checkpoint-{run // 2}")
+        by_sql = spark.sql(f"SELECT * FROM `{namespace}`.`users`").collect()
+        assert sorted(by_sql) == sorted(ST.read_users(spark, namespace).collect())
+        if run == 1:
+            ST.fold_users(spark, namespace)
+    assert {(r.id, r.first_name) for r in by_sql} == {("1", "c"), ("2", "b"), ("3", "d")}
+
+
+def test_activity_counts_late_events_and_odd_values(spark, scratch_dir):
+    def change(**event):
+        return json.dumps({"payload": json.dumps(event)})
+
+    landing, table = f"{scratch_dir}/landing", f"{scratch_dir}/table"
+    parts = [[(0, None, change(wiki="a", timestamp=7300, bot=True, length={"new": 5})), (1, None, "no json")],
+             [(2, None, change(wiki="a", timestamp=7200, length={"new": 1, "old": 4})),
+              (3, None, change(timestamp=10**15)), (4, None, change(wiki="a", timestamp=3599, length={"old": 9}))]]
+    for part in parts:
+        land(spark, landing, part)
+        ST.count_activity(stream_of(spark, landing), table, f"{scratch_dir}/checkpoint")
+        ST.fold_activity(spark, table)
+    got = {(r.wiki, r.second, r.changes, r.bot_changes, r.bytes_added) for r in ST.read_activity(spark, table).selectExpr(
+        "*", "unix_seconds(hour_start) AS second").collect()}
+    assert got == {("a", 7200, 2, 1, 2), (None, None, 1, 0, 0), ("a", 0, 1, 0, 0)}
