@@ -19,6 +19,21 @@ def utf8_text(c) -> Column:
     return F.make_valid_utf8(as_col(c).cast("string"))
 
 
+#: Closes the array around a text that is checked for being JSON.
+_END = "end of text"
+
+
+def is_json(text) -> Column:
+    """True when the text is one JSON value and nothing else; null gives false.
+
+    The parser stops at the end of a value, so the text is read as an element
+    of an array: only if it is whole does the element after it come second.
+    """
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    inside = F.from_json(F.concat(F.lit("["), as_col(text), F.lit(f',"{_END}"]')), "array<string>", options)
+    return F.coalesce(F.get(inside, F.lit(1)) == _END, F.lit(False))
+
+
 def is_json_object(text) -> Column:
     """True when the text parses as one JSON object and nothing else (not an
     array, scalar, broken JSON or an object with text after it); null text
@@ -27,13 +42,8 @@ def is_json_object(text) -> Column:
 
 
 def json_keys(text) -> Column:
-    """The top-level field names of a text that is one JSON object, else null.
-
-    Key listing alone stops at the closing brace; as the only element of an
-    array, the text has to be read to its end."""
-    c = as_col(text)
-    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
-    return F.when(alone, F.json_object_keys(c))
+    """The top-level field names of a text that is one JSON object, else null."""
+    return F.when(is_json(text), F.json_object_keys(as_col(text)))
 
 
 def json_has_field(text, field: str) -> Column:

@@ -16,31 +16,27 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.records import format_address, is_json_object, json_keys, record_id, utf8_text
+from kestrel.functions.records import format_address, is_json, is_json_object, json_keys, record_id, utf8_text
+from kestrel.functions.util import computed_once
 from kestrel.operators import html_tables
 from kestrel.operators.html_tables import parse_first_table
 
 # -- user API responses ------------------------------------------------------
 
-#: The parts of an API response that the user jobs read. Leaf values are text
-#: (a JSON number read into text keeps its digits).
-API_RESPONSE_SCHEMA = """
-results array<struct<
-  gender string, email string, phone string,
-  name struct<first string, last string>,
-  location struct<street struct<number string, name string>, city string, state string,
-                  country string, postcode string>,
-  login struct<username string>, dob struct<date string>,
-  registered struct<date string>, picture struct<medium string>>>
+#: The parts of a profile that the user jobs read. Leaf values are text (a JSON
+#: number read into text keeps its digits); maps tell an absent field from a null.
+PROFILE_SCHEMA = """
+gender string, email string, phone string, name map<string, string>, location map<string, string>,
+login map<string, string>, dob map<string, string>, registered map<string, string>, picture map<string, string>
 """
 
-#: JSON paths inside a profile that a user message needs; each must be present
-#: (a JSON null passes).
-PROFILE_PATHS = (
-    "name.first", "name.last", "gender", "location.street.number", "location.street.name",
-    "location.city", "location.state", "location.country", "location.postcode", "email",
-    "login.username", "dob.date", "registered.date", "phone", "picture.medium",
-)
+#: Fields that a profile must have to become a user message, by the object that
+#: holds them; a JSON null passes.
+PROFILE_FIELDS = {
+    "name": ("first", "last"), "location": ("street", "city", "state", "country", "postcode"),
+    "street": ("number", "name"), "login": ("username",), "dob": ("date",), "registered": ("date",),
+    "picture": ("medium",),
+}
 
 #: Fields of a flat user message, in order.
 USER_MESSAGE_FIELDS = ("first_name", "last_name", "gender", "address", "post_code", "email", "username",
@@ -51,19 +47,33 @@ STORED_USER_FIELDS = ("id", "first_name", "last_name", "gender", "address", "pos
                       "username", "registered_date", "phone", "picture")
 
 
-def unwrap_api_response(text: Column) -> Column:
-    """The first profile of a response's ``results`` array (later ones are
-    ignored); null when the text is not a JSON object with a non-empty
-    ``results`` array."""
-    parsed = F.from_json(text, API_RESPONSE_SCHEMA)
-    usable = is_json_object(text) & (F.size(parsed["results"]) > 0)
-    return F.when(usable, F.get(parsed["results"], 0))
+def unwrap_api_response(responses: DataFrame) -> DataFrame:
+    """The first profile of every response.
 
-
-def has_usable_results(text: Column) -> Column:
-    """True when the text is a JSON object with a non-empty ``results`` array."""
-    parsed = F.from_json(text, API_RESPONSE_SCHEMA)
-    return F.coalesce(is_json_object(text) & (F.size(parsed["results"]) > 0), F.lit(False))
+    Adds to ``topic``, ``partition`` and ``offset``: ``text``; ``usable``,
+    whether the text is a JSON object with a non-empty ``results`` array;
+    ``complete``, whether the first element has every field a user message
+    reads; and ``profile``, that element's fields. Later elements are ignored,
+    whatever they hold. Each text is parsed once.
+    """
+    record = ["topic", "partition", "offset", "text"]
+    rows = responses.select("topic", "partition", "offset", utf8_text("value").alias("text"))
+    rows = rows.select(*record, F.when(is_json_object("text"), F.from_json("text", "results array<string>")["results"])
+                       .alias("_results"))
+    rows = rows.select(*record, F.coalesce(F.size("_results") > 0, F.lit(False)).alias("usable"),
+                       F.get("_results", F.lit(0)).alias("_first"))
+    rows = rows.select(*record, "usable", json_keys("_first").alias("_keys"),
+                       F.from_json("_first", PROFILE_SCHEMA).alias("_p"))
+    rows = rows.select(*record, "usable", "_keys", "_p",
+                       F.from_json(F.col("_p.location")["street"], "map<string, string>").alias("_street"))
+    complete = F.array_size(F.array_intersect("_keys", F.array(*map(F.lit, ("gender", "email", "phone"))))) == 3
+    for part, names in PROFILE_FIELDS.items():
+        for name in names:
+            complete = complete & F.map_contains_key(F.col("_street" if part == "street" else f"_p.{part}"), name)
+    location = F.struct(F.col("_street").alias("street"),
+                        *[F.col("_p.location")[name].alias(name) for name in PROFILE_FIELDS["location"][1:]])
+    return rows.select(*record, "usable", F.coalesce(complete, F.lit(False)).alias("complete"),
+                       F.col("_p").withField("location", location).alias("profile"))
 
 
 def flatten_profile(p: Column) -> list[Column]:
@@ -78,16 +88,6 @@ def flatten_profile(p: Column) -> list[Column]:
     ]
 
 
-def profile_complete(v: Column) -> Column:
-    """Every path a user message reads is present in the first profile of a
-    parsed response (``v`` = ``try_parse_json`` of the text, computed once)."""
-    checks = [F.try_variant_get(v, f"$.results[0].{path}", "variant").isNotNull() for path in PROFILE_PATHS]
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & c
-    return F.coalesce(ok, F.lit(False))
-
-
 def user_message_problem(text: Column, keys: Column) -> Column:
     """Why a flat user message cannot be stored, or null: ``malformed`` (not a
     JSON object), ``missing_field`` (a stored field is absent) or ``null_id``.
@@ -109,16 +109,11 @@ def user_message_schema() -> str:
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Every response once: its text, the reason it cannot become a user
     message (or null) and, for usable ones, the flat message fields and id."""
-    rows = responses.select("topic", "partition", "offset", utf8_text("value").alias("text"))
-    rows = rows.select("*", F.from_json("text", API_RESPONSE_SCHEMA).alias("_r"),
-                       F.try_parse_json("text").alias("_v"))
-    usable = F.coalesce(is_json_object(F.col("text")) & (F.size("_r.results") > 0), F.lit(False))
-    error = (F.when(~usable, F.lit("malformed"))
-             .when(~profile_complete(F.col("_v")), F.lit("missing_field")))
-    rows = rows.select("topic", "partition", "offset", "text", error.alias("error"),
-                       F.when(usable, F.get("_r.results", 0)).alias("_p"))
-    return rows.select("offset", "text", "error", record_id("topic", "partition", "offset").alias("id"),
-                       *flatten_profile(F.col("_p")))
+    error = (F.when(~F.col("usable"), F.lit("malformed"))
+             .when(~F.col("complete"), F.lit("missing_field")))
+    return unwrap_api_response(responses).select(
+        "offset", "text", computed_once(error).alias("error"), record_id("topic", "partition", "offset").alias("id"),
+        *flatten_profile(F.col("profile")))
 
 
 # -- connector envelopes -------------------------------------------------------
@@ -131,31 +126,29 @@ length struct<new bigint>, revision struct<new bigint>, wiki string, server_name
 """
 
 
-def envelope_payload(text: Column) -> Column:
-    """The payload text of a ``{schema, payload}`` envelope, or null when the
-    value is not JSON, not an envelope, or its payload is not text."""
-    v = F.try_parse_json(text)
-    kind = F.schema_of_variant(F.try_variant_get(v, "$.payload", "variant"))
-    return F.when(kind == "STRING", F.try_variant_get(v, "$.payload", "string"))
-
-
-def event_text(text: Column, enveloped: bool = True) -> Column:
-    """The event JSON text: the envelope's payload, or the value itself when
-    envelopes are off."""
-    return envelope_payload(text) if enveloped else text
-
+def classify_events(records: DataFrame, enveloped: bool = True, col: str = "value",
+                    keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
+    """Every change record once: its ``text``, the ``event`` JSON it carries and
+    why it cannot be decoded.
 
-def change_problem(text: Column, enveloped: bool = True) -> Column:
-    """Why a change record cannot be decoded, or null: ``not_json``,
-    ``no_envelope`` (JSON without a text payload) or ``bad_payload``."""
-    is_json = F.try_parse_json(text).isNotNull()
-    event = event_text(text, enveloped)
+    The event is the payload text of a ``{schema, payload}`` envelope, or the
+    value itself with ``enveloped=False``. ``error`` is null, ``not_json``,
+    ``no_envelope`` (JSON without a text payload) or ``bad_payload`` (the event
+    is not a JSON object).
+    """
+    rows = records.select(*keep, utf8_text(col).alias("text"))
     if enveloped:
-        return (F.when(~F.coalesce(is_json, F.lit(False)), F.lit("not_json"))
-                .when(event.isNull(), F.lit("no_envelope"))
-                .when(~is_json_object(event), F.lit("bad_payload")))
-    return (F.when(~F.coalesce(is_json, F.lit(False)), F.lit("not_json"))
-            .when(~is_json_object(text), F.lit("bad_payload")))
+        rows = rows.select("*", is_json("text").alias("_json"),
+                           F.from_json("text", "payload variant")["payload"].alias("_payload"))
+        is_text = F.schema_of_variant("_payload") == "STRING"
+        rows = rows.select(*keep, "text", "_json",
+                           F.when(F.col("_json") & is_text, F.try_variant_get("_payload", "$", "string")).alias("event"))
+    else:
+        rows = rows.select("*", is_json("text").alias("_json"), F.col("text").alias("event"))
+    error = (F.when(~F.col("_json"), F.lit("not_json"))
+             .when(F.col("event").isNull(), F.lit("no_envelope"))
+             .when(~is_json_object("event"), F.lit("bad_payload")))
+    return rows.select(*keep, "text", "event", computed_once(error).alias("error"))
 
 
 def unwrap_envelope(df: DataFrame, payload_schema: str, enveloped: bool = True, col: str = "value",
@@ -163,9 +156,8 @@ def unwrap_envelope(df: DataFrame, payload_schema: str, enveloped: bool = True,
     """Decode ``{schema, payload}`` envelopes whose payload is itself JSON
     text (or bare JSON values with ``enveloped=False``) into a struct column
     ``event``; records that do not decode give no row."""
-    text = event_text(utf8_text(col), enveloped)
-    rows = df.select(*keep, text.alias("_event")).filter(is_json_object(F.col("_event")))
-    return rows.select(*keep, F.from_json("_event", payload_schema).alias("event"), F.col("_event").alias("event_text"))
+    rows = classify_events(df, enveloped, col, keep).filter("error is null")
+    return rows.select(*keep, F.from_json("event", payload_schema).alias("event"), F.col("event").alias("event_text"))
 
 
 def route_malformed(df: DataFrame, schema: str, required: Sequence[str] = (), col: str = "value",
@@ -184,7 +176,7 @@ def route_malformed(df: DataFrame, schema: str, required: Sequence[str] = (), co
     for name in required:
         missing = missing | ~F.array_contains("_keys", F.lit(name))
     error = F.when(F.col("_keys").isNull(), F.lit("malformed")).when(missing, F.lit("missing_field"))
-    checked = rows.withColumn("error", error)
+    checked = rows.select("*", computed_once(error).alias("error"))
     good = (checked.filter(F.col("error").isNull())
             .select(*keep, F.from_json("_text", schema).alias("data")))
     bad = checked.filter(F.col("error").isNotNull()).select(*keep, F.col("_text").alias(col), "error")

@@ -15,8 +15,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.records import utf8_text
+from kestrel.functions.records import is_json, utf8_text
 from kestrel.functions.text import split_key_value
+from kestrel.functions.util import computed_once
 from kestrel.operators.relational import fits_broadcast
 
 COMMIT_KEY_SCHEMA = "group string, topic string, partition int"
@@ -136,8 +137,9 @@ def evolve_schema(records: DataFrame, fields: Mapping[str, tuple[str, object]],
     takes its default. Records in the old shape and the new one come out with
     the same columns.
     """
-    v = F.try_parse_json(utf8_text("value"))
-    rows = records.select("partition", "offset", v.alias("v"))
+    rows = records.select("partition", "offset", utf8_text("value").alias("text"))
+    v = F.when(is_json("text"), F.try_parse_json("text"))
+    rows = rows.select("partition", "offset", computed_once(v).alias("v"))
     ok = F.startswith(F.schema_of_variant("v"), F.lit("OBJECT"))
     out = []
     for name, (typ, default) in fields.items():

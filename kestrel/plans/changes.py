@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.records import utf8_text
 from kestrel.operators import extract as X
 from kestrel.tables import read_table
 
@@ -27,10 +26,8 @@ def unwrap_change_envelopes(spark: SparkSession, data_dir: str, enveloped: bool
 
 def change_dead_letters_of(records: DataFrame, enveloped: bool = True) -> DataFrame:
     """Change records that cannot be decoded, with the reason."""
-    text = utf8_text("value")
-    return (records.select("partition", "offset", text.alias("value"),
-                           X.change_problem(text, enveloped).alias("error"))
-            .filter(F.col("error").isNotNull()))
+    return X.classify_events(records, enveloped).filter("error is not null").select(
+        "partition", "offset", F.col("text").alias("value"), "error")
 
 
 def change_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:

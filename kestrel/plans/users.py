@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.records import encode_json, is_json_object, json_keys, record_id, utf8_text
+from kestrel.functions.records import encode_json, is_json_object, json_keys, utf8_text
+from kestrel.functions.util import computed_once
 from kestrel.operators import extract as X
 from kestrel.session import fresh_dir
 from kestrel.sources import sinks
@@ -23,12 +24,7 @@ def _topic(spark, data_dir, topic) -> DataFrame:
 def flatten_user_profiles_of(responses: DataFrame) -> DataFrame:
     """``offset`` and the flat profile fields of every response with a
     non-empty ``results`` array."""
-    rows = responses.select("topic", "partition", "offset", utf8_text("value").alias("text"))
-    # Parse once into a column; the profile fields are then read from it.
-    rows = rows.select("*", F.from_json("text", X.API_RESPONSE_SCHEMA).alias("_r"))
-    rows = rows.filter(is_json_object(F.col("text")) & (F.size("_r.results") > 0))
-    rows = rows.select("topic", "partition", "offset", "text", F.get("_r.results", 0).alias("_p"))
-    return rows.select("topic", "partition", "offset", "text", *X.flatten_profile(F.col("_p")))
+    return X.classify_responses(responses).filter("error is null or error <> 'malformed'").drop("text", "error", "id")
 
 
 def flatten_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,24 +34,10 @@ def flatten_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
                        "username", "dob", "registered_date", "phone", "picture")
 
 
-def user_messages_of(responses: DataFrame) -> DataFrame:
-    """Accepted responses as flat twelve-field user messages; the id is
-    derived from the source record, so a rerun gives the same ids."""
-    flat = (flatten_user_profiles_of(responses).withColumn("_v", F.try_parse_json("text"))
-            .filter(X.profile_complete(F.col("_v"))))
-    return flat.select(F.col("offset").alias("source_offset"),
-                       record_id("topic", "partition", "offset").alias("id"),
-                       *X.USER_MESSAGE_FIELDS)
-
-
 def api_dead_letters_of(responses: DataFrame) -> DataFrame:
     """Responses that cannot become user messages, with the reason."""
-    rows = responses.select("offset", utf8_text("value").alias("value"))
-    rows = rows.select("offset", "value", X.has_usable_results(F.col("value")).alias("_usable"),
-                       F.try_parse_json("value").alias("_v"))
-    error = (F.when(~F.col("_usable"), F.lit("malformed"))
-             .when(~X.profile_complete(F.col("_v")), F.lit("missing_field")))
-    return rows.select("offset", "value", error.alias("error")).filter(F.col("error").isNotNull())
+    return X.classify_responses(responses).filter("error is not null").select(
+        "offset", F.col("text").alias("value"), "error")
 
 
 def user_records_from_api(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -89,8 +71,8 @@ def user_dead_letters_of(messages: DataFrame) -> DataFrame:
     """User messages that cannot be stored, with the reason."""
     rows = messages.select("partition", "offset", utf8_text("value").alias("value"))
     rows = rows.withColumn("_keys", json_keys("value"))
-    return (rows.select("partition", "offset", "value",
-                        X.user_message_problem(F.col("value"), F.col("_keys")).alias("error"))
+    error = X.user_message_problem(F.col("value"), F.col("_keys"))
+    return (rows.select("partition", "offset", "value", computed_once(error).alias("error"))
             .filter(F.col("error").isNotNull()))
 
 

@@ -473,10 +473,7 @@ def index_change_events(stream: DataFrame, index: str, dead_letters: str, checkp
     init_batch_folder(spark, dead_letters, "partition int, offset bigint, value string, error string")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        text = utf8_text("value")
-        classified = batch.select("topic", "partition", "offset", text.alias("text"),
-                                  X.change_problem(text, enveloped).alias("error"),
-                                  X.event_text(text, enveloped).alias("event"))
+        classified = X.classify_events(batch, enveloped, keep=("topic", "partition", "offset"))
         with _cached(classified) as checked:
             docs = (checked.filter(F.col("error").isNull())
                     .select(F.concat_ws("+", "topic", F.col("partition").cast("string"),

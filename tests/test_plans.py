@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph as G
-from kestrel.plans import books, heroes, pages, ratings, sales, topics, weather
+from kestrel.plans import books, changes, heroes, pages, ratings, sales, topics, users, weather
 
 
 def plan(df) -> str:
@@ -81,3 +81,9 @@ def test_running_total_broadcasts_day_totals_only(spark):
     assert "BroadcastHashJoin" in p and "BroadcastExchange" in p
     window_lines = [line for line in p.splitlines() if "Window [" in line]
     assert window_lines and all("day_total" in line for line in window_lines)
+
+
+def test_dead_letter_jobs_parse_each_record_once(spark, sf_mid):
+    for job, most in ((users.api_dead_letters, 6), (changes.change_dead_letters, 3), (users.user_dead_letters, 1)):
+        optimized = job(spark, sf_mid)._jdf.queryExecution().optimizedPlan().toString()
+        assert 0 < optimized.count("from_json") <= most, optimized

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import extract as X
 from kestrel.operators import quality as Q
 from kestrel.operators.html_tables import parse_first_table
+from kestrel.plans import users
 
 
 def test_sentinel_replacement(spark):
@@ -73,14 +74,18 @@ def test_api_response_problems(spark):
             '"picture":{"medium":"m"}}]}')
     no_location = full.replace('"location":{"street":{"number":5,"name":"Elm"},"city":"C","state":"S",'
                                '"country":"N","postcode":12345},', "")
-    df = spark.createDataFrame([(full,), (no_location,), ('{"error":"down"}',), ('{"results":[]}',)], "t string")
-    out = df.select(X.has_usable_results(F.col("t")).alias("u"),
-                    X.profile_complete(F.try_parse_json("t")).alias("c"),
-                    X.unwrap_api_response(F.col("t")).alias("p")).select("u", "c", *X.flatten_profile(F.col("p")))
-    rows = out.collect()
-    assert [(r.u, r.c) for r in rows] == [(True, True), (True, False), (False, False), (False, False)]
+    null_date = full.replace('{"date":"d"}', '{"date":null}')
+    bodies = [full, no_location, '{"error":"down"}', '{"results":[]}', full.replace("]}", ",7]}"), '{"results":["x"]}',
+              full.replace('"phone":"p"', '"phone":"o","phone":"p"'), full + " junk", null_date, "[" + full + "]"]
+    df = spark.createDataFrame([("t", 0, i, bytearray(body.encode())) for i, body in enumerate(bodies)],
+                               "topic string, partition int, offset bigint, value binary")
+    rows = X.classify_responses(df).orderBy("offset").collect()
+    assert [r.error for r in rows] == [None, "missing_field", "malformed", "malformed", None, "missing_field", None,
+                                       "malformed", None, "malformed"]
     assert rows[0].address == "5 Elm, C, S, N" and rows[0].post_code == "12345" and rows[0].email is None
-    assert rows[1].address is None
+    assert rows[1].address is None and rows[4].phone == "p" and rows[8].dob is None
+    assert [r.offset for r in users.flatten_user_profiles_of(df).orderBy("offset").collect()] == [0, 1, 4, 5, 6, 8]
+    assert users.api_dead_letters_of(df).count() == 6
 
 
 def test_user_message_problems(spark):
@@ -97,11 +102,14 @@ def test_user_message_problems(spark):
 def test_change_envelopes(spark):
     event = '{"id": 5, "type": "edit", "length": {"new": 3}}'
     envelope = '{"schema": {"type": "string"}, "payload": ' + '"' + event.replace('"', '\\"') + '"}'
-    df = spark.createDataFrame([(envelope,), (event,), ("{broken",), ('{"payload": "[1]"}',)], "t string")
-    got = [r.e for r in df.select(X.change_problem(F.col("t")).alias("e")).collect()]
-    assert got == [None, "no_envelope", "not_json", "bad_payload"]
-    bare = [r.e for r in df.select(X.change_problem(F.col("t"), enveloped=False).alias("e")).collect()]
-    assert bare[1] is None and bare[2] == "not_json"
+    twice = envelope.replace('{"schema"', '{"schema": 1, "schema"')
+    values = [envelope, event, "{broken", '{"payload": "[1]"}', envelope + "}", twice, event.replace('"', "'"), "7"]
+    df = spark.createDataFrame([(0, i, bytearray(value.encode())) for i, value in enumerate(values)],
+                               "partition int, offset bigint, value binary")
+    got = [r.error for r in X.classify_events(df).orderBy("offset").collect()]
+    assert got == [None, "no_envelope", "not_json", "bad_payload", "not_json", None, "not_json", "no_envelope"]
+    bare = [r.error for r in X.classify_events(df, enveloped=False).orderBy("offset").collect()]
+    assert bare == [None, None, "not_json", None, "not_json", None, "not_json", "bad_payload"]
 
 
 def test_route_malformed_and_unwrap_envelope(spark):
