@@ -96,8 +96,8 @@ class Models:
         all languages, sharpened by text length, times how usual its cross-entropy is. Texts without
         letters are unknown, and so are texts that fit worse than usual by more than
         ``reject_beyond`` standard deviations, if given."""
-        entropy = self.entropies(text)
-        if entropy is None or not self.languages:
+        entropy = self.entropies(text) if self.languages else None
+        if entropy is None:
             return UNKNOWN, 0.0
         best = int(np.argmin(entropy))
         excess = max(0.0, (entropy[best] - self.usual[best]) / self.spread[best])
@@ -108,8 +108,10 @@ class Models:
 
 
 def train(texts: list[str], languages: list[str]) -> Models:
-    """Fit one model per language on whole texts."""
+    """Fit one model per language on whole texts. Without texts, no language is known."""
     names = sorted(set(languages))
+    if not names:
+        return Models([], [], [], [], *[np.zeros(0)] * 3)
     points = {name: [] for name in names}
     for text, name in zip(texts, languages):
         own = letters(text)

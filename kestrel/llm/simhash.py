@@ -111,4 +111,4 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     """
     found = near_duplicates(docs.filter(F.col(id_col).isNotNull()), id_col, text_col, shingle_words, max_bits)
     others = staged(found.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), "simhash-copies")
-    return docs.join(others, id_col, "left_anti").select(docs.columns)
+    return docs.join(others, id_col, "left_anti").select([f"`{name}`" for name in docs.columns])

@@ -87,3 +87,10 @@ def test_top_inner_products_equal_brute_force(spark, monkeypatch):
         expected += [(key, rank + 1, i, -score) for rank, (score, i) in enumerate(scores)]
     assert sorted(map(tuple, found)) == sorted(expected)
     assert vector_search.top_inner_products(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_no_language_is_known_without_documents(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, "en")], "doc_id long, text string, lang string")
+    for learned in (docs, docs.limit(0)):
+        found = language_id.identify_language("text", language_id.fit(learned))
+        assert {tuple(row["f"]) for row in docs.select(found.alias("f")).collect()} == {("und", 0.0)}
