@@ -125,15 +125,22 @@ def load_table(df: DataFrame, table: str, columns: Sequence[str] | None = None)
     df.select(*cols).write.insertInto(table, overwrite=False)
 
 
+def jdbc_sink_options(url: str, table: str, properties: Mapping[str, str] | None = None,
+                      batch_size: int = 10_000) -> dict[str, str]:
+    """Options of a relational sink; ``properties`` (user, driver, ...) win over the defaults."""
+    if not url.startswith("jdbc:"):
+        raise ValueError(f"not a JDBC address: {url.split(':')[0]}:...")
+    return {"batchsize": str(batch_size), **(properties or {}), "url": url, "dbtable": table}
+
+
 def load_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None,
               batch_size: int = 10_000) -> None:
     """Append rows to a relational table over JDBC, in batches."""
-    props = dict(properties or {})
-    props.setdefault("batchsize", str(batch_size))
-    df.write.jdbc(url, table, mode="append", properties=props)
+    df.write.format("jdbc").options(**jdbc_sink_options(url, table, properties, batch_size)).mode("append").save()
 
 
 __all__ = [
     "RECORD_SCHEMA", "kafka_sink_options", "write_csv", "read_csv_back", "write_records", "read_record_folder",
-    "document_rows", "export_documents", "read_documents", "ensure_tables", "load_table", "load_jdbc",
+    "document_rows", "export_documents", "read_documents", "ensure_tables", "load_table",
+    "jdbc_sink_options", "load_jdbc",
 ]

@@ -102,3 +102,12 @@ def test_broker_options():
     assert sink["kafka.acks"] == "all"
     with pytest.raises(ValueError):
         sinks.kafka_sink_options({"kafka.bootstrap.servers": "b:9092"}, ["key", "value"])
+
+
+def test_relational_sink_options():
+    # made-up address and user for the test
+    options = sinks.jdbc_sink_options("jdbc:postgresql://db.example/w", "wealth.figures", {"user": "u", "batchsize": "5"})
+    assert options == {"url": "jdbc:postgresql://db.example/w", "dbtable": "wealth.figures", "user": "u", "batchsize": "5"}
+    assert sinks.jdbc_sink_options("jdbc:x", "t")["batchsize"] == "10000"
+    with pytest.raises(ValueError):
+        sinks.jdbc_sink_options("postgresql://db.example/w", "t")
