@@ -11,6 +11,8 @@ from kestrel.tables import read_table
 
 #: Documents scoring this much or more count as toxic.
 TOXIC_FROM = 0.3
+#: Matches listed for every vector that is searched with.
+NEAREST = 20
 #: Key of the surrogates where the session sets none (``kestrel.surrogate.key``).
 DEFAULT_KEY = "change-me"
 
@@ -68,11 +70,12 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best matches of every twentieth embedding among all others."""
+    """The ``NEAREST`` best matches of every twentieth embedding among all others."""
     vectors = read_table(spark, data_dir, "embeddings").filter(
         ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
     whole = F.transform("embedding", lambda x: F.floor(F.lit(64) * x.cast("double")))
-    return vector_search.top_inner_products(vectors.select("vec_id", whole.alias("vector")), F.col("vec_id") % 20 == 0)
+    return vector_search.top_inner_products(vectors.select("vec_id", whole.alias("vector")), F.col("vec_id") % 20 == 0,
+                                            k=NEAREST)
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

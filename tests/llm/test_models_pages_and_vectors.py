@@ -89,6 +89,18 @@ def test_top_inner_products_equal_brute_force(spark, monkeypatch):
     assert vector_search.top_inner_products(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_twenty_nearest_embeddings_of_every_query(spark, folder):
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding").collect()
+    ids = np.array([row["vec_id"] for row in rows])
+    whole = np.floor(64 * np.array([row["embedding"] for row in rows], dtype=np.float64)).astype(np.int64)
+    expected = []
+    for key in ids[ids % 20 == 0]:
+        scores = whole @ whole[ids == key][0]
+        order = [i for i in np.lexsort((ids, -scores)) if ids[i] != key][:20]
+        expected += [(int(key), rank + 1, int(ids[i]), int(scores[i])) for rank, i in enumerate(order)]
+    assert sorted(map(tuple, queries.nearest_embeddings(spark, folder).collect())) == sorted(expected)
+
+
 def test_no_language_is_known_without_documents(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, None, "en")], "doc_id long, text string, lang string")
     for learned in (docs, docs.limit(0)):
