@@ -40,10 +40,14 @@ _BLOCK = set("address article aside blockquote body caption center dd details di
 #: Elements, classes, ids and roles that never hold main text.
 _NOISE_ELEMENTS = set("head nav aside footer form button dialog menu".split())
 _NOISE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|side-?bar|nav\w*|menu|breadcrumbs?|footer|comments?|"
+    r"(?:(?:site|main)-)?(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|side-?bar|nav\w*|menu|breadcrumbs?|footer|comments?|"
     r"notices?|cookies?|consent|newsletter|subscribe|login|popup|modal|share|sharing|social|related|search|"
-    r"complementary|contentinfo)(?:$|[\s_-])", re.I)
-_MAIN = {"article", "main"}
+    r"complementary|contentinfo)(?:-(?:ads?|area|banner|bar|box|buttons?|form|item|links?|list|menu|posts?|share|slot|widget))*",
+    re.I)
+#: Elements that hold the article whatever their names say: ``<body class="sidebar">`` tells of a layout.
+_NEVER_NOISE = {"html", "body", "main", "article"}
+#: Elements that a head can hold; any other one ends it, as ``</head>`` may be left out.
+_OF_HEAD = set("head title base link meta script style noscript template".split())
 #: Elements closed by the start of another one of the same kind.
 _SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
                  "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
@@ -60,6 +64,19 @@ def page_blocks(page: str | None) -> list[tuple[str, int, str]]:
     stack: list[tuple[str, str, int]] = [("", "", 0)]
     pieces: list[str] = []
 
+    def leave_head() -> None:
+        depth = next((i for i, (tag, _, _) in enumerate(stack) if tag == "head"), 0)
+        if depth:
+            flush()
+            del stack[depth:]
+
+    def only_a_form() -> bool:
+        """Whether nothing but a form around the whole page speaks against the place."""
+        top = len(stack) - 1
+        while stack[top - 1][2] < 0:
+            top -= 1
+        return stack[top][0] == "form"
+
     def flush() -> None:
         text = " ".join("".join(pieces).split())
         pieces.clear()
@@ -70,6 +87,8 @@ def page_blocks(page: str | None) -> list[tuple[str, int, str]]:
     at = 0
     for token in _TOKEN.finditer(page):
         if token.start() > at:
+            if stack[-1][0] == "head" and not page[at:token.start()].isspace():
+                leave_head()
             pieces.append(html.unescape(page[at:token.start()]))
         at = token.end()
         tag = (token[3] or "").lower()
@@ -84,6 +103,8 @@ def page_blocks(page: str | None) -> list[tuple[str, int, str]]:
             if depth and (tag in _BLOCK or not any(x[0] in _BLOCK for x in stack[depth:])):
                 del stack[depth:]
         elif tag not in _VOID and not token[4].endswith("/"):
+            if tag not in _OF_HEAD:
+                leave_head()
             closed = _SELF_CLOSING.get(tag)
             if closed:
                 for i in range(len(stack) - 1, 0, -1):
@@ -94,12 +115,17 @@ def page_blocks(page: str | None) -> list[tuple[str, int, str]]:
                         break
             verdict = stack[-1][2]
             names = [next(filter(None, a.groups()[1:]), "") for a in _ATTRIBUTE.finditer(token[4])]
-            if verdict >= 0:
-                if tag in _NOISE_ELEMENTS or tag == "header" and verdict == 0 or any(map(_NOISE_NAMES.search, names)):
+            if tag == "main" or tag == "article" and (verdict >= 0 or only_a_form()):
+                verdict = 1
+            elif verdict >= 0 and tag not in _NEVER_NOISE:
+                if tag in _NOISE_ELEMENTS or tag == "header" and verdict == 0 or any(
+                        _NOISE_NAMES.fullmatch(name) for text in names for name in text.split()):
                     verdict = -1
-                elif tag in _MAIN or "main" in names:
+                elif "main" in names:
                     verdict = 1
             stack.append((tag, ".".join([tag, *sorted(names)]), verdict))
+    if stack[-1][0] == "head" and page[at:].strip():
+        leave_head()
     pieces.append(html.unescape(page[at:]))
     flush()
     return blocks

@@ -72,6 +72,21 @@ def test_main_text(spark):
     assert main_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page", [
+    '<html class="no-search"><body class="home has-sidebar"><article><p>Story</p></article></body></html>',
+    '<body class="single no-sidebar"><div class="content with-comments"><p>Story</p></div>',
+    '<body class="sidebar"><article class="post comments-open"><p>Story</p></article><div class="comments"><p>me too</p></div>',
+    '<body id="search"><main class="search"><p>Story</p></main><div class="side ad-slot">buy</div>',
+    '<html><head><title>Title</title><meta charset="utf-8"><body><article><p>Story</p></article>',
+    '<head><title>Title</title><link rel="x" href="y"><p>Story</p>',
+    '<head><title>Title</title>\nStory',
+    '<body><form id="page"><nav>Menu</nav><article><p>Story</p></article></form>',
+    '<article><p>Story</p></article><div class="related"><article><p>Other</p></article></div>',
+])
+def test_main_text_survives_layout_names_and_open_heads(page):
+    assert [text for _, verdict, text in main_text.page_blocks(page) if verdict >= 0] == ["Story"]
+
+
 def test_top_inner_products_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK", 64)
     monkeypatch.setattr(vector_search, "CELLS", 16)
