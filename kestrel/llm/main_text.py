@@ -7,9 +7,14 @@ with ever new ones. The entropy of a branch's texts over the pages of the host
 is its importance, and branches of low importance are cut out of each page.
 Hosts with few pages are judged by the merged tree of all hosts.
 
-Elements that say what they are need no statistics: navigation, forms, adverts
-or reader comments are always cut out, and what stands inside an article or
-main element is always kept.
+A branch also holds texts of both kinds, such as a call to subscribe below the
+paragraphs of an article. A text that stands in the same branch on most pages
+of its host is therefore cut out by itself.
+
+What elements say about themselves comes first where statistics can't tell.
+Adverts and reader comments are ever new, as articles are, so elements named
+like them are always cut out. Article and main elements are kept on hosts with
+few pages, and judged by the tree like all others elsewhere.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ import html
 import re
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +33,8 @@ from kestrel.llm.frames import staged
 LEAST_IMPORTANCE = 0.5
 #: Pages that a host needs for a tree of its own.
 LEAST_PAGES = 10
+#: Share of the pages with a branch from which on a text of it counts as repeated.
+REPEATED = 0.5
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -57,7 +65,7 @@ def page_blocks(page: str | None) -> list[tuple[str, int, str]]:
     """(branch, verdict, text) of the blocks of a page, in order.
 
     The verdict is 1 inside an article or main element, -1 inside elements
-    that never hold main text, and 0 where the style tree decides.
+    that never hold main text, and 0 elsewhere.
     """
     page = page or ""
     blocks: list[tuple[str, int, str]] = []
@@ -131,61 +139,84 @@ def page_blocks(page: str | None) -> list[tuple[str, int, str]]:
     return blocks
 
 
-def _branches(column: Column) -> Column:
-    kind = pa.list_(pa.struct([("branch", pa.string()), ("text", pa.string())]))
+def _number(text: str) -> int:
+    """A signed 64-bit number that stands for a text."""
+    return int.from_bytes(xxhash.xxh64_digest(text.encode("utf-8", "replace")), "big", signed=True)
 
-    @F.arrow_udf("array<struct<branch: string, text: string>>")
+
+def _contents(column: Column) -> Column:
+    """The texts of a page by branch: all of a branch as one (``whole``), and each by itself."""
+    kind = pa.struct([("page", pa.int64()), ("texts", pa.list_(pa.struct([
+        ("branch", pa.string()), ("inside", pa.bool_()), ("whole", pa.bool_()), ("text", pa.int64())])))])
+
+    @F.arrow_udf("struct<page: long, texts: array<struct<branch: string, inside: boolean, whole: boolean, text: long>>>")
     def of(pages: pa.Array) -> pa.Array:
         rows = []
         for page in pages.to_pylist():
             own: dict[str, list[str]] = {}
+            inside: dict[str, bool] = {}
             for branch, verdict, text in page_blocks(page):
-                if verdict == 0:
+                if verdict >= 0:
                     own.setdefault(branch, []).append(text)
-            rows.append([{"branch": branch, "text": "\n".join(texts)} for branch, texts in own.items()])
+                    inside[branch] = inside.get(branch, False) or verdict > 0
+            texts = [(branch, inside[branch], whole, number) for branch, found in own.items()
+                     for whole, numbers in ((True, [_number("\n".join(found))]), (False, sorted(set(map(_number, found)))))
+                     for number in numbers]
+            rows.append({"page": _number("\n".join(text for found in own.values() for text in found)),
+                         "texts": [dict(zip(("branch", "inside", "whole", "text"), text)) for text in texts]})
         return pa.array(rows, kind)
 
     return of(column)
 
 
-def unimportant_branches(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE,
-                         least_pages: int = LEAST_PAGES) -> DataFrame:
-    """Branches to cut out: one row (host, branches) per host that has any.
+def unimportant_parts(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE, least_pages: int = LEAST_PAGES,
+                      repeated: float = REPEATED) -> DataFrame:
+    """What to cut out: one row (host, branches, texts) per host that has any.
 
-    ``pages`` has columns host and html. Copies of a page say nothing about
-    its branches, so equal texts of a branch weigh by the different pages
-    they stand on. Only branches that no element settles are looked at.
+    ``pages`` has columns host and html; ``texts`` are numbers of texts with
+    their branches. Pages that differ in nothing but adverts and menus are
+    copies and say nothing about their branches, so they count once.
     """
-    found = pages.select("host", F.xxhash64("html").alias("page"), F.explode(_branches(F.col("html"))).alias("b")).select(
-        "host", "page", "b.branch", F.xxhash64("b.text").alias("text")).distinct()
-    texts = staged(found.groupBy("host", "branch", "text").agg(F.count("*").alias("n")), "style-tree")
+    found = pages.select("host", _contents(F.col("html")).alias("c")).select(
+        "host", "c.page", F.explode("c.texts").alias("t")).select("host", "page", "t.*").distinct()
+    texts = staged(found.groupBy("host", "branch", "whole", "text").agg(
+        F.count("*").alias("n"), F.max("inside").alias("inside")), "style-tree")
+    whole = texts.filter("whole")
 
     def importance(rows: DataFrame, *keys: str) -> DataFrame:
-        total = rows.groupBy(*keys).agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log2("n")).alias("weighted"))
+        total = rows.groupBy(*keys).agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log2("n")).alias("weighted"),
+                                        F.max("inside").alias("inside"))
         entropy = F.log2("pages") - F.col("weighted") / F.col("pages")
-        return total.select(*keys, "pages", F.when(F.col("pages") > 1, entropy / F.log2("pages")).otherwise(1.0)
+        return total.select(*keys, "pages", "inside", F.when(F.col("pages") > 1, entropy / F.log2("pages")).otherwise(1.0)
                             .alias("importance"))
 
-    own = importance(texts, "host", "branch")
-    every = importance(texts.groupBy("branch", "text").agg(F.sum("n").alias("n")), "branch").select(
+    own = staged(importance(whole, "host", "branch"), "style-tree-branches")
+    every = importance(whole.filter("not inside").groupBy("branch", "text").agg(
+        F.sum("n").alias("n"), F.max("inside").alias("inside")), "branch").select(
         "branch", F.col("importance").alias("everywhere"))
-    judged = own.join(every, "branch").withColumn(
-        "importance", F.when(F.col("pages") >= least_pages, F.col("importance")).otherwise(F.col("everywhere")))
-    return judged.filter(F.col("importance") < least_importance).groupBy("host").agg(
+    judged = own.join(every, "branch", "left").withColumn(
+        "importance", F.when(F.col("pages") >= least_pages, F.col("importance"))
+        .when(F.col("inside"), 1.0).otherwise(F.col("everywhere")))
+    branches = judged.filter(F.col("importance") < least_importance).groupBy("host").agg(
         F.collect_set("branch").alias("branches"))
+    # Fewer pages than this can't be the share of any branch that is judged.
+    often = texts.filter(~F.col("whole") & (F.col("n") >= repeated * least_pages)).select("host", "branch", "text", "n")
+    same = often.join(own.filter(F.col("pages") >= least_pages), ["host", "branch"]).filter(
+        F.col("n") >= repeated * F.col("pages"))
+    return branches.join(same.groupBy("host").agg(F.collect_set(F.struct("branch", "text")).alias("texts")), "host", "full")
 
 
-def _main_text(column: str, cut_branches: str) -> Column:
+def _main_text(column: str, cut_branches: str, cut_texts: str) -> Column:
     @F.arrow_udf("string")
-    def of(pages: pa.Array, branches: pa.Array) -> pa.Array:
+    def of(pages: pa.Array, branches: pa.Array, texts: pa.Array) -> pa.Array:
         rows = []
-        for page, cut in zip(pages.to_pylist(), branches.to_pylist()):
-            cut = set(cut or ())
-            rows.append("\n".join(text for branch, verdict, text in page_blocks(page)
-                                  if verdict > 0 or verdict == 0 and branch not in cut))
+        for page, cut, same in zip(pages.to_pylist(), branches.to_pylist(), texts.to_pylist()):
+            cut, same = set(cut or ()), {(x["branch"], x["text"]) for x in same or ()}
+            rows.append("\n".join(text for branch, verdict, text in page_blocks(page) if verdict >= 0 and branch not in cut
+                                  and not (same and (branch, _number(text)) in same)))
         return pa.array(rows, pa.string())
 
-    return of(column, cut_branches)
+    return of(column, cut_branches, cut_texts)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -200,5 +231,5 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
                       F.lit(""))
     rows = pages.select(F.col(id_col), F.col(url_col), F.col(html_col).alias("html"), host.alias("host"))
     # Mostly small, and then broadcast by its size.
-    cut = staged(unimportant_branches(rows.select("host", "html")), "style-tree-cut")
-    return rows.join(cut, "host", "left").select(id_col, url_col, _main_text("html", "branches").alias("text"))
+    cut = staged(unimportant_parts(rows.select("host", "html")), "style-tree-cut")
+    return rows.join(cut, "host", "left").select(id_col, url_col, _main_text("html", "branches", "texts").alias("text"))

@@ -87,6 +87,22 @@ def test_main_text_survives_layout_names_and_open_heads(page):
     assert [text for _, verdict, text in main_text.page_blocks(page) if verdict >= 0] == ["Story"]
 
 
+def test_main_text_drops_what_articles_of_a_host_repeat(spark):
+    def page(host: str, number: int, story: object) -> tuple:
+        return (number, f"http://{host}.example/{number}",
+                f"<nav>{number}</nav><article><h1>Title {story}</h1><p>Story {story}</p><p>More {story}</p><p>Read more here</p>"
+                f"<div class='by'><p>Written by author {number % 2}</p></div></article>")
+
+    rows = [page("large", i, i) for i in range(40)] + [page("small", 100 + i, i) for i in range(3)]
+    rows += [page("copies", 200 + i, "one") for i in range(20)]
+    found = {row["page_id"]: row["text"] for row in main_text.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[7] == "Title 7\nStory 7\nMore 7"
+    # Too few different pages to tell: everything inside the article stays.
+    assert found[101] == "Title 1\nStory 1\nMore 1\nRead more here\nWritten by author 1"
+    assert found[205] == "Title one\nStory one\nMore one\nRead more here\nWritten by author 1"
+
+
 def test_top_inner_products_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK", 64)
     monkeypatch.setattr(vector_search, "CELLS", 16)
