@@ -1,7 +1,8 @@
 """Toxicity scores from a support vector machine with a subsequence kernel.
 
 Two strings are alike when they share subsequences of ``LENGTH`` characters,
-contiguous or with characters in between, gaps counting less. Insults that are
+contiguous or with any characters in between, as long as they lie within
+``SPAN`` characters. Each skipped character makes them count less. Insults that are
 stretched or spelled with inserted characters stay close to the plain ones.
 
 The machine is trained on sentences of labelled documents. A toxic document
@@ -19,6 +20,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +29,11 @@ from pyspark.sql import functions as F
 
 #: Characters of a subsequence, the start of a word counting as one.
 LENGTH = 5
-#: Places of the characters within a subsequence, and its weight.
-PATTERNS = (((0, 1, 2, 3, 4), 1.0), ((0, 1, 3, 4, 5), 0.5), ((0, 1, 2, 4, 5), 0.5), ((0, 1, 2, 3, 5), 0.5),
-            ((0, 1, 3, 5, 7), 0.4))
-TABLE_BITS = 18
+#: Characters that a subsequence may stretch over: room for one between any two of its own.
+SPAN = 2 * LENGTH - 1
+#: What a subsequence still counts for each character that it skips.
+DECAY = 0.7
+TABLE_BITS = 21
 #: Bounds of what is trained on: documents of each label, landmark words.
 MAX_DOCUMENTS = 700
 LANDMARKS = 300
@@ -42,7 +45,7 @@ TOXIC_WORD = (0.0, 0.4, 0.8, 1.2)
 #: the sentences of other documents, from the first round of training to the last.
 RARELY_HARMLESS = (0.97, 0.98, 0.99, 0.995)
 
-_CODES = np.random.default_rng(11).integers(1, 2**32, size=(LENGTH, 4096), dtype=np.uint32) | np.uint32(1)
+_CODES = np.random.default_rng(11).integers(1, 2**32, size=(LENGTH, 4096), dtype=np.uint32)
 _SENTENCE_END = re.compile(r"[.!?|\n]+")
 
 
@@ -53,16 +56,63 @@ def characters(text: str) -> np.ndarray:
 
 
 def subsequences(points: np.ndarray):
-    """(table places, weight) of the subsequences that start at each character."""
-    padded = np.concatenate((points, np.full(8, 32, dtype=np.uint32))) & np.uint32(4095)
+    """(table places, weight) of the subsequences that start at each character, for every way to skip characters.
+
+    Those that would reach beyond the end hold a character that no text has."""
+    size = len(points)
+    padded = np.concatenate((points & np.uint32(4095), np.zeros(SPAN, dtype=np.uint32)))
     codes = [table[padded] for table in _CODES]
-    for places, weight in PATTERNS:
-        total = codes[0][places[0]:places[0] + len(points)].copy()
-        for code, place in zip(codes[1:], places[1:]):
-            total += code[place:place + len(points)]
-        total ^= total >> np.uint32(15)
-        total *= np.uint32(0x9E3779B1)
-        yield total >> np.uint32(32 - TABLE_BITS), weight
+    # Ways that begin alike come one after the other and share their sums.
+    sums, before = [codes[0][:size]] + [None] * (LENGTH - 1), (0,) * LENGTH
+    for places in combinations(range(1, SPAN), LENGTH - 1):
+        changed = next(i for i in range(LENGTH - 1) if places[i] != before[i])
+        for i in range(changed, LENGTH - 1):
+            sums[i + 1] = sums[i] + codes[i + 1][places[i]:places[i] + size]
+        before = places
+        yield (sums[-1] >> np.uint32(32 - TABLE_BITS)).astype(np.intp), DECAY ** (places[-1] - LENGTH + 1)
+
+
+def _profile(word: str) -> tuple[np.ndarray, np.ndarray]:
+    """Table places of the subsequences of one word with the blanks around it, and their weights."""
+    points = characters(word)
+    found = [(places[:max(0, len(points) - last)], weight) for (places, weight), last in zip(
+        subsequences(points), (way[-1] for way in combinations(range(1, SPAN), LENGTH - 1)))]
+    places, back = np.unique(np.concatenate([p for p, _ in found]), return_inverse=True)
+    counts = np.bincount(back, np.concatenate([np.full(len(p), weight) for p, weight in found]))
+    return places, counts / np.linalg.norm(counts)
+
+
+def _coordinates(sentences: list[str], slot: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """The sum of the rows of ``dense`` that the subsequences of each sentence have, a few sentences at a time."""
+    x = np.zeros((len(sentences), dense.shape[1]), dtype=np.float32)
+    gap = np.zeros(SPAN, dtype=np.uint32)
+    for begin in range(0, len(sentences), 256):
+        parts, scales, starts, size = [], [], [], 0
+        for sentence in sentences[begin:begin + 256]:
+            points = characters(sentence)
+            words = _word_starts(points)
+            lengths = np.diff(np.append(words, len(points) - 1))
+            parts += [points, gap]
+            scales += [np.repeat(1 / np.sqrt(lengths), lengths), np.zeros(1 + SPAN)]
+            starts.append(size)
+            size += len(points) + SPAN
+        scale = np.concatenate(scales).astype(np.float32)
+        at, rows, weights = [], [], []
+        for places, weight in subsequences(np.concatenate(parts)):
+            found = slot[places]
+            hit = np.flatnonzero((found > 0) & (scale > 0))
+            at.append(hit.astype(np.int32))
+            rows.append(found[hit])
+            weights.append(scale[hit] * np.float32(weight))
+        at, rows, weights = map(np.concatenate, (at, rows, weights))
+        order = np.argsort(at, kind="stable")
+        edges = np.searchsorted(at[order], [*starts, size])
+        for number, (first, last) in enumerate(zip(edges, edges[1:])):
+            some = order[first:last]
+            counts = np.bincount(rows[some], weights[some]) if last > first else np.zeros(1)
+            used = np.flatnonzero(counts)
+            x[begin + number] = counts[used].astype(np.float32) @ dense[used]
+    return x
 
 
 def _word_starts(points: np.ndarray) -> np.ndarray:
@@ -129,7 +179,8 @@ def _landmarks(sentences: list[str], toxic: np.ndarray, count: int) -> list[str]
     """Words that tell sentences of toxic documents from others best, and common ones."""
     seen = [Counter(), Counter()]
     for sentence, label in zip(sentences, toxic):
-        seen[int(label)].update(set(sentence.split(" ")))
+        # Shorter words have no subsequence, even with the blanks around them.
+        seen[int(label)].update({word for word in sentence.split(" ") if len(word) >= LENGTH - 2})
     n_toxic, n_clean = max(1, int(toxic.sum())), max(1, int((~toxic).sum()))
     apart = {w: (n / n_toxic - seen[0][w] / n_clean) / np.sqrt((n + seen[0][w]) / (n_toxic + n_clean))
              for w, n in seen[1].items()}
@@ -167,23 +218,19 @@ def train(texts: list[str], labels: np.ndarray, toxic_share: float | None = None
     """Fit the machine on whole texts with their 0/1 labels.
 
     ``toxic_share`` is the share of toxic documents where the machine will be
-    used, if the given texts have another. If only one label occurs, every text scores that label's share.
+    used, if the given texts have another. If only one label
+    occurs, or no word is long enough to tell, every text scores the share of toxic ones.
     """
     labels = np.asarray(labels, dtype=float)
     empty = np.zeros(1 << TABLE_BITS, dtype=np.float32)
-    if len(set(labels)) < 2:
+    sentences, owner = _sentences(texts, labels)
+    of_toxic = labels[owner] == 1 if sentences else np.zeros(0, dtype=bool)
+    marks = _landmarks(sentences, of_toxic, landmarks)
+    if len(set(labels)) < 2 or not marks:
         rate = min(max(float(labels.mean()) if len(labels) else 0.0, 1e-3), 1 - 1e-3)
         n = len(TOXIC_WORD)
         return Machine(empty, 0.0, np.zeros(n), np.ones(n), np.append(np.zeros(n), np.log(rate / (1 - rate))))
-    sentences, owner = _sentences(texts, labels)
-    of_toxic = labels[owner] == 1
-    marks = _landmarks(sentences, of_toxic, landmarks)
-    profiles = []
-    for mark in marks:
-        found = [(places, np.full(len(places), weight)) for places, weight in subsequences(characters(mark)[:-1])]
-        places, back = np.unique(np.concatenate([p for p, _ in found]), return_inverse=True)
-        counts = np.bincount(back, np.concatenate([w for _, w in found]))
-        profiles.append((places, counts / np.linalg.norm(counts)))
+    profiles = [_profile(mark) for mark in marks]
     used = np.unique(np.concatenate([places for places, _ in profiles]))
     slot = np.zeros(1 << TABLE_BITS, dtype=np.int32)
     slot[used] = np.arange(1, len(used) + 1)
@@ -195,16 +242,7 @@ def train(texts: list[str], labels: np.ndarray, toxic_share: float | None = None
     to_space = (vectors / np.sqrt(values)).astype(np.float32)
     dense = dense @ to_space
 
-    x = np.zeros((len(sentences), dense.shape[1]), dtype=np.float32)
-    for row, sentence in zip(x, sentences):
-        points = characters(sentence)
-        starts = _word_starts(points)
-        lengths = np.diff(np.append(starts, len(points) - 1))
-        scale = np.repeat(1 / np.sqrt(lengths), lengths).astype(np.float32)
-        for places, weight in subsequences(points[:-1]):
-            found = slot[places]
-            hit = found > 0
-            row += (scale[hit] * np.float32(weight)) @ dense[found[hit]]
+    x = _coordinates(sentences, slot, dense)
     positive = of_toxic.copy()
     for share in (*RARELY_HARMLESS, None):
         weight = np.where(positive, 0.5 / max(1, positive.sum()),

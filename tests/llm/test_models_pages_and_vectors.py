@@ -55,6 +55,22 @@ def test_toxicity_tolerates_inserted_characters():
     assert 0 < toxicity.train(["a", "b"], np.array([0, 0])).score("x") < 0.01
 
 
+def test_stretched_short_insults_share_subsequences_with_the_plain_ones():
+    # Mild insults, misspelled on purpose for this test.
+    for plain, stretched in [("idiot", "idi--ot"), ("idiot", "i.d.i.o.t"), ("scum", "sc**um"), ("scum", "scuuum")]:
+        (a, x), (b, y), (c, z) = map(toxicity._profile, (plain, stretched, "garden"))
+        assert len(np.intersect1d(a, b)) >= 2 and len(np.intersect1d(a, c)) == 0
+    clean = [f"the {a} sat near the {b} today." for a in ("cat", "dog", "bird", "fox") for b in ("door", "tree", "lake", "road", "wall")]
+    toxic = [text.replace("today", f"you {word}") for text in clean for word in ("idiot", "scum")]
+    machine = toxicity.train(clean + toxic, np.array([0] * len(clean) + [1] * len(toxic)))
+
+    def margin(word: str) -> float:
+        return float(machine.word_margins(toxicity.characters(word)).sum())
+
+    for word in ("idi--ot", "i.d.i.o.t", "sc**um", "scuuum"):
+        assert margin(word) > max(0.0, margin("garden"), margin("window"))
+
+
 def test_main_text(spark):
     article = "<article><h1>A &amp; B</h1><p>one\n two<br>three<p><b>bold</b> x<form>no</form></article>"
     rows = [(1, "http://h.example/1", f"<nav>m</nav><div class='ad'>buy</div>{article}<footer>f</footer>", "x"),
