@@ -93,22 +93,37 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     marked = staged(docs.select(F.col(id_col).alias("id"), fingerprint(text_col, shingle_words).alias("fingerprint")),
                     "simhash")
-    smallest = staged(marked.groupBy("fingerprint").agg(F.min("id").alias("id")), "simhash-distinct")
+    component = _least_of_component(marked, "id", max_bits).withColumnRenamed("least", "component_id")
+    return marked.join(component, "fingerprint").select(
+        F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def _least_of_component(marked: DataFrame, value: str, max_bits: int) -> DataFrame:
+    """(fingerprint, least): the smallest ``value`` in the component of each fingerprint."""
+    smallest = staged(marked.groupBy("fingerprint").agg(F.min(value).alias("least")), "simhash-distinct")
     roots = connected_components(linked_fingerprints(smallest.select("fingerprint"), max_bits))
     rooted = smallest.join(roots, smallest["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "id", F.coalesce("root", "fingerprint").alias("root"))
-    component = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
-    of_fingerprint = staged(rooted.join(component, "root").select("fingerprint", "component_id"), "simhash-components")
-    return marked.join(of_fingerprint, "fingerprint").select(
-        F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+    component = rooted.groupBy("root").agg(F.min("least").alias("least"))
+    return staged(rooted.drop("least").join(component, "root").select("fingerprint", "least"), "simhash-components")
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
                             max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each near-duplicate component: the one with the smallest id.
+    """``docs`` with one row of each near-duplicate component: the one with the smallest id.
 
-    Rows without an id can't be told apart and all stay.
+    Ids may be null or repeated. Rows without an id come last, and among rows
+    with equal ids the text decides; of equal rows one stays.
     """
-    found = near_duplicates(docs.filter(F.col(id_col).isNotNull()), id_col, text_col, shingle_words, max_bits)
-    others = staged(found.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), "simhash-copies")
-    return docs.join(others, id_col, "left_anti").select([f"`{name}`" for name in docs.columns])
+    row = "row_number"
+    while row in docs.columns:
+        row += "_"
+    # Written once, as numbers given to rows change when they are computed again.
+    rows = staged(docs.withColumn(row, F.monotonically_increasing_id()), "simhash-rows")
+    order = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"),
+                     F.xxhash64(text_col).alias("text"), F.col(row).alias("row"))
+    marked = staged(rows.select(order.alias("place"), fingerprint(text_col, shingle_words).alias("fingerprint")), "simhash")
+    kept = _least_of_component(marked, "place", max_bits)
+    others = staged(marked.join(kept, "fingerprint").filter(F.col("place.row") != F.col("least.row"))
+                    .select(F.col("place.row").alias(row)), "simhash-copies")
+    return rows.join(others, row, "left_anti").select([f"`{name}`" for name in docs.columns])
