@@ -28,21 +28,57 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Notices as licensors word them, with the labels they give.
+_MIT_OPENING = ("Permission is hereby granted, free of charge, to any person obtaining a copy of <<any 8>> to deal in "
+                "<<any 4>> without restriction")
+_BSD_OPENING = ("Redistribution and use in source and binary forms, with or without modification, "
+                "are permitted provided that the following conditions are met")
+_ISC_OPENING = ("Permission to use, copy, modify, and <<opt>>or<<end>> distribute this software for any purpose with or "
+                "without fee is hereby granted")
+_BSD_COPIES = (" <<opt>>1<<end>> <<opt>>a<<end>> Redistributions of source code must retain the above copyright notice, this list of "
+               "conditions and the following disclaimer. <<opt>>2<<end>> <<opt>>b<<end>> Redistributions in binary form must "
+               "reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation "
+               "and <<opt>>or<<end>> other materials provided with the distribution. ")
+_BSD_NAMES = ("Neither the name of <<any 16>> may be used to endorse or promote products derived from this software without "
+              "specific prior written permission. ")
+_BSD_WARRANTY = (
+    "This software is provided by <<any 12>> as is and any express or implied warranties, including, but not limited to, the "
+    "implied warranties of merchantability and fitness for a particular purpose are disclaimed. In no event shall <<any 12>> be "
+    "liable for any direct, indirect, incidental, special, exemplary, or consequential damages (including, but not limited to, "
+    "procurement of substitute goods or services; loss of use, data, or profits; or business interruption) however caused and on "
+    "any theory of liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising in any "
+    "way out of the use of this software, even if advised of the possibility of such damage")
+
+#: How license texts begin, with labels of their own: what follows may differ from the license.
+OPENINGS = {"mit-opening": _MIT_OPENING, "bsd-opening": _BSD_OPENING, "isc-opening": _ISC_OPENING}
+
+#: Whole license texts, and notices as licensors word them, with the labels they give.
 TEMPLATES = {
     "mit-notice": "<<opt>>released<<end>> <<opt>>licensed<<end>> under the <<opt>>terms of the<<end>> MIT License",
-    "mit-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of <<any 8>> to deal in "
-                "<<any 4>> without restriction",
     "apache-2.0": "licensed under the Apache License <<opt>>Version<<end>> 2.0",
     "gpl-2.0": "under the <<opt>>terms of the<<end>> GNU General Public License <<any 8>> version 2",
     "gpl-3.0": "under the <<opt>>terms of the<<end>> GNU General Public License <<any 8>> version 3",
+    "mit-text": _MIT_OPENING + " including without limitation the rights to use, copy, modify, merge, publish, distribute, "
+                "sublicense, and <<opt>>or<<end>> sell copies of the Software, and to permit persons to whom the Software is "
+                "furnished to do so, subject to the following conditions: The above copyright notice and this permission notice "
+                "<<opt>>(including the next paragraph)<<end>> shall be included in all copies or substantial portions of the "
+                "Software. The Software is provided as is, without warranty of any kind, express or implied, including but not "
+                "limited to the warranties of merchantability, fitness for a particular purpose and noninfringement. In no event "
+                "shall <<any 12>> be liable for any claim, damages or other liability, whether in an action of contract, tort or "
+                "otherwise, arising from, out of or in connection with the Software or the use or other dealings in the Software",
+    "bsd-2-clause-text": _BSD_OPENING + _BSD_COPIES + _BSD_WARRANTY,
+    "bsd-3-clause-text": _BSD_OPENING + _BSD_COPIES + "<<opt>>3<<end>> <<opt>>c<<end>> " + _BSD_NAMES + _BSD_WARRANTY,
+    "bsd-4-clause-text": _BSD_OPENING + _BSD_COPIES + "<<opt>>3<<end>> <<opt>>c<<end>> All advertising materials mentioning "
+                         "features or use of this software must display the following acknowledgement: This product includes "
+                         "software developed by <<any 24>> <<opt>>4<<end>> <<opt>>d<<end>> " + _BSD_NAMES + _BSD_WARRANTY,
+    "isc-text": _ISC_OPENING + ", provided that the above copyright notice and this permission notice appear in all copies. The "
+                "software is provided as is and <<any 8>> disclaims all warranties with regard to this software including all "
+                "implied warranties of merchantability and fitness. In no event shall <<any 8>> be liable for any special, direct, "
+                "indirect, or consequential damages or any damages whatsoever resulting from loss of use, data or profits, whether "
+                "in an action of contract, negligence or other tortious action, arising out of or in connection with the use or "
+                "performance of this software",
     "cc-by-4.0": "licensed under <<opt>>a<<end>> CC BY 4.0",
     "cc-by-sa-4.0": "licensed under <<opt>>a<<end>> CC BY-SA 4.0",
     "cc-by-nc-4.0": "licensed under <<opt>>a<<end>> CC BY-NC 4.0",
-    "bsd-text": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                "provided that the following conditions are met",
-    "isc-text": "Permission to use, copy, modify, and <<opt>>or<<end>> distribute this software for any purpose with or "
-                "without fee is hereby granted",
 }
 
 #: Letters of ASCII, digits and every byte of other characters make up words.
@@ -117,7 +153,8 @@ def compile_template(template: str) -> Automaton:
     return Automaton(tuple(map(tuple, steps)), tuple(map(tuple, skips)), b" " + anchor + b" ")
 
 
-def scan(data: bytes, phrases: list[tuple[bytes, str]], templates: list[tuple[str, Automaton]]) -> dict:
+def scan(data: bytes, phrases: list[tuple[bytes, str]], templates: list[tuple[str, Automaton]],
+         openings: list[tuple[str, Automaton]] = ()) -> dict:
     words = license_words(data)
     line = b" " + b" ".join(words) + b" "
     places, labels = [], set()
@@ -128,12 +165,13 @@ def scan(data: bytes, phrases: list[tuple[bytes, str]], templates: list[tuple[st
             labels.add(label)
             at = line.find(phrase, at + 1)
     # Only texts with the longest mandatory wording are run through the automaton.
-    accepted = {label for label, automaton in templates if automaton.anchor in line and automaton.accepts(words)}
+    accepted, begun = ({label for label, automaton in some if automaton.anchor in line and automaton.accepts(words)}
+                       for some in (templates, openings))
     return {"n_words": len(words), "n_base": len(places),
             "first_word": line.count(b" ", 0, min(places)) if places else None,
             "last_word": line.count(b" ", 0, max(places)) if places else None,
-            "base_labels": ",".join(sorted(labels)), "labels": ",".join(sorted(labels | accepted)),
-            "score": 1.0 if accepted else 0.5 if labels else 0.0}
+            "base_labels": ",".join(sorted(labels)), "labels": ",".join(sorted(labels | accepted | begun)),
+            "score": 1.0 if accepted else 0.75 if begun else 0.5 if labels else 0.0}
 
 
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -144,17 +182,20 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     phrase stands), ``first_word`` and ``last_word`` (the first and last of
     them, in words from 0, else null), ``base_labels``, ``labels`` (those of
     templates too; both sorted and joined by commas, empty if none) and
-    ``score``: 1 for a full notice, 0.5 for a mere phrase, else 0. Null texts
-    count as empty; columns other than id and text are ignored.
+    ``score``: 1 for a full notice or license text, 0.75 for the opening of a
+    license text, 0.5 for a mere phrase, else 0. Openings are looked for
+    unless other templates are given. Null texts count as empty; columns other
+    than id and text are ignored.
     """
     named = [(b" " + b" ".join(license_words(phrase.encode())) + b" ", label)
              for phrase, label in (PHRASES if phrases is None else phrases).items()]
     compiled = [(label, compile_template(template))
                 for label, template in (TEMPLATES if templates is None else templates).items()]
-    return docs.select(F.col(id_col), _scan_column(named, compiled)(text_col).alias("found")).select(id_col, "found.*")
+    begun = [(label, compile_template(opening)) for label, opening in OPENINGS.items()] if templates is None else []
+    return docs.select(F.col(id_col), _scan_column(named, compiled, begun)(text_col).alias("found")).select(id_col, "found.*")
 
 
-def _scan_column(phrases, templates):
+def _scan_column(phrases, templates, openings):
     kind = pa.struct([("n_words", pa.int64()), ("n_base", pa.int64()), ("first_word", pa.int64()),
                       ("last_word", pa.int64()), ("base_labels", pa.string()), ("labels", pa.string()),
                       ("score", pa.float64())])
@@ -162,6 +203,6 @@ def _scan_column(phrases, templates):
     @F.arrow_udf("struct<n_words: long, n_base: long, first_word: long, last_word: long, base_labels: string, "
                  "labels: string, score: double>")
     def of(column: pa.Array) -> pa.Array:
-        return pa.array([scan(data, phrases, templates) for data in binary_values(column)], kind)
+        return pa.array([scan(data, phrases, templates, openings) for data in binary_values(column)], kind)
 
     return of
