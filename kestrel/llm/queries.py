@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import (decontaminate, language_id, licenses, main_text, mixing, simhash, substring_dedup, surrogates,
-                         toxicity, vector_search)
+from kestrel.llm import (collocations, decontaminate, language_id, licenses, main_text, mixing, periodic_runs, simhash,
+                         substring_dedup, surrogates, token_counts, toxicity, vector_search)
 from kestrel.tables import read_table
 
 #: Documents scoring this much or more count as toxic.
 TOXIC_FROM = 0.3
 #: Matches listed for every vector that is searched with.
 NEAREST = 20
+#: Vocabulary that tokens are counted with, and the most tokens that fit a model.
+TOKEN_MODEL = "piece_bpe_32k.model"
+TOKEN_LIMIT = 4096
 #: Key of the surrogates where the session sets none (``kestrel.surrogate.key``).
 DEFAULT_KEY = "change-me"
 
@@ -96,3 +101,29 @@ def language_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     found = language_id.identify_language("text", models)
     return docs.select("doc_id", held_out().alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def tokens_of_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document. ``tokenizer_dir`` holds ``TOKEN_MODEL``; by default ``TOKENIZER_DIR`` names it."""
+    vocabulary = token_counts.read_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKEN_MODEL))
+    return (read_table(spark, data_dir, "documents")
+            .select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+                    token_counts.token_count("text", vocabulary).alias("n_tokens"))
+            .withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT))
+
+
+def phrases_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def runs_of_documents(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: how many, the strongest, and digests of all runs and of the text without them."""
+    best = F.col("found.strongest")
+    lines = F.transform("found.runs", lambda run: F.concat_ws(",", run.start, run.length, run.period))
+    return docs.select("doc_id", periodic_runs.periodic_runs("text").alias("found")).select(
+        "doc_id", F.size("found.runs").cast("long").alias("n_runs"), best.start.alias("start"),
+        best.length.alias("length"), best.period.alias("period"),
+        F.expr("found.strongest.length * 1000 div found.strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("found.text", 256).alias("collapsed_sha256"))
