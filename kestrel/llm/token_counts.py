@@ -27,7 +27,9 @@ BLANK = "▁"  # stands for a space in the pieces
 #: Stretches beyond this length whose merges depend on each other are merged with a queue.
 LONG = 256
 #: Words whose counts are remembered in a task, and the longest of them.
-KNOWN_WORDS, KNOWN_LENGTH = 500_000, 40
+KNOWN_WORDS, KNOWN_LENGTH = 300_000, 40
+#: Characters of texts that are split together.
+TOGETHER = 1 << 21
 _NONE = np.int32(2**31 - 1)
 _WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
@@ -165,7 +167,7 @@ def read_vocabulary(model_file: str) -> Vocabulary:
 
 
 def count_texts(texts: list[str], vocabulary: Vocabulary, known: dict[str, int]) -> list[int]:
-    """Tokens of each whole text. ``known`` remembers words from call to call."""
+    """Tokens of each text. ``known`` remembers words from call to call."""
     split = [_WORD.findall(BLANK + text.replace(" ", BLANK)) if text else [] for text in texts]
     new = list({word for words in split for word in words if word not in known})
     known.update(zip(new, vocabulary.count(new).tolist()))
@@ -188,6 +190,13 @@ def token_count(text: str | Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("long")
     def of(column: pa.Array) -> pa.Array:
-        return pa.array(count_texts([value or "" for value in column.to_pylist()], vocabulary, known), pa.int64())
+        totals, waiting, size = [], [], 0
+        for value in column:
+            waiting.append(value.as_py() or "")
+            size += len(waiting[-1])
+            if size >= TOGETHER:
+                totals += count_texts(waiting, vocabulary, known)
+                waiting, size = [], 0
+        return pa.array(totals + count_texts(waiting, vocabulary, known), pa.int64())
 
     return of(text)

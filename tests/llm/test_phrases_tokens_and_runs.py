@@ -36,6 +36,7 @@ def test_tokens_equal_the_tokenizer(model_file):
 
 def test_tokens_of_odd_rows(spark, model_file, monkeypatch):
     monkeypatch.setattr(token_counts, "KNOWN_WORDS", 3)
+    monkeypatch.setattr(token_counts, "TOGETHER", 10)
     rows = [(1, None, 5), (1, "", 5), (2, "two words", 5), (2, "two words", 5), (None, "long " * 50_000, 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens int")
     count = token_counts.token_count("text", token_counts.read_vocabulary(model_file))
