@@ -7,16 +7,15 @@ frequency in turn and paired with the next word, which counts longer phrases
 the same way. Tasks count stretches of bounded size; the counts of equal
 phrases are then summed up by Spark, so no vocabulary has to fit anywhere.
 
-A phrase is only as frequent as the shorter ones inside it. Which of those are
-frequent enough reaches the tasks as a sieve of fixed size. It may let rare
-phrases pass but holds no frequent one back, so it saves work and changes no
-result.
+A phrase is only as frequent as the shorter ones inside it. So hashes of short
+phrases are counted first, and which of them are frequent enough reaches the
+tasks as a sieve of fixed size. It may let rare phrases pass but holds no
+frequent one back, so it saves work and changes no result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.frames import staged
-from kestrel.llm.words import binary_values, mix, word_hashes
+from kestrel.llm.words import mix, word_hashes
 
 MAX_WORDS = 3
 MIN_COUNT = 10
@@ -42,10 +41,10 @@ _DENSE_SIDE = 64
 #: A tile is dense if it has a place for every so many cells.
 FILLED = 8
 #: Words that a task counts together.
-STRETCH = 1 << 21
+STRETCH = 1 << 19
 #: Parts that are looked up without a shuffle, as very many phrases may share them, and the longest of them.
 FREQUENT, FREQUENT_LENGTH = 100_000, 100
-#: A sieve has 2**SIEVE_BITS bits, put together from blocks of 2**_BLOCK_BITS.
+#: The sieve has 2**SIEVE_BITS bits, put together from blocks of 2**_BLOCK_BITS.
 SIEVE_BITS, _BLOCK_BITS = 26, 16
 
 _STOP = b"."
@@ -100,46 +99,51 @@ def _longer(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(phrases * np.uint64(3) ^ words)
 
 
-def _sieve_bits(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - SIEVE_BITS)).astype(np.int64)
+def _passes(sieve: np.ndarray | None, codes: np.ndarray) -> np.ndarray:
+    """Which hashes the sieve lets pass; all without one."""
+    if sieve is None:
+        return np.ones(len(codes), dtype=bool)
+    bits = (codes >> np.uint64(64 - SIEVE_BITS)).astype(np.int64)
+    return (sieve[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def count_phrases(numbers: np.ndarray, words: list[bytes], lengths: range,
-                  sieves: dict[int, np.ndarray]) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
-    """(length, phrases, counts) for each of ``lengths``.
+def count_phrases(numbers: np.ndarray, words: list[bytes], lengths: range, sieve: np.ndarray | None,
+                  longest_sieved: int, spelled: bool) -> Iterator[tuple[int, pa.Array | None, np.ndarray, np.ndarray]]:
+    """(length, phrases, their hashes, counts) for each of ``lengths``.
 
-    ``numbers`` are positions in ``words``; number 0 ends a phrase. Phrases
-    that begin or end with a shorter one held back by its sieve are left out.
+    ``numbers`` are positions in ``words``; number 0 ends a phrase. Phrases of
+    up to ``longest_sieved`` words that the sieve holds back are left out, and
+    so are longer ones that begin or end with one. Phrases are None unless
+    ``spelled``.
     """
     spoken = numbers > 0
     order, ranks = by_frequency(numbers[spoken] - 1, len(words) - 1)
-    table = pa.array(words, pa.binary()).take(pa.array(order + 1))
-    if 1 in lengths:
-        yield 1, table, np.bincount(ranks, minlength=len(order))
-    word_at = np.full(len(numbers) + 1, -1, dtype=np.int64)
-    word_at[:-1][spoken] = ranks
-    passed = word_at >= 0
+    table = pa.array(words, pa.binary()).take(pa.array(order + 1)) if spelled else None
     word_codes = word_hashes(b" ".join(words[1:]))[order]
+    word_at = np.zeros(len(numbers) + 1, dtype=np.int64)
+    word_at[:-1][spoken] = ranks
     # Every phrase stands at the place of its last word.
-    phrases, codes, places, current = table, word_codes, np.flatnonzero(spoken), ranks
-    for length in range(2, lengths.stop):
-        goes_on = passed[places + 1]
-        places, current = places[goes_on] + 1, current[goes_on]
-        pairs, counts, at = count_pairs(current, word_at[places], len(order))
-        first, last = pairs // len(order), pairs % len(order)
-        phrases = pc.binary_join_element_wise(phrases.take(pa.array(first)), table.take(pa.array(last)),
-                                              pa.scalar(b" ", pa.binary()))
-        if length in lengths:
-            yield length, phrases, counts
-        if length + 1 < lengths.stop:
+    phrases, codes, places, at = table, word_codes, np.flatnonzero(spoken), ranks
+    counts = np.bincount(ranks, minlength=len(order))
+    for length in range(1, lengths.stop):
+        if length > 1:
+            goes_on = passed[places + 1]
+            places, at = places[goes_on] + 1, at[goes_on]
+            pairs, counts, at = count_pairs(at, word_at[places], len(order))
+            first, last = pairs // len(order), pairs % len(order)
             codes = _longer(codes[first], word_codes[last])
-            bits = _sieve_bits(codes)
-            kept = (sieves[length][bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)[at]
-            places = places[kept]
-            passed = np.zeros(len(word_at), dtype=bool)
-            passed[places] = True
-            renumbered, current = by_frequency(at[kept], len(pairs))
-            phrases, codes = phrases.take(pa.array(renumbered)), codes[renumbered]
+            if spelled:
+                phrases = pc.binary_join_element_wise(phrases.take(pa.array(first)), table.take(pa.array(last)),
+                                                      pa.scalar(b" ", pa.binary()))
+        kept = _passes(sieve if length <= longest_sieved else None, codes)
+        if length in lengths:
+            yield length, phrases.filter(pa.array(kept)) if spelled else None, codes[kept], counts[kept]
+        places, at = places[kept[at]], at[kept[at]]
+        passed = np.zeros(len(word_at), dtype=bool)
+        passed[places] = True
+        order_now, at = by_frequency(at, len(codes))
+        codes = codes[order_now]
+        phrases = phrases.take(pa.array(order_now)) if spelled else None
 
 
 class _Stretch:
@@ -158,54 +162,36 @@ class _Stretch:
         self.size += len(words)
 
 
-def _counts_of(lengths: range, sieves: dict[int, np.ndarray]):
-    """Phrase counts of a task, with the number of all words as the phrase of length 0."""
-    def rows(lang: str, length: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.repeat(lang, len(counts)), pa.repeat(pa.scalar(length, pa.int32()), len(counts)), phrases,
-             pa.array(counts, pa.int64())], names=["lang", "length", "phrase", "n"])
+def _in_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, list[bytes]]]:
+    """(language, numbered words, words) of stretches of bounded size that make up all texts of a task."""
+    waiting: dict[str, _Stretch] = {}
+    total = 0
 
-    def finish(lang: str, stretch: _Stretch) -> Iterator[pa.RecordBatch]:
+    def taken(lang: str) -> Iterator[tuple[str, np.ndarray, list[bytes]]]:
+        stretch = waiting.pop(lang)
         if len(stretch.known) > 1:
-            numbers = np.concatenate(stretch.parts)
-            if 1 in lengths:
-                yield rows(lang, 0, pa.array([b""]), np.array([np.count_nonzero(numbers)]))
-            for length, phrases, counts in count_phrases(numbers, list(stretch.known), lengths, sieves):
-                yield rows(lang, length, phrases, counts)
-
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[str, _Stretch] = {}
-        total = 0
-        for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), binary_values(batch["text"])):
-                stretch = waiting.setdefault(lang, _Stretch())
-                total -= stretch.size
-                stretch.add(words_and_stops(text))
-                total += stretch.size
-                if total >= STRETCH:
-                    largest = max(waiting, key=lambda name: waiting[name].size)
-                    total -= waiting[largest].size
-                    yield from finish(largest, waiting.pop(largest))
-        for lang, stretch in waiting.items():
-            yield from finish(lang, stretch)
-
-    return of
-
-
-def _counted(docs: DataFrame, lengths: range, sieves: dict[int, np.ndarray], min_count: int) -> DataFrame:
-    """(lang, length, phrase, n) of all phrases with ``min_count`` places, in a written table."""
-    found = docs.mapInArrow(_counts_of(lengths, sieves), "lang string, length int, phrase binary, n long")
-    found = found.groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"))
-    return staged(found.filter((F.col("length") == 0) | (F.col("n") >= min_count))
-                  .withColumn("phrase", F.col("phrase").cast("string")), "phrases")
-
-
-def _sieve(counts: DataFrame, length: int) -> np.ndarray:
-    """The sieve that lets all phrases of one length in ``counts`` pass."""
-    @F.arrow_udf("long")
-    def bit(column: pa.Array) -> pa.Array:
-        hashes = word_hashes(b" ".join(binary_values(column))).reshape(-1, length)
-        return pa.array(_sieve_bits(reduce(_longer, hashes.T)))
+            yield lang, np.concatenate(stretch.parts), list(stretch.known)
+
+    for batch in batches:
+        for lang, text in zip(batch["lang"], batch["text"].cast("binary")):
+            stretch = waiting.setdefault(lang.as_py(), _Stretch())
+            total -= stretch.size
+            stretch.add(words_and_stops(text.as_py() or b""))
+            total += stretch.size
+            if total >= STRETCH:
+                largest = max(waiting, key=lambda name: waiting[name].size)
+                total -= waiting[largest].size
+                yield from taken(largest)
+    for lang in list(waiting):
+        yield from taken(lang)
+
+
+def _frequent(docs: DataFrame, lengths: range, sieve: np.ndarray | None, min_count: int) -> np.ndarray:
+    """The sieve that lets phrases of ``lengths`` pass if their hashes occur ``min_count`` times."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, numbers, words in _in_stretches(batches):
+            for _, _, codes, counts in count_phrases(numbers, words, lengths, sieve, lengths.start - 1, False):
+                yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts)], names=["code", "n"])
 
     @F.arrow_udf("binary")
     def packed(column: pa.Array) -> pa.Array:
@@ -216,13 +202,41 @@ def _sieve(counts: DataFrame, length: int) -> np.ndarray:
             blocks.append(np.packbits(block, bitorder="little").tobytes())
         return pa.array(blocks, pa.binary())
 
-    bits = counts.filter(F.col("length") == length).select(bit("phrase").alias("bit"))
+    codes = docs.mapInArrow(hashed, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    bits = codes.filter(F.col("n") >= min_count).select(F.shiftrightunsigned("code", 64 - SIEVE_BITS).alias("bit"))
     blocks = bits.groupBy(F.shiftright("bit", _BLOCK_BITS).alias("block")).agg(
         F.collect_set(F.col("bit").bitwiseAND((1 << _BLOCK_BITS) - 1)).alias("bits"))
-    sieve = np.zeros((1 << SIEVE_BITS - _BLOCK_BITS, 1 << _BLOCK_BITS - 3), dtype=np.uint8)
-    for row in blocks.select("block", packed("bits").alias("packed")).toLocalIterator():
-        sieve[row["block"]] = np.frombuffer(row["packed"], dtype=np.uint8)
-    return sieve.reshape(-1)
+    found = np.zeros((1 << SIEVE_BITS - _BLOCK_BITS, 1 << _BLOCK_BITS - 3), dtype=np.uint8)
+    for row in blocks.select("block", packed("bits").alias("packed")).collect():  # at most 2**SIEVE_BITS bits in all
+        found[row["block"]] = np.frombuffer(row["packed"], dtype=np.uint8)
+    return found.reshape(-1)
+
+
+def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
+    """(lang, length, phrase, n) of all phrases of up to ``max_words`` words with ``min_count`` places.
+
+    ``docs`` has (lang, text). An empty phrase of length 0 stands for all words
+    of a language. The result is a written table.
+    """
+    sieve = _frequent(docs, range(1, min(max_words, 3)), None, min_count)
+    for length in range(3, max_words):
+        sieve |= _frequent(docs, range(length, length + 1), sieve, min_count)
+
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(lang: str, length: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.repeat(lang, len(counts)), pa.repeat(pa.scalar(length, pa.int32()), len(counts)), phrases,
+                 pa.array(counts, pa.int64())], names=["lang", "length", "phrase", "n"])
+
+        for lang, numbers, words in _in_stretches(batches):
+            yield rows(lang, 0, pa.array([b""]), np.array([np.count_nonzero(numbers)]))
+            for length, phrases, _, counts in count_phrases(numbers, words, range(1, max_words + 1), sieve, max_words - 1, True):
+                yield rows(lang, length, phrases, counts)
+
+    found = docs.mapInArrow(spelled, "lang string, length int, phrase binary, n long")
+    found = found.groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"))
+    return staged(found.filter((F.col("length") == 0) | (F.col("n") >= min_count))
+                  .withColumn("phrase", F.col("phrase").cast("string")), "phrases")
 
 
 def _with_counts(parts: DataFrame, counts: DataFrame) -> DataFrame:
@@ -255,10 +269,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     and other columns are ignored. Counts are exact up to 14 digits.
     """
     rows = docs.select(F.coalesce(F.col(lang_col), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_col).alias("text"))
-    counts, sieves = _counted(rows, range(1, 3), {}, min_count), {}
-    for length in range(3, max_words + 1):
-        sieves[length - 1] = _sieve(counts, length - 1)
-        counts = counts.unionByName(_counted(rows, range(length, length + 1), sieves, min_count))
+    counts = phrase_counts(rows, max_words, min_count)
     totals = counts.filter("length = 0").select("lang", F.col("n").alias("n"))
     counts = counts.filter("length > 0")
     phrases = counts.filter("length > 1").select("lang", "length", "phrase", F.col("n").alias("a"),
