@@ -99,15 +99,13 @@ def _longer(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(phrases * np.uint64(3) ^ words)
 
 
-def _passes(sieve: np.ndarray | None, codes: np.ndarray) -> np.ndarray:
-    """Which hashes the sieve lets pass; all without one."""
-    if sieve is None:
-        return np.ones(len(codes), dtype=bool)
+def _passes(sieve: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Which hashes the sieve lets pass."""
     bits = (codes >> np.uint64(64 - SIEVE_BITS)).astype(np.int64)
     return (sieve[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def count_phrases(numbers: np.ndarray, words: list[bytes], lengths: range, sieve: np.ndarray | None,
+def count_phrases(numbers: np.ndarray, words: list[bytes], lengths: range, sieve: np.ndarray,
                   longest_sieved: int, spelled: bool) -> Iterator[tuple[int, pa.Array | None, np.ndarray, np.ndarray]]:
     """(length, phrases, their hashes, counts) for each of ``lengths``.
 
@@ -135,7 +133,7 @@ def count_phrases(numbers: np.ndarray, words: list[bytes], lengths: range, sieve
             if spelled:
                 phrases = pc.binary_join_element_wise(phrases.take(pa.array(first)), table.take(pa.array(last)),
                                                       pa.scalar(b" ", pa.binary()))
-        kept = _passes(sieve if length <= longest_sieved else None, codes)
+        kept = _passes(sieve, codes) if length <= longest_sieved else np.ones(len(codes), dtype=bool)
         if length in lengths:
             yield length, phrases.filter(pa.array(kept)) if spelled else None, codes[kept], counts[kept]
         places, at = places[kept[at]], at[kept[at]]
@@ -186,11 +184,13 @@ def _in_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.n
         yield from taken(lang)
 
 
-def _frequent(docs: DataFrame, lengths: range, sieve: np.ndarray | None, min_count: int) -> np.ndarray:
-    """The sieve that lets phrases of ``lengths`` pass if their hashes occur ``min_count`` times."""
+def _frequent(docs: DataFrame, length: int, sieve: np.ndarray, min_count: int) -> np.ndarray:
+    """A sieve that lets phrases of ``length`` words pass if their hashes occur ``min_count`` times.
+
+    ``sieve`` lets the frequent shorter ones pass."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, numbers, words in _in_stretches(batches):
-            for _, _, codes, counts in count_phrases(numbers, words, lengths, sieve, lengths.start - 1, False):
+            for _, _, codes, counts in count_phrases(numbers, words, range(length, length + 1), sieve, length - 1, False):
                 yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts)], names=["code", "n"])
 
     @F.arrow_udf("binary")
@@ -218,9 +218,9 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
     ``docs`` has (lang, text). An empty phrase of length 0 stands for all words
     of a language. The result is a written table.
     """
-    sieve = _frequent(docs, range(1, min(max_words, 3)), None, min_count)
-    for length in range(3, max_words):
-        sieve |= _frequent(docs, range(length, length + 1), sieve, min_count)
+    sieve = np.zeros(1 << SIEVE_BITS - 3, dtype=np.uint8)
+    for length in range(1, max_words):
+        sieve |= _frequent(docs, length, sieve, min_count)
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(lang: str, length: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
