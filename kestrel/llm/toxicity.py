@@ -34,6 +34,10 @@ SPAN = 2 * LENGTH - 1
 #: What a subsequence still counts for each character that it skips.
 DECAY = 0.7
 TABLE_BITS = 21
+#: Size of the table that tells which beginnings of subsequences can have a weight.
+BEGIN_BITS = 19
+#: Characters that are scored together: few enough for the processor's cache.
+TOGETHER = 1 << 16
 #: Bounds of what is trained on: documents of each label, landmark words.
 MAX_DOCUMENTS = 700
 LANDMARKS = 300
@@ -72,6 +76,28 @@ def subsequences(points: np.ndarray):
         yield (sums[-1] >> np.uint32(32 - TABLE_BITS)).astype(np.intp), DECAY ** (places[-1] - LENGTH + 1)
 
 
+def _beginnings(codes: list[np.ndarray], size: int):
+    """(offset of the last character, sums of codes) for every way to place all but the last character of a subsequence."""
+    sums, before = [codes[0][:size]] + [None] * (LENGTH - 2), (0,) * LENGTH
+    for places in combinations(range(1, SPAN - 1), LENGTH - 2):
+        changed = next(i for i in range(LENGTH - 2) if places[i] != before[i])
+        for i in range(changed, LENGTH - 2):
+            sums[i + 1] = sums[i] + codes[i + 1][places[i]:places[i] + size]
+        before = places
+        yield places[-1], sums[-1]
+
+
+def _begins(words: list[str]) -> np.ndarray:
+    """Which beginnings occur in the subsequences of ``words``."""
+    found = np.zeros(1 << BEGIN_BITS, dtype=bool)
+    for word in words:
+        points = characters(word)
+        padded = np.concatenate((points & np.uint32(4095), np.zeros(SPAN, dtype=np.uint32)))
+        for last, sums in _beginnings([table[padded] for table in _CODES], len(points)):
+            found[sums[:max(0, len(points) - last - 1)] >> np.uint32(32 - BEGIN_BITS)] = True
+    return found
+
+
 def _profile(word: str) -> tuple[np.ndarray, np.ndarray]:
     """Table places of the subsequences of one word with the blanks around it, and their weights."""
     points = characters(word)
@@ -122,9 +148,10 @@ def _word_starts(points: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Machine:
-    """Weight per subsequence, and the calibration of document features."""
+    """Weight per subsequence, which beginnings have any, and the calibration of document features."""
 
     weights: np.ndarray
+    begins: np.ndarray
     bias: float
     mean: np.ndarray
     scale: np.ndarray
@@ -139,27 +166,60 @@ class Machine:
                 margins.append(float(self.word_margins(points).sum()) + self.bias)
         return np.array(margins)
 
-    def word_margins(self, points: np.ndarray) -> np.ndarray:
-        """What each word adds to the margin of its sentence."""
+    def character_weights(self, points: np.ndarray) -> np.ndarray:
+        """Summed weights of the subsequences that start at each character.
+
+        Most beginnings occur in no landmark, so only the others are completed."""
         total = np.zeros(len(points), dtype=np.float32)
-        for places, weight in subsequences(points):
-            total += self.weights[places] * np.float32(weight)
+        padded = np.concatenate((points & np.uint32(4095), np.zeros(SPAN, dtype=np.uint32)))
+        for start in range(0, len(points), TOGETHER):
+            part = padded[start:start + TOGETHER + SPAN]
+            size = len(part) - SPAN
+            codes = [table[part] for table in _CODES]
+            begun = [[] for _ in range(SPAN)]
+            for last, sums in _beginnings(codes, size):
+                live = np.flatnonzero(self.begins[sums >> np.uint32(32 - BEGIN_BITS)])
+                begun[last] += [(live, sums[live])]
+            # Shorter beginnings come first, so those that leave room for a last character are at the front.
+            ends = np.cumsum([sum(len(live) for live, _ in same) for same in begun])
+            live, sums = (np.concatenate(column) for column in zip(*(pair for same in begun for pair in same)))
+            found = np.zeros(len(live), dtype=np.float32)
+            for place in range(LENGTH - 1, SPAN):
+                some = slice(ends[place - 1])
+                ended = sums[some] + codes[-1][live[some] + place]
+                found[some] += self.weights[ended >> np.uint32(32 - TABLE_BITS)] * np.float32(DECAY ** (place - LENGTH + 1))
+            total[start:start + size] = np.bincount(live, found, minlength=size)
+        return total
+
+    def word_margins(self, points: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        """What each word adds to the margin of its sentence, from the weights of its characters."""
+        weights = self.character_weights(points) if weights is None else weights
         starts = _word_starts(points)
         lengths = np.diff(np.append(starts, len(points) - 1))
-        return np.add.reduceat(total, starts) / np.sqrt(lengths)
-
-    def features(self, text: str) -> np.ndarray:
-        """How many words in a thousand reach each degree of toxicity, as logarithms."""
-        points = characters(text)
-        if len(points) <= 2:
-            return np.zeros(len(TOXIC_WORD))
-        margins = self.word_margins(points) + self.bias
-        return np.log1p([1000 * (margins > least).mean() for least in TOXIC_WORD])
+        return np.add.reduceat(weights, starts) / np.sqrt(lengths)
+
+    def features(self, texts: list[str]) -> np.ndarray:
+        """How many words in a thousand of each text reach each degree of toxicity, as logarithms."""
+        points = [characters(text) for text in texts]
+        gap = np.zeros(SPAN, dtype=np.uint32)
+        weights = self.character_weights(np.concatenate([part for own in points for part in (own, gap)]))
+        found, start = np.zeros((len(texts), len(TOXIC_WORD))), 0
+        for row, own in zip(found, points):
+            if len(own) > 2:
+                margins = self.word_margins(own, weights[start:start + len(own)]) + self.bias
+                row[:] = np.log1p([1000 * (margins > least).mean() for least in TOXIC_WORD])
+            start += len(own) + SPAN
+        return found
+
+    def scores(self, texts: list[str | None]) -> np.ndarray:
+        """Toxicity from 0 to 1 of each text; texts without words get the lowest features."""
+        if not texts:
+            return np.zeros(0)
+        x = (self.features([text or "" for text in texts]) - self.mean) / self.scale
+        return 1 / (1 + np.exp(-np.clip(x @ self.slope[:-1] + self.slope[-1], -30, 30)))
 
     def score(self, text: str | None) -> float:
-        """Toxicity from 0 to 1; texts without words get the lowest features."""
-        x = (self.features(text or "") - self.mean) / self.scale
-        return float(1 / (1 + np.exp(-np.clip(x @ self.slope[:-1] + self.slope[-1], -30, 30))))
+        return float(self.scores([text])[0])
 
 
 def _sentences(texts: list[str], labels: np.ndarray) -> tuple[list[str], np.ndarray]:
@@ -229,7 +289,7 @@ def train(texts: list[str], labels: np.ndarray, toxic_share: float | None = None
     if len(set(labels)) < 2 or not marks:
         rate = min(max(float(labels.mean()) if len(labels) else 0.0, 1e-3), 1 - 1e-3)
         n = len(TOXIC_WORD)
-        return Machine(empty, 0.0, np.zeros(n), np.ones(n), np.append(np.zeros(n), np.log(rate / (1 - rate))))
+        return Machine(empty, np.zeros(1 << BEGIN_BITS, dtype=bool), 0.0, np.zeros(n), np.ones(n), np.append(np.zeros(n), np.log(rate / (1 - rate))))
     profiles = [_profile(mark) for mark in marks]
     used = np.unique(np.concatenate([places for places, _ in profiles]))
     slot = np.zeros(1 << TABLE_BITS, dtype=np.int32)
@@ -255,8 +315,8 @@ def train(texts: list[str], labels: np.ndarray, toxic_share: float | None = None
         positive = chosen if chosen.any() else positive
     weights = empty
     weights[used] = dense[1:] @ w[:-1]
-    machine = Machine(weights, float(w[-1]), np.zeros(0), np.ones(0), np.zeros(0))
-    features = np.array([machine.features(text) for text in texts])
+    machine = Machine(weights, _begins(marks), float(w[-1]), np.zeros(0), np.ones(0), np.zeros(0))
+    features = np.concatenate([machine.features([text]) for text in texts])
     machine.mean, machine.scale = features.mean(axis=0), features.std(axis=0) + 1e-6
     machine.slope = _logistic((features - machine.mean) / machine.scale, labels)
     if toxic_share is not None:
@@ -299,6 +359,13 @@ def toxicity_score(text: str | Column, machine: Machine) -> Column:
     """Toxicity of a text column, from 0 to 1. Null and blank texts score as texts without toxic words."""
     @F.arrow_udf("double")
     def of(column: pa.Array) -> pa.Array:
-        return pa.array([machine.score(value) for value in column.to_pylist()], pa.float64())
+        scores, waiting, size = [], [], 0
+        for value in column:
+            waiting.append(value.as_py())
+            size += len(waiting[-1] or "")
+            if size >= TOGETHER:
+                scores.append(machine.scores(waiting))
+                waiting, size = [], 0
+        return pa.array(np.concatenate([*scores, machine.scores(waiting)]), pa.float64())
 
     return of(text)
