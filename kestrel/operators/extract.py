@@ -9,7 +9,7 @@ parsed with built-in expressions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.records import format_address, is_json, is_json_object, json_keys, record_id, utf8_text
 from kestrel.functions.util import computed_once
 from kestrel.operators import html_tables
-from kestrel.operators.html_tables import parse_first_table
+from kestrel.operators.html_tables import parse_first_table, parse_grid
 
 # -- user API responses ------------------------------------------------------
 
@@ -214,6 +214,27 @@ def extract_html_table(pages: DataFrame, css_class: str = "wikitable sortable",
     two needed columns are read. The parser module is shipped with the task
     (pickled by value), so executors need only the standard library.
     """
+    def rows_of(html: str) -> tuple[list[str], list[list[str]]] | None:
+        return parse_first_table(html, css_class)
+
+    return _table_rows(pages, rows_of, id_col, html_col)
+
+
+def extract_spanned_table(pages: DataFrame, css_class: str = "wikitable sortable",
+                          id_col: str = "page_id", html_col: str = "html") -> DataFrame:
+    """``page_id, row_no, headers, cells`` as ``extract_html_table``, but as full
+    rectangular rows: a cell that spans rows or columns stands at every place it
+    covers, so all rows of a page are as wide as its header row. Places without
+    a cell are null."""
+    def rows_of(html: str) -> tuple[list[str], list[list[str]]] | None:
+        grid = parse_grid(html, css_class)
+        return (grid[0], grid[1:]) if grid else None
+
+    return _table_rows(pages, rows_of, id_col, html_col)
+
+
+def _table_rows(pages: DataFrame, rows_of: Callable, id_col: str, html_col: str) -> DataFrame:
+    """The rows that ``rows_of`` finds in each page, numbered from 1."""
     cloudpickle.register_pickle_by_value(html_tables)
     arrow_schema = pa.schema([("page_id", pa.int64()), ("row_no", pa.int32()),
                               ("headers", pa.list_(pa.string())), ("cells", pa.list_(pa.string()))])
@@ -223,7 +244,7 @@ def extract_html_table(pages: DataFrame, css_class: str = "wikitable sortable",
             ids, docs = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             out = {"page_id": [], "row_no": [], "headers": [], "cells": []}
             for page_id, html in zip(ids, docs):
-                found = parse_first_table(html or "", css_class)
+                found = rows_of(html or "")
                 if found is None:
                     continue
                 headers, rows = found

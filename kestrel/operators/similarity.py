@@ -20,6 +20,8 @@ Plan shape, chosen for very large rating tables:
   stage, so each task ships at most one row per item pair it saw.
 * One item's partners are found by joining only that item's ratings to the
   rest rather than by building and filtering every pair.
+* Where only pairs with enough co-ratings matter, items that can't reach that
+  number with any partner are dropped before a pair is built.
 """
 
 from __future__ import annotations
@@ -105,10 +107,40 @@ def pair_moments(pairs: DataFrame, keys=("item1", "item2")) -> DataFrame:
         F.sum(F.when(both, w).otherwise(F.lit(0))).alias("num_pairs"))
 
 
-def item_similarity(ratings: DataFrame, user: str = "user_id", item: str = "item_id",
-                    rating: str = "rating", slice_rows: int | None = SLICE_ROWS) -> DataFrame:
-    """``item1, item2, score, num_pairs`` for every co-rated item pair."""
+def support_bounds(ratings: DataFrame, user: str = "user_id", item: str = "item_id",
+                   rating: str = "rating") -> DataFrame:
+    """``item, bound``: no pair with the item has more than ``bound`` co-ratings.
+
+    A user who rated the item ``c`` times, and no item more than ``m`` times,
+    adds at most ``c * m`` co-ratings to any of its pairs. For most users ``m``
+    is 1, so the bound is close to the item's number of ratings. Null ratings
+    add nothing; items without others are missing.
+    """
+    own = ratings.filter(F.col(rating).isNotNull()).groupBy(user, item).agg(F.count(F.lit(1)).alias("c"))
+    repeated = own.filter("c > 1").groupBy(user).agg(F.max("c").alias("m"))
+    side = F.broadcast(repeated) if fits_broadcast(repeated, MAX_HEAVY_USERS) else repeated
+    return own.join(side, user, "left").groupBy(item).agg(F.sum(F.col("c") * F.coalesce("m", F.lit(1))).alias("bound"))
+
+
+def with_support(ratings: DataFrame, min_pairs: int, user: str = "user_id", item: str = "item_id",
+                 rating: str = "rating") -> DataFrame:
+    """The ratings of items that may have more than ``min_pairs`` co-ratings with another one."""
+    enough = support_bounds(ratings, user, item, rating).filter(F.col("bound") > min_pairs).select(item)
+    shared_dir(ratings.sparkSession)
+    enough = enough.checkpoint(eager=True)
+    side = F.broadcast(enough) if fits_broadcast(enough) else enough
+    return ratings.join(side, item, "left_semi")
+
+
+def item_similarity(ratings: DataFrame, user: str = "user_id", item: str = "item_id", rating: str = "rating",
+                    slice_rows: int | None = SLICE_ROWS, min_pairs: int | None = None) -> DataFrame:
+    """``item1, item2, score, num_pairs`` for every co-rated item pair, or for
+    those with more than ``min_pairs`` co-ratings."""
+    if min_pairs is not None:
+        ratings = with_support(ratings, min_pairs, user, item, rating)
     moments = pair_moments(co_occurrence_pairs(ratings, user, item, rating, slice_rows))
+    if min_pairs is not None:
+        moments = moments.filter(F.col("num_pairs") > min_pairs)
     return moments.select("item1", "item2",
                           cosine_score("xy", "xx", "yy").alias("score"),
                           F.col("num_pairs").cast("bigint").alias("num_pairs"))
@@ -205,6 +237,6 @@ def recommendations(ratings: DataFrame, similarity: DataFrame, min_pairs: int, k
 
 
 __all__ = [
-    "rating_multiset", "co_occurrence_pairs", "pair_moments", "item_similarity", "cap_per_user",
+    "rating_multiset", "co_occurrence_pairs", "pair_moments", "support_bounds", "with_support", "item_similarity", "cap_per_user",
     "filter_pairs", "partners_of_item", "best_partners", "neighbour_lists", "recommendations",
 ]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from kestrel.session import fresh_dir
 from kestrel.sources.readers import read_records
+from kestrel.streaming import changelog
 from kestrel.streaming import streams as ST
 from kestrel.tables import table_path
 
@@ -47,6 +48,26 @@ def compact_stream(spark: SparkSession, data_dir: str, topic: str = "compacted_l
     return ST.read_compacted(spark, f"{base}/table")
 
 
+def compaction_changes(spark: SparkSession, data_dir: str, topic: str = "compacted_log",
+                       base: str | None = None) -> DataFrame:
+    """Every insert, update and delete of the live view of a keyed topic."""
+    base = base or fresh_dir(spark, "changes")
+    changelog.log_changes(record_stream(spark, data_dir, topic), f"{base}/changes", f"{base}/checkpoint", topic)
+    return changelog.read_changes(spark, f"{base}/changes")
+
+
+COMPACTION_CHANGES_SQL = """
+WITH r AS (
+  SELECT topic, partition, "offset", timestamp, decode(key) AS key, decode(value) AS value,
+         lag(decode(value)) OVER (PARTITION BY partition, key ORDER BY "offset") AS old_value
+  FROM topic_records WHERE topic = 'compacted_log' AND key IS NOT NULL)
+SELECT topic, partition, "offset", timestamp, key,
+       CASE WHEN value IS NULL THEN 'delete' WHEN old_value IS NULL THEN 'insert' ELSE 'update' END AS change,
+       old_value, value AS new_value
+FROM r WHERE value IS NOT NULL OR old_value IS NOT NULL
+"""
+
+
 def ingest_user_stream(spark: SparkSession, data_dir: str, topic: str = "users_created",
                        base: str | None = None, namespace: str | None = None) -> DataFrame:
     """The user table after the users topic has been streamed into it."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph as G
+from kestrel.operators import paths as P
 from kestrel.operators import relational as R
 from kestrel.tables import read_table
 
@@ -88,6 +89,27 @@ def vertex_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.broadcast_lookup(found, _names(spark, data_dir), "id", "name").select("id", "name", "influence")
 
 
+def separation_path(spark: SparkSession, data_dir: str, source: int = 1, target: int = 1040,
+                    max_depth: int = 10) -> DataFrame:
+    """The chain of heroes that links two of them by the fewest co-appearances."""
+    path = P.separation_path(G.parse_adjacency(_lines(spark, data_dir)), source, target, max_depth)
+    steps = spark.createDataFrame(list(enumerate(path)), "step int, id bigint")
+    return R.attach_to_few(steps, _names(spark, data_dir), "id", "name").select("step", "id", "name")
+
+
+def landmark_distances(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Distances between every vertex and the ``k`` best-connected ones, which
+    bound the separation of any two vertices."""
+    edges = G.parse_adjacency(_lines(spark, data_dir))
+    landmarks = R.top_k(G.vertex_degrees(edges).filter("id is not null"), [F.desc("degree"), F.asc("id")], k).collect()
+    return P.landmark_distances(edges, [row["id"] for row in landmarks])
+
+
+def separation_profile(spark: SparkSession, data_dir: str, max_depth: int = 10) -> DataFrame:
+    """How many pairs of vertices lie within each number of steps, to a few percent."""
+    return P.reach_profile(G.parse_adjacency(_lines(spark, data_dir)), max_depth)
+
+
 _EDGES_SQL = """
 WITH t AS (SELECT string_split_regex(trim(value, ' \t'), '\\s+') AS t FROM hero_lines WHERE trim(value, ' \t') <> ''),
 e AS (SELECT CAST(t[1] AS BIGINT) AS src, CAST(d AS BIGINT) AS dst

@@ -22,6 +22,11 @@ def extract_html_tables(spark: SparkSession, data_dir: str, css_class: str = DAT
     return X.extract_html_table(read_table(spark, data_dir, "html_pages"), css_class)
 
 
+def spanned_html_tables(spark: SparkSession, data_dir: str, css_class: str = DATA_TABLE_CLASS) -> DataFrame:
+    """The same tables as full rectangular rows, with spanning cells at every place they cover."""
+    return X.extract_spanned_table(read_table(spark, data_dir, "html_pages"), css_class)
+
+
 def html_ragged_rows(spark: SparkSession, data_dir: str, css_class: str = DATA_TABLE_CLASS) -> DataFrame:
     """Extracted rows whose cell count differs from the header count."""
     return X.ragged_rows(extract_html_tables(spark, data_dir, css_class))

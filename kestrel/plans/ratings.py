@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import relational as R
 from kestrel.operators import similarity as S
+from kestrel.operators.ordering import running_totals
 from kestrel.session import fresh_dir
 from kestrel.sources.sinks import read_csv_back, write_csv
 from kestrel.tables import read_table
@@ -159,7 +160,7 @@ def item_neighbours_of(ratings: DataFrame, titles: DataFrame, min_score: float =
                        k: int = 10) -> DataFrame:
     """``item_id, partner_id, partner_title, score, num_pairs``: every item's
     best ``k`` partners above the thresholds."""
-    sim = S.item_similarity(ratings.select("user_id", "item_id", "rating"))
+    sim = S.item_similarity(ratings.select("user_id", "item_id", "rating"), min_pairs=min_pairs)
     lists = S.neighbour_lists(sim, min_score, min_pairs, k)
     names = titles.select(F.col("item_id").alias("partner_id"), F.col("title").alias("partner_title"))
     return R.broadcast_lookup(lists, names, "partner_id", "partner_title").select(
@@ -230,7 +231,7 @@ ITEM_NEIGHBOURS_REACHABLE_SQL = ITEM_NEIGHBOURS_SQL.replace("score > 0.97 AND nu
 def recommend_items(spark: SparkSession, data_dir: str, min_pairs: int = 50, k: int = 10) -> DataFrame:
     """For every user the ``k`` unrated items most similar to what they rated, with titles."""
     ratings = _ratings(spark, data_dir).select("user_id", "item_id", "rating")
-    best = S.recommendations(ratings, S.item_similarity(ratings), min_pairs, k)
+    best = S.recommendations(ratings, S.item_similarity(ratings, min_pairs=min_pairs), min_pairs, k)
     return R.broadcast_lookup(best, _titles(spark, data_dir), "item_id", "title").select(
         "user_id", "position", "item_id", "title", "strength")
 
@@ -246,3 +247,36 @@ o AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(strength,
 SELECT o.user_id, CAST(o.position AS INTEGER) AS position, o.item_id, t.title, o.strength
 FROM o LEFT JOIN titles t ON t.item_id = o.item_id WHERE position <= 10
 """
+
+
+def rating_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and mean of all ratings up to each moment, over the whole table."""
+    moments = _ratings(spark, data_dir).groupBy("rated_at").agg(
+        F.count("*").alias("n"), F.count("rating").alias("rated"), F.sum("rating").alias("stars"))
+    running = running_totals(moments, ["rated_at"], {
+        "running_n": F.col("n"), "running_rated": F.col("rated"), "running_stars": F.col("stars")})
+    mean = F.when(F.col("running_rated") > 0, F.col("running_stars") / F.col("running_rated"))
+    return running.select("rated_at", "n", "running_n", mean.alias("running_avg"))
+
+
+RATING_GROWTH_SQL = """
+WITH m AS (SELECT rated_at, count(*) AS n, count(rating) AS k, sum(rating) AS s FROM ratings GROUP BY rated_at)
+SELECT rated_at, n, CAST(sum(n) OVER w AS BIGINT) AS running_n, sum(s) OVER w / nullif(sum(k) OVER w, 0) AS running_avg
+FROM m WINDOW w AS (ORDER BY rated_at)
+"""
+
+
+def user_activity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All users by number of ratings, with the share of all ratings that the most active ones hold."""
+    users = R.count_by(_ratings(spark, data_dir), "user_id")
+    ranked = running_totals(users, [F.desc("n"), F.asc("user_id")], {"position": F.lit(1), "running_n": F.col("n")})
+    every = ranked.agg(F.max("running_n").alias("every"))
+    return ranked.crossJoin(F.broadcast(every)).select(
+        "user_id", "position", "n", (F.col("running_n") / F.col("every")).alias("running_share"))
+
+
+USER_ACTIVITY_RANKING_SQL = """
+WITH u AS (SELECT user_id, count(*) AS n FROM ratings GROUP BY user_id)
+SELECT user_id, row_number() OVER w AS position, n, sum(n) OVER w / (SELECT count(*) FROM ratings) AS running_share
+FROM u WINDOW w AS (ORDER BY n DESC, user_id)
+"""

@@ -11,11 +11,14 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import quality as Q
+from kestrel.operators import relational as R
 from kestrel.session import fresh_dir
 from kestrel.sources.sinks import ensure_tables, load_table
 from kestrel.tables import read_table
@@ -170,6 +173,31 @@ LOAD_WEALTH_FIGURES_SQL = _FIGURE_CELLS + "SELECT country_name, country_code, se
     for c, d in YEAR_COLUMNS) + " FROM j WHERE NOT bad"
 
 
+def wealth_growth_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median yearly growth from 1995 to 2015 of each indicator among the countries of a region.
+
+    Rows count if the load accepts them, their country has a region and both
+    years have figures above zero; missing figures stay missing.
+    """
+    rows = read_table(spark, data_dir, "wealth_figures")
+    bad = reduce(or_, [Q.clean_number(src, default="0", to="decimal(38,6)")[1] for src, _ in YEAR_COLUMNS])
+    first, last = (Q.clean_number(src, default=None, to="double")[0] for src in ("yr1995", "yr2015"))
+    regions = read_table(spark, data_dir, "wealth_countries").select(F.col("code").alias("country_code"), "region")
+    grown = (R.broadcast_lookup(rows.filter(~bad), regions, "country_code", "region")
+             .filter(F.col("region").isNotNull() & (first > 0) & (last > 0))
+             .withColumn("growth", F.pow(last / first, F.lit(1 / 20)) - 1))
+    return grown.groupBy("region", "series_code").agg(F.count("*").alias("n"), F.median("growth").alias("median_growth"))
+
+
+_AS_DOUBLE = "TRY_CAST(CASE WHEN {0} NOT IN ('..', '') THEN {0} END AS DOUBLE)"
+WEALTH_GROWTH_BY_REGION_SQL = _FIGURE_CELLS + f"""
+, g AS (SELECT c.region, j.series_code, {_AS_DOUBLE.format("yr1995")} AS a, {_AS_DOUBLE.format("yr2015")} AS b
+        FROM j JOIN wealth_countries c ON c.code = j.country_code WHERE NOT bad AND c.region IS NOT NULL)
+SELECT region, series_code, count(*) AS n, median(pow(b / a, 1 / 20.0) - 1) AS median_growth
+FROM g WHERE a > 0 AND b > 0 GROUP BY region, series_code
+"""
+
+
 # -- series ------------------------------------------------------------------
 
 
