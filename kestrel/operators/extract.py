@@ -47,6 +47,15 @@ STORED_USER_FIELDS = ("id", "first_name", "last_name", "gender", "address", "pos
                       "username", "registered_date", "phone", "picture")
 
 
+def _holds_object(text: Column, name: str, path: str, opening: str = "") -> Column:
+    """Whether the value at ``path`` can be an object. Text in its place may hold
+    JSON of its own, which must not be taken for the value. Only records where
+    the name is followed by text are parsed for it."""
+    quoted = text.rlike(rf'"{name}"\s*:\s*{opening}"')
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), path, "variant"))
+    return ~quoted | F.coalesce(F.startswith(kind, F.lit("OBJECT")), F.lit(False))
+
+
 def unwrap_api_response(responses: DataFrame) -> DataFrame:
     """The first profile of every response.
 
@@ -54,18 +63,20 @@ def unwrap_api_response(responses: DataFrame) -> DataFrame:
     whether the text is a JSON object with a non-empty ``results`` array;
     ``complete``, whether the first element has every field a user message
     reads; and ``profile``, that element's fields. Later elements are ignored,
-    whatever they hold. Each text is parsed once.
+    whatever they hold. A first element that is no object has no fields, even
+    if it is text that holds JSON. Each text is parsed once.
     """
     record = ["topic", "partition", "offset", "text"]
     rows = responses.select("topic", "partition", "offset", utf8_text("value").alias("text"))
     rows = rows.select(*record, F.when(is_json_object("text"), F.from_json("text", "results array<string>")["results"])
                        .alias("_results"))
     rows = rows.select(*record, F.coalesce(F.size("_results") > 0, F.lit(False)).alias("usable"),
-                       F.get("_results", F.lit(0)).alias("_first"))
-    rows = rows.select(*record, "usable", json_keys("_first").alias("_keys"),
+                       F.when(_holds_object(F.col("text"), "results", "$.results[0]", r"\[\s*"),
+                              F.get("_results", F.lit(0))).alias("_first"))
+    rows = rows.select(*record, "usable", "_first", json_keys("_first").alias("_keys"),
                        F.from_json("_first", PROFILE_SCHEMA).alias("_p"))
-    rows = rows.select(*record, "usable", "_keys", "_p",
-                       F.from_json(F.col("_p.location")["street"], "map<string, string>").alias("_street"))
+    street = F.when(_holds_object(F.col("_first"), "street", "$.location.street"), F.col("_p.location")["street"])
+    rows = rows.select(*record, "usable", "_keys", "_p", F.from_json(street, "map<string, string>").alias("_street"))
     complete = F.array_size(F.array_intersect("_keys", F.array(*map(F.lit, ("gender", "email", "phone"))))) == 3
     for part, names in PROFILE_FIELDS.items():
         for name in names:

@@ -15,6 +15,8 @@ is written.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -109,6 +111,19 @@ def bucketed_by_source(edges: DataFrame, name: str, buckets: int | None = None)
     return spark.table(name)
 
 
+@contextmanager
+def bucketed_edges(edges: DataFrame) -> Iterator[DataFrame]:
+    """The edge table of ``bucketed_by_source`` for as long as a search needs it.
+
+    Results must be checkpointed by then: the table leaves the catalog. It is
+    external, so its files stay."""
+    name = f"kestrel_edges_{uuid.uuid4().hex[:12]}"
+    try:
+        yield bucketed_by_source(edges, name)
+    finally:
+        edges.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def breadth_first(edges: DataFrame, source: int, max_depth: int = 10, target: int | None = None) -> SearchResult:
     """Level-synchronous directed search from ``source``.
 
@@ -117,15 +132,8 @@ def breadth_first(edges: DataFrame, source: int, max_depth: int = 10, target: in
     first level that reaches it and reports that level and the number of edge
     rows from the previous level into the target, repeats counted.
     """
-    spark = edges.sparkSession
-    name = f"kestrel_edges_{uuid.uuid4().hex[:12]}"
-    weighted = bucketed_by_source(edge_multiset(edges), name)
-    try:
+    with bucketed_edges(edge_multiset(edges)) as weighted:
         return _search(weighted, source, max_depth, target)
-    finally:
-        # The result is built from checkpointed levels only; the edge table's
-        # catalog entry goes (it is external, so its files stay).
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def _search(weighted: DataFrame, source: int, max_depth: int, target: int | None) -> SearchResult:
@@ -164,17 +172,20 @@ def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     ``tolerance``. The edge table is written once, bucketed by ``src``; each
     round moves only one partial sum per vertex and is checkpointed.
     """
-    spark = edges.sparkSession
     degrees = edges.filter("dst is not null").groupBy("src").agg(F.count("dst").alias("degree"))
-    shares = bucketed_by_source(
-        edge_multiset(edges).join(degrees, "src").select("src", "dst", (F.col("m") / F.col("degree")).alias("share")),
-        f"influence_edges_{uuid.uuid4().hex[:12]}")
+    shares = edge_multiset(edges).join(degrees, "src").select("src", "dst", (F.col("m") / F.col("degree")).alias("share"))
     ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).filter("id is not null").distinct()
     vertices = _checkpoint(ids.join(degrees.select(F.col("src").alias("id"), F.lit(False).alias("ends")), "id", "left")
                            .select("id", F.coalesce("ends", F.lit(True)).alias("ends")))
     count = vertices.count()
     if not count:
-        return spark.createDataFrame([], "id bigint, influence double")
+        return edges.sparkSession.createDataFrame([], "id bigint, influence double")
+    with bucketed_edges(shares) as table:
+        return _settled(vertices, table, count, damping, tolerance)
+
+
+def _settled(vertices: DataFrame, shares: DataFrame, count: int, damping: float, tolerance: float) -> DataFrame:
+    """Rounds of passing influence on until it moves no more."""
     now = vertices.select("id", "ends", F.lit(1.0 / count).alias("influence"))
     stuck = vertices.filter("ends").count() / count
     while True:

@@ -12,27 +12,13 @@ checkpointed in the shared folder.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kestrel.operators.graph import bucketed_by_source, edge_multiset, expand_frontier
+from kestrel.operators.graph import bucketed_edges, edge_multiset, expand_frontier
 from kestrel.session import shared_dir
 
 
-@contextmanager
-def _bucketed(edges: DataFrame) -> Iterator[DataFrame]:
-    """``edges`` as a table bucketed by ``src`` that leaves the catalog afterwards."""
-    name = f"kestrel_edges_{uuid.uuid4().hex[:12]}"
-    try:
-        yield bucketed_by_source(edges, name)
-    finally:
-        edges.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
-
-
 def _reversed(edges: DataFrame) -> DataFrame:
     rest = [name for name in edges.columns if name not in ("src", "dst")]
     return edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), *rest)
@@ -72,7 +58,7 @@ def separation_path(edges: DataFrame, source: int, target: int, max_depth: int =
         return [source]
     shared_dir(edges.sparkSession)
     distinct = edge_multiset(edges)
-    with _bucketed(distinct) as forth, _bucketed(_reversed(distinct)) as back:
+    with bucketed_edges(distinct) as forth, bucketed_edges(_reversed(distinct)) as back:
         near, far = _Side(source, forth), _Side(target, back)
         met = False
         while not met and near.size and far.size and len(near.levels) + len(far.levels) - 2 < max_depth:
@@ -126,7 +112,7 @@ def landmark_distances(edges: DataFrame, landmarks: list[int]) -> DataFrame:
     starts = [(own, 1 << i | 1 << i + k, [0 if j % k == i else None for j in range(2 * k)])
               for i, own in enumerate(landmarks)]
     state = spark.createDataFrame(starts, "id bigint, news bigint, distances array<int>")
-    with _bucketed(links) as table:
+    with bucketed_edges(links) as table:
         depth, moving = 0, True
         while moving:
             depth += 1
@@ -170,7 +156,7 @@ def reach_profile(edges: DataFrame, max_depth: int = 10) -> DataFrame:
     ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).filter("id is not null")
     sketches = ids.groupBy("id").agg(F.hll_sketch_agg("id", F.lit(SKETCH_BITS)).alias("sketch"))
     totals: list[float] = []
-    with _bucketed(_reversed(edge_multiset(edges).filter("src <> dst"))) as into:
+    with bucketed_edges(_reversed(edge_multiset(edges).filter("src <> dst"))) as into:
         while len(totals) <= max_depth:
             counts = Observation()
             sketches = sketches.observe(

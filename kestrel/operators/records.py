@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.records import is_json, utf8_text
+from kestrel.functions.records import is_json, json_keys, utf8_text
 from kestrel.functions.text import split_key_value
 from kestrel.functions.util import computed_once
 from kestrel.operators.relational import fits_broadcast
@@ -58,8 +58,9 @@ def winning_commits(records: DataFrame, group: str | None = None,
     partition) the commit record with the highest offset in the commit topic.
     Commits whose key or value does not parse are ignored."""
     raw = records.filter(F.col("topic") == commit_topic).select(
-        F.from_json(utf8_text("key"), COMMIT_KEY_SCHEMA).alias("k"),
-        F.from_json(utf8_text("value"), COMMIT_VALUE_SCHEMA).alias("v"), "offset")
+        utf8_text("key").alias("key"), utf8_text("value").alias("value"), "offset")
+    raw = raw.select(F.when(is_json("key"), F.from_json("key", COMMIT_KEY_SCHEMA)).alias("k"),
+                     F.when(is_json("value"), F.from_json("value", COMMIT_VALUE_SCHEMA)).alias("v"), "offset")
     valid = raw.filter(F.col("k.group").isNotNull() & F.col("k.topic").isNotNull()
                        & F.col("k.partition").isNotNull() & F.col("v.offset").isNotNull())
     if group is not None:
@@ -121,10 +122,6 @@ def split_values(records: DataFrame, sep: str = "=") -> DataFrame:
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def _variant_kind(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
-
-
 def evolve_schema(records: DataFrame, fields: Mapping[str, tuple[str, object]],
                   required: Sequence[str]) -> DataFrame:
     """Read JSON values written under older schema versions with the newest.
@@ -135,25 +132,21 @@ def evolve_schema(records: DataFrame, fields: Mapping[str, tuple[str, object]],
     is absent or holds a JSON value of its type (integers must be JSON
     integers in range; JSON null is not a value). An absent optional field
     takes its default. Records in the old shape and the new one come out with
-    the same columns.
+    the same columns. Other fields don't matter, nor do names among them that
+    occur twice.
     """
     rows = records.select("partition", "offset", utf8_text("value").alias("text"))
-    v = F.when(is_json("text"), F.try_parse_json("text"))
-    rows = rows.select("partition", "offset", computed_once(v).alias("v"))
-    ok = F.startswith(F.schema_of_variant("v"), F.lit("OBJECT"))
+    # Fields are read one by one, as a whole object with a repeated name has no variant.
+    values = F.from_json("text", ", ".join(f"`{name}` variant" for name in fields))
+    rows = rows.select("partition", "offset", json_keys("text").alias("keys"), computed_once(values).alias("v"))
+    ok = F.col("keys").isNotNull()
     out = []
     for name, (typ, default) in fields.items():
-        path = f"$.{name}"
-        kind = _variant_kind(F.col("v"), path)
-        present = F.try_variant_get("v", path, "variant").isNotNull()
-        value = F.try_variant_get("v", path, typ)
-        if typ == "string":
-            typed = kind == "STRING"
-        else:
-            typed = kind.isin(*_INTEGER_KINDS) & value.isNotNull()
-        if name in required:
-            ok = ok & present & typed
-        else:
-            ok = ok & (~present | typed)
+        field = F.col("v")[name]
+        kind, value = F.schema_of_variant(field), F.try_variant_get(field, "$", typ)
+        present = F.array_contains("keys", F.lit(name))
+        typed = kind == "STRING" if typ == "string" else kind.isin(*_INTEGER_KINDS) & value.isNotNull()
+        typed = F.coalesce(typed, F.lit(False))
+        ok = ok & (present & typed if name in required else ~present | typed)
         out.append(F.when(present, value).otherwise(F.lit(default).cast(typ)).alias(name))
     return rows.filter(F.coalesce(ok, F.lit(False))).select("partition", "offset", *out)

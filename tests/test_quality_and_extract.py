@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
 
 from kestrel.operators import extract as X
@@ -88,6 +90,21 @@ def test_api_response_problems(spark):
     assert users.api_dead_letters_of(df).count() == 6
 
 
+def test_text_that_holds_a_profile_is_no_profile(spark):
+    # made-up API bodies for the test
+    profile = {"gender": "x", "name": {"first": "F", "last": "L"}, "email": "e", "login": {"username": "u"},
+               "location": {"street": {"number": 5, "name": "Elm"}, "city": "C", "state": "S", "country": "N", "postcode": 1},
+               "dob": {"date": "d"}, "registered": {"date": "r"}, "phone": "p", "picture": {"medium": "m"}}
+    street = {**profile, "location": {**profile["location"], "street": json.dumps(profile["location"]["street"])}}
+    elsewhere = {"info": {"results": ["x"]}, "results": [profile]}
+    bodies = [{"results": [json.dumps(profile)]}, {"results": [street]}, elsewhere, {"results": json.dumps([profile])}]
+    df = spark.createDataFrame([("t", 0, i, bytearray(json.dumps(body).encode())) for i, body in enumerate(bodies)],
+                               "topic string, partition int, offset bigint, value binary")
+    rows = X.classify_responses(df).orderBy("offset").collect()
+    assert [r.error for r in rows] == ["missing_field", "missing_field", None, "malformed"]
+    assert [(r.gender, r.address) for r in rows] == [(None, None), ("x", None), ("x", "5 Elm, C, S, N"), (None, None)]
+
+
 def test_user_message_problems(spark):
     # made-up user messages for the test
     fields = ["id", "first_name", "last_name", "gender", "address", "post_code", "email", "username",

@@ -69,11 +69,12 @@ def test_replay_without_commit_reads_from_start(spark):
 
 def test_schema_evolution_defaults(spark):
     values = ['{"f1":"p"}', '{"f1":"q","f2":7}', '{"f1":"r","f2":null}', '{"f2":1}', '{"f1":5}',
-              '{"f1":"s","f2":3.5}', '{"f1":"t","f2":99999999999}', "broken", '["f1"]']
+              '{"f1":"s","f2":3.5}', '{"f1":"t","f2":99999999999}', "broken", '["f1"]', '{"f1":"a","x":1,"x":2}',
+              '{"f1":"b"} junk', '{"f1":null}', '{"f1":{"f1":"c"}}', '{"f1":"d","f2":"7"}']
     records = log(spark, [(i, None, v) for i, v in enumerate(values)])
     got = [(r.f1, r.f2) for r in REC.evolve_schema(records, {"f1": ("string", None), "f2": ("int", 0)},
                                                      required=("f1",)).orderBy("offset").collect()]
-    assert got == [("p", 0), ("q", 7)]
+    assert got == [("p", 0), ("q", 7), ("a", 0)]
 
 
 def test_partition_profile(spark):
@@ -98,7 +99,9 @@ def test_lag_is_null_for_a_partition_without_records(spark):
         (bytearray(b'{"group": "g", "topic": "events", "partition": 0}'), bytearray(b"oops"),
          "__consumer_offsets", 0, 50, T0, 0),
         (bytearray(b'{"group": "g", "topic": "events", "partition": 0}'), bytearray(b'{"offset": "x"}'),
-         "__consumer_offsets", 0, 51, T0, 0)], RECORD_SCHEMA)
+         "__consumer_offsets", 0, 51, T0, 0),
+        (bytearray(b'{"group": "g", "topic": "events", "partition": 0}'), bytearray(b'{"offset": 9} junk'),
+         "__consumer_offsets", 0, 52, T0, 0)], RECORD_SCHEMA)
     lag = {r.partition: (r.committed, r.end_offset, r.lag)
            for r in REC.consumer_lag(data.unionByName(c).unionByName(broken),
                                      REC.winning_commits(data.unionByName(c).unionByName(broken))).collect()}
