@@ -7,10 +7,11 @@ frequency in turn and paired with the next word, which counts longer phrases
 the same way. Tasks count stretches of bounded size; the counts of equal
 phrases are then summed up by Spark, so no vocabulary has to fit anywhere.
 
-A phrase is only as frequent as the shorter ones inside it. So hashes of short
-phrases are counted first, and which of them are frequent enough reaches the
-tasks as a sieve of fixed size. It may let rare phrases pass but holds no
-frequent one back, so it saves work and changes no result.
+Nearly all different phrases are rare. So only short hashes are counted first,
+shorter phrases before longer ones, which can't be more frequent. Which hashes
+are frequent enough reaches the tasks as a sieve of fixed size. It may let rare
+phrases pass but holds no frequent one back, so it saves work and changes no
+result.
 """
 
 from __future__ import annotations
@@ -46,6 +47,8 @@ STRETCH = 1 << 19
 FREQUENT, FREQUENT_LENGTH = 100_000, 100
 #: The sieve has 2**SIEVE_BITS bits, put together from blocks of 2**_BLOCK_BITS.
 SIEVE_BITS, _BLOCK_BITS = 26, 16
+#: Bits of the hashes that are counted for it, and bytes of text whose hashes are added up together.
+CODE_BITS, BUCKET_BYTES = 40, 1 << 24
 
 _STOP = b"."
 _STOPS = b".,;:!?\n\x0b\x0c\r"
@@ -184,17 +187,45 @@ def _in_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.n
         yield from taken(lang)
 
 
-def _frequent(docs: DataFrame, length: int, sieve: np.ndarray, min_count: int) -> np.ndarray:
-    """A sieve that lets phrases of ``length`` words pass if their hashes occur ``min_count`` times.
+def pack(codes: np.ndarray, counts: np.ndarray) -> bytes:
+    """Sorted hashes and their counts, laid out so that the shuffle compresses them to about three bytes each."""
+    steps = np.diff(codes, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)
+    return steps.T.tobytes() + counts.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
-    ``sieve`` lets the frequent shorter ones pass."""
+
+def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(packed, dtype=np.uint8).reshape(12, -1)
+    return (np.cumsum(np.ascontiguousarray(planes[:8].T).view(np.uint64).ravel(), dtype=np.uint64),
+            np.ascontiguousarray(planes[8:].T).view("<u4").ravel())
+
+
+def _frequent(docs: DataFrame, lengths: range, sieve: np.ndarray, min_count: int, buckets: int) -> np.ndarray:
+    """A sieve that lets phrases of ``lengths`` pass if their hashes occur ``min_count`` times.
+
+    ``sieve`` lets the frequent shorter ones pass. Hashes travel sorted, in one
+    string per stretch and bucket, and are added up bucket by bucket."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, numbers, words in _in_stretches(batches):
-            for _, _, codes, counts in count_phrases(numbers, words, range(length, length + 1), sieve, length - 1, False):
-                yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts)], names=["code", "n"])
+            found = list(count_phrases(numbers, words, lengths, sieve, lengths.start - 1, False))
+            codes = np.concatenate([codes for _, _, codes, _ in found]) >> np.uint64(64 - CODE_BITS)
+            order = np.argsort(codes)
+            codes, counts = codes[order], np.concatenate([counts for *_, counts in found])[order]
+            bucket = (codes * np.uint64(buckets) >> np.uint64(CODE_BITS)).astype(np.int64)
+            starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), pa.array(
+                [pack(codes[i:j], counts[i:j]) for i, j in zip(starts, [*starts[1:], len(codes)])], pa.binary())],
+                names=["bucket", "packed"])
+
+    def added_up(table: pa.Table) -> pa.Table:
+        codes, counts = (np.concatenate(column) for column in zip(*map(unpack, table["packed"].to_pylist())))
+        order = np.argsort(codes)
+        codes = codes[order]
+        starts = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1])))
+        often = np.add.reduceat(counts[order], starts, dtype=np.int64) >= min_count
+        return pa.table({"bit": pa.array(np.unique(codes[starts[often]] >> np.uint64(CODE_BITS - SIEVE_BITS)), pa.int64())})
 
     @F.arrow_udf("binary")
-    def packed(column: pa.Array) -> pa.Array:
+    def block_of(column: pa.Array) -> pa.Array:
         blocks = []
         for own in column.to_pylist():
             block = np.zeros(1 << _BLOCK_BITS, dtype=bool)
@@ -202,13 +233,12 @@ def _frequent(docs: DataFrame, length: int, sieve: np.ndarray, min_count: int) -
             blocks.append(np.packbits(block, bitorder="little").tobytes())
         return pa.array(blocks, pa.binary())
 
-    codes = docs.mapInArrow(hashed, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    bits = codes.filter(F.col("n") >= min_count).select(F.shiftrightunsigned("code", 64 - SIEVE_BITS).alias("bit"))
+    bits = docs.mapInArrow(hashed, "bucket long, packed binary").groupBy("bucket").applyInArrow(added_up, "bit long")
     blocks = bits.groupBy(F.shiftright("bit", _BLOCK_BITS).alias("block")).agg(
         F.collect_set(F.col("bit").bitwiseAND((1 << _BLOCK_BITS) - 1)).alias("bits"))
     found = np.zeros((1 << SIEVE_BITS - _BLOCK_BITS, 1 << _BLOCK_BITS - 3), dtype=np.uint8)
-    for row in blocks.select("block", packed("bits").alias("packed")).collect():  # at most 2**SIEVE_BITS bits in all
-        found[row["block"]] = np.frombuffer(row["packed"], dtype=np.uint8)
+    for row in blocks.select("block", block_of("bits").alias("bits")).collect():  # at most 2**SIEVE_BITS bits in all
+        found[row["block"]] = np.frombuffer(row["bits"], dtype=np.uint8)
     return found.reshape(-1)
 
 
@@ -218,9 +248,10 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
     ``docs`` has (lang, text). An empty phrase of length 0 stands for all words
     of a language. The result is a written table.
     """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     sieve = np.zeros(1 << SIEVE_BITS - 3, dtype=np.uint8)
-    for length in range(1, max_words):
-        sieve |= _frequent(docs, length, sieve, min_count)
+    for lengths in [range(1, 3), *(range(length, length + 1) for length in range(3, max_words + 1))]:
+        sieve |= _frequent(docs, lengths, sieve, min_count, size // BUCKET_BYTES + 1)
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(lang: str, length: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
@@ -230,7 +261,7 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
 
         for lang, numbers, words in _in_stretches(batches):
             yield rows(lang, 0, pa.array([b""]), np.array([np.count_nonzero(numbers)]))
-            for length, phrases, _, counts in count_phrases(numbers, words, range(1, max_words + 1), sieve, max_words - 1, True):
+            for length, phrases, _, counts in count_phrases(numbers, words, range(1, max_words + 1), sieve, max_words, True):
                 yield rows(lang, length, phrases, counts)
 
     found = docs.mapInArrow(spelled, "lang string, length int, phrase binary, n long")
