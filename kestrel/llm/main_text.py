@@ -38,7 +38,7 @@ REPEATED = 0.5
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.S | re.I)
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)>|<[!?/][^>]*>", re.S | re.I)
 _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that start and end a block of text.
@@ -52,6 +52,16 @@ _NOISE_NAMES = re.compile(
     r"notices?|cookies?|consent|newsletter|subscribe|login|popup|modal|share|sharing|social|related|search|"
     r"complementary|contentinfo)(?:-(?:ads?|area|banner|bar|box|buttons?|form|item|links?|list|menu|posts?|share|slot|widget))*",
     re.I)
+#: Parts of class names, split at hyphens, underscores and capitals, that tell the same if they come first or last.
+_NOISE_PARTS = re.compile(r"ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|nav|navbar|navigation|menu|breadcrumbs?|footer|"
+                          r"comments?|notices?|cookies?|consent|newsletter|subscribe|signup|login|popup|modal|share|sharing")
+#: Parts that make a name one of the layout, as in ``has-sidebar`` or ``comments-open``.
+_LAYOUT_PARTS = set("has no not with without open closed enabled disabled content layout".split())
+#: Parts that tell the header of a site from that of an article.
+_OF_SITE = set("site top global main masthead".split())
+#: Elements that such names are judged on; headings and paragraphs may be named after their subject.
+_CONTAINERS = set("div section ul ol dl table header span figure fieldset details".split())
+_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 #: Elements that hold the article whatever their names say: ``<body class="sidebar">`` tells of a layout.
 _NEVER_NOISE = {"html", "body", "main", "article"}
 #: Elements that a head can hold; any other one ends it, as ``</head>`` may be left out.
@@ -61,6 +71,15 @@ _SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td"
                  "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 
 
+def is_noise_class(name: str) -> bool:
+    """Whether a class name such as ``reader-comments`` or ``siteHeader`` tells of something other than main text."""
+    parts = [part.lower() for part in _PART.findall(name)]
+    if len(parts) < 2 or _LAYOUT_PARTS.intersection(parts):
+        return False
+    return bool(_NOISE_PARTS.fullmatch(parts[0]) or _NOISE_PARTS.fullmatch(parts[-1])
+                or "header" in parts and _OF_SITE.intersection(parts))
+
+
 def page_blocks(page: str | None) -> list[tuple[str, int, str]]:
     """(branch, verdict, text) of the blocks of a page, in order.
 
@@ -122,16 +141,21 @@ def page_blocks(page: str | None) -> list[tuple[str, int, str]]:
                     if stack[i][0] in _BLOCK:
                         break
             verdict = stack[-1][2]
-            names = [next(filter(None, a.groups()[1:]), "") for a in _ATTRIBUTE.finditer(token[4])]
+            attributes = [(a[1].lower(), next(filter(None, a.groups()[1:]), "")) for a in _ATTRIBUTE.finditer(token[4])]
+            names = [value for _, value in attributes]
+            classes = [name for kind, value in attributes if kind == "class" for name in value.split()]
             if tag == "main" or tag == "article" and (verdict >= 0 or only_a_form()):
                 verdict = 1
             elif verdict >= 0 and tag not in _NEVER_NOISE:
                 if tag in _NOISE_ELEMENTS or tag == "header" and verdict == 0 or any(
-                        _NOISE_NAMES.fullmatch(name) for text in names for name in text.split()):
+                        _NOISE_NAMES.fullmatch(name) for text in names for name in text.split()) or (
+                        tag in _CONTAINERS and any(map(is_noise_class, classes))):
                     verdict = -1
                 elif "main" in names:
                     verdict = 1
-            stack.append((tag, ".".join([tag, *sorted(names)]), verdict))
+            # Names with numbers, as in ``postid-7``, belong to one page and not to a style.
+            style = sorted(name for name in set(classes) if not any(map(str.isdigit, name)))
+            stack.append((tag, ".".join([tag, *style]), verdict))
     if stack[-1][0] == "head" and page[at:].strip():
         leave_head()
     pieces.append(html.unescape(page[at:]))

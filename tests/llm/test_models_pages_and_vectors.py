@@ -103,6 +103,36 @@ def test_main_text_survives_layout_names_and_open_heads(page):
     assert [text for _, verdict, text in main_text.page_blocks(page) if verdict >= 0] == ["Story"]
 
 
+@pytest.mark.parametrize("name", [
+    "comment-section", "reader-comments", "user-comment", "cookie-notice", "site-header", "page-footer", "left-sidebar",
+    "sidebar-right", "newsletter-signup", "google-ads", "ad_unit", "leftSidebar", "siteHeader", "commentList"])
+def test_main_text_leaves_out_what_is_named_as_something_else(name):
+    for page in (f'<div class="{name}"><p>Other</p></div><div class="story"><p>Story</p></div>',
+                 f'<article><p>Story</p><div class="x {name}"><p>Other</p></div></article>'):
+        assert [text for _, verdict, text in main_text.page_blocks(page) if verdict >= 0] == ["Story"]
+
+
+@pytest.mark.parametrize("page", [
+    '<p>a<img alt="5" screen"> b</p><p title="x">c</p>', "<p>a<img alt=5' x> b</p><p title='>'>c</p>",
+    '<p>a<br class=> b</p><p id="related-work">c</p>', '<div class="content-sidebar-wrap no-comments"><p>a b<h2 class="menu-design">c</h2></div>'])
+def test_markup_never_becomes_text(page):
+    assert [text for _, verdict, text in main_text.page_blocks(page) if verdict >= 0] == ["a b", "c"]
+
+
+def test_style_tree_sees_through_names_of_single_pages(spark):
+    rows = [(i, f"http://blog.example/{i}", f'<body class="single postid-{i}" id="p{i}"><div class="post-{i} text"><p>Story {i}</p></div>'
+             f'<div class="end"><p>All rights reserved</p></div><div class="user-comment"><p>Reader {i} says hi</p></div>') for i in range(40)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {row["text"] for row in found} == {f"Story {i}" for i in range(40)}
+
+
+def test_main_text_of_very_long_and_repeated_pages(spark):
+    long = "<article>" + "".join(f"<p>Part {i}</p>" for i in range(50_000)) + "</article>"
+    rows = [(1, "http://a.example/", long), (2, "http://b.example/", "<p>x</p>"), (2, "http://b.example/", "<p>x</p>")]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((row["page_id"], row["text"].count("\n")) for row in found) == [(1, 49_999), (2, 0), (2, 0)]
+
+
 def test_main_text_drops_what_articles_of_a_host_repeat(spark):
     def page(host: str, number: int, story: object) -> tuple:
         return (number, f"http://{host}.example/{number}",
