@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from kestrel.llm.frames import staged
 
 #: Vectors per block of the approximation file, queries per block, and grid cells per component (one byte).
+#: Components are cut off at this size, so that inner products fit into 38 digits.
+LARGEST = 1 << 55
 BLOCK = 4096
 QUERY_BLOCK = 1024
 CELLS = 256
@@ -29,11 +31,14 @@ def _bounds(k: int, low: int, width: int):
         for block in blocks:
             for queries, query_ids, cells, ids in zip(block["queries"], block["query_ids"], block["cells"], block["ids"]):
                 ids, query_ids = np.asarray(ids), np.asarray(query_ids)
-                q = np.frombuffer(queries, dtype="<i4").reshape(len(query_ids), -1).astype(np.float64)
+                q = np.frombuffer(queries, dtype="<i8").reshape(len(query_ids), -1).astype(np.float64)
                 middle = np.frombuffer(cells, dtype=np.uint8).reshape(len(ids), -1) * float(width) + low + (width - 1) / 2
                 score = q @ middle.T
                 score[query_ids[:, None] == ids[None, :]] = -np.inf
                 slack = np.abs(q).sum(axis=1) * (width - 1) / 2
+                # Rounding counts only where numbers are too large for a double.
+                largest = np.abs(q) @ np.abs(middle).max(axis=0)
+                slack += np.where(largest > 2.0 ** 52, largest * 1e-12, 0)
                 kth = np.partition(score, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(q), -np.inf)
                 row, column = np.nonzero((score + 2 * slack[:, None] >= kth[:, None]) & (score > -np.inf))
                 yield pd.DataFrame({"query_id": query_ids[row], "vec_id": ids[column],
@@ -60,9 +65,10 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, id_col
     smaller id, fewer rows if there are fewer vectors. Rows with null ids, null
     or empty vectors or null components take no part; only vectors of equal
     length are compared. Equal ids count as one vector's copies and are never
-    each other's results.
+    each other's results. Components beyond ``LARGEST`` count as that, and
+    scores beyond a 64-bit number as the largest or smallest one.
     """
-    known = staged(vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).cast("array<int>").alias("vector"),
+    known = staged(vectors.select(F.col(id_col).alias("vec_id"), F.transform(F.col(vector_col).cast("array<long>"), lambda x: F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), x))).alias("vector"),
                                   is_query.alias("is_query"))
                    .filter(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & ~F.exists("vector", F.isnull)), "vectors")
     # Of equal vectors only the k + 1 smallest ids can be results: one of them may be the query itself.
@@ -76,7 +82,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, id_col
     cell = lambda x: F.lpad(F.hex(F.floor((x - F.lit(low)) / F.lit(width)).cast("int")), 2, "0")
     file = staged(_blocks(stored, BLOCK, count, F.unhex(F.array_join(F.transform("vector", cell), "")), ("ids", "cells")),
                   "vectors-approximated")
-    little = lambda x: F.concat(*[F.lpad(F.hex(F.shiftright(x, 8 * i).bitwiseAND(F.lit(255))), 2, "0") for i in range(4)])
+    little = lambda x: F.concat(*[F.lpad(F.hex(F.shiftright(x, 8 * i).bitwiseAND(F.lit(255))), 2, "0") for i in range(8)])
     asked = staged(_blocks(queries, QUERY_BLOCK, queries.count(), F.unhex(F.array_join(F.transform("vector", little), "")),
                            ("query_ids", "queries")), "vectors-asked")
     # Every block of queries meets every block of the file.
@@ -94,14 +100,20 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, id_col
     of_query = queries.dropDuplicates(["vec_id"]).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("q"))
     of_stored = stored.dropDuplicates(["vec_id"])
 
+    # Plain 64-bit numbers wherever no sum can leave their range.
+    dims = stored.agg(F.max(F.size("vector"))).first()[0] or 0
+    kind = "long" if dims * max(abs(low), abs(high)) ** 2 < 1 << 63 else "decimal(18,0)"
+    total = "long" if kind == "long" else "decimal(38,0)"
+
     def exact(some: DataFrame) -> DataFrame:
-        products = F.zip_with("q", "vector", lambda a, b: a.cast("long") * b)
+        products = F.zip_with("q", "vector", lambda a, b: a.cast(kind) * b.cast(kind))
         return some.join(of_query, "query_id").join(of_stored, "vec_id").select(
-            "query_id", "vec_id", F.aggregate(products, F.lit(0).cast("long"), lambda a, b: a + b).alias("score"))
+            "query_id", "vec_id", F.aggregate(products, F.lit(0).cast(total), lambda a, b: (a + b).cast(total)).alias("score"))
 
     first = staged(exact(open_pairs.filter(F.col("place") <= k)), "vectors-first")
     reached = first.groupBy("query_id").agg(F.min("score").alias("reached"))
     rest = exact(open_pairs.filter(F.col("place") > k).join(reached, "query_id").filter("upper >= reached"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (first.unionByName(rest).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+            .select("query_id", "rank", "vec_id", F.greatest(F.lit(-(1 << 63)), F.least(F.lit((1 << 63) - 1), F.col("score")))
+                    .cast("long").alias("score")))

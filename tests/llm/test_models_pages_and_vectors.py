@@ -166,6 +166,18 @@ def test_top_inner_products_equal_brute_force(spark, monkeypatch):
     assert vector_search.top_inner_products(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_large_components_take_part(spark):
+    draw = np.random.default_rng(4)
+    vectors = [(i, [int(x) for x in draw.integers(-9, 9, 3)]) for i in range(60)] + [(60, [6_400_000_000, 1, 0]), (61, [0, -2**50, 5])]
+    frame = spark.createDataFrame(vectors, "vec_id long, vector array<long>")
+    found = vector_search.top_inner_products(frame, F.col("vec_id") % 20 == 0, k=5).collect()
+    expected = []
+    for key, own in vectors[::20]:
+        scores = sorted((-sum(a * b for a, b in zip(own, other)), i) for i, other in vectors if i != key)[:5]
+        expected += [(key, rank + 1, i, max(-2**63, min(2**63 - 1, -score))) for rank, (score, i) in enumerate(scores)]
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_twenty_nearest_embeddings_of_every_query(spark, folder):
     rows = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding").collect()
     ids = np.array([row["vec_id"] for row in rows])
