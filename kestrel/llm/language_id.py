@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -176,15 +176,15 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col:
     """
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
                         F.xxhash64(id_col, text_col).alias("key")).filter("text is not null and lang is not null")
-    counts = known.groupBy("lang").count().collect()  # one row per language
-    chosen = None
-    for row in sorted(counts, key=lambda row: row["lang"]):
-        # A hash below this bound leaves about twice the documents wanted, the smallest hashes are taken.
-        bound = min(2**64 - 1, (2 * max_documents + 50) * 2**64 // row["count"]) - 2**63
-        part = (known.filter((F.col("lang") == row["lang"]) & (F.col("key") <= bound))
-                .orderBy("key").limit(max_documents))
-        chosen = part if chosen is None else chosen.unionByName(part)
-    rows = [] if chosen is None else sorted(chosen.collect(), key=lambda row: (row["key"], row["text"], row["lang"]))
+    # A hash below this bound leaves about twice the documents wanted, the smallest hashes are taken.
+    # One row per language; all languages are then read in one scan.
+    bounds = [(row["lang"], min(2**64 - 1, (2 * max_documents + 50) * 2**64 // row["count"]) - 2**63)
+              for row in known.groupBy("lang").count().collect()]
+    near = known.join(F.broadcast(docs.sparkSession.createDataFrame(bounds, "lang string, bound long")), "lang").filter(
+        F.col("key") <= F.col("bound"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key", "text"))
+    rows = near.withColumn("place", place).filter(F.col("place") <= max_documents).select("text", "lang", "key").collect()
+    rows.sort(key=lambda row: (row["key"], row["text"], row["lang"]))
     return train([row["text"] for row in rows], [row["lang"] for row in rows])
 
 

@@ -117,13 +117,13 @@ def user_message_schema() -> str:
     return ", ".join(f"{f} string" for f in STORED_USER_FIELDS)
 
 
-def classify_responses(responses: DataFrame) -> DataFrame:
+def classify_responses(responses: DataFrame, keep: Sequence[str] = ("offset",)) -> DataFrame:
     """Every response once: its text, the reason it cannot become a user
     message (or null) and, for usable ones, the flat message fields and id."""
     error = (F.when(~F.col("usable"), F.lit("malformed"))
              .when(~F.col("complete"), F.lit("missing_field")))
     return unwrap_api_response(responses).select(
-        "offset", "text", computed_once(error).alias("error"), record_id("topic", "partition", "offset").alias("id"),
+        *keep, "text", computed_once(error).alias("error"), record_id("topic", "partition", "offset").alias("id"),
         *flatten_profile(F.col("profile")))
 
 

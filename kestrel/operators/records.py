@@ -38,17 +38,20 @@ def latest_per_key(records: DataFrame, keys: Sequence[str] = ("topic", "partitio
     return records.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"latest.{c}").alias(c) for c in carry])
 
 
+def keyed_records(records: DataFrame, topic: str | None = "compacted_log") -> DataFrame:
+    """The records of a topic that have a key, key and value as text."""
+    rows = records if topic is None else records.filter(F.col("topic") == topic)
+    return rows.filter(F.col("key").isNotNull()).select(
+        "topic", "partition", utf8_text("key").alias("key"), utf8_text("value").alias("value"), "offset", "timestamp")
+
+
 def compact_records(records: DataFrame, topic: str | None = "compacted_log",
                     drop_tombstones: bool = True) -> DataFrame:
     """Log compaction: per (topic, partition, key text) the value of the
     highest offset; a null value (tombstone) deletes the key when
     ``drop_tombstones`` is set, whatever came before. Timestamps play no part.
     Applying it again changes nothing."""
-    rows = records if topic is None else records.filter(F.col("topic") == topic)
-    rows = rows.filter(F.col("key").isNotNull()).select(
-        "topic", "partition", utf8_text("key").alias("key"), utf8_text("value").alias("value"),
-        "offset", "timestamp")
-    latest = latest_per_key(rows)
+    latest = latest_per_key(keyed_records(records, topic))
     return latest.filter(F.col("value").isNotNull()) if drop_tombstones else latest
 
 

@@ -73,8 +73,7 @@ def ingest_user_stream(spark: SparkSession, data_dir: str, topic: str = "users_c
     """The user table after the users topic has been streamed into it."""
     base = base or fresh_dir(spark, "users")
     namespace = namespace or f"users_{uuid.uuid4().hex[:10]}"
-    ST.ingest_users(record_stream(spark, data_dir, topic), namespace, f"{base}/keyspace",
-                    f"{base}/dead-letters", f"{base}/checkpoint")
+    ST.ingest_users(record_stream(spark, data_dir, topic), namespace, f"{base}/keyspace", f"{base}/checkpoint")
     return ST.read_users(spark, namespace)
 
 
@@ -82,8 +81,7 @@ def index_change_events(spark: SparkSession, data_dir: str, topic: str = "page_c
                         base: str | None = None) -> DataFrame:
     """The document index after the change feed has been streamed into it."""
     base = base or fresh_dir(spark, "index")
-    ST.index_change_events(record_stream(spark, data_dir, topic), f"{base}/index", f"{base}/dead-letters",
-                           f"{base}/checkpoint")
+    ST.index_change_events(record_stream(spark, data_dir, topic), f"{base}/index", f"{base}/checkpoint")
     return ST.read_index(spark, f"{base}/index")
 
 
@@ -100,9 +98,8 @@ def users_from_responses(responses: DataFrame, base: str, namespace: str) -> Dat
     the user table, and return the table as SQL clients see it. Everything
     lives below ``base``; running again with the same one resumes."""
     spark = responses.sparkSession
-    ST.publish_user_messages(responses, f"{base}/messages", f"{base}/refused", f"{base}/checkpoint-messages")
-    ST.ingest_users(ST.published_messages(spark, f"{base}/messages"), namespace, f"{base}/keyspace",
-                    f"{base}/dead-letters", f"{base}/checkpoint-users")
+    ST.publish_user_messages(responses, f"{base}/messages", f"{base}/checkpoint-messages")
+    ST.ingest_users(ST.published_messages(spark, f"{base}/messages"), namespace, f"{base}/keyspace", f"{base}/checkpoint-users")
     return spark.sql(f"SELECT * FROM `{namespace}`.`users`")
 
 

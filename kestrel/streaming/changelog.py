@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kestrel.functions.records import utf8_text
-from kestrel.streaming.streams import run_stream
+from kestrel.streaming.appended import run_stream
 
 _CHANGES = ("topic string, partition int, offset bigint, micros bigint, key string, change string, "
             "old_value string, new_value string")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kestrel.streaming.streams import run_stream
+from kestrel.streaming.appended import run_stream
 
 _NOTES = "reader string, batch_id bigint, topic string, partition int, next_offset bigint, n bigint"
 

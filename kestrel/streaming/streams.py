@@ -2,63 +2,23 @@
 
 Every pipeline keeps its progress in a checkpoint folder on shared storage,
 so it can be stopped and resumed (or restarted after a lost driver) without
-losing or repeating input.
-
-Sinks that hold keyed rows are written by ``foreachBatch`` into a new folder
-per micro-batch attempt and recorded in a journal once written; readers take
-one recorded attempt per batch, so a batch replayed after a failure leaves
-the result unchanged (at-least-once delivery, exactly-once effect) and
-nothing is ever overwritten. Reading such a sink resolves each key to its
-latest row, like an upsert table; the resolution is a ``max_by`` aggregate,
-so it needs no per-key state in the stream and scales with the data rather
-than with the number of keys held in memory. A maintenance step
-(``fold_batches``) folds the batches written so far into a resolved
-snapshot, so reads stay proportional to the live keys plus the batches since
-the last fold.
+losing or repeating input. Rows are appended to a table as they are decoded,
+refused ones with the reason beside the others, and readers resolve each key
+to its latest row, like an upsert table. The resolution is a ``max_by``
+aggregate, so no key needs state in the stream. See ``appended`` for how rows
+are stored and how reads stay short.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from kestrel.functions.records import encode_json, json_keys, utf8_text
 from kestrel.operators import extract as X
-from kestrel.operators.records import compact_records, latest_per_key
-from kestrel.sources.sinks import write_records
-
-BATCH_COLUMN = "batch_id"
-
-
-# -- running -------------------------------------------------------------------
-
-
-def run_stream(writer, checkpoint: str, trigger: str = "availableNow", query_name: str | None = None,
-               wait: bool = True) -> StreamingQuery:
-    """Start a configured ``DataStreamWriter`` with its own checkpoint.
-
-    ``trigger='availableNow'`` processes everything present and stops (a
-    resumable batch run); any other value is a processing interval such as
-    ``'10 seconds'`` for a query that keeps running. Independent readers of
-    one source use separate checkpoints and each see every record.
-    """
-    writer = writer.option("checkpointLocation", checkpoint)
-    if query_name:
-        writer = writer.queryName(query_name)
-    if trigger == "availableNow":
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=trigger)
-    query = writer.start()
-    if wait:
-        query.awaitTermination()
-    return query
+from kestrel.operators.records import keyed_records, latest_per_key
+from kestrel.streaming.appended import append_stream, fold_rows, open_table, read_rows, row_folders, run_stream
 
 
 def stop_stream(query: StreamingQuery) -> None:
@@ -66,142 +26,9 @@ def stop_stream(query: StreamingQuery) -> None:
     query.stop()
 
 
-@contextmanager
-def _cached(df: DataFrame):
-    """Keep a micro-batch's classified rows while several sinks read them,
-    so each record is decoded once per batch."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
-ATTEMPT_COLUMN = "attempt"
-SNAPSHOT_COLUMN = "upto"
-JOURNAL_SCHEMA = "kind string, number bigint, attempt string, origin string"
-
-
-def _new_attempt() -> str:
-    # A letter first, so the folder value is always read back as text.
-    return f"a{uuid.uuid4().hex[:16]}"
-
-
-def journal_table(folder: str) -> str:
-    """One row per completed write of a batch folder: ``('batch', batch id,
-    attempt)`` after a micro-batch attempt is written, ``('fold', last batch
-    folded, attempt)`` after a snapshot is written."""
-    return f"{folder}-journal"
-
-
-def snapshot_folder(folder: str) -> str:
-    """Where the folded snapshots of a batch folder live."""
-    return f"{folder}-snapshots"
-
-
-def _record(spark: SparkSession, folder: str, kind: str, number: int, attempt: str, origin: str = "") -> None:
-    spark.createDataFrame([(kind, number, attempt, origin)], JOURNAL_SCHEMA).write.mode("append").parquet(
-        journal_table(folder))
-
-
-def _number_of(spark: SparkSession, folder: str, origin: str) -> int:
-    """The number a batch has in this folder: the one it had before, if it is
-    replayed, else the next one after all batches and folds."""
-    journal = spark.read.schema(JOURNAL_SCHEMA).parquet(journal_table(folder))
-    known, last = journal.agg(F.min(F.when(F.col("origin") == origin, F.col("number"))), F.max("number")).first()
-    return known if known is not None else (-1 if last is None else last) + 1
-
-
-def write_batch(rows: DataFrame, folder: str, batch_id: int, stream: str = "") -> None:
-    """Write one attempt of a micro-batch to a new folder, then record it in
-    the journal.
-
-    A replayed batch writes another attempt with the same rows, and readers
-    take one recorded attempt per batch, so a replay changes nothing; an
-    attempt that failed half-way was never recorded and is never read.
-    Nothing is overwritten or deleted.
-
-    Streaming queries number their batches from 0, so a query with a new
-    checkpoint repeats numbers. ``stream`` tells queries apart, and the folder
-    numbers the batches of all of them in the order in which they arrive.
-    """
-    attempt, origin = _new_attempt(), f"{stream}:{batch_id}"
-    number = batch_id if batch_id < 0 else _number_of(rows.sparkSession, folder, origin)
-    rows.write.parquet(f"{folder}/{BATCH_COLUMN}={number}/{ATTEMPT_COLUMN}={attempt}")
-    _record(rows.sparkSession, folder, "batch", number, attempt, origin)
-
-
-def _query_id(batch: DataFrame, checkpoint: str) -> str:
-    """The id of the streaming query, which its checkpoint keeps over restarts."""
-    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or checkpoint
-
-
-def init_batch_folder(spark: SparkSession, folder: str, schema: str | StructType) -> None:
-    """Record an empty batch -1, so the folder reads (empty) before any data
-    has arrived. A resumed stream records another empty attempt of batch -1,
-    which readers treat like any replayed attempt."""
-    write_batch(spark.createDataFrame([], schema), folder, -1)
-
-
-def _latest_snapshot(spark: SparkSession, folder: str) -> tuple[int, str | None]:
-    row = (spark.read.parquet(journal_table(folder)).filter(F.col("kind") == "fold")
-           .orderBy(F.col("number").desc(), F.col(ATTEMPT_COLUMN).desc()).first())
-    return (row["number"], row[ATTEMPT_COLUMN]) if row else (-2, None)
-
-
-def _snapshot(spark: SparkSession, folder: str, upto: int, attempt: str | None, schema) -> DataFrame:
-    if attempt is None:
-        return spark.createDataFrame([], schema)
-    return (spark.read.parquet(snapshot_folder(folder))
-            .filter((F.col(SNAPSHOT_COLUMN) == upto) & (F.col(ATTEMPT_COLUMN) == attempt))
-            .drop(SNAPSHOT_COLUMN, ATTEMPT_COLUMN))
-
-
-def _recorded_batches(spark: SparkSession, folder: str, after: int, upto: int | None = None) -> DataFrame:
-    """Rows of the batches after ``after`` (up to ``upto``), one recorded
-    attempt per batch. Partition filters prune older batch folders unread."""
-    in_range = F.col(BATCH_COLUMN) > after
-    if upto is not None:
-        in_range = in_range & (F.col(BATCH_COLUMN) <= upto)
-    chosen = (spark.read.parquet(journal_table(folder)).filter(F.col("kind") == "batch")
-              .select(F.col("number").alias(BATCH_COLUMN), ATTEMPT_COLUMN, "origin").filter(in_range)
-              .groupBy(BATCH_COLUMN, "origin").agg(F.max(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN)))
-    # One row per batch since the last fold: adaptive execution broadcasts it
-    # when it is measured small, and shuffles it otherwise.
-    rows = spark.read.parquet(folder).filter(in_range)
-    return rows.join(chosen, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(BATCH_COLUMN, ATTEMPT_COLUMN)
-
-
-def read_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of a batch folder: the newest snapshot plus the recorded
-    batches written after it."""
-    upto, attempt = _latest_snapshot(spark, folder)
-    recent = _recorded_batches(spark, folder, upto)
-    return _snapshot(spark, folder, upto, attempt, recent.schema).unionByName(recent)
-
-
-def fold_batches(spark: SparkSession, folder: str, resolve: Callable[[DataFrame], DataFrame]) -> int:
-    """Fold every recorded batch so far into a new snapshot, resolved with
-    ``resolve`` (for example the latest row per key, deletes kept), so that
-    later reads no longer grow with the stream's history. Safe to run while
-    the stream is writing: batches after the fold point stay unfolded.
-    Returns the last batch id folded."""
-    upto, attempt = _latest_snapshot(spark, folder)
-    journal = spark.read.parquet(journal_table(folder))
-    last = journal.filter(F.col("kind") == "batch").agg(F.max("number")).first()[0]
-    if last is None or last <= upto:
-        return upto
-    recent = _recorded_batches(spark, folder, upto, last)
-    rows = _snapshot(spark, folder, upto, attempt, recent.schema).unionByName(recent)
-    new = _new_attempt()
-    resolve(rows).write.parquet(f"{snapshot_folder(folder)}/{SNAPSHOT_COLUMN}={last}/{ATTEMPT_COLUMN}={new}")
-    _record(spark, folder, "fold", last, new)
-    return last
-
-
-def read_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
-    """The records a stream set aside, one recorded attempt per batch."""
-    return read_batches(spark, folder)
+def read_dead_letters(spark: SparkSession, table: str) -> DataFrame:
+    """``partition, offset, value, error``: the records that a stream into ``table`` set aside."""
+    return read_rows(spark, table).filter("error is not null").select("partition", "offset", "value", "error")
 
 
 # -- mirroring -----------------------------------------------------------------
@@ -220,37 +47,26 @@ def mirror_records(stream: DataFrame, sink: str, checkpoint: str, trigger: str =
 
 # -- compaction ------------------------------------------------------------------
 
-COMPACTED_SCHEMA = "topic string, partition int, key string, value string, offset bigint, timestamp timestamp"
-
 
 def compact_stream(stream: DataFrame, table: str, checkpoint: str, topic: str = "compacted_log",
                    trigger: str = "availableNow", wait: bool = True) -> StreamingQuery:
     """Keep a compacted view of a keyed topic current as records arrive.
 
-    Each micro-batch writes the latest record per key within the batch,
-    tombstones included, to its own folder; ``read_compacted`` then resolves
-    each key to its highest offset across batches and drops the keys whose
-    latest record is a tombstone.
+    ``read_compacted`` resolves each key to its highest offset and drops the
+    keys whose latest record is a tombstone.
     """
-    spark = stream.sparkSession
-    init_batch_folder(spark, table, COMPACTED_SCHEMA)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(compact_records(batch, topic, drop_tombstones=False), table, batch_id, _query_id(batch, checkpoint))
-
-    writer = stream.writeStream.foreachBatch(handle)
-    return run_stream(writer, checkpoint, trigger, wait=wait)
+    return append_stream(keyed_records(stream, topic), table, checkpoint, trigger, wait)
 
 
 def read_compacted(spark: SparkSession, table: str, keep_tombstones: bool = False) -> DataFrame:
     """The live compacted view: latest row per key, deletes applied unless kept."""
-    latest = latest_per_key(read_batches(spark, table))
+    latest = latest_per_key(read_rows(spark, table))
     return latest if keep_tombstones else latest.filter(F.col("value").isNotNull())
 
 
 def fold_compacted(spark: SparkSession, table: str) -> int:
-    """Fold the compaction sink's batches into a snapshot (deletes kept)."""
-    return fold_batches(spark, table, latest_per_key)
+    """Store the latest record per key, deletes kept, so that reads stay short."""
+    return fold_rows(spark, table, latest_per_key)
 
 
 # -- keyed upserts -------------------------------------------------------------------
@@ -265,25 +81,22 @@ def latest_by_key(rows: DataFrame, keys, order) -> DataFrame:
     return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in rest])
 
 
-def upsert_stream(stream: DataFrame, folder: str, keys, order, checkpoint: str,
-                  trigger: str = "availableNow", wait: bool = True) -> StreamingQuery:
-    """Stream rows into a table keyed by ``keys``, where a repeated key
-    replaces the row it had (the row with the greatest ``order`` wins, so
-    late or replayed input cannot bring an old row back). Read the table with
-    ``read_upserted``."""
-    spark = stream.sparkSession
-    init_batch_folder(spark, folder, stream.schema)
+def upsert_stream(stream: DataFrame, folder: str, checkpoint: str, trigger: str = "availableNow",
+                  wait: bool = True) -> StreamingQuery:
+    """Stream rows into a table in which a repeated key replaces the row it had.
+    Read the table with ``read_upserted``."""
+    return append_stream(stream, folder, checkpoint, trigger, wait)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_by_key(batch, keys, order), folder, batch_id, _query_id(batch, checkpoint))
 
-    writer = stream.writeStream.foreachBatch(handle)
-    return run_stream(writer, checkpoint, trigger, wait=wait)
+def read_upserted(spark: SparkSession, folder: str, keys, order) -> DataFrame:
+    """The upsert table: the row with the greatest ``order`` per key, so late
+    or replayed input cannot bring an old row back."""
+    return latest_by_key(read_rows(spark, folder), keys, order)
 
 
-def read_upserted(spark: SparkSession, folder: str, keys, order) -> DataFrame:
-    """The upsert table: the row with the greatest order per key."""
-    return latest_by_key(read_batches(spark, folder), keys, order)
+def fold_upserted(spark: SparkSession, folder: str, keys, order) -> int:
+    """Store the latest row per key, so that reads stay short."""
+    return fold_rows(spark, folder, lambda rows: latest_by_key(rows, keys, order))
 
 
 # -- user ingestion ----------------------------------------------------------------
@@ -291,21 +104,15 @@ def read_upserted(spark: SparkSession, folder: str, keys, order) -> DataFrame:
 USER_ORDER = ("timestamp", "partition", "offset")
 
 
-def _classify_users(batch: DataFrame) -> DataFrame:
-    """Each message once: its text, why it cannot be stored (or null) and
-    its decoded fields."""
-    rows = batch.select("partition", "offset", "timestamp", utf8_text("value").alias("value"))
+def classify_users(messages: DataFrame) -> DataFrame:
+    """Each message once: the fields of those that can be stored, text and reason of the others."""
+    rows = messages.select(*USER_ORDER, utf8_text("value").alias("value"))
     rows = rows.withColumn("_keys", json_keys("value"))
-    return rows.select("partition", "offset", "timestamp", "value",
-                       X.user_message_problem(F.col("value"), F.col("_keys")).alias("error"),
+    rows = rows.select(*USER_ORDER, "value", X.user_message_problem(F.col("value"), F.col("_keys")).alias("error"),
                        F.from_json("value", X.user_message_schema()).alias("m"))
-
-
-def _split_users(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    dead = checked.filter(F.col("error").isNotNull()).select("partition", "offset", "value", "error")
-    good = (checked.filter(F.col("error").isNull())
-            .select(*USER_ORDER, *[F.col(f"m.{f}").alias(f) for f in X.STORED_USER_FIELDS]))
-    return good, dead
+    stored = F.col("error").isNull()
+    return rows.select(*USER_ORDER, F.when(~stored, F.col("value")).alias("value"), "error",
+                       *[F.when(stored, F.col(f"m.{f}")).alias(f) for f in X.STORED_USER_FIELDS])
 
 
 def latest_users(rows: DataFrame) -> DataFrame:
@@ -313,103 +120,71 @@ def latest_users(rows: DataFrame) -> DataFrame:
     return latest_by_key(rows.select(*X.STORED_USER_FIELDS, *USER_ORDER), ["id"], USER_ORDER)
 
 
-def ensure_user_table(spark: SparkSession, namespace: str, location: str) -> str:
-    """Create the namespace of the user table if absent; returns the folder of
-    the table's batch log."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
-    return user_log_folder(spark, namespace)
+def user_table(spark: SparkSession, namespace: str) -> str:
+    """Where the rows of the user table are: below the location that the catalog has for the namespace."""
+    return f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/users_log"
 
 
 def _publish_users(spark: SparkSession, namespace: str) -> None:
-    """Let SQL clients read the user table as ``<namespace>.users``.
-
-    The view takes the latest row per id from the newest snapshot and the
-    batches after it. A batch written twice, or not yet recorded, changes
-    nothing there, since its rows are the same or about to be recorded.
-    """
-    log = user_log_folder(spark, namespace)
-    upto, attempt = _latest_snapshot(spark, log)
-    columns = ", ".join([*X.STORED_USER_FIELDS, *USER_ORDER])
-    rows = f"SELECT {columns} FROM parquet.`{log}` WHERE {BATCH_COLUMN} > {upto}"
-    if attempt is not None:
-        folded = f"{snapshot_folder(log)}/{SNAPSHOT_COLUMN}={upto}/{ATTEMPT_COLUMN}={attempt}"
-        rows += f" UNION ALL SELECT {columns} FROM parquet.`{folded}`"
+    """Let SQL clients read the latest row per id as ``<namespace>.users``."""
     fields = ", ".join(X.STORED_USER_FIELDS)
+    rows = " UNION ALL ".join(f"SELECT {fields}, {', '.join(USER_ORDER)} FROM parquet.`{folder}` WHERE error IS NULL"
+                              for folder in row_folders(spark, user_table(spark, namespace)))
     spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`users` AS SELECT latest.* FROM (SELECT max_by(struct({fields}), "
               f"struct({', '.join(USER_ORDER)})) AS latest FROM ({rows}) GROUP BY id)")
 
 
-def ingest_users(stream: DataFrame, namespace: str, location: str, dead_letters: str, checkpoint: str,
+def ingest_users(stream: DataFrame, namespace: str, location: str, checkpoint: str,
                  trigger: str = "availableNow", wait: bool = True) -> StreamingQuery:
     """Stream user messages into the user table keyed by id.
 
-    Malformed messages go to the dead-letter folder; valid ones are reduced
-    to the latest row per id within the micro-batch and written to the batch
-    log; ``read_users``, and the view ``<namespace>.users`` for SQL clients,
-    resolve ids across batches.
+    The namespace is created at ``location`` if absent. ``read_users``, and the
+    view ``<namespace>.users`` for SQL clients, resolve ids to their latest
+    message. Malformed messages are set aside; ``read_dead_letters`` of
+    ``user_table`` returns them.
     """
     spark = stream.sparkSession
-    log = ensure_user_table(spark, namespace, location)
-    fields = ", ".join(f"{f} string" for f in X.STORED_USER_FIELDS)
-    init_batch_folder(spark, log, f"{fields}, timestamp timestamp, partition int, offset bigint")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
+    rows, table = classify_users(stream), user_table(spark, namespace)
+    open_table(spark, table, rows.schema, checkpoint)
     _publish_users(spark, namespace)
-    init_batch_folder(spark, dead_letters, "partition int, offset bigint, value string, error string")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with _cached(_classify_users(batch)) as checked:
-            good, dead = _split_users(checked)
-            write_batch(latest_users(good), log, batch_id, _query_id(batch, checkpoint))
-            write_batch(dead, dead_letters, batch_id, _query_id(batch, checkpoint))
-
-    writer = stream.writeStream.foreachBatch(handle)
-    return run_stream(writer, checkpoint, trigger, wait=wait)
-
-
-def user_log_folder(spark: SparkSession, namespace: str) -> str:
-    """Where the user table's batch log lives: below the location that the catalog has for the namespace."""
-    return f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/users_log"
+    return append_stream(rows, table, checkpoint, trigger, wait)
 
 
 def read_users(spark: SparkSession, namespace: str) -> DataFrame:
-    """The live user table: the latest row per id across all batches."""
-    rows = read_batches(spark, user_log_folder(spark, namespace))
+    """The live user table: the latest row per id."""
+    rows = read_rows(spark, user_table(spark, namespace)).filter("error is null")
     return latest_users(rows).select(*X.STORED_USER_FIELDS)
 
 
 def fold_users(spark: SparkSession, namespace: str) -> int:
-    """Fold the user table's batches into a snapshot."""
-    last = fold_batches(spark, user_log_folder(spark, namespace), latest_users)
-    _publish_users(spark, namespace)
-    return last
-
-
-def publish_user_messages(responses: DataFrame, messages: str, dead_letters: str, checkpoint: str,
-                          trigger: str = "availableNow", wait: bool = True) -> StreamingQuery:
-    """Stream API responses into the ``messages`` folder as user messages, and
-    refused ones with their reason into the dead-letter folder.
+    """Store the latest row per id, dead letters kept, so that reads stay short."""
+    def resolve(rows: DataFrame) -> DataFrame:
+        return latest_users(rows.filter("error is null")).unionByName(rows.filter("error is not null"), allowMissingColumns=True)
 
-    A batch repeated after a failure publishes its messages again under the
-    same ids, which a table keyed by id takes as no change.
-    """
-    spark = responses.sparkSession
-    init_batch_folder(spark, dead_letters, "offset bigint, value string, error string")
-    write_records(spark.createDataFrame([], "value binary"), messages)
+    return fold_rows(spark, user_table(spark, namespace), resolve)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with _cached(X.classify_responses(batch)) as checked:
-            write_records(checked.filter("error is null").select(
-                encode_json("id", *X.USER_MESSAGE_FIELDS).alias("value")), messages)
-            write_batch(checked.filter("error is not null").select("offset", F.col("text").alias("value"), "error"),
-                        dead_letters, batch_id, _query_id(batch, checkpoint))
 
-    return run_stream(responses.writeStream.foreachBatch(handle), checkpoint, trigger, wait=wait)
+def publish_user_messages(responses: DataFrame, messages: str, checkpoint: str, trigger: str = "availableNow",
+                          wait: bool = True) -> StreamingQuery:
+    """Stream API responses into the table ``messages``: accepted ones as user
+    messages in UTF-8 JSON, refused ones as they are with the reason."""
+    checked = X.classify_responses(responses, keep=("partition", "offset"))
+    message = encode_json("id", *X.USER_MESSAGE_FIELDS)
+    rows = checked.select("partition", "offset", F.when(F.col("error").isNull(), message).otherwise(
+        F.encode("text", "UTF-8")).alias("value"), "error")
+    return append_stream(rows, messages, checkpoint, trigger, wait)
 
 
 def published_messages(spark: SparkSession, messages: str) -> DataFrame:
-    """A folder of published messages as a stream of records, ordered by when their file was written."""
-    return (spark.readStream.schema("key binary, value binary").parquet(messages)
-            .select("value", F.lit(0).alias("partition"), F.lit(0).cast("bigint").alias("offset"),
-                    F.col("_metadata.file_modification_time").alias("timestamp")))
+    """The accepted messages of a table as a stream of records, ordered by when their file was written."""
+    found = None
+    for folder in row_folders(spark, messages):
+        rows = (spark.readStream.schema("value binary, error string").parquet(folder).filter("error is null")
+                .select("value", F.lit(0).alias("partition"), F.lit(0).cast("bigint").alias("offset"),
+                        F.col("_metadata.file_modification_time").alias("timestamp")))
+        found = rows if found is None else found.unionByName(rows)
+    return found
 
 
 # -- activity counts ---------------------------------------------------------------
@@ -420,92 +195,70 @@ LAST_SECOND = 9_000_000_000_000
 
 
 def _sum_activity(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("wiki", "hour_start").agg(*[F.sum(c).alias(c) for c in ("changes", "bot_changes", "bytes_added")])
+    return rows.groupBy("wiki", "hour_start").agg(
+        F.sum("changes").alias("changes"), F.sum("bot_changes").alias("bot_changes"),
+        F.sum("bytes_added").cast("decimal(38,0)").alias("bytes_added"))
 
 
-def hourly_activity(records: DataFrame, enveloped: bool = True) -> DataFrame:
-    """Changes, bot changes and bytes added per wiki and UTC hour of the event's own time."""
+def activity_of_events(records: DataFrame, enveloped: bool = True) -> DataFrame:
+    """What each event adds to its wiki and UTC hour: a change, maybe one by a bot, and bytes."""
     event = F.col("event")
-    added = F.try_subtract(event["length"]["new"], F.coalesce(event["length"]["old"], F.lit(0)))
+    new, old = (event["length"][name].cast("decimal(38,0)") for name in ("new", "old"))
     # Seconds beyond what a timestamp holds would stop the stream.
     second = F.when(F.abs(event["timestamp"]) < LAST_SECOND, event["timestamp"])
-    return _sum_activity(X.unwrap_envelope(records, ACTIVITY_EVENT, enveloped).select(
+    return X.unwrap_envelope(records, ACTIVITY_EVENT, enveloped).select(
         event["wiki"].alias("wiki"),
         F.timestamp_seconds(second - F.pmod(second, F.lit(HOUR))).alias("hour_start"),
         F.lit(1).cast("bigint").alias("changes"), F.coalesce(event["bot"], F.lit(False)).cast("bigint").alias("bot_changes"),
-        F.coalesce(added, F.lit(0)).cast("bigint").alias("bytes_added")))
+        F.coalesce(new - F.coalesce(old, F.lit(0)), F.lit(0)).cast("decimal(38,0)").alias("bytes_added"))
 
 
 def count_activity(stream: DataFrame, table: str, checkpoint: str, enveloped: bool = True,
                    trigger: str = "availableNow", wait: bool = True) -> StreamingQuery:
-    """Keep hourly activity current from the change feed. Each micro-batch
-    adds its own sums, so late events count whenever they arrive and no state
-    is held; ``read_activity`` adds the batches up."""
-    init_batch_folder(stream.sparkSession, table,
-                      "wiki string, hour_start timestamp, changes bigint, bot_changes bigint, bytes_added bigint")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(hourly_activity(batch, enveloped), table, batch_id, _query_id(batch, checkpoint))
-
-    return run_stream(stream.writeStream.foreachBatch(handle), checkpoint, trigger, wait=wait)
+    """Keep hourly activity current from the change feed. Each event is
+    appended with what it adds, so late ones count whenever they arrive and no
+    state is held; ``read_activity`` adds them up."""
+    return append_stream(activity_of_events(stream, enveloped), table, checkpoint, trigger, wait)
 
 
 def read_activity(spark: SparkSession, table: str) -> DataFrame:
-    """One row per wiki and hour."""
-    return _sum_activity(read_batches(spark, table))
+    """One row per wiki and hour. Sums of bytes beyond a 64-bit number are null."""
+    return _sum_activity(read_rows(spark, table)).withColumn("bytes_added", F.col("bytes_added").try_cast("bigint"))
 
 
 def fold_activity(spark: SparkSession, table: str) -> int:
-    """Fold the activity table's batches into a snapshot."""
-    return fold_batches(spark, table, _sum_activity)
+    """Store the sums so far, so that reads stay short."""
+    return fold_rows(spark, table, _sum_activity)
 
 
 # -- change-event index ------------------------------------------------------------
 
 
-def index_change_events(stream: DataFrame, index: str, dead_letters: str, checkpoint: str,
-                        enveloped: bool = True, trigger: str = "availableNow", wait: bool = True) -> StreamingQuery:
+def index_change_events(stream: DataFrame, index: str, checkpoint: str, enveloped: bool = True,
+                        trigger: str = "availableNow", wait: bool = True) -> StreamingQuery:
     """Stream the change feed into index documents (id from topic, partition
-    and offset; body the event JSON as carried), undecodable records to the
-    dead-letter folder."""
-    spark = stream.sparkSession
-    init_batch_folder(spark, index, "doc_id string, body string")
-    init_batch_folder(spark, dead_letters, "partition int, offset bigint, value string, error string")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = X.classify_events(batch, enveloped, keep=("topic", "partition", "offset"))
-        with _cached(classified) as checked:
-            docs = (checked.filter(F.col("error").isNull())
-                    .select(F.concat_ws("+", "topic", F.col("partition").cast("string"),
-                                        F.col("offset").cast("string")).alias("doc_id"),
-                            F.col("event").alias("body")))
-            write_batch(docs, index, batch_id, _query_id(batch, checkpoint))
-            write_batch(checked.filter(F.col("error").isNotNull())
-                        .select("partition", "offset", F.col("text").alias("value"), "error"),
-                        dead_letters, batch_id, _query_id(batch, checkpoint))
-
-    writer = stream.writeStream.foreachBatch(handle)
-    return run_stream(writer, checkpoint, trigger, wait=wait)
+    and offset; body the event JSON as carried); ``read_dead_letters`` returns
+    the undecodable records."""
+    checked = X.classify_events(stream, enveloped, keep=("topic", "partition", "offset"))
+    good = F.col("error").isNull()
+    doc_id = F.concat_ws("+", "topic", F.col("partition").cast("string"), F.col("offset").cast("string"))
+    rows = checked.select("partition", "offset", F.when(good, doc_id).alias("doc_id"), F.when(good, F.col("event")).alias("body"),
+                          F.when(~good, F.col("text")).alias("value"), "error")
+    return append_stream(rows, index, checkpoint, trigger, wait)
 
 
 def _documents_by_id(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("doc_id").agg(F.max("body").alias("body"))
+    return rows.filter("error is null").groupBy("doc_id").agg(F.max("body").alias("body"))
 
 
 def read_index(spark: SparkSession, index: str) -> DataFrame:
-    """Documents by id (a document written twice is held once)."""
-    return _documents_by_id(read_batches(spark, index))
-
-
-def fold_index(spark: SparkSession, index: str) -> int:
-    """Fold the document index's batches into a snapshot."""
-    return fold_batches(spark, index, _documents_by_id)
+    """Documents by id (a document that arrives twice is held once)."""
+    return _documents_by_id(read_rows(spark, index))
 
 
 __all__ = [
-    "run_stream", "stop_stream", "write_batch", "init_batch_folder", "read_batches", "fold_batches",
-    "mirror_records", "compact_stream", "read_compacted", "fold_compacted", "ingest_users", "read_users",
-    "fold_users", "latest_users", "ensure_user_table", "index_change_events", "read_index", "fold_index",
-    "latest_by_key", "upsert_stream", "read_upserted", "read_dead_letters", "publish_user_messages",
-    "published_messages", "hourly_activity", "count_activity", "read_activity", "fold_activity",
+    "run_stream", "stop_stream", "mirror_records", "compact_stream", "read_compacted", "fold_compacted", "ingest_users",
+    "read_users", "fold_users", "latest_users", "user_table", "index_change_events", "read_index", "latest_by_key",
+    "upsert_stream", "read_upserted", "fold_upserted", "read_dead_letters", "publish_user_messages", "published_messages",
+    "activity_of_events", "count_activity", "read_activity", "fold_activity",
 ]

@@ -35,6 +35,17 @@ def test_language_models_are_distributions_and_reject_strangers():
     assert np.all(total <= 1.0001) and np.all(total > 0.8)
 
 
+def test_language_of_odd_rows(spark):
+    rows = [("the cat and the hat sat on the mat", "en"), ("der hund und die katze und der baum", "de")] * 4 + [("the end", None), (None, "en")]
+    docs = spark.createDataFrame([(i, *row, "x", 1) for i, row in enumerate(rows)],
+                                 "doc_id long, text string, lang string, key string, place int")
+    models = language_id.fit(docs, max_documents=3)
+    long = "der hund und die katze " * 50_000
+    texts = spark.createDataFrame([("the hat",), ("the hat",), (long,), ("",), (None,)], "text string")
+    found = [row["f"]["lang"] for row in texts.select(language_id.identify_language("text", models).alias("f")).collect()]
+    assert found == ["en", "en", "de", "und", "und"]
+
+
 def test_toxicity_of_held_out_documents(spark, folder):
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     rows = queries.toxicity_of_documents(spark, folder).join(labels, "doc_id").filter("held_out").collect()

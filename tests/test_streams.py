@@ -10,9 +10,10 @@ import random
 import uuid
 
 from kestrel.operators.extract import STORED_USER_FIELDS
-from kestrel.operators.records import compact_records
+from kestrel.operators.records import compact_records, keyed_records
 from kestrel.sources.readers import RECORD_SCHEMA, read_records
 from kestrel.streaming import streams as ST
+from kestrel.streaming.appended import row_folders
 
 T0 = dt.datetime(2024, 3, 1)
 
@@ -49,16 +50,12 @@ def test_compaction_stream_survives_restart_and_replay(spark, scratch_dir):
     live = {(r.key, r.value) for r in ST.read_compacted(spark, table).collect()}
     batch = {(r.key, r.value) for r in compact_records(batch_of(spark, landing), "t").collect()}
     assert live == batch == {("a", "3"), ("c", "4")}
-    # a replayed micro-batch adds another committed attempt and changes nothing
-    replay = compact_records(batch_of(spark, landing), "t", drop_tombstones=False).filter("offset <= 1")
-    ST.write_batch(replay, table, 0)
+    # files that the sink's log doesn't hold, as a failed write leaves them, are never read
+    stray = keyed_records(land_rows(spark, [(9, "z", "stray")]), "t")
+    stray.write.mode("append").parquet(row_folders(spark, table)[0])
     assert {(r.key, r.value) for r in ST.read_compacted(spark, table).collect()} == batch
-    # an attempt that failed before it was recorded is never read
-    stray = compact_records(land_rows(spark, [(9, "z", "stray")]), "t", drop_tombstones=False)
-    stray.write.parquet(os.path.join(table, "batch_id=99", "attempt=afailed"))
-    assert {(r.key, r.value) for r in ST.read_compacted(spark, table).collect()} == batch
-    # folding the batches into a snapshot leaves the view unchanged, also after more input
-    assert ST.fold_compacted(spark, table) >= 0
+    # folding leaves the view unchanged, also after more input
+    assert [ST.fold_compacted(spark, table) for _ in range(2)] == [1, 2]
     assert {(r.key, r.value) for r in ST.read_compacted(spark, table).collect()} == batch
     land(spark, landing, [(5, "c", None), (6, "a", "5")])
     ST.compact_stream(stream_of(spark, landing), table, ckpt, topic="t")
@@ -89,17 +86,17 @@ def test_user_upsert_keeps_latest_and_sets_bad_records_aside(spark, scratch_dir)
     land(spark, landing, [(0, None, user("u1", "old@x")), (1, None, user("u2", "b@x")), (2, None, "{trunc")])
     ns = "users_case"
     base = os.path.join(scratch_dir, "users")
-    ST.ingest_users(stream_of(spark, landing), ns, f"{base}/ks", f"{base}/dead", f"{base}/ckpt")
+    ST.ingest_users(stream_of(spark, landing), ns, f"{base}/ks", f"{base}/ckpt")
     land(spark, landing, [(3, None, user("u1", "new@x")), (4, None, user("u2", "b@x")), (5, None, user(None, "n"))])
-    ST.ingest_users(stream_of(spark, landing), ns, f"{base}/ks", f"{base}/dead", f"{base}/ckpt")
+    ST.ingest_users(stream_of(spark, landing), ns, f"{base}/ks", f"{base}/ckpt")
     table = {r.id: (r.email, r.post_code) for r in ST.read_users(spark, ns).collect()}
     assert table == {"u1": ("new@x", "123"), "u2": ("b@x", "123")}
     ST.fold_users(spark, ns)
     land(spark, landing, [(6, None, user("u2", "c@x"))])
-    ST.ingest_users(stream_of(spark, landing), ns, f"{base}/ks", f"{base}/dead", f"{base}/ckpt")
+    ST.ingest_users(stream_of(spark, landing), ns, f"{base}/ks", f"{base}/ckpt")
     table = {r.id: r.email for r in ST.read_users(spark, ns).collect()}
     assert table == {"u1": "new@x", "u2": "c@x"}
-    dead = sorted((r.offset, r.error) for r in ST.read_dead_letters(spark, f"{base}/dead").collect())
+    dead = sorted((r.offset, r.error) for r in ST.read_dead_letters(spark, ST.user_table(spark, ns)).collect())
     assert dead == [(2, "malformed"), (5, "null_id")]
     spark.sql(f"DROP NAMESPACE {ns} CASCADE")
 
@@ -111,11 +108,10 @@ def test_change_index_holds_each_document_once(spark, scratch_dir):
     land(spark, landing, [(0, None, envelope), (1, None, "{broken"), (2, None, event)], topic="changes")
     base = os.path.join(scratch_dir, "ix")
     for _ in range(2):
-        ST.index_change_events(stream_of(spark, landing), f"{base}/index", f"{base}/dead", f"{base}/ckpt")
-        ST.fold_index(spark, f"{base}/index")
+        ST.index_change_events(stream_of(spark, landing), f"{base}/index", f"{base}/ckpt")
     docs = [(r.doc_id, r.body) for r in ST.read_index(spark, f"{base}/index").collect()]
     assert docs == [("changes+0+0", event)]
-    dead = sorted((r.offset, r.error) for r in ST.read_dead_letters(spark, f"{base}/dead").collect())
+    dead = sorted((r.offset, r.error) for r in ST.read_dead_letters(spark, f"{base}/index").collect())
     assert dead == [(1, "not_json"), (2, "no_envelope")]
 
 
@@ -126,7 +122,7 @@ def test_generic_upsert_keeps_greatest_order(spark, scratch_dir):
     spark.createDataFrame([("a", "old", 0), ("a", "3", 5)], schema).coalesce(1).write.parquet(landing, mode="append")
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(landing)
     folder, ckpt = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c")
-    ST.upsert_stream(stream, folder, ["k"], ["ts"], ckpt)
+    ST.upsert_stream(stream, folder, ckpt)
     got = {r.k: r.v for r in ST.read_upserted(spark, folder, ["k"], ["ts"]).collect()}
     assert got == {"a": "3", "b": "2"}
 
@@ -154,10 +150,9 @@ def test_new_checkpoints_on_one_sink_lose_nothing(spark, scratch_dir):
     for run, keys in enumerate(["ab", "cd", "e"]):
         source = f"{scratch_dir}/in-{run}"
         spark.createDataFrame([(k, run, run) for k in keys], schema).write.parquet(source)
-        ST.upsert_stream(spark.readStream.schema(schema).parquet(source), table, ["k"], ["n"],
-                              f"{scratch_dir}/checkpoint-{run}")
+        ST.upsert_stream(spark.readStream.schema(schema).parquet(source), table, f"{scratch_dir}/checkpoint-{run}")
         if run == 1:
-            ST.fold_batches(spark, table, lambda rows: ST.latest_by_key(rows, ["k"], ["n"]))
+            ST.fold_upserted(spark, table, ["k"], ["n"])
     assert sorted(r["k"] for r in ST.read_upserted(spark, table, ["k"], ["n"]).collect()) == list("abcde")
 
 
@@ -173,7 +168,7 @@ def test_sql_clients_see_the_user_table(spark, scratch_dir):
     for run, rows in enumerate([[(0, None, _message(1, "a")), (1, None, _message(2, "b"))],
                                 [(2, None, _message(1, "c"))], [(3, None, _message(3, "d")), (4, None, "{")]]):
         land(spark, landing, rows)
-        ST.ingest_users(stream_of(spark, landing), namespace, f"{scratch_dir}/keyspace", f"{scratch_dir}/dead",
+        ST.ingest_users(stream_of(spark, landing), namespace, f"{scratch_dir}/keyspace",
                         f"{scratch_dir}/checkpoint-{run // 2}")
         by_sql = spark.sql(f"SELECT * FROM `{namespace}`.`users`").collect()
         assert sorted(by_sql) == sorted(ST.read_users(spark, namespace).collect())
@@ -189,11 +184,15 @@ def test_activity_counts_late_events_and_odd_values(spark, scratch_dir):
     landing, table = f"{scratch_dir}/landing", f"{scratch_dir}/table"
     parts = [[(0, None, change(wiki="a", timestamp=7300, bot=True, length={"new": 5})), (1, None, "no json")],
              [(2, None, change(wiki="a", timestamp=7200, length={"new": 1, "old": 4})),
-              (3, None, change(timestamp=10**15)), (4, None, change(wiki="a", timestamp=3599, length={"old": 9}))]]
+              (3, None, change(timestamp=10**15)), (4, None, change(wiki="a", timestamp=3599, length={"old": 9}))],
+             [(5 + i, None, change(wiki="b", timestamp=0, length={"new": 9 * 10**18})) for i in range(2)],
+             [(7, None, change(wiki="c", timestamp=0, length={"new": 9 * 10**18, "old": -9 * 10**18})),
+              (8, None, change(wiki="c", timestamp=0, length={"new": 0, "old": 9 * 10**18}))]]
     for part in parts:
         land(spark, landing, part)
         ST.count_activity(stream_of(spark, landing), table, f"{scratch_dir}/checkpoint")
         ST.fold_activity(spark, table)
     got = {(r.wiki, r.second, r.changes, r.bot_changes, r.bytes_added) for r in ST.read_activity(spark, table).selectExpr(
         "*", "unix_seconds(hour_start) AS second").collect()}
-    assert got == {("a", 7200, 2, 1, 2), (None, None, 1, 0, 0), ("a", 0, 1, 0, 0)}
+    assert got == {("a", 7200, 2, 1, 2), (None, None, 1, 0, 0), ("a", 0, 1, 0, 0), ("b", 0, 2, 0, None),
+                   ("c", 0, 2, 0, 9 * 10**18)}
