@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from kestrel.functions.records import head_and_tail_size
 from kestrel.functions.text import split_literal, split_whitespace
 from kestrel.session import shared_dir
 
@@ -48,8 +49,9 @@ def literal_degree(lines: DataFrame, col: str = "value") -> DataFrame:
     """``id, degree`` as a split at every single space gives it: fields minus
     one per line, summed per first field, so a trailing space counts as a
     neighbour."""
+    first, others = head_and_tail_size("f")
     fields = lines.select(split_literal(col, " ").alias("f"))
-    return (fields.select(F.get("f", 0).try_cast("bigint").alias("id"), (F.size("f") - 1).alias("k"))
+    return (fields.select(first.try_cast("bigint").alias("id"), others.alias("k"))
             .filter(F.col("id").isNotNull())
             .groupBy("id").agg(F.sum("k").cast("bigint").alias("degree")))
 
@@ -75,11 +77,6 @@ def expand_frontier(frontier: DataFrame, edges: DataFrame, visited: DataFrame) -
             .filter(F.col("_seen").isNull()).select("id", "hits"))
 
 
-def merge_distances(known: DataFrame, found: DataFrame) -> DataFrame:
-    """Union of two ``id, distance`` tables keeping the least distance."""
-    return known.unionByName(found).groupBy("id").agg(F.min("distance").alias("distance"))
-
-
 @dataclass
 class SearchResult:
     distances: DataFrame

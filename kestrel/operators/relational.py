@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.functions.numbers import ratio_half_even, ratio_half_up
 from kestrel.functions.util import as_col
 
 #: Upper bound on the rows of a dimension that may be broadcast to every
@@ -96,9 +97,16 @@ def count_by(df: DataFrame, keys, name: str = "n") -> DataFrame:
     return df.groupBy(*_names(keys)).agg(F.count(F.lit(1)).alias(name))
 
 
-def avg_by(df: DataFrame, keys, col: str, name: str = "avg") -> DataFrame:
-    """Mean of ``col`` per key (built from sum and count partials)."""
-    return df.groupBy(*_names(keys)).agg(F.avg(col).alias(name))
+def avg_by(df: DataFrame, keys, col: str, name: str = "avg", scale: int | None = None,
+           half_even: bool = False) -> DataFrame:
+    """Mean of ``col`` per key, from sum and count partials. Means of whole
+    numbers can be rounded exactly to ``scale`` decimals: half-up, or halves to
+    the even neighbour."""
+    if scale is None:
+        return df.groupBy(*_names(keys)).agg(F.avg(col).alias(name))
+    sums = df.groupBy(*_names(keys)).agg(F.sum(col).alias("_sum"), F.count(col).alias("_count"))
+    mean = (ratio_half_even if half_even else ratio_half_up)("_sum", "_count", scale)
+    return sums.select(*_names(keys), mean.alias(name))
 
 
 def min_by_key(df: DataFrame, keys, col: str, name: str | None = None) -> DataFrame:

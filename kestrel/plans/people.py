@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.numbers import ratio_half_even, ratio_half_up
 from kestrel.functions.records import encode_json
 from kestrel.operators import relational as R
 from kestrel.session import fresh_dir
@@ -24,9 +23,8 @@ def _people(spark, data_dir) -> DataFrame:
 def friends_by_age_of(people: DataFrame, scale: int = 2, half_even: bool = False) -> DataFrame:
     """Mean friends per age from integer sum and count partials, rounded
     exactly to ``scale`` decimals: half-up, or halves to the even neighbour."""
-    agg = people.groupBy("age").agg(F.sum("friends").alias("s"), F.count("friends").alias("c"))
-    avg = ratio_half_even("s", "c", scale) if half_even else ratio_half_up("s", "c", scale)
-    return agg.select(F.col("age").cast("int"), avg.alias("friends_avg"))
+    means = R.avg_by(people, "age", "friends", "friends_avg", scale, half_even)
+    return means.select(F.col("age").cast("int"), "friends_avg")
 
 
 def friends_by_age(spark: SparkSession, data_dir: str) -> DataFrame:

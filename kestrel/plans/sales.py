@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.dates import parse_day_month
 from kestrel.functions.text import normalize_delimiters
-from kestrel.operators.relational import window_sum
+from kestrel.operators.relational import sum_by, window_sum
 from kestrel.sources.readers import parse_lines, split_fields
 
 #: Upper bound on distinct calendar days of one year-less calendar, plus the
@@ -25,8 +25,8 @@ MAX_DAYS = 367
 
 def customer_spend(purchases: DataFrame) -> DataFrame:
     """Exact total amount per customer (decimal sum, partial per task)."""
-    return (purchases.groupBy("customer_id")
-            .agg(F.sum("amount").cast("decimal(28,2)").alias("amount_spent")))
+    return sum_by(purchases, "customer_id", "amount", "amount_spent").select(
+        "customer_id", F.col("amount_spent").cast("decimal(28,2)"))
 
 
 def _dated(revenue: DataFrame) -> DataFrame:
@@ -37,9 +37,8 @@ def _dated(revenue: DataFrame) -> DataFrame:
 def monthly_revenue(revenue: DataFrame) -> DataFrame:
     """Exact revenue total per calendar month; unreadable dates form the null
     month."""
-    return (_dated(revenue).groupBy("month")
-            .agg(F.sum("revenue").cast("decimal(28,2)").alias("total"))
-            .select(F.col("month").cast("int"), "total"))
+    return sum_by(_dated(revenue), "month", "revenue", "total").select(
+        F.col("month").cast("int"), F.col("total").cast("decimal(28,2)"))
 
 
 def running_revenue(revenue: DataFrame) -> DataFrame:
@@ -52,7 +51,7 @@ def running_revenue(revenue: DataFrame) -> DataFrame:
     rows are ever sorted or gathered in one task, however many there are.
     """
     dated = _dated(revenue)
-    days = dated.groupBy("month", "date").agg(F.sum("revenue").alias("day_total"))
+    days = sum_by(dated, ["month", "date"], "revenue", "day_total")
     running = window_sum(days, "month", "date", "day_total", "running_total").select(
         F.col("month").alias("_month"), F.col("date").alias("_date"),
         F.col("running_total").cast("decimal(28,2)").alias("running_total"))

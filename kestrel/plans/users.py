@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.records import encode_json, is_json_object, json_keys, utf8_text
+from kestrel.functions.records import decode_json, encode_json, is_json_object, json_keys, utf8_text
 from kestrel.functions.util import computed_once
 from kestrel.operators import extract as X
+from kestrel.operators import relational as R
 from kestrel.session import fresh_dir
 from kestrel.sources import sinks
 from kestrel.tables import read_table
@@ -85,10 +86,9 @@ def decode_user_messages_of(messages: DataFrame) -> DataFrame:
     """Message bytes decoded with the stored-user schema, all text; a value
     that is not a JSON object gives a row of nulls."""
     text = utf8_text("value")
-    decoded = F.from_json(F.when(is_json_object(text), text),
-                          X.user_message_schema())
-    return messages.select("partition", "offset", decoded.alias("m")).select(
-        "partition", "offset", *[F.col(f"m.{f}").alias(f) for f in X.STORED_USER_FIELDS])
+    decoded = decode_json(F.when(is_json_object(text), text), X.user_message_schema())
+    return R.flatten_struct(messages.select("partition", "offset", decoded.alias("m")),
+                            {field: f"m.{field}" for field in X.STORED_USER_FIELDS}, keep=("partition", "offset"))
 
 
 def decode_user_messages(spark: SparkSession, data_dir: str) -> DataFrame:

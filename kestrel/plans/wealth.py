@@ -69,8 +69,8 @@ def prepare(spark: SparkSession, target: Target, reset: bool = False) -> None:
 def clean_countries(countries: DataFrame, existing: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The five loaded country columns; rows with a null code, a code an
     earlier row holds, or a code already in the table are refused."""
-    rows = countries.select(F.col("code").alias("country_code"), "short_name", "table_name", "long_name",
-                            "currency_unit")
+    rows = R.select_rename(countries, {"code": "country_code", "short_name": "short_name", "table_name": "table_name",
+                                       "long_name": "long_name", "currency_unit": "currency_unit"})
     return Q.enforce_key(rows, "country_code", ["country_code"], existing=existing)
 
 
@@ -117,17 +117,9 @@ def validate_figures(figures: DataFrame) -> tuple[DataFrame, DataFrame]:
     with ``reject_reason``); rows whose nine columns are all null are
     dropped as blank."""
     rows = figures.select(*FIGURE_SOURCE_COLUMNS).filter(~Q.all_null(FIGURE_SOURCE_COLUMNS))
-    bad = F.lit(False)
-    values = []
-    for src, dst in YEAR_COLUMNS:
-        value, cell_bad = Q.clean_number(src, sentinel="..", default="0", to="decimal(38,6)")
-        values.append(value.alias(dst))
-        bad = bad | cell_bad
-    checked = rows.withColumn("_bad", bad)
-    accepted = checked.filter(~F.col("_bad")).select(
-        "country_name", "country_code", F.col("series_name").alias("indicator_name"), *values)
-    rejected = checked.filter(F.col("_bad")).select(*FIGURE_SOURCE_COLUMNS, F.lit("bad_number").alias("reject_reason"))
-    return accepted, rejected
+    accepted, rejected = Q.enforce_constraints(rows, numeric=[src for src, _ in YEAR_COLUMNS])
+    return R.select_rename(accepted, {"country_name": "country_name", "country_code": "country_code",
+                                      "series_name": "indicator_name", **dict(YEAR_COLUMNS)}), rejected
 
 
 def load_figures(spark: SparkSession, figures: DataFrame, target: Target) -> tuple[int, int]:
@@ -180,10 +172,11 @@ def wealth_growth_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     years have figures above zero; missing figures stay missing.
     """
     rows = read_table(spark, data_dir, "wealth_figures")
-    bad = reduce(or_, [Q.clean_number(src, default="0", to="decimal(38,6)")[1] for src, _ in YEAR_COLUMNS])
-    first, last = (Q.clean_number(src, default=None, to="double")[0] for src in ("yr1995", "yr2015"))
+    bad = reduce(or_, [Q.clean_number(src)[1] for src, _ in YEAR_COLUMNS])
+    figures = Q.replace_sentinel(rows.filter(~bad), ["yr1995", "yr2015"], value=None)
+    first, last = (F.col(src).try_cast("double") for src in ("yr1995", "yr2015"))
     regions = read_table(spark, data_dir, "wealth_countries").select(F.col("code").alias("country_code"), "region")
-    grown = (R.broadcast_lookup(rows.filter(~bad), regions, "country_code", "region")
+    grown = (R.broadcast_lookup(figures, regions, "country_code", "region")
              .filter(F.col("region").isNotNull() & (first > 0) & (last > 0))
              .withColumn("growth", F.pow(last / first, F.lit(1 / 20)) - 1))
     return grown.groupBy("region", "series_code").agg(F.count("*").alias("n"), F.median("growth").alias("median_growth"))
@@ -203,7 +196,8 @@ FROM g WHERE a > 0 AND b > 0 GROUP BY region, series_code
 
 def clean_series(series: DataFrame) -> DataFrame:
     """The four loaded series columns, mapped by name."""
-    return series.select(F.col("code").alias("series_code"), "topic", "indicator_name", "long_definition")
+    return R.select_rename(series, {"code": "series_code", "topic": "topic", "indicator_name": "indicator_name",
+                                    "long_definition": "long_definition"})
 
 
 def load_series(spark: SparkSession, series: DataFrame, target: Target) -> tuple[int, int]:

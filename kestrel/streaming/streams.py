@@ -148,7 +148,7 @@ def ingest_users(stream: DataFrame, namespace: str, location: str, checkpoint: s
     rows, table = classify_users(stream), user_table(spark, namespace)
     open_table(spark, table, rows.schema, checkpoint)
     _publish_users(spark, namespace)
-    return append_stream(rows, table, checkpoint, trigger, wait)
+    return upsert_stream(rows, table, checkpoint, trigger, wait)
 
 
 def read_users(spark: SparkSession, namespace: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from kestrel.operators import graph as G
 from kestrel.operators import relational as R
 from kestrel.plans.people import age_profile_of
 
@@ -74,13 +73,6 @@ def test_udf_and_explode(spark):
     assert sorted(r.n for r in derived.collect()) == [1, 3]
 
 
-def test_merge_distances_keeps_the_least(spark):
-    known = spark.createDataFrame([(1, 0), (2, 1)], "id bigint, distance int")
-    found = spark.createDataFrame([(2, 3), (3, 2)], "id bigint, distance int")
-    got = {r.id: r.distance for r in G.merge_distances(known, found).collect()}
-    assert got == {1: 0, 2: 1, 3: 2}
-
-
 def test_age_band_excludes_null_ages(spark):
     df = people(spark)
     assert {r.age: r.n for r in age_profile_of(df, 13, 20).collect()} == {20: 2}
