@@ -15,13 +15,15 @@ Whatever shows enough of them is compared shingle by shingle.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.llm.frames import staged
 from kestrel.llm.words import shingle_hashes, word_hashes
 
 SHINGLE_WORDS = 5
@@ -101,24 +103,13 @@ def sketch_items(items: list[tuple], threshold: float = THRESHOLD, size: int = S
     return found
 
 
-def contained_items(text: str | Column, benchmark: DataFrame, item_col: str = "item_id", item_text_col: str = "text",
-                    threshold: float = THRESHOLD) -> Column:
-    """The benchmark items that a text contains, as array<struct<item_id, containment>>.
-
-    Benchmark items are looked up in blocks of bounded size, each sent to the
-    executors once. Words are compared without case and ASCII punctuation.
-    Null or blank items are in no text, null or blank texts contain nothing;
-    repeated items are all reported.
-    """
+def _blocks(benchmark: DataFrame, item_col: str, item_text_col: str, threshold: float) -> Iterator[tuple[list[Sketches], bool]]:
+    """(sketches, whether others follow) of blocks of items, of which only one is held at a time."""
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text"))
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = chars // BLOCK_CHARS + 1
-    found = []
+    blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
-        sketches = sketch_items(sorted(map(tuple, rows), key=str), threshold)
-        found.append(_search(sketches, threshold)(text))
-    return F.concat(*found)
+        yield sketch_items(sorted(map(tuple, rows), key=str), threshold), block + 1 < blocks
 
 
 def _search(sketches: list[Sketches], threshold: float):
@@ -138,11 +129,28 @@ def _search(sketches: list[Sketches], threshold: float):
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           threshold: float = THRESHOLD) -> DataFrame:
+                           item_col: str = "item_id", item_text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """One row per document and benchmark item that it contains: the id, item_id and containment.
 
-    Clean documents have no row. Rows with null ids are reported like others;
-    columns other than id and text are ignored.
+    Clean documents have no row. Words are compared without case and ASCII
+    punctuation. Null or blank items are in no text, null or blank texts
+    contain nothing, repeated items are all reported, as are rows with null
+    ids; other columns are ignored. A large benchmark is looked up in blocks,
+    each of which is written before the next one is read.
     """
-    return (docs.select(F.col(id_col), F.explode(contained_items(F.col(text_col), benchmark, threshold=threshold))
-                        .alias("found")).select(id_col, "found.item_id", "found.containment"))
+    found = None
+    for sketches, more in _blocks(benchmark, item_col, item_text_col, threshold):
+        own = docs.select(F.col(id_col), F.explode(_search(sketches, threshold)(F.col(text_col))).alias("found")).select(
+            id_col, "found.item_id", "found.containment")
+        own = staged(own, "benchmark") if more or found is not None else own
+        found = own if found is None else found.unionByName(own)
+    return found
+
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
+                      item_text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that contain no benchmark item, with all their columns; see ``contaminated_documents``."""
+    for sketches, more in _blocks(benchmark, item_col, item_text_col, threshold):
+        docs = docs.filter(F.size(_search(sketches, threshold)(F.col(text_col))) == 0)
+        docs = staged(docs, "benchmark") if more else docs
+    return docs

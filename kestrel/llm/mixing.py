@@ -5,7 +5,9 @@ average. The whole part of that number is given to each document outright.
 For the fraction that is left, documents are ranked by their random odds
 ``u / (1 - u)`` divided by their inclusion odds ``p / (1 - p)``, and the first
 ones are taken until the source's words are used up. The random number comes
-from a hash of the id, so reruns agree.
+from a hash of the id, so reruns agree. Inclusion odds differ from document to
+document: unless they are given, they grow with the logarithm of a document's
+length, as fragments of a few words are worth less than whole texts.
 
 No source is ever sorted as a whole: ranks are cut into slices, the slices'
 words are summed, and only the slice in which the source runs full is ordered
@@ -100,9 +102,9 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
 
     Returns one row per input row: ``row`` (the input columns), ``size``
     (words), ``source_size``, ``target`` (words wanted from its source) and
-    ``copies``; it contributes ``copies * size`` words. ``preference_col``, if
-    given, holds positive factors on a document's inclusion odds; null or
-    non-positive ones count as 1.
+    ``copies``; it contributes ``copies * size`` words. ``preference_col``
+    holds positive factors on a document's inclusion odds; null or non-positive
+    ones count as 1. Without it the factor is ``ln(1 + size)``.
 
     Null or empty texts have size 0 and no copies. A null source is a source
     of its own; a null id is an id like any other. Rows equal in id, text and
@@ -112,11 +114,12 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     to which size, documents are taken. Each document then reads its copies
     off that row, so texts are never shuffled.
     """
-    prefer = F.lit(1.0) if preference_col is None else F.when(
+    size = word_count(text_col)
+    prefer = F.log1p(F.greatest(size, F.lit(1))) if preference_col is None else F.when(
         F.col(preference_col) > 0, F.col(preference_col).cast("double")).otherwise(1.0)
     marked = docs.select(
         F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"),
-        F.col(source_col).cast("string").alias("source"), word_count(text_col).alias("size"),
+        F.col(source_col).cast("string").alias("source"), size.alias("size"),
         F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col), F.col(source_col)).alias("row_key"),
         prefer.alias("prefer"))
     slim = staged(marked.drop("row"), "mix-sizes")
