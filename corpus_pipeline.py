@@ -13,7 +13,6 @@ the result is written and read again before the next stage starts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kestrel.llm import decontaminate, mixing, queries, simhash, surrogates, toxicity
 from kestrel.llm.frames import staged
@@ -30,8 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    found = decontaminate.contained_items(F.col("text"), read_table(spark, data_dir, "benchmark"))
-    return docs.filter(F.size(found) == 0)
+    return decontaminate.without_benchmark(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
