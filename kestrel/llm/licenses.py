@@ -49,14 +49,33 @@ _BSD_WARRANTY = (
     "way out of the use of this software, even if advised of the possibility of such damage")
 
 #: How license texts begin, with labels of their own: what follows may differ from the license.
-OPENINGS = {"mit-opening": _MIT_OPENING, "bsd-opening": _BSD_OPENING, "isc-opening": _ISC_OPENING}
+OPENINGS = {
+    "mit-opening": _MIT_OPENING, "bsd-opening": _BSD_OPENING, "isc-opening": _ISC_OPENING,
+    "apache-2.0-opening": "Apache License Version 2.0, January 2004 <<opt>>http://www.apache.org/licenses/<<end>> "
+                          "<<opt>>https://www.apache.org/licenses/<<end>> Terms and conditions for use, reproduction, and distribution",
+    "gpl-2.0-opening": "GNU General Public License Version 2, June 1991",
+    "gpl-3.0-opening": "GNU General Public License Version 3, 29 June 2007",
+    "lgpl-2.1-opening": "GNU Lesser General Public License Version 2.1, February 1999",
+    "lgpl-3.0-opening": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "mpl-2.0-opening": "Mozilla Public License Version 2.0 1. Definitions",
+}
+
+#: License identifiers of source files, as they follow ``SPDX-License-Identifier:``.
+IDENTIFIERS = ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0", "GPL-2.0", "GPL-3.0", "ISC",
+               "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0")
+
+_OF_GNU = " <<opt>>as published<<end>> <<opt>>by the Free Software Foundation<<end>> <<opt>>either<<end>> "
+_COMMONS = "licensed under <<opt>>a<<end>> <<opt>>the<<end>> Creative Commons "
 
 #: Whole license texts, and notices as licensors word them, with the labels they give.
 TEMPLATES = {
     "mit-notice": "<<opt>>released<<end>> <<opt>>licensed<<end>> under the <<opt>>terms of the<<end>> MIT License",
     "apache-2.0": "licensed under the Apache License <<opt>>Version<<end>> 2.0",
-    "gpl-2.0": "under the <<opt>>terms of the<<end>> GNU General Public License <<any 8>> version 2",
-    "gpl-3.0": "under the <<opt>>terms of the<<end>> GNU General Public License <<any 8>> version 3",
+    "gpl-2.0": f"under the <<opt>>terms of the<<end>> GNU General Public License{_OF_GNU}version 2",
+    "gpl-3.0": f"under the <<opt>>terms of the<<end>> GNU General Public License{_OF_GNU}version 3",
+    "lgpl-2.1": f"under the <<opt>>terms of the<<end>> GNU Lesser General Public License{_OF_GNU}version 2.1",
+    "lgpl-3.0": f"under the <<opt>>terms of the<<end>> GNU Lesser General Public License{_OF_GNU}version 3",
+    "mpl-2.0": "subject to the terms of the Mozilla Public License, v. 2.0",
     "mit-text": _MIT_OPENING + " including without limitation the rights to use, copy, modify, merge, publish, distribute, "
                 "sublicense, and <<opt>>or<<end>> sell copies of the Software, and to permit persons to whom the Software is "
                 "furnished to do so, subject to the following conditions: The above copyright notice and this permission notice "
@@ -79,6 +98,10 @@ TEMPLATES = {
     "cc-by-4.0": "licensed under <<opt>>a<<end>> CC BY 4.0",
     "cc-by-sa-4.0": "licensed under <<opt>>a<<end>> CC BY-SA 4.0",
     "cc-by-nc-4.0": "licensed under <<opt>>a<<end>> CC BY-NC 4.0",
+    "cc-by-4.0-name": _COMMONS + "Attribution 4.0",
+    "cc-by-sa-4.0-name": _COMMONS + "Attribution-ShareAlike 4.0",
+    "cc-by-nc-4.0-name": _COMMONS + "Attribution-NonCommercial 4.0",
+    **{f"spdx-{name.lower()}": f"SPDX-License-Identifier: {name}" for name in IDENTIFIERS},
 }
 
 #: Letters of ASCII, digits and every byte of other characters make up words.
