@@ -8,9 +8,11 @@ resumes and replays neither lose nor repeat a change.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +21,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from kestrel.functions.records import utf8_text
 from kestrel.streaming.appended import run_stream
 
+# Tasks get these functions by value, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _CHANGES = ("topic string, partition int, offset bigint, micros bigint, key string, change string, "
             "old_value string, new_value string")
 
