@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 
 from kestrel.operators import mentions
@@ -42,6 +43,22 @@ def test_mentions_equal_plain_search(spark, monkeypatch):
     assert sorted(in_parts, key=str) == sorted(found, key=str)
 
 
+def test_names_are_joined_and_not_held_by_tasks(spark, monkeypatch):
+    lines = spark.createDataFrame([(1, "Ana and Bo Li"), (2, "bo li, ana")], "line_id long, value string")
+    names = spark.range(3000).selectExpr("id", "if(id % 1000 = 0, 'Bo Li', concat('Ana', if(id = 7, '', string(id)))) as name")
+    sizes, share = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sizes.append(len(pickle.dumps(value))) or share(value))
+    expected = {(line, place, own, name) for line, place, name, owners in
+                [(1, 1, "Ana", [7]), (1, 9, "Bo Li", [0, 1000, 2000]), (2, 1, "Bo Li", [0, 1000, 2000]), (2, 8, "Ana", [7])]
+                for own in owners}
+    # With a filter of few bits most stretches pass it, and the join alone decides.
+    for bits in (15, 3):
+        monkeypatch.setattr(mentions, "FILTER_BITS", bits)
+        found = [tuple(row) for row in mentions.find_mentions(lines, names).collect()]
+        assert len(found) == len(expected) and set(found) == expected
+    assert sizes and max(sizes) < 6000
+
+
 def table(body):
     return f'<table><tr><td>other</td></tr></table><table class="{CLASS}">{body}</table><table class="{CLASS}"><tr><td>later'
 
