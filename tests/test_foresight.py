@@ -36,10 +36,8 @@ def test_pruned_similarity_equals_the_whole(spark, rows):
     assert 0 < S.with_support(ratings, 60).count() < ratings.count()
 
 
-def test_recommendations_equal_plain_sums(spark, rows, monkeypatch):
-    rows = [row[:3] for row in rows] + [(50, 1, None), (51, 2, 0), (52, 3, 4), (None, 3, 4), (53, 999, 5)]
-    ratings = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating int")
-    similarity = S.item_similarity(ratings, min_pairs=20)
+def plain_lists(rows, similarity, k):
+    """Strengths by user and item, and the item at each (user, position)."""
     scores = {}
     for one, other, score, _ in similarity.collect():
         scores[one, other] = scores[other, one] = score
@@ -48,8 +46,15 @@ def test_recommendations_equal_plain_sums(spark, rows, monkeypatch):
         for one, other in scores if user is not None and stars is not None else ():
             if one == item and (user, other) not in known:
                 strengths.setdefault(user, Counter())[other] += scores[one, other] * stars
-    expected = {(user, place): item for user, own in strengths.items() for place, item in
-                enumerate(sorted(own, key=lambda item: (-round(own[item], 9), item))[:4], 1)}
+    return strengths, {(user, place): item for user, own in strengths.items() for place, item in
+                       enumerate(sorted(own, key=lambda item: (-round(own[item], 9), item))[:k], 1)}
+
+
+def test_recommendations_equal_plain_sums(spark, rows, monkeypatch):
+    rows = [row[:3] for row in rows] + [(50, 1, None), (51, 2, 0), (52, 3, 4), (None, 3, 4), (53, 999, 5)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating int")
+    similarity = S.item_similarity(ratings, min_pairs=20)
+    strengths, expected = plain_lists(rows, similarity, 4)
     for most in (2_000_000, 30):
         monkeypatch.setattr(S, "MOST_PARTNERS", most)
         found = S.recommendations(ratings, similarity, 20, 4)
@@ -96,3 +101,22 @@ def test_quality_of_recommendations(spark, sf_mid):
     for row in found.values():
         assert 0 <= row["hits"] <= row["recommended"] <= 10 * row["users"]
         assert 0 <= row["hit_rate"] <= min(1, row["hits"] / row["users"])
+
+
+def test_quality_equals_plain_lists(spark, rows, tmp_path):
+    schema = "user_id bigint, item_id bigint, rating int, rated_at bigint"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/ratings.parquet")
+    past = [row[:3] for row in rows if row[3] < 400]
+    lists = plain_lists(past, S.item_similarity(spark.createDataFrame(past, schema.rsplit(",", 1)[0]), min_pairs=10), 4)[1]
+    known = {row[:2] for row in past}
+    new = {row[:2] for row in rows if row[3] >= 400} - known
+    new = {(user, item) for user, item in new if user in {user for user, _ in known}}
+    judged = {user for user, _ in new}
+    offered = [(user, item) for (user, _), item in lists.items() if user in judged]
+    quality = foresight.recommendation_quality(spark, str(tmp_path), cut=400, min_pairs=10, k=4)
+    found = {row["method"]: row for row in quality.collect()}["similar"]
+    hits = [pair for pair in offered if pair in new]
+    assert tuple(found)[1:4] == (len(judged), len(offered), len(hits)) and hits
+    assert found["hit_rate"] == pytest.approx(len({user for user, _ in hits}) / len(judged))
+    # Strengths are added up in the tasks, not as rows of users and candidates.
+    assert "MapInArrow" in quality._jdf.queryExecution().optimizedPlan().toString()
