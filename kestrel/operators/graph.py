@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -182,23 +183,53 @@ def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
 
 
 def _settled(vertices: DataFrame, shares: DataFrame, count: int, damping: float, tolerance: float) -> DataFrame:
-    """Rounds of passing influence on until it moves no more."""
-    now = vertices.select("id", "ends", F.lit(1.0 / count).alias("influence"))
-    stuck = vertices.filter("ends").count() / count
+    """Rounds of passing influence on until it moves no more.
+
+    A round starts from a mix of the last three results (Anderson's method),
+    which takes far fewer rounds than starting from the last one alone. How far
+    a round moves its start bounds the error whatever the start was, so the mix
+    never harms the result. ``new`` is what the last round gave and ``moved`` how
+    far from its start; ``new1`` and ``moved1`` belong to the round before, and so on.
+    """
+    none = F.lit(0.0)
+    now = vertices.select("id", "ends", F.lit(1.0 / count).alias("new"), *[none.alias(name) for name in _EARLIER])
+    # Influence held by vertices without neighbours, after each of the last rounds.
+    stuck = [vertices.filter("ends").count() / count] * 3
+    weights, rounds, last, plain = (0.0, 0.0), 0, float("inf"), 0
     while True:
-        given = now.join(shares, now["id"] == shares["src"]).select(
-            F.col("dst").alias("id"), F.lit(None).cast("boolean").alias("ends"),
-            (F.col("influence") * F.col("share")).alias("given"), F.lit(0.0).alias("before"))
-        before = now.select("id", "ends", F.lit(0.0).alias("given"), F.col("influence").alias("before"))
-        summed = given.unionByName(before).groupBy("id").agg(
-            F.max("ends").alias("ends"), F.sum("given").alias("given"), F.sum("before").alias("before"))
-        value = (1 - damping) / count + damping * (F.col("given") + stuck / count)
+        start = F.col("new") - sum(w * (F.col("new") - F.col(old)) for w, old in zip(weights, ("new1", "new2")))
+        held = stuck[0] - sum(w * (stuck[0] - old) for w, old in zip(weights, stuck[1:]))
+        now = now.select("id", "ends", start.alias("start"), F.col("new").alias("new1"), F.col("moved").alias("moved1"),
+                         F.col("new1").alias("new2"), F.col("moved1").alias("moved2"))
+        kept = ("start", "new1", "moved1", "new2", "moved2")
+        given = now.join(shares, now["id"] == shares["src"]).groupBy(F.col("dst").alias("id")).agg(
+            F.sum(F.col("start") * F.col("share")).alias("given"))
+        new = (1 - damping) / count + damping * (F.coalesce("given", none) + held / count)
         seen = Observation()
-        now = _checkpoint(summed.withColumn("influence", value).observe(
-            seen, F.sum(F.abs(F.col("influence") - F.col("before"))).alias("moved"),
-            F.sum(F.when(F.col("ends"), F.col("influence")).otherwise(0.0)).alias("stuck"))
-            .select("id", "ends", "influence"))
-        stuck = seen.get["stuck"]
+        a, b, own = F.col("moved") - F.col("moved1"), F.col("moved") - F.col("moved2"), F.col("moved")
+        now = _checkpoint(now.join(given, "id", "left").select("id", "ends", *kept, new.alias("new"))
+                          .withColumn("moved", F.col("new") - F.col("start")).observe(
+            seen, F.sum(F.abs("moved")).alias("moved"), F.sum(F.when(F.col("ends"), F.col("new")).otherwise(0.0)).alias("stuck"),
+            *[F.sum(one * other).alias(name) for name, one, other in
+              (("aa", a, a), ("ab", a, b), ("bb", b, b), ("ao", a, own), ("bo", b, own))])
+            .select("id", "ends", "new", "moved", "new1", "moved1", "new2", "moved2"))
+        sums = seen.get
+        rounds, stuck = rounds + 1, [sums["stuck"], *stuck[:2]]
         # What later rounds can still move is a geometric series.
-        if seen.get["moved"] * damping / (1 - damping) <= tolerance:
-            return now.select("id", "influence")
+        if sums["moved"] * damping / (1 - damping) <= tolerance:
+            return now.select("id", F.col("new").alias("influence"))
+        # After a mix that led astray, some rounds go without; each time more of them.
+        if sums["moved"] > last:
+            plain = 2 * plain + 3
+            resume = rounds + plain
+        last = sums["moved"]
+        weights = (0.0, 0.0) if rounds < 3 or plain and rounds < resume else _weights(sums)
+
+
+_EARLIER = ("moved", "new1", "moved1", "new2", "moved2")
+
+
+def _weights(sums: dict[str, float]) -> tuple[float, float]:
+    """How much of the last two changes to take back, so that the expected move is least."""
+    products = np.array([[sums["aa"], sums["ab"]], [sums["ab"], sums["bb"]]])
+    return tuple(np.linalg.lstsq(products, np.array([sums["ao"], sums["bo"]]), rcond=1e-12)[0].tolist())

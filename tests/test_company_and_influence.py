@@ -35,6 +35,15 @@ def test_influence_solves_its_equation(spark):
         assert x == pytest.approx(0.15 / 6 + 0.85 * (given + stuck / 6), abs=1e-8)
 
 
+def test_influence_settles_in_few_rounds(spark, monkeypatch):
+    # Influence swings between two groups that only list each other, so passing it on settles slowly.
+    edges = [(a, 100 + b) for a in range(2) for b in range(5 - a)] + [(100 + b, a) for b in range(5) for a in range(2)]
+    written, checkpoint = [], G._checkpoint
+    monkeypatch.setattr(G, "_checkpoint", lambda df: written.append(df) or checkpoint(df))
+    found = G.influence(spark.createDataFrame(edges, "src bigint, dst bigint")).collect()
+    assert sum(row["influence"] for row in found) == pytest.approx(1) and len(written) < 30
+
+
 def test_influence_of_nothing(spark):
     assert G.influence(spark.createDataFrame([], "src bigint, dst bigint")).count() == 0
 
