@@ -90,9 +90,9 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bucketed_by_source(edges: DataFrame, name: str, buckets: int | None = None) -> DataFrame:
-    """Write the edge table once, bucketed by ``src``, as a table in the
-    shared folder and read it back.
+def bucketed_by_source(edges: DataFrame, name: str, buckets: int | None = None, key: str = "src") -> DataFrame:
+    """Write the edge table once, bucketed by ``src`` (or another ``key``), as
+    a table in the shared folder and read it back.
 
     Every search level joins the frontier to the edges on ``src``; with the
     edges bucketed, only the frontier moves and the edge table is never
@@ -104,20 +104,20 @@ def bucketed_by_source(edges: DataFrame, name: str, buckets: int | None = None)
     spark = edges.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Dealt out the way the buckets are, each task writes one file.
-    (edges.repartition(buckets, "src").write.bucketBy(buckets, "src").sortBy("src")
+    (edges.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
      .option("path", f"{shared_dir(spark)}/{name}").saveAsTable(name))
     return spark.table(name)
 
 
 @contextmanager
-def bucketed_edges(edges: DataFrame) -> Iterator[DataFrame]:
+def bucketed_edges(edges: DataFrame, key: str = "src") -> Iterator[DataFrame]:
     """The edge table of ``bucketed_by_source`` for as long as a search needs it.
 
     Results must be checkpointed by then: the table leaves the catalog. It is
     external, so its files stay."""
     name = f"kestrel_edges_{uuid.uuid4().hex[:12]}"
     try:
-        yield bucketed_by_source(edges, name)
+        yield bucketed_by_source(edges, name, key=key)
     finally:
         edges.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
 

@@ -70,7 +70,9 @@ def greatest(values: np.ndarray, k: int) -> np.ndarray:
 
 
 def strongest(batches: Iterator[pa.RecordBatch], partners: Partners, k: int) -> Iterator[pa.RecordBatch]:
-    """``user_id, position, item_id, strength`` from users with their lists of ``items`` and ``given`` ratings."""
+    """``user_id, position, item_id, strength`` from users with their lists of ``items`` and ``given`` ratings.
+
+    Where users also have a list ``sought``, ``hit`` tells whether the item is on it."""
     for batch in batches:
         borders = batch["items"].offsets.to_numpy()
         borders, items = borders - borders[0], batch["items"].flatten().to_numpy()
@@ -82,8 +84,11 @@ def strongest(batches: Iterator[pa.RecordBatch], partners: Partners, k: int) ->
             strengths.append(total[best[-1]])
         if best:
             counts = [len(own) for own in best]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(batch["user_id"].to_numpy(), counts)),
-                 pa.array(np.concatenate([np.arange(1, n + 1, dtype=np.int32) for n in counts])),
-                 pa.array(partners.candidates[np.concatenate(best)]), pa.array(np.concatenate(strengths))],
-                ["user_id", "position", "item_id", "strength"])
+            found = {"user_id": np.repeat(batch["user_id"].to_numpy(), counts),
+                     "position": np.concatenate([np.arange(1, n + 1, dtype=np.int32) for n in counts]),
+                     "item_id": partners.candidates[np.concatenate(best)], "strength": np.concatenate(strengths)}
+            if "sought" in batch.schema.names:
+                sought = batch["sought"].to_pylist()
+                found["hit"] = np.concatenate([np.isin(partners.candidates[own], own_sought)
+                                               for own, own_sought in zip(best, sought)])
+            yield pa.RecordBatch.from_pydict(found)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import relational as R
 from kestrel.operators import similarity as S
+from kestrel.operators.graph import bucketed_edges
 from kestrel.operators.ordering import running_totals
 from kestrel.tables import read_table
 
@@ -20,18 +21,21 @@ def _before_and_after(spark: SparkSession, data_dir: str, cut: int) -> tuple[Dat
     return tuple(ratings.filter(part).drop("rated_at") for part in (F.col("rated_at") < cut, F.col("rated_at") >= cut))
 
 
-def popular_hits(past: DataFrame, new: DataFrame, k: int) -> DataFrame:
+def popular_hits(past: DataFrame, new: DataFrame, k: int, both: DataFrame | None = None) -> DataFrame:
     """``user_id, recommended, hits`` when every user is offered the ``k``
     most-rated items that they have not rated.
 
     ``new`` holds the items that each user turns to later. Nobody's list is
     written out: an item is on it if fewer than ``k`` more popular ones are
     unrated, which its place among all items and among the user's own tells.
+    ``both`` may give the distinct ``user_id, item_id`` of ``past`` and ``new``
+    with ``known`` 1 or 0; dealt out by user, they need no further shuffle.
     """
     places = running_totals(R.count_by(past, "item_id"), [F.desc("n"), F.asc("item_id")], {"position": F.lit(1)})
     items = places.count()
-    own = past.select("user_id", "item_id").distinct().withColumn("known", F.lit(1))
-    both = own.unionByName(new.withColumn("known", F.lit(0)))
+    if both is None:
+        own = past.select("user_id", "item_id").distinct().withColumn("known", F.lit(1))
+        both = own.unionByName(new.withColumn("known", F.lit(0)))
     placed = R.broadcast_lookup(both, places, "item_id", "position")
     # Items that nobody rated before have no place and come last, after all that can be offered.
     before = F.sum("known").over(Window.partitionBy("user_id").orderBy(F.asc_nulls_last("position"), "known")
@@ -45,15 +49,22 @@ def recommendation_quality(spark: SparkSession, data_dir: str, cut: int = CUT, m
                            k: int = 10) -> DataFrame:
     """Whether recommendations by similar items foresee what users rate next
     better than the most popular items do; one row per method."""
-    past, future = _before_and_after(spark, data_dir, cut)
-    new = (future.select("user_id", "item_id").distinct()
-           .join(past.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "left_anti")
-           .join(past.select("user_id").distinct(), "user_id", "left_semi"))
+    ratings = read_table(spark, data_dir, "ratings").select(
+        "user_id", "item_id", "rating", (F.col("rated_at") < cut).alias("earlier"))
+    # Nearly every step looks at one user at a time, so the ratings are dealt out by user once.
+    with bucketed_edges(ratings, "user_id") as dealt:
+        past = dealt.filter("earlier").drop("earlier")
+        both = dealt.groupBy("user_id", "item_id").agg(F.max(F.col("earlier").cast("int")).alias("known"))
+        new = both.filter("known = 0").drop("known").join(past.select("user_id").distinct(), "user_id", "left_semi")
+        return _judged(past, new, both, min_pairs, k)
+
+
+def _judged(past: DataFrame, new: DataFrame, both: DataFrame, min_pairs: int, k: int) -> DataFrame:
+    """One row per method, from earlier ratings and the items that their users turn to later."""
     users = new.select("user_id").distinct()
-    similar = S.recommendations(past, S.item_similarity(past, min_pairs=min_pairs), min_pairs, k)
-    hits = similar.join(new.withColumn("hit", F.lit(1)), ["user_id", "item_id"], "left").groupBy("user_id").agg(
-        F.count("*").alias("recommended"), F.count("hit").alias("hits"))
-    methods = {"similar": hits, "popular": popular_hits(past, new, k)}
+    similar = S.recommendations(past, S.item_similarity(past, min_pairs=min_pairs), min_pairs, k, sought=new)
+    hits = similar.groupBy("user_id").agg(F.count("*").alias("recommended"), F.count_if("hit").alias("hits"))
+    methods = {"similar": hits, "popular": popular_hits(past, new, k, both)}
     found = None
     for name, own in methods.items():
         judged = users.join(own, "user_id", "left").agg(

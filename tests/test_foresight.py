@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -65,6 +66,21 @@ def test_recommendations_equal_plain_sums(spark, rows, monkeypatch):
         assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_sought_items_are_marked(spark, rows, monkeypatch):
+    ratings = spark.createDataFrame([row[:3] for row in rows], "user_id bigint, item_id bigint, rating int")
+    similarity = S.item_similarity(ratings, min_pairs=20)
+    every = [tuple(row) for row in S.recommendations(ratings, similarity, 20, 4).collect()]
+    sought = {(user, item) for user, place, item, _ in every if user % 2 and place != 2} | {(1, 999), (1000, 1)}
+    frame = spark.createDataFrame(list(sought), "user_id bigint, item_id bigint")
+    expected = {(user, place, item, (user, item) in sought) for user, place, item, _ in every
+                if user in {user for user, _ in sought}}
+    for most in (2_000_000, 30):
+        monkeypatch.setattr(S, "MOST_PARTNERS", most)
+        found = S.recommendations(ratings, similarity, 20, 4, sought=frame).collect()
+        assert {(row["user_id"], row["position"], row["item_id"], row["hit"]) for row in found} == expected
+        assert len(found) == len(expected)
+
+
 def test_popular_hits_equal_plain_lists(spark, rows):
     past, later = [row for row in rows if row[3] < 400], [row for row in rows if row[3] >= 400]
     known, count = {}, Counter(row[1] for row in past)
@@ -120,3 +136,6 @@ def test_quality_equals_plain_lists(spark, rows, tmp_path):
     assert found["hit_rate"] == pytest.approx(len({user for user, _ in hits}) / len(judged))
     # Strengths are added up in the tasks, not as rows of users and candidates.
     assert "MapInArrow" in quality._jdf.queryExecution().optimizedPlan().toString()
+    # Ratings are dealt out by user once; none of the steps shuffles them by user and item again.
+    plan = quality._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\(user_id#\w+, item_id", plan)
