@@ -253,7 +253,8 @@ def _landmarks(sentences: list[str], toxic: np.ndarray, count: int) -> list[str]
 def _svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1e-3, steps: int = 60) -> np.ndarray:
     """Linear machine with squared hinge loss, by Newton steps over the rows inside the margin.
 
-    Rows of weight 0 don't count. The last coefficient is the constant. Rows
+    Rows of weight 0 don't count. The last coefficient is the constant, at most 0:
+    otherwise short sentences would be toxic whatever their words are. Rows
     are read a few at a time, so memory stays with the data."""
     width = x.shape[1]
     w, inside = np.zeros(width + 1), None
@@ -270,6 +271,8 @@ def _svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1e-3
             gram += weighted.T @ part
             target += weighted.T @ y[some]
         w = np.linalg.solve(gram, target)
+        if w[-1] > 0:
+            w = np.append(np.linalg.solve(gram[:-1, :-1], target[:-1]), 0.0)
     return w
 
 
