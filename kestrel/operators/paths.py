@@ -7,15 +7,18 @@ estimates how many vertices every vertex reaches with one small sketch each.
 
 All write the edges once, bucketed by the side that the search joins on, so
 each round only moves what it has newly reached, and every round is
-checkpointed in the shared folder.
+written to the shared folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kestrel.operators.graph import bucketed_edges, edge_multiset, expand_frontier
+from kestrel.operators import sketches as S
+from kestrel.operators.graph import bucketed_by_source, bucketed_edges, edge_multiset, expand_frontier
 from kestrel.session import shared_dir
 
 
@@ -138,8 +141,37 @@ def landmark_distances(edges: DataFrame, landmarks: list[int]) -> DataFrame:
     return state.select(pairs).select("pair.*").filter("from_landmark is not null or to_landmark is not null")
 
 
-#: Sketches of 2**SKETCH_BITS registers are off by about 3 %.
-SKETCH_BITS = 10
+#: Vertices of a block, on average and at most from one neighbourhood.
+BLOCK_SIZE = 4096
+
+
+def _neighbourhoods(links: DataFrame, vertices: DataFrame, rounds: int = 6) -> DataFrame:
+    """``id, cell``: vertices that are closely linked mostly share a cell.
+
+    One vertex in 200 starts a cell; then each takes the cell most common among
+    itself and its neighbours, several times over.
+    """
+    own = vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"))
+    cells = vertices.filter("pmod(xxhash64(id, 1), 200) = 0").select("id", F.col("id").alias("cell"))
+    with bucketed_edges(links.unionByName(_reversed(links)).unionByName(own)) as table:
+        for _ in range(rounds):
+            heard = cells.join(table, cells["id"] == table["src"]).select(F.col("dst").alias("id"), "cell")
+            # Dealt out by vertex once, which serves both groupings.
+            votes = heard.repartition("id").groupBy("id", "cell").agg(F.count("*").alias("votes"))
+            cells = votes.groupBy("id").agg(F.max_by("cell", F.struct("votes", "cell")).alias("cell")).checkpoint(eager=True)
+    return vertices.join(cells, "id", "left").select("id", F.coalesce("cell", "id").alias("cell"))
+
+
+def _blocks(links: DataFrame, vertices: DataFrame) -> DataFrame:
+    """``id, block``: vertices dealt out to blocks of bounded size, neighbourhoods together where they fit."""
+    count = -(-vertices.count() // BLOCK_SIZE)
+    if count <= 1:
+        return vertices.select("id", F.lit(0).alias("block"))
+    cells = _neighbourhoods(links, vertices).checkpoint(eager=True)
+    large = cells.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("parts")).filter("parts > 1")
+    part = F.expr("pmod(xxhash64(id, 2), coalesce(parts, 1))")
+    return cells.join(large, "cell", "left").select(
+        "id", F.pmod(F.xxhash64("cell", part), F.lit(count)).cast("int").alias("block")).checkpoint(eager=True)
 
 
 def reach_profile(edges: DataFrame, max_depth: int = 10) -> DataFrame:
@@ -148,23 +180,36 @@ def reach_profile(edges: DataFrame, max_depth: int = 10) -> DataFrame:
 
     Every vertex keeps a sketch of the vertices it reaches. Each round merges
     the sketches of the vertices it leads to, which adds one edge to all paths
-    at once; no pair of vertices is ever listed. A null ``dst`` names a vertex
-    without edges.
+    at once; no pair of vertices is ever listed. Closely linked vertices share a
+    block, and between blocks travels only what the last round brought. A null
+    ``dst`` names a vertex without edges.
     """
     spark = edges.sparkSession
     shared_dir(spark)
     ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).filter("id is not null")
-    sketches = ids.groupBy("id").agg(F.hll_sketch_agg("id", F.lit(SKETCH_BITS)).alias("sketch"))
+    vertices = ids.distinct().checkpoint(eager=True)
+    links = edge_multiset(edges).filter("src <> dst").select("src", "dst").checkpoint(eager=True)
+    blocks = _blocks(links, vertices)
+    # What dst reaches is passed on to src.
+    ends = links.join(blocks.select(F.col("id").alias("dst"), "block"), "dst").join(
+        blocks.select(F.col("id").alias("src"), F.col("block").alias("to")), "src")
+    ends = ends.select("block", F.col("dst").alias("of"), F.col("src").alias("into"), "to")
+    members = blocks.select(F.col("block").alias("block"), "id", F.xxhash64("id").alias("hash"))
+    first = members.groupBy("block").cogroup(ends.groupBy("block")).applyInArrow(S.first_sketches, S.BLOCK_SCHEMA)
     totals: list[float] = []
-    with bucketed_edges(_reversed(edge_multiset(edges).filter("src <> dst"))) as into:
-        while len(totals) <= max_depth:
-            counts = Observation()
-            sketches = sketches.observe(
-                counts, F.sum(F.hll_sketch_estimate("sketch")).cast("double").alias("pairs")).checkpoint(eager=True)
-            totals.append(max([counts.get["pairs"] or 0.0, *totals]))
-            if len(totals) > 1 and totals[-1] == totals[-2]:
-                totals += totals[-1:] * (max_depth + 1 - len(totals))  # nothing new is reached any more
+    name = f"kestrel_reach_{uuid.uuid4().hex[:12]}"
+    try:
+        rounds = bucketed_by_source(first, name, key="block")
+        while True:
+            last = rounds.filter(F.col("depth") == len(totals)).agg(F.sum("pairs"), F.sum("moved")).first()
+            totals.append(max([last[0] or 0.0, *totals]))
+            if len(totals) > max_depth or not last[1]:
                 break
-            sent = sketches.join(into, sketches["id"] == into["src"]).select(F.col("dst").alias("id"), "sketch")
-            sketches = sent.unionByName(sketches).groupBy("id").agg(F.hll_union_agg("sketch").alias("sketch"))
+            news = rounds.groupBy("block").applyInArrow(S.news_for_others, S.NEWS_SCHEMA)
+            rounds.groupBy("block").cogroup(news.groupBy("block")).applyInArrow(
+                S.next_sketches, S.BLOCK_SCHEMA).write.insertInto(name)
+            rounds = spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    totals += totals[-1:] * (max_depth + 1 - len(totals))  # nothing new is reached any more
     return spark.createDataFrame(list(enumerate(totals)), "distance int, pairs_within double")

@@ -5,9 +5,12 @@ from __future__ import annotations
 import random
 from collections import deque
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from kestrel.operators import paths as P
+from kestrel.operators import sketches as S
 
 
 def distances(neighbours, start):
@@ -92,3 +95,27 @@ def test_reach_profile_is_close_to_the_truth(spark, graph):
         assert row["pairs_within"] == pytest.approx(sum(value <= row["distance"] for value in apart), rel=0.05)
     empty = P.reach_profile(spark.createDataFrame([], "src bigint, dst bigint"), 2).collect()
     assert [tuple(row) for row in empty] == [(0, 0.0), (1, 0.0), (2, 0.0)]
+
+
+def test_reach_profile_is_the_same_however_vertices_are_dealt_out(spark, graph, monkeypatch):
+    edges = spark.createDataFrame(graph[0], "src bigint, dst bigint")
+    whole = [row["pairs_within"] for row in P.reach_profile(edges, 6).collect()]
+    monkeypatch.setattr(P, "BLOCK_SIZE", 12)
+    assert [row["pairs_within"] for row in P.reach_profile(edges, 6).collect()] == pytest.approx(whole, rel=1e-9)
+
+
+def test_only_what_is_new_travels_between_blocks():
+    """Vertices 1 to 3 of block 0 lead to 10 and 11 of block 1, and to one another."""
+    key = (pa.scalar(0, pa.int32()),)
+    vertices = pa.table({"id": [3, 1, 2], "hash": [5 << 40 | 7, 1 << 60 | 7, 1 << 50 | 9]})
+    links = pa.table({"of": [1, 2, 3, 3, 1], "into": [10, 10, 11, 1, 3], "to": pa.array([1, 1, 1, 0, 0], pa.int32())})
+    rounds = S.first_sketches(key, vertices, links)
+    sent = []
+    for _ in range(3):
+        news = S.news_for_others(key, rounds)
+        sent.append([(np.frombuffer(row["ids"], np.int64).tolist(),
+                      np.count_nonzero(S._unpacked(row["registers"], len(row["ids"]) // 8), axis=1).tolist())
+                     for row in news.to_pylist()])
+        rounds = pa.concat_tables([rounds, S.next_sketches(key, rounds, news.slice(0, 0))])
+    # Both own registers at first; then the one that 3 hears from 1 or 1 from 3; then nothing.
+    assert sent[0] == [([10, 11], [2, 1])] and len(sent[1]) == 1 and sent[1][0][1] == [1] and sent[2] == []
