@@ -196,13 +196,16 @@ def reach_profile(edges: DataFrame, max_depth: int = 10) -> DataFrame:
     ends = ends.select("block", F.col("dst").alias("of"), F.col("src").alias("into"), "to")
     members = blocks.select(F.col("block").alias("block"), "id", F.xxhash64("id").alias("hash"))
     first = members.groupBy("block").cogroup(ends.groupBy("block")).applyInArrow(S.first_sketches, S.BLOCK_SCHEMA)
+    # Up to one edge apart the pairs are the vertices and the links themselves.
+    exact = [vertices.count(), vertices.count() + links.count()]
     totals: list[float] = []
     name = f"kestrel_reach_{uuid.uuid4().hex[:12]}"
     try:
         rounds = bucketed_by_source(first, name, key="block")
         while True:
             last = rounds.filter(F.col("depth") == len(totals)).agg(F.sum("pairs"), F.sum("moved")).first()
-            totals.append(max([last[0] or 0.0, *totals]))
+            reached = exact[len(totals)] if len(totals) < len(exact) else last[0]
+            totals.append(max([float(reached), *totals]))
             if len(totals) > max_depth or not last[1]:
                 break
             news = rounds.groupBy("block").applyInArrow(S.news_for_others, S.NEWS_SCHEMA)

@@ -93,6 +93,7 @@ def test_reach_profile_is_close_to_the_truth(spark, graph):
     assert [row["distance"] for row in found] == list(range(13))
     for row in found:
         assert row["pairs_within"] == pytest.approx(sum(value <= row["distance"] for value in apart), rel=0.05)
+    assert [row["pairs_within"] for row in found[:2]] == [sum(value <= i for value in apart) for i in (0, 1)]
     empty = P.reach_profile(spark.createDataFrame([], "src bigint, dst bigint"), 2).collect()
     assert [tuple(row) for row in empty] == [(0, 0.0), (1, 0.0), (2, 0.0)]
 
